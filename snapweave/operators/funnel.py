@@ -1,8 +1,8 @@
 """Same-day conversion funnels.
 
 A *pair* is an event together with any strictly later event of the same user and calendar day.
-Pairs are counted and never produced, since a day of n events has n(n-1)/2 of them. Unless stated
-otherwise, ``events`` is the output of ``dedupe_events``.
+Pairs are counted and never produced, since a day of n events has n(n-1)/2 of them. Repeated
+events count once, and events without a user or a time are ignored.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from snapweave.functions import named
 from snapweave.functions.numbers import percent, whole_quotient
 from snapweave.functions.ordering import nulls_last
-from snapweave.functions.times import MICROS_PER_SECOND, day_of, micros_of_day
-from snapweave.operators.timeline import EventModel, look_ahead, with_slices
+from snapweave.functions.times import MICROS_PER_SECOND, micros_of_day
+from snapweave.operators.timeline import EventModel, look_ahead, time_slice, timed_events
 
 
 def _conversion_report(visits: DataFrame, model: EventModel, min_pairs: int) -> DataFrame:
@@ -76,9 +76,7 @@ def funnel_two_step(
 
 
 def _hits_on(events: DataFrame, model: EventModel, steps: Sequence[str]) -> DataFrame:
-    on_steps = events.where(F.col(model.step).isin(*steps))
-    known = on_steps.where(F.col(model.user).isNotNull() & F.col(model.time).isNotNull())
-    return known.withColumn(model.day, day_of(model.time))
+    return timed_events(events.where(F.col(model.step).isin(*steps)), model)
 
 
 def funnel_entries(
@@ -86,7 +84,7 @@ def funnel_entries(
 ) -> DataFrame:
     """Each user's first ``source`` event of a day, and whether it ``converted`` to ``target``.
 
-    The ``carry`` columns come from that event and break ties. Takes raw events.
+    The ``carry`` columns come from that event and break ties.
     """
     step = F.col(model.step)
     entry = F.min(F.when(step == source, nulls_last(model.time, *carry)))
@@ -109,15 +107,16 @@ def funnel_depths(events: DataFrame, model: EventModel, steps: Sequence[str]) ->
     """Per user and day, the ``depth``: how many of ``steps`` were passed at increasing times.
 
     Each time slice is reduced to a short table that says, for every depth it could be entered
-    with, the depth it is left with. A day's tables are then chained. Takes raw events.
+    with, the depth it is left with. A day's tables are then chained.
     """
     matches = (
-        with_slices(_hits_on(events, model, steps), model)
+        _hits_on(events, model, steps)
+        .withColumn("_slice", time_slice(events, model))
         .select("*", F.posexplode(F.lit(list(steps))).alias("_needs", "_step"))
         .where(F.col("_step") == F.col(model.step))
     )
     # At equal times the deeper step sorts first, so one moment cannot advance a user twice.
-    in_order = F.sort_array(F.collect_set(F.struct("_at", -F.col("_needs"), "_needs")))
+    in_order = F.sort_array(F.collect_set(F.struct(model.time, -F.col("_needs"), "_needs")))
 
     def advance(depth: Column, needs: Column) -> Column:
         return depth + (depth == needs).cast("int")

@@ -99,28 +99,34 @@ def edges_membership(
     return _edges(totals, subject, F.lit(edge_type), object_)
 
 
-def cooccurrences(members: DataFrame, context: Sequence[str], member: str) -> DataFrame:
+def cooccurrences(
+    members: DataFrame, context: Sequence[str], member: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Every two members of a context once, as structs: ``a`` has the greater id, ``b`` the lesser.
 
-    ``members`` must have one row per context and member.
+    The arguments are those of ``tiled_pairs``.
     """
-    return tiled_pairs(members, context, [member], F.col("a")[member] > F.col("b")[member])
+    pairs = tiled_pairs(members, context, member, sized_by)
+    return pairs.where(F.col("a")[member] > F.col("b")[member])
 
 
 def edges_cooccurrence(
-    members: DataFrame,
-    context: Sequence[str],
+    facts: DataFrame,
+    context: str,
     vertex: Endpoint,
+    fields: Sequence[str],
     edge_type: Column,
     where: Column,
     **aggregates: Column,
 ) -> DataFrame:
-    """One edge per type between members that share contexts, from the greater id to the lesser.
+    """One edge per type between vertices that share contexts, from the greater id to the lesser.
 
-    ``edge_type``, ``where`` and ``aggregates`` are expressions over ``cooccurrences``.
+    A vertex takes part in a context with the ``fields`` of its least fact there. ``edge_type``,
+    ``where`` and ``aggregates`` are expressions over those, as ``cooccurrences`` gives them.
     """
+    members = dedupe_by_key(facts, [context, vertex.id]).select(context, vertex.id, *fields)
     totals = (
-        cooccurrences(members, context, vertex.id)
+        cooccurrences(members, [context], vertex.id, sized_by=facts)
         .where(where)
         .groupBy(
             F.col("a")[vertex.id].alias("_subject"),

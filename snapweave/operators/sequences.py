@@ -1,4 +1,4 @@
-"""Which steps follow which within a user's day. ``events`` is the output of ``dedupe_events``."""
+"""Which steps follow which within a user's day. Repeated events count once."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions.arrays import first_item, last_item
+from snapweave.functions.times import micros_of_day
 from snapweave.operators.combine import union_all
 from snapweave.operators.skew import tiled_pairs
-from snapweave.operators.timeline import EventModel, look_ahead, with_slices
-
-# Takes the place of a slice number on the rows that describe a whole day.
-_WHOLE_DAY = -1
+from snapweave.operators.timeline import WHOLE_DAY, EventModel, look_ahead, slice_busy_days
+from snapweave.settings import ROWS_PER_PART, ROWS_PER_TILE
 
 
 def step_transitions(events: DataFrame, model: EventModel) -> DataFrame:
@@ -54,48 +53,82 @@ def _ordered_pairs(earlier: Column, later: Column) -> Column:
     return F.aggregate(marks, tally(zero, zero), sweep)["pairs"]
 
 
-def _marked(rows: DataFrame, grain: list[str], position: str) -> DataFrame:
-    mark = F.struct(F.col(position).alias("at"), "n")
-    return rows.groupBy(*grain).agg(
-        F.sort_array(F.collect_list(mark)).alias("marks"),
-        F.sum("n").alias("n"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
+def _mark(position: Column, events: Column) -> Column:
+    return F.struct(position.alias("at"), events.cast("bigint").alias("n"))
 
 
-def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
-    """Per user, day, step and ``dest_<step>``: ``n_pairs`` of an event and a strictly later one.
+def _by_slice(sliced: DataFrame, model: EventModel) -> DataFrame:
+    """Per slice and step, the distinct times as marks."""
+    times = F.col("times")
+    return (
+        sliced.groupBy(*model.user_day, "_slice", model.step)
+        .agg(F.sort_array(F.collect_set(model.time)).alias("times"))
+        .withColumns(
+            {
+                "marks": F.transform(times, lambda time: _mark(micros_of_day(time), F.lit(1))),
+                "n": F.size(times).cast("bigint"),
+                "first": first_item(times),
+                "last": last_item(times),
+            }
+        )
+        .drop("times")
+    )
 
-    ``first_time`` is the earliest start of such a pair and ``last_dest_time`` the latest end.
 
-    Steps are paired, not events, so a robot that cycles through a dozen pages costs time linear
-    in its hits. Pairs within a time slice are counted from each step's times in that slice, and
-    pairs across slices from its number of events per slice.
-    """
-    time, grain = F.col(model.time), [*model.user_day, model.step]
-    singles = with_slices(events, model).withColumns(
-        {"n": F.lit(1).cast("bigint"), "first": time, "last": time}
-    )
-    per_slice = _marked(singles, [*grain, "_slice"], "_at")
-    per_day = _marked(per_slice, grain, "_slice").withColumn("_slice", F.lit(_WHOLE_DAY))
-    spans = union_all([per_slice, per_day]).withColumns(
-        {"low": first_item("marks")["at"], "high": last_item("marks")["at"]}
+def _by_day(by_slice: DataFrame, model: EventModel) -> DataFrame:
+    """Per day and step, the slices as marks."""
+    return by_slice.groupBy(*model.user_day, model.step).agg(
+        F.lit(WHOLE_DAY).cast("bigint").alias("_slice"),
+        F.sort_array(F.collect_list(_mark(F.col("_slice"), F.col("n")))).alias("marks"),
+        F.sum("n").alias("n"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
 
+
+def _paired(marked: DataFrame, model: EventModel, sized_by: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
+    ends = {"low": first_item("marks")["at"], "high": last_item("marks")["at"]}
     wholly_before = a["high"] < b["low"]
     pairs = F.when(wholly_before, a["n"] * b["n"]).otherwise(_ordered_pairs(a["marks"], b["marks"]))
     return (
-        tiled_pairs(spans, [*model.user_day, "_slice"], [model.step], a["low"] < b["high"])
-        .groupBy(
+        tiled_pairs(marked.withColumns(ends), [*model.user_day, "_slice"], model.step, sized_by)
+        .where(a["low"] < b["high"])
+        .select(
             *model.user_day,
             a[model.step].alias(model.step),
             b[model.step].alias(f"dest_{model.step}"),
+            pairs.alias("n_pairs"),
+            a["first"].alias("first_time"),
+            b["last"].alias("last_dest_time"),
         )
+    )
+
+
+def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
+    """Per user, day, step and ``dest_<step>``: ``n_pairs`` of an event and a strictly later one.
+
+    ``first_time`` is the earliest start of such a pair and ``last_dest_time`` the latest end.
+
+    Steps are paired, not events, so a robot that cycles through a dozen pages costs time linear
+    in its hits. On a busy day, pairs within a time slice are counted from each step's times in
+    that slice, and pairs across slices from its number of events per slice.
+    """
+    spark = events.sparkSession
+    # Every time is swept once for each step in its tile, which lowers what a task can take.
+    sliced = slice_busy_days(events, model, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
+    quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy"))
+    busy_slices = _by_slice(busy, model)
+    busy_days = busy.withColumn("_slice", F.lit(WHOLE_DAY).cast("bigint"))
+    within = _paired(busy_slices, model, sized_by=busy)
+    across = _paired(_by_day(busy_slices, model), model, sized_by=busy_days)
+    on_busy_days = (
+        union_all([within, across])
+        .groupBy(*model.user_day, model.step, f"dest_{model.step}")
         .agg(
-            F.sum(pairs).alias("n_pairs"),
-            F.min(a["first"]).alias("first_time"),
-            F.max(b["last"]).alias("last_dest_time"),
+            F.sum("n_pairs").alias("n_pairs"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_dest_time").alias("last_dest_time"),
         )
     )
+    return union_all([_paired(_by_slice(quiet, model), model, sized_by=quiet), on_busy_days])

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import epoch_micros
-from snapweave.operators.timeline import EventModel
+from snapweave.operators.timeline import EventModel, dedupe_events
 
 
 def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str) -> DataFrame:
-    """One row per user and session of distinct ``events``; a pause longer than ``idle`` ends one.
+    """One row per user and session of distinct events; a pause longer than ``idle`` ends one.
 
     A session has a ``session_number`` from 0, ``start_time``, ``end_time``, ``first_step``,
     ``last_step``, ``n_events`` and ``converted``: a ``goal`` event strictly after its start.
@@ -33,7 +33,7 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
         F.max("last_goal").alias("last_goal"),
     ]
     intervals = (
-        events.where(time.isNotNull())
+        dedupe_events(events.where(time.isNotNull()), model)
         .withColumns(
             {
                 "_micros": epoch_micros(time),

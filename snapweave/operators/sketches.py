@@ -103,8 +103,10 @@ def frequent_values(
         as_text = items.cast("array<struct<value: string, estimate: bigint>>")
         return F.struct(F.lit(name).alias("column_name"), as_text.alias("items"))
 
+    # Grouping by a constant gives no row for no input, which approx_top_k_combine cannot merge.
     return (
-        partials.agg(F.sum("_rows").alias("_rows"), F.array(*map(top, columns)).alias("tops"))
+        partials.groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), F.array(*map(top, columns)).alias("tops"))
         .select("_rows", F.inline("tops"))
         .select("_rows", "column_name", F.inline("items"))
         .where(F.col("estimate") >= (share - error / 2) * F.col("_rows"))

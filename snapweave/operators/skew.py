@@ -16,6 +16,9 @@ from snapweave.settings import ROWS_PER_PART, ROWS_PER_TILE, shuffle_width
 # is processed whole, and holds less than one part in this many of all rows.
 MAX_SPLIT_GROUPS = 100_000
 
+# The relative error with which a group's members are counted to decide on its tiles.
+_SIZE_ERROR = 0.2
+
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of a step that multiplies the rows.
@@ -31,25 +34,46 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str], part_rows: int) -> DataFrame:
-    """The groups of more than ``part_rows`` rows, and how many ``_parts`` each one needs.
+def heavy_groups(
+    rows: DataFrame, keys: Sequence[str], part_size: int, size: Column | None = None
+) -> DataFrame:
+    """The groups larger than ``part_size``, and how many ``_parts`` each one needs.
 
-    A ``_group`` is a hash of the key, which keeps the list narrow whatever the key is. Two keys
-    with one hash are merely both split.
+    A group's size is its number of rows, or the aggregate ``size``. A ``_group`` is a hash of the
+    key, which keeps the list narrow whatever the key is. Two keys with one hash are both split.
     """
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_group"))
-        .count()
-        .where(F.col("count") > part_rows)
-        .orderBy(F.desc("count"), "_group")
+        .agg((F.count("*") if size is None else size).alias("size"))
+        .where(F.col("size") > part_size)
+        .orderBy(F.desc("size"), "_group")
         .limit(MAX_SPLIT_GROUPS)
-        .select("_group", F.ceil(F.col("count") / part_rows).alias("_parts"))
+        .select("_group", F.ceil(F.col("size") / part_size).alias("_parts"))
     )
 
 
+def _beside(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, added: Column) -> DataFrame:
+    joined = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col("_group"), "left")
+    return joined.select(*rows.columns, added)
+
+
 def _with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
-    sized = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col("_group"), "left")
-    return sized.select(*rows.columns, F.coalesce("_parts", F.lit(1)).alias("_parts"))
+    return _beside(rows, keys, heavy, F.coalesce("_parts", F.lit(1)).alias("_parts"))
+
+
+def mark_heavy(
+    rows: DataFrame,
+    keys: Sequence[str],
+    sized_by: DataFrame | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Add ``_heavy``: whether the key has more rows, here or in ``sized_by``, than a task takes.
+
+    If no key has, adaptive execution drops the parts of a plan that deal with heavy rows.
+    """
+    limit = ROWS_PER_PART.get(rows.sparkSession) if limit is None else limit
+    heavy = heavy_groups(rows if sized_by is None else sized_by, keys, limit)
+    return _beside(rows, keys, heavy, F.col("_parts").isNotNull().alias("_heavy"))
 
 
 def _own_part(columns: Sequence[str]) -> Column:
@@ -143,29 +167,36 @@ class RepeatedJoin(AbstractContextManager):
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: Sequence[str], where: Column
+    members: DataFrame, group: Sequence[str], member: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """The pairs ``(a, b)`` of one group's members that meet ``where``.
+    """The ordered pairs of each group's members: the ``group`` columns and structs ``a`` and ``b``.
 
-    Only for results that *are* pairs, such as edges. The output has the ``group`` columns and
-    the structs ``a`` and ``b`` with the other ones; ``member`` must be unique within a group.
+    Only for results that *are* pairs, such as edges. ``member`` must be unique within a group.
+    Groups are measured in ``sized_by`` if given, which may repeat members.
 
     A large group is cut into tiles, and every two tiles meet in a cell of their own. A task
-    therefore pairs a bounded number of rows at a time, and each pair arises exactly once.
+    therefore holds at most two tiles at a time, and each pair arises exactly once.
     """
-    heavy = heavy_groups(members, group, ROWS_PER_TILE.get(members.sparkSession))
+    heavy = heavy_groups(
+        members if sized_by is None else sized_by,
+        group,
+        ROWS_PER_TILE.get(members.sparkSession),
+        size=F.approx_count_distinct(member, _SIZE_ERROR),
+    )
     fields = [name for name in members.columns if name not in group]
-    sized = _with_parts(members, group, heavy)
-    cell = [*group, "_tile_a", "_tile_b"]
-
-    def side(own: str, other: str) -> DataFrame:
-        placed = sized.select(
-            *group,
-            F.struct(*fields).alias(own),
-            _own_part(member).alias(f"_tile_{own}"),
-            _every_part().alias(f"_tile_{other}"),
-        )
-        return fan_out(placed, cell)
-
-    pairs = join_on(side("a", "b"), side("b", "a").hint("merge"), cell, where=where)
-    return pairs.select(*group, "a", "b")
+    placed = _with_parts(members, group, heavy).select(
+        *group,
+        F.struct(*fields, _own_part([member]).alias("_tile")).alias("_member"),
+        _every_part().alias("_met"),
+    )
+    tiles = F.col("_member._tile"), F.col("_met")
+    cell = [*group, "_low", "_high"]
+    return (
+        fan_out(placed.withColumns({"_low": F.least(*tiles), "_high": F.greatest(*tiles)}), cell)
+        .groupBy(*cell)
+        .agg(F.collect_list("_member").alias("_members"))
+        .withColumn("a", F.explode("_members"))
+        .withColumn("b", F.explode("_members"))
+        .where((F.col("a._tile") != F.col("b._tile")) | (F.col("_low") == F.col("_high")))
+        .select(*group, "a", "b")
+    )

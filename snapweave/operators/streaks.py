@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions import ColumnOrName, as_column, named
+from snapweave.operators.combine import join_on
+from snapweave.operators.skew import mark_heavy
 
 STREAK = "streak_identifier"
 
@@ -54,24 +56,27 @@ def sliced_runs(
     order_by: Sequence[str],
     tracked: Sequence[str],
     slice_by: ColumnOrName,
+    sized_by: DataFrame | None = None,
     **measures: Reduction,
 ) -> DataFrame:
-    """``collapse_runs`` for non-null keys with more rows than one task should sort.
+    """``collapse_runs`` where a key may have more rows than one task should sort.
 
-    ``slice_by`` is a coarser, non-null form of the order, such as the day. Runs are found within
-    each slice; then one summary row per slice tells how far its numbering must shift, and runs
-    that continue across slices get the same number and merge.
+    Such a key, as counted here or in ``sized_by``, is cut up by ``slice_by``: a coarser form of
+    the order, such as the day. Runs are found within each slice. Then one summary row per slice
+    tells how far its numbering must shift, and runs that continue across slices merge.
     """
-    in_slice = [*keys, "_slice"]
+    in_slice = [*keys, "_heavy", "_slice"]
+    time_slice = F.when(F.col("_heavy"), as_column(slice_by))
     pieces = collapse_runs(
-        rows.withColumn("_slice", as_column(slice_by)),
+        mark_heavy(rows, keys, sized_by).withColumn("_slice", time_slice),
         in_slice,
         order_by,
         tracked,
         **{name: combine(as_column(value)) for name, (combine, value) in measures.items()},
     )
     state = F.struct(*tracked)
-    slices = pieces.groupBy(*in_slice).agg(
+    sliced = pieces.where(F.col("_heavy"))
+    slices = sliced.groupBy(*in_slice).agg(
         F.min_by(state, STREAK).alias("_opens"),
         F.max_by(state, STREAK).alias("_closes"),
         F.max(STREAK).alias("_changes"),
@@ -82,7 +87,7 @@ def sliced_runs(
         *in_slice, (F.sum("_all_changes").over(in_order) - F.col("_changes")).alias("_shift")
     )
     return (
-        pieces.join(shifts, in_slice)
-        .groupBy(*keys, (F.col(STREAK) + F.col("_shift")).alias(STREAK), *tracked)
+        join_on(pieces, shifts, in_slice, "left", match_nulls=True)
+        .groupBy(*keys, (F.col(STREAK) + F.zeroifnull("_shift")).alias(STREAK), *tracked)
         .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()))
     )

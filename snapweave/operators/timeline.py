@@ -1,7 +1,8 @@
 """Looking ahead in a user's day without giving the whole day to one task.
 
 A robot can hold a third of all events, so a window over a user, or even a user's day, is not
-safe. Work is partitioned by short time slices, and only one summary per slice crosses them.
+safe. A day that is too busy is cut into short time slices, and only one summary per slice crosses
+them. All other days stay whole and pay nothing for this but a count.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions import as_column
 from snapweave.functions.numbers import whole_quotient
 from snapweave.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, day_of, micros_of_day
 from snapweave.operators.combine import union_all
+from snapweave.operators.skew import mark_heavy
 from snapweave.operators.streaks import Reduction
 from snapweave.settings import SLICE_SECONDS
 
+WHOLE_DAY = -1
+
 
 @dataclass(frozen=True)
 class EventModel:
@@ -44,36 +48,47 @@ def dedupe_events(events: DataFrame, model: EventModel) -> DataFrame:
     )
 
 
-def with_slices(events: DataFrame, model: EventModel) -> DataFrame:
-    """The events that have a time, with their microsecond of the day, ``_at``, and ``_slice``."""
+def timed_events(events: DataFrame, model: EventModel) -> DataFrame:
+    """The events that have a user and a time, with their day."""
+    known = events.where(F.col(model.user).isNotNull() & F.col(model.time).isNotNull())
+    return known.withColumn(model.day, day_of(model.time))
+
+
+def time_slice(events: DataFrame, model: EventModel) -> Column:
+    """The number, from 0, of the slice of the day in which an event lies."""
     width = SLICE_SECONDS.get(events.sparkSession) * MICROS_PER_SECOND
-    return (
-        events.where(F.col(model.time).isNotNull())
-        .withColumn("_at", micros_of_day(model.time))
-        .withColumn("_slice", whole_quotient("_at", F.lit(width)))
-    )
+    return whole_quotient(micros_of_day(model.time), F.lit(width))
+
+
+def slice_busy_days(events: DataFrame, model: EventModel, limit: int | None = None) -> DataFrame:
+    """``timed_events`` with a ``_slice``, which is ``WHOLE_DAY`` unless the day is ``_heavy``."""
+    timed = timed_events(events, model).select(*model.user_day, model.step, model.time)
+    part = F.when(F.col("_heavy"), time_slice(events, model)).otherwise(WHOLE_DAY)
+    return mark_heavy(timed, model.user_day, limit=limit).withColumn("_slice", part)
 
 
 def look_ahead(
     events: DataFrame, model: EventModel, ties: Sequence[str] = (), **measures: Reduction
 ) -> DataFrame:
-    """Add ``measures`` over the later events of the same user and day; null if there are none.
+    """The distinct timed events, with ``measures`` over the later ones of that user and day.
 
-    Events at one time are not later than each other, unless ``ties`` names columns to order them.
+    A measure is null if there are none. Events at one time are not later than each other, unless
+    ``ties`` names columns to order them.
 
     Every slice is given one extra row that stands after all of its events and holds the total of
     the later slices, so a window within the slice sees the rest of the day.
     """
     in_slice = [*model.user_day, "_slice"]
-    valued = with_slices(events, model).withColumns(
-        {name: as_column(value) for name, (_, value) in measures.items()}
-    )
+    values = {name: as_column(value) for name, (_, value) in measures.items()}
+    distinct = slice_busy_days(events, model).distinct()
+    valued = distinct.withColumns({"_at": micros_of_day(model.time), **values})
     totals = {name: combine(F.col(name)) for name, (combine, _) in measures.items()}
 
     slices_backward = Window.partitionBy(*model.user_day).orderBy(F.desc("_slice"))
     from_here_on = slices_backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rest_of_day = (
-        valued.groupBy(*in_slice)
+        valued.where(F.col("_heavy"))
+        .groupBy(*in_slice)
         .agg(*(total.alias(name) for name, total in totals.items()))
         .select(
             *model.user_day,
@@ -91,5 +106,5 @@ def look_ahead(
         union_all([valued, rest_of_day])
         .withColumns({name: total.over(later) for name, total in totals.items()})
         .where(F.col("_at") < MICROS_PER_DAY)
-        .drop("_at", "_slice")
+        .drop("_at", "_slice", "_heavy")
     )

@@ -20,8 +20,9 @@ def _casts(spark: SparkSession, source_dir: str) -> DataFrame:
 def actor_costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link every two actors who share films, with the number, years and rating of those."""
     credits = read_credits(spark, source_dir).select("filmid", "actorid", "release_year", "rating")
+    raw = read_source(spark, source_dir, "actor_films")
     return (
-        cooccurrences(credits, ["filmid"], "actorid")
+        cooccurrences(credits, ["filmid"], "actorid", sized_by=raw)
         .groupBy(
             F.col("a.actorid").alias("subject_identifier"),
             F.col("b.actorid").alias("object_identifier"),

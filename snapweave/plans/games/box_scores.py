@@ -11,7 +11,7 @@ from snapweave.operators.cumulative import CumulativeModel, cumulative_backfill
 from snapweave.operators.dashboard import dashboard_grouping_sets
 from snapweave.operators.dedupe import dedupe_with_conflicts
 from snapweave.operators.streaks import sliced_runs
-from snapweave.plans.games.inputs import LINE_KEY, read_lines_with_games
+from snapweave.plans.games.inputs import LINE_KEY, read_lines_with_games, winning_team
 from snapweave.plans.players.careers import LATEST_SEASON, SCORING
 from snapweave.sources.raw import read_source
 
@@ -72,7 +72,7 @@ def box_score_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     Each input is first brought to one row per game, so no distinct count is needed.
     """
     player_games = read_lines_with_games(spark, source_dir).withColumn(
-        "won", F.col("team_id") == F.col("winning_team")
+        "won", F.col("team_id") == winning_team()
     )
     team_games = player_games.groupBy("team_id", "game_id", "won").agg(F.sum("pts").alias("pts"))
     inputs = [
@@ -93,6 +93,7 @@ def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
         order_by=["game_date", "game_id"],
         tracked=["team_id"],
         slice_by="game_date",
+        sized_by=read_source(spark, source_dir, "game_details"),
         start_date=(F.min, "game_date"),
         end_date=(F.max, "game_date"),
         n_games=(F.sum, F.lit(1)),

@@ -16,20 +16,26 @@ from snapweave.sources.raw import read_source
 
 
 def _contexts(lines: DataFrame) -> DataFrame:
-    """What each player has in common with others, weighted by the games in which they had it."""
-    kinds = {
-        "side": (1.0, ["game_id", "team_id"]),
-        "game": (1.0, ["game_id"]),
-        "squad": (0.3, ["team_id", "season"]),
-        "team": (0.1, ["team_id"]),
-        "role": (0.1, ["start_position", tier_classify("pts", SCORING)]),
-    }
+    """What players can have in common, weighted by the games in which a player had it.
+
+    A squad is a team in one season. Playing for it and playing against it are the same context,
+    which ties a league together. The former weighs less per game because it recurs in every game.
+    """
+    at_home = F.col("team_id") == F.col("home_team_id")
+    opponent = F.when(at_home, F.col("visitor_team_id")).when(~at_home, F.col("home_team_id"))
+    kinds = [
+        ("squad", ["team_id", "season"], F.lit(0.3)),
+        ("squad", [opponent, "season"], F.when(opponent.isNotNull(), 1.0)),
+        ("team", ["team_id"], F.lit(0.1)),
+        ("role", ["start_position", tier_classify("pts", SCORING)], F.lit(0.1)),
+    ]
     contexts = (
-        F.struct(F.xxhash64(F.lit(kind), *columns).alias("context"), F.lit(weight).alias("weight"))
-        for kind, (weight, columns) in kinds.items()
+        F.struct(F.xxhash64(F.lit(kind), *columns).alias("context"), weight.alias("weight"))
+        for kind, columns, weight in kinds
     )
     return (
         lines.select(F.col("player_id").alias("node"), F.inline(F.array(*contexts)))
+        .where(F.col("weight").isNotNull())
         .groupBy("node", "context")
         .agg(F.sum("weight").alias("weight"))
     )

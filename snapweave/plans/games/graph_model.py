@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.text import comma_joined, duration_seconds
 from snapweave.operators.combine import union_all
-from snapweave.operators.dedupe import dedupe_by_key
 from snapweave.operators.graph import (
     EDGE_KEY,
     VERTEX_KEY,
@@ -22,7 +21,7 @@ from snapweave.operators.graph import (
     vertices_from_facts,
     vertices_from_rows,
 )
-from snapweave.plans.games.inputs import LINE_KEY, winning_team
+from snapweave.plans.games.inputs import winning_team
 from snapweave.sources.raw import read_source
 from snapweave.sources.warehouse import TableSpec
 
@@ -112,12 +111,12 @@ def pair_edges(details: DataFrame) -> DataFrame:
 
     Two players can have an edge of each type. A missing team abbreviation counts as opposing.
     """
-    lines = dedupe_by_key(details, LINE_KEY)
     same_side = F.col("a.team_abbreviation") == F.col("b.team_abbreviation")
     return edges_cooccurrence(
-        lines.select(*LINE_KEY, "player_name", "team_abbreviation", "pts"),
-        context=["game_id"],
+        details,
+        context="game_id",
         vertex=PLAYER,
+        fields=["player_name", "team_abbreviation", "pts"],
         edge_type=F.when(same_side, SHARES_TEAM_WITH).otherwise(PLAYS_AGAINST),
         where=F.col("a.player_name") != F.col("b.player_name"),
         num_games=F.count("*"),

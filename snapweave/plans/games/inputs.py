@@ -24,9 +24,7 @@ def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_lines_with_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``read_lines`` with ``season``, ``game_date`` and ``winning_team``, null if unlisted."""
-    games = read_source(spark, source_dir, "games").select(
-        "game_id", "season", "game_date", winning_team().alias("winning_team")
-    )
+    """``read_lines`` with the columns of their game, which are null if it is not listed."""
+    games = read_source(spark, source_dir, "games")
     raw = read_source(spark, source_dir, "game_details")
     return lookup_join(read_lines(spark, source_dir), games, ["game_id"], "left", sized_by=raw)

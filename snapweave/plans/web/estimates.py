@@ -18,7 +18,6 @@ from snapweave.operators.sketches import (
     united_estimate,
     weekly_overlaps,
 )
-from snapweave.plans.web.funnels import web_events_dedupe
 from snapweave.plans.web.growth import ACTIVE_USER_WINDOWS
 from snapweave.plans.web.inputs import (
     DEVICE_COLUMNS,
@@ -102,7 +101,7 @@ def approx_time_to_signup(
     """
     quantiles = F.percentile_approx("wait_seconds", list(_QUANTILES.values()), accuracy)
     return (
-        time_to_target(web_events_dedupe(spark, source_dir), HIT, target)
+        time_to_target(read_hits(spark, source_dir), HIT, target)
         .groupBy(HIT.step)
         .agg(
             F.count("*").alias("n_converted"),

@@ -33,7 +33,7 @@ _REPORT_NAMES = {
 
 
 def web_events_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reduce the hits of known users to distinct events, the input of the funnels."""
+    """Reduce the hits of known users to distinct events, as the funnels count them."""
     return dedupe_events(read_hits(spark, source_dir), HIT)
 
 
@@ -45,7 +45,7 @@ def signup_funnel_report(
     ``num_of_hits`` counts pairs of a visit to the page and any later hit that day, while
     ``signed_up`` counts users. The rate is therefore users per hundred pairs.
     """
-    report = funnel_conversion(web_events_dedupe(spark, source_dir), HIT, target, min_hits)
+    report = funnel_conversion(read_hits(spark, source_dir), HIT, target, min_hits)
     return report.withColumnsRenamed(_REPORT_NAMES)
 
 
@@ -58,7 +58,7 @@ def signup_funnel_narrowed(
     min_hits: int = MIN_HITS,
 ) -> DataFrame:
     """Report the signup funnel within two pages, over changes of page, and from one to the other."""
-    events = web_events_dedupe(spark, source_dir)
+    events = read_hits(spark, source_dir)
     variants = {
         "allow_list": funnel_conversion(events, HIT, target, min_hits, steps=[source, target]),
         "distinct_steps": funnel_conversion(events, HIT, target, min_hits, distinct_steps=True),
@@ -70,7 +70,7 @@ def signup_funnel_narrowed(
 
 def event_sequence_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relate each page that a user saw to every page they saw later that day, with counts."""
-    return step_pairs(web_events_dedupe(spark, source_dir), HIT)
+    return step_pairs(read_hits(spark, source_dir), HIT)
 
 
 def funnel_by_device(
@@ -103,8 +103,8 @@ def funnel_ordered_steps(
 
 def web_sessions(spark: SparkSession, source_dir: str, *, idle_minutes: int = 30) -> DataFrame:
     """Split each user's hits into visits, with landing page, exit page and signup."""
-    events = web_events_dedupe(spark, source_dir)
-    return sessionize(events, HIT, timedelta(minutes=idle_minutes), goal=SIGNUP).withColumnsRenamed(
+    idle = timedelta(minutes=idle_minutes)
+    return sessionize(read_hits(spark, source_dir), HIT, idle, goal=SIGNUP).withColumnsRenamed(
         {"first_step": "landing_url", "last_step": "exit_url", "converted": "signed_up"}
     )
 
@@ -113,7 +113,7 @@ def page_signup_probability(
     spark: SparkSession, source_dir: str, *, target: str = SIGNUP, tolerance: float = 1e-3
 ) -> DataFrame:
     """Estimate each page's chance of leading to a signup, treating browsing as a Markov chain."""
-    moves = step_transitions(web_events_dedupe(spark, source_dir), HIT)
+    moves = step_transitions(read_hits(spark, source_dir), HIT)
     return reach_probabilities(moves, target, tolerance).withColumnsRenamed(
         {"step": HIT.step, "n_moves": "n_events", "probability": "signup_probability"}
     )

@@ -131,7 +131,7 @@ def stream_signup_conversions(
         same_days = ledger.read().where(F.col(HIT.day).isin(days))
         user_days = hits.select(HIT.user, F.col(ACTIVITY_DATE).alias(HIT.day)).distinct()
         touched = lookup_join(same_days, user_days, HIT.user_day, "left_semi")
-        table.upsert(conversions(dedupe_events(touched, HIT), HOME, SIGNUP), batch)
+        table.upsert(conversions(touched, HOME, SIGNUP), batch)
 
     hits = dated(stream_hits(runner, source_dir, batches))
     runner.run(hits.where(F.col(HIT.step).isin(HOME, SIGNUP)), revise)

@@ -52,3 +52,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, source_dir))
+
+
+def sql_rows(sql: str, source_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, source_dir).to_pylist()]
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order with nulls first."""
+    chosen = result.select(*columns) if columns else result
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
