@@ -35,7 +35,8 @@ def _date_list(user: str) -> DateListModel:
     return DateListModel((user,), day="date", newest_first=False)
 
 
-def _with_lifecycle(date_lists: DataFrame) -> DataFrame:
+def with_lifecycle(date_lists: DataFrame) -> DataFrame:
+    """Add the first and last day and the states that ``dates_active`` imply for ``date``."""
     latest = last_item(DATES_ACTIVE)
     active = latest == F.col("date")
     gap = F.datediff("date", F.when(active, last_item(DATES_ACTIVE, skip=1)).otherwise(latest))
@@ -53,19 +54,19 @@ def lifecycle_step(
     previous: DataFrame, activity: DataFrame, user: str, day: date
 ) -> DataFrame:
     """The snapshot of ``day``, from that of the day before and this day's activity alone."""
-    return _with_lifecycle(datelist_step(previous, activity, _date_list(user), day))
+    return with_lifecycle(datelist_step(previous, activity, _date_list(user), day))
 
 
 def lifecycle_snapshot(activity: DataFrame, user: str, day: date) -> DataFrame:
     """The snapshot of ``day`` from all activity up to it, which may repeat days or be a stream."""
-    return _with_lifecycle(datelist_snapshot(activity, _date_list(user), day))
+    return with_lifecycle(datelist_snapshot(activity, _date_list(user), day))
 
 
 def lifecycle_backfill(
     activity: DataFrame, user: str, end: date, start: date | None = None
 ) -> DataFrame:
     """Every snapshot through ``end``, from each user's first active day or from ``start``."""
-    return _with_lifecycle(datelist_backfill(activity, _date_list(user), end, start))
+    return with_lifecycle(datelist_backfill(activity, _date_list(user), end, start))
 
 
 def lifecycle_corrections(

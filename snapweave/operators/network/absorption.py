@@ -15,9 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapweave.functions.numbers import sum_where
 from snapweave.operators.combine import union_all
 from snapweave.operators.skew import lookup_join
-from snapweave.scratch import save
+from snapweave.scratch import read_together, save
 
 CORE_SIZE = 512
 _CHANCES = ["won", "open"]
@@ -41,12 +42,13 @@ def _chances(moves: DataFrame, target: str, core_size: int) -> DataFrame:
 
 
 def _after_one_move(moves: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    onward = lookup_join(moves, outcomes.withColumnRenamed("step", "next_step"), ["next_step"])
-    direct = moves.where(F.col("next_step") == target)
+    onward = outcomes.withColumnRenamed("step", "next_step")
+    won = F.when(F.col("next_step") == target, 1.0).otherwise(F.col("won"))
     return (
-        union_all([onward, direct.withColumns({"won": F.lit(1.0), "open": F.lit(0.0)})])
+        lookup_join(moves, onward, ["next_step"], "left")
+        .withColumn("won", won)
         .groupBy("step")
-        .agg(*(F.sum(F.col("chance") * F.col(name)).alias(name) for name in _CHANCES))
+        .agg(*(F.sum(F.col("chance") * F.zeroifnull(name)).alias(name) for name in _CHANCES))
     )
 
 
@@ -73,11 +75,27 @@ def _through_core(leaving: DataFrame, inner: DataFrame) -> DataFrame:
     return union_all([leaving, inner]).groupBy().applyInPandas(solve, leaving.schema)
 
 
-def _sweep(moves: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    from_core, to_core = F.col("from_core"), F.col("to_core")
-    tail = _after_one_move(moves.where(~from_core), outcomes, target)
-    leaving = _after_one_move(moves.where(from_core & ~to_core), tail, target)
-    return union_all([tail, _through_core(leaving, moves.where(from_core & to_core))])
+def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
+    """Sweep the tail and the core in turn until every step's ``open`` is small beside its ``won``."""
+    from_core, to_core, won = F.col("from_core"), F.col("to_core"), F.col("won")
+    progress = {
+        "winners": F.count_if(won > 0),
+        "unsure": F.count_if((won > 0) & (F.col("open") > tolerance * won)),
+    }
+    outcomes = moves.groupBy("step").agg(F.lit(0.0).alias("won"), F.lit(1.0).alias("open"))
+    known_winners = 0
+    while True:
+        tail = save(_after_one_move(moves.where(~from_core), outcomes, target), **progress)
+        leaving = _after_one_move(moves.where(from_core & ~to_core), tail.rows, target)
+        core = save(_through_core(leaving, moves.where(from_core & to_core)), **progress)
+        outcomes = read_together([tail, core])
+        winners, unsure = (tail.figures[name] + core.figures[name] for name in progress)
+        if winners == known_winners:
+            # No step has gained a way to the target, so the others have none.
+            outcomes = outcomes.where(won > 0)
+            if not unsure:
+                return outcomes
+        known_winners = winners
 
 
 def reach_probabilities(
@@ -89,26 +107,9 @@ def reach_probabilities(
     probability is within a share ``tolerance`` of the truth, and 0 exactly where no walk arrives.
     """
     moves = save(moves).rows
-    chances = save(_chances(moves, target, core_size)).rows
-    won, still_open = F.col("won"), F.col("open")
-    outcomes = chances.groupBy("step").agg(F.lit(0.0).alias("won"), F.lit(1.0).alias("open"))
-    winners = 0
-    while True:
-        swept = save(
-            _sweep(chances, outcomes, target),
-            winners=F.count_if(won > 0),
-            unsure=F.count_if((won > 0) & (still_open > tolerance * won)),
-        )
-        outcomes = swept.rows
-        if swept.figures["winners"] == winners:
-            # No step has gained a way to the target, so the others have none.
-            outcomes = outcomes.where(won > 0)
-            if not swept.figures["unsure"]:
-                break
-        winners = swept.figures["winners"]
-
-    exits = F.sum(F.when(F.col("next_step").isNull(), F.col("n_moves")).otherwise(0))
-    estimate = F.coalesce(won + still_open / 2, F.lit(0.0))
+    outcomes = _settle(save(_chances(moves, target, core_size)).rows, target, tolerance)
+    exits = sum_where(F.col("next_step").isNull(), "n_moves")
+    estimate = F.coalesce(F.col("won") + F.col("open") / 2, F.lit(0.0))
     return (
         moves.groupBy("step")
         .agg(F.sum("n_moves").alias("n_moves"), (exits / F.sum("n_moves")).alias("exit_share"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from snapweave.operators.skew import lookup_join
 from snapweave.scratch import save
 
+# Keeping an order lets the nodes that have grown go on winning, which ends a dense graph quickly.
+# Drawing a new one now and then keeps an unlucky order from dragging out a sparse one.
+_PASSES_PER_ORDER = 3
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link ``(node, other)`` and its reverse."""
@@ -44,14 +48,15 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, sized_by: DataFram
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct ``node``: the least node it is connected to, and the number of those.
 
-    ``links`` are undirected ``(node, other)`` rows. Every pass merges nodes into their leaders and
-    goes on with the smaller graph. A constant share of the nodes is expected to vanish each time,
-    so the passes are logarithmic in number even for a long chain.
+    ``links`` are undirected ``(node, other)`` rows. Every pass merges each node into its leader's
+    leader and goes on with the smaller graph. A constant share of the nodes is expected to vanish
+    under each new order, so the passes are logarithmic in number even for a long chain.
     """
     graph = save(_simple(links))
     levels: list[DataFrame] = []
     while graph.count:
-        leaders = save(_leaders(graph.rows, seed=len(levels))).rows
+        nearest = save(_leaders(graph.rows, seed=len(levels) // _PASSES_PER_ORDER)).rows
+        leaders = save(_follow(nearest, "leader", nearest, sized_by=nearest)).rows
         levels.append(leaders)
         merged = graph.rows
         for end in ("node", "other"):

@@ -7,6 +7,8 @@ same way, even if they share no context.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,23 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _random_direction(context: str, dimensions: int) -> Column:
-    """Signs taken from the bits of a hash, so every task makes up the same vector for a context."""
-    words = [F.xxhash64(F.lit(word), context) for word in range(-(-dimensions // 64))]
-    return F.array(*(F.bit_get(words[i // 64], F.lit(i % 64)) - 0.5 for i in range(dimensions)))
+def _seeded(memberships: DataFrame, dimensions: int) -> DataFrame:
+    """The nodes' first vectors. A context's signs are the bits of its hashes, the same anywhere."""
+    words = {f"word_{n}": F.xxhash64(F.lit(n), "context") for n in range(math.ceil(dimensions / 64))}
+    signs = [f"bit_get(word_{i // 64}, {i % 64}) - 0.5D" for i in range(dimensions)]
+    return _unit_sums(memberships.withColumns(words), "node", signs)
 
 
-def _unit_sums(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
-    """Per ``key``, the sum of ``weight`` times ``vector``, scaled to length 1."""
-    sums = F.expr(f"array({', '.join(f'sum(weight * vector[{i}])' for i in range(dimensions))})")
+def _unit_sums(rows: DataFrame, key: str, parts: list[str]) -> DataFrame:
+    """Per ``key``, the weighted sum of the vectors with these ``parts``, scaled to length 1."""
+    sums = ", ".join(f"sum(weight * ({part}))" for part in parts)
     scaled = F.zip_with(
         "vector",
-        F.array_repeat(F.sqrt(dot("vector", "vector")), dimensions),
+        F.array_repeat(F.sqrt(dot("vector", "vector")), len(parts)),
         lambda part, length: F.when(length > 0, part / length).otherwise(0.0),
     )
-    return rows.groupBy(key).agg(sums.alias("vector")).select(key, scaled.alias("vector"))
+    summed = rows.groupBy(key).agg(F.expr(f"array({sums})").alias("vector"))
+    return summed.select(key, scaled.alias("vector"))
 
 
 def embed_nodes(memberships: DataFrame, dimensions: int = 64, hops: int = 2) -> DataFrame:
@@ -46,11 +50,11 @@ def embed_nodes(memberships: DataFrame, dimensions: int = 64, hops: int = 2) ->
     if dimensions < 1 or hops < 1:
         raise ValueError("dimensions and hops must be positive")
     members = save(memberships)
-    seeded = members.rows.withColumn("vector", _random_direction("context", dimensions))
-    layers = [save(_unit_sums(seeded, "node", dimensions))]
+    parts = [f"vector[{i}]" for i in range(dimensions)]
+    layers = [save(_seeded(members.rows, dimensions))]
     with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(members, ["context"]) as by_context:
         while len(layers) < hops:
-            contexts = _unit_sums(by_node.join(layers[-1].rows), "context", dimensions)
-            layers.append(save(_unit_sums(by_context.join(contexts), "node", dimensions)))
+            contexts = _unit_sums(by_node.join(layers[-1].rows), "context", parts)
+            layers.append(save(_unit_sums(by_context.join(contexts), "node", parts)))
     members.discard()
-    return _unit_sums(read_together(layers).withColumn("weight", F.lit(1.0)), "node", dimensions)
+    return _unit_sums(read_together(layers).withColumn("weight", F.lit(1.0)), "node", parts)

@@ -14,7 +14,7 @@ from snapweave.operators.cumulative import (
     cumulative_step,
     history_unnest,
 )
-from snapweave.operators.scd import ScdModel, scd2_backfill, scd2_lookup
+from snapweave.operators.scd import ScdModel, scd2_backfill, scd2_incremental, scd2_lookup
 from snapweave.sources.raw import read_source
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
@@ -57,6 +57,17 @@ ACTORS = TableSpec(
     labels={"quality_class": QUALITY.labels},
 )
 
+ACTORS_SCD = TableSpec(
+    "actors_scd",
+    """
+    actorid string, streak_identifier bigint, quality_class string, is_active boolean,
+    start_year int, end_year int, current_year int
+    """,
+    partition_by=("current_year",),
+    key=("actorid", "start_year", "current_year"),
+    labels={"quality_class": QUALITY.labels},
+)
+
 # Repeated credits are exact copies. The year is in the key so that filters on it reach the scan.
 CREDIT_KEY = ["actorid", "filmid", "release_year"]
 
@@ -77,8 +88,7 @@ def actors_cumulative_load(
     """Advance the stored ``actors`` table by one year, and return it with one row per film."""
     credits = read_credits(spark, source_dir)
     actors = Warehouse(spark, warehouse).table(ACTORS)
-    if actors.is_empty():
-        actors.publish(cumulative_snapshot(credits, FILMOGRAPHY, year - 1), year - 1)
+    actors.start(year - 1, lambda: cumulative_snapshot(credits, FILMOGRAPHY, year - 1))
     actors.publish(cumulative_step(actors.read(year - 1), credits, FILMOGRAPHY, year), year)
     films = history_unnest(actors.read(year), FILMOGRAPHY, "film_position")
     per_actor = [name for name in actors.schema.names if name != FILMOGRAPHY.history]
@@ -120,6 +130,24 @@ def actors_scd_backfill(spark: SparkSession, source_dir: str, *, year: int = 200
     return history.orderBy("actorid", "streak_identifier")
 
 
+def actors_scd_incremental(
+    spark: SparkSession, source_dir: str, *, year: int = 2007, warehouse: str | None = None
+) -> DataFrame:
+    """Merge one year's snapshot into ``actors_scd``, as a new version beside the last.
+
+    The snapshot is read from the ``actors`` table if that holds the year.
+    """
+    credits = read_credits(spark, source_dir)
+    tables = Warehouse(spark, warehouse)
+    history = tables.table(ACTORS_SCD)
+    history.start(year - 1, lambda: class_history(credits, year - 1))
+    snapshot = tables.table(ACTORS).read_or(
+        year, lambda: cumulative_snapshot(credits, FILMOGRAPHY, year)
+    )
+    history.publish(scd2_incremental(history.read(year - 1), snapshot, CLASS_HISTORY, year), year)
+    return history.read(year)
+
+
 def credits_point_in_time_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each credit the actor's state in the year before release, free of hindsight."""
     credits = read_credits(spark, source_dir)
@@ -138,5 +166,6 @@ JOBS = (
     actors_cumulative_load,
     actors_cumulative_backfill,
     actors_scd_backfill,
+    actors_scd_incremental,
     credits_point_in_time_class,
 )

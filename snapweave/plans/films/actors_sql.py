@@ -52,6 +52,8 @@ ACTORS_CUMULATIVE_BACKFILL = f"WITH {_snapshots(2021)} SELECT * FROM snapshots"
 
 ACTORS_SCD_BACKFILL = f"SELECT *, 2006 AS current_year FROM ({class_runs(2006)})"
 
+ACTORS_SCD_INCREMENTAL = f"SELECT *, 2007 AS current_year FROM ({class_runs(2007)})"
+
 CREDITS_POINT_IN_TIME_CLASS = f"""
 SELECT DISTINCT credit.actorid, filmid, release_year,
     is_active AS prior_is_active, quality_class AS prior_quality_class, start_year AS state_since

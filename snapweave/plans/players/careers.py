@@ -82,8 +82,7 @@ def players_cumulative_load(
     """
     seasons = read_seasons(spark, source_dir)
     players = Warehouse(spark, warehouse).table(PLAYERS)
-    if players.is_empty():
-        players.publish(cumulative_snapshot(seasons, CAREER, season - 1), season - 1)
+    players.start(season - 1, lambda: cumulative_snapshot(seasons, CAREER, season - 1))
     players.publish(cumulative_step(players.read(season - 1), seasons, CAREER, season), season)
     return _flat(players.read(season), first=[], latest=["gp", "pts", "reb", "ast"])
 

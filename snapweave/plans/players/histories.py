@@ -94,12 +94,8 @@ def players_scd_incremental(
     seasons = read_seasons(spark, source_dir)
     tables = Warehouse(spark, warehouse)
     history, players = tables.table(PLAYERS_SCD), tables.table(PLAYERS)
-    if history.is_empty():
-        history.publish(class_history(seasons, season - 1), season - 1)
-    if players.has(season):
-        snapshot = players.read(season)
-    else:
-        snapshot = cumulative_snapshot(seasons, CAREER, season)
+    history.start(season - 1, lambda: class_history(seasons, season - 1))
+    snapshot = players.read_or(season, lambda: cumulative_snapshot(seasons, CAREER, season))
     merged = scd2_incremental(history.read(season - 1), snapshot, CLASS_HISTORY, season)
     history.publish(merged, season)
     return history.read(season)
@@ -121,8 +117,7 @@ def players_scd_late_restate(
     seasons = read_seasons(spark, source_dir).where(F.col("season") <= season)
     late = F.col("loaded_on") > built_on
     history = Warehouse(spark, warehouse).table(PLAYERS_SCD)
-    if history.is_empty():
-        history.publish(class_history(seasons.where(~late), season), season)
+    history.start(season, lambda: class_history(seasons.where(~late), season))
 
     stored = history.read(season)
     affected = seasons.where(late).select("player_name")
@@ -169,8 +164,7 @@ def player_attributes_scd_merge(
     """Merge one season's rows into ``player_attributes_scd``; absent players keep their runs."""
     seasons = read_seasons(spark, source_dir)
     history = Warehouse(spark, warehouse).table(PLAYER_ATTRIBUTES_SCD)
-    if history.is_empty():
-        history.publish(scd2_backfill(seasons, ATTRIBUTE_HISTORY, season - 1), season - 1)
+    history.start(season - 1, lambda: scd2_backfill(seasons, ATTRIBUTE_HISTORY, season - 1))
     merged = scd2_incremental(history.read(season - 1), seasons, ATTRIBUTE_HISTORY, season)
     history.publish(merged, season)
     return history.read(season)

@@ -97,8 +97,7 @@ def user_datelist_load(
     """Advance the stored lists of active dates by one day, and return that day."""
     activity = with_text_user(daily_user_activity(spark, source_dir))
     lists = Warehouse(spark, warehouse).table(USER_DEVICES_CUMULATED)
-    if lists.is_empty():
-        lists.publish(datelist_snapshot(activity, BROWSER_DATES, day - ONE_DAY), day - ONE_DAY)
+    lists.start(day - ONE_DAY, lambda: datelist_snapshot(activity, BROWSER_DATES, day - ONE_DAY))
     lists.publish(datelist_step(lists.read(day - ONE_DAY), activity, BROWSER_DATES, day), day)
     return lists.read(day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
@@ -127,11 +126,8 @@ def activity_bitmap_load(
     """
     tables = Warehouse(spark, warehouse)
     lists, hosts = tables.table(USER_DEVICES_CUMULATED), tables.table(HOSTS_CUMULATED)
-    if lists.has(day):
-        snapshot = lists.read(day)
-    else:
-        activity = with_text_user(daily_user_activity(spark, source_dir))
-        snapshot = datelist_snapshot(activity, BROWSER_DATES, day)
+    activity = with_text_user(daily_user_activity(spark, source_dir))
+    snapshot = lists.read_or(day, lambda: datelist_snapshot(activity, BROWSER_DATES, day))
     hosts.publish(flagged_bitmaps(snapshot), day)
     bitmap = F.col("host_activity_datelist")
     return hosts.read(day).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from snapweave.functions.lifecycle import CHURNED, NEW
 from snapweave.operators.activity import ACTIVITY_DATE, datelist_snapshot, datelist_step
 from snapweave.operators.combine import union_all
 from snapweave.operators.growth import lifecycle_snapshot, lifecycle_step
+from snapweave.parallel import run_together
 from snapweave.plans.web.activity import (
     BROWSER_DATES,
     HOSTS_CUMULATED,
@@ -37,6 +39,7 @@ class DailyRun:
         if last_day < first_day:
             raise ValueError(f"{last_day} is before {first_day}")
         self.days = [first_day + ONE_DAY * n for n in range((last_day - first_day).days + 1)]
+        self._spark = activity.sparkSession
         self._activity = activity
         self._lists = warehouse.table(USER_DEVICES_CUMULATED)
         self._bitmaps = warehouse.table(HOSTS_CUMULATED)
@@ -44,11 +47,12 @@ class DailyRun:
 
     def start_tables(self) -> None:
         """Give each empty cumulative table the day before the range, built from all history."""
-        eve = self.days[0] - ONE_DAY
-        if self._lists.is_empty():
-            self._lists.publish(datelist_snapshot(self._activity, BROWSER_DATES, eve), eve)
-        if self._lifecycle.is_empty():
-            self._lifecycle.publish(lifecycle_snapshot(self._activity, HIT.user, eve), eve)
+        eve, activity = self.days[0] - ONE_DAY, self._activity
+        run_together(
+            self._spark,
+            partial(self._lists.start, eve, lambda: datelist_snapshot(activity, BROWSER_DATES, eve)),
+            partial(self._lifecycle.start, eve, lambda: lifecycle_snapshot(activity, HIT.user, eve)),
+        )
 
     def pending(self) -> list[date]:
         """The first day that one of the tables lacks, and all days after it."""
@@ -71,10 +75,16 @@ class DailyRun:
         # Both are read first, so that a day without a predecessor is refused before any write.
         old_lists = self._lists.read(day - ONE_DAY)
         old_lifecycle = self._lifecycle.read(day - ONE_DAY)
-        self._lists.publish(datelist_step(old_lists, activity, BROWSER_DATES, day), day)
-        self._bitmaps.publish(flagged_bitmaps(self._lists.read(day)), day)
         user_days = activity.select(HIT.user, ACTIVITY_DATE).distinct()
-        self._lifecycle.publish(lifecycle_step(old_lifecycle, user_days, HIT.user, day), day)
+
+        def load_lists_and_bitmaps() -> None:
+            self._lists.publish(datelist_step(old_lists, activity, BROWSER_DATES, day), day)
+            self._bitmaps.publish(flagged_bitmaps(self._lists.read(day)), day)
+
+        def load_lifecycle() -> None:
+            self._lifecycle.publish(lifecycle_step(old_lifecycle, user_days, HIT.user, day), day)
+
+        run_together(self._spark, load_lists_and_bitmaps, load_lifecycle)
 
     def report(self) -> DataFrame:
         """Row counts of the stored tables for each day of the range, quiet days included."""
@@ -86,7 +96,7 @@ class DailyRun:
         state = F.col("daily_active_state")
         marked = union_all(
             [
-                self._lists.spark.range(1).select(F.explode(F.lit(self.days)).alias("run_date")),
+                self._spark.range(1).select(F.explode(F.lit(self.days)).alias("run_date")),
                 marks(self._lists, datelist_rows=F.lit(True)),
                 marks(self._bitmaps, weekly_active_rows=F.col("dim_is_weekly_active")),
                 marks(

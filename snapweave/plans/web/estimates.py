@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.operators.activity import ACTIVITY_DATE
+from snapweave.operators.combine import union_all
 from snapweave.operators.dashboard import cube, dashboard_grouping_sets, enrich_events
 from snapweave.operators.funnel import time_to_target
 from snapweave.operators.sketches import (
@@ -23,6 +24,7 @@ from snapweave.plans.web.inputs import (
     DEVICE_COLUMNS,
     HIT,
     LATEST_DAY,
+    ONE_DAY,
     SIGNUP,
     dated,
     read_devices,
@@ -42,9 +44,19 @@ USER_SKETCHES = TableSpec(
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def _stored(sketches: DataFrame, grain: str, warehouse: str | None) -> DataFrame:
-    table = Warehouse(sketches.sparkSession, warehouse).table(USER_SKETCHES)
-    table.publish(sketches.withColumn("grain", F.lit(grain)), grain)
+def _refresh_sketches(
+    hits: DataFrame, grain: str, sketch: Column, since: date | None, warehouse: str | None
+) -> DataFrame:
+    """Sketch the periods from ``since`` on, or all, and return them with the stored earlier ones."""
+    table = Warehouse(hits.sparkSession, warehouse).table(USER_SKETCHES)
+    day, kept = F.col(ACTIVITY_DATE), []
+    recent = dated(hits)
+    if since is not None:
+        recent = recent.where(day >= since)
+        kept = [table.read(grain).where(F.col("period") < since)]
+    period = F.trunc(day, "week") if grain == "week" else day
+    fresh = recent.groupBy(period.alias("period")).agg(sketch.alias("sketch"))
+    table.publish(union_all([fresh, *kept]).withColumn("grain", F.lit(grain)), grain)
     return table.read(grain)
 
 
@@ -53,21 +65,32 @@ def approx_rolling_active_users(
     source_dir: str,
     *,
     last_day: date = LATEST_DAY,
+    refresh_from: date | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Store a sketch of each day's users, and estimate daily, weekly and monthly users from them."""
-    by_day = dated(read_hits(spark, source_dir)).groupBy(F.col(ACTIVITY_DATE).alias("period"))
-    daily = _stored(by_day.agg(distinct_sketch(HIT.user).alias("sketch")), "day", warehouse)
+    """Estimate daily, weekly and monthly users from a stored sketch of each day's users.
+
+    With ``refresh_from``, the stored sketches of earlier days are kept and their hits not read.
+    """
+    hits = read_hits(spark, source_dir)
+    daily = _refresh_sketches(hits, "day", distinct_sketch(HIT.user), refresh_from, warehouse)
     return rolling_estimates(daily, "period", last_day, **ACTIVE_USER_WINDOWS)
 
 
 def approx_weekly_retention(
-    spark: SparkSession, source_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    refresh_from: date | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Store a sketch of each week's users, and estimate from them who returns in later weeks."""
-    monday = F.trunc(ACTIVITY_DATE, "week").alias("period")
-    by_week = dated(read_hits(spark, source_dir)).groupBy(monday)
-    weekly = _stored(by_week.agg(overlap_sketch(HIT.user).alias("sketch")), "week", warehouse)
+    """Estimate who returns in later weeks from a stored sketch of each week's users.
+
+    With ``refresh_from``, the stored sketches of earlier weeks are kept and their hits not read.
+    """
+    monday = refresh_from and refresh_from - ONE_DAY * refresh_from.weekday()
+    hits = read_hits(spark, source_dir)
+    weekly = _refresh_sketches(hits, "week", overlap_sketch(HIT.user), monday, warehouse)
     return weekly_overlaps(weekly, "period").withColumnsRenamed(
         {"base_count": "base_users", "shared_count": "returning_users"}
     )

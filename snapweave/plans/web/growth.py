@@ -57,8 +57,7 @@ def growth_accounting_load(
     """Advance the stored lifecycle table by one day, and return that day."""
     activity = with_text_user(user_activity(read_hits(spark, source_dir)))
     table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    if table.is_empty():
-        table.publish(lifecycle_snapshot(activity, HIT.user, day - ONE_DAY), day - ONE_DAY)
+    table.start(day - ONE_DAY, lambda: lifecycle_snapshot(activity, HIT.user, day - ONE_DAY))
     table.publish(lifecycle_step(table.read(day - ONE_DAY), activity, HIT.user, day), day)
     return table.read(day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 

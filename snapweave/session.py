@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# On one machine most of the time goes into planning and compiling. These options let jobs and
-# micro-batches share compiled code, and stop PySpark from tracing every expression to its line.
+# On one machine most of the time goes into setting tasks up. These options let jobs share
+# compiled code, skip diagnostics that nobody reads and take memory in pages that suit small tasks.
 _SHORT_JOB_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": 5000,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.artifact.isolation.enabled": False,
     "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 

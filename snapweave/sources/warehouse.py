@@ -7,7 +7,7 @@ file system that renames a folder atomically.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
@@ -95,6 +95,15 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def read_or(self, value: PartitionValue, derive: Callable[[], DataFrame]) -> DataFrame:
+        """A partition if it is stored, and otherwise what ``derive`` computes in its place."""
+        return self.read(value) if self.has(value) else derive()
+
+    def start(self, value: PartitionValue, build: Callable[[], DataFrame]) -> None:
+        """Give an empty table its first partition. A table that has any is left alone."""
+        if self.is_empty():
+            self.publish(build(), value)
+
     def publish(self, rows: DataFrame, *values: PartitionValue) -> list[PartitionValue]:
         """Check ``rows``, replace just the partitions that they fall in, and return those.
 

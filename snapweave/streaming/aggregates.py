@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.text import comma_joined
 from snapweave.functions.times import day_of
-from snapweave.operators.activity import DATES_ACTIVE, datelist_bitmap, datelist_snapshot
+from snapweave.operators.activity import ACTIVITY_DATE, DATES_ACTIVE, datelist_bitmap
 from snapweave.operators.dashboard import dashboard_grouping_sets, enrich_events
-from snapweave.operators.growth import lifecycle_snapshot
+from snapweave.operators.growth import with_lifecycle
 from snapweave.plans.web.activity import BROWSER_DATES, MONTH
 from snapweave.plans.web.devices import CELL, CELL_SCHEMA, GRAINS
 from snapweave.plans.web.inputs import (
@@ -29,26 +30,41 @@ from snapweave.streaming.sinks import UpsertTable
 
 CURRENT_DATE_LISTS = TableSpec(
     "current_date_lists",
-    "user_id bigint, browser_type string, dates_active array<date>, bitmap bigint, batch int",
-    partition_by=("batch",),
+    """
+    user_id bigint, browser_type string, dates_seen array<date>,
+    active_dt date, dates_active array<date>, bitmap bigint, version int
+    """,
+    partition_by=("version",),
 )
 
 CURRENT_LIFECYCLE = TableSpec(
     "current_lifecycle",
     """
-    user_id bigint, date date, first_active_date date, last_active_date date, active_days bigint,
-    daily_active_state string, weekly_active_state string, batch int
+    user_id bigint, dates_seen array<date>, date date, first_active_date date,
+    last_active_date date, active_days bigint, daily_active_state string,
+    weekly_active_state string, version int
     """,
-    partition_by=("batch",),
+    partition_by=("version",),
 )
 
 DAILY_DEVICE_HITS = TableSpec(
     "daily_device_hits",
-    f"event_date date, {CELL_SCHEMA}, number_of_hits bigint, batch int",
-    partition_by=("batch",),
+    f"event_date date, {CELL_SCHEMA}, number_of_hits bigint, version int",
+    partition_by=("version",),
 )
 
 
+def _dates_seen(hits: DataFrame, keys: Sequence[str], newest_first: bool) -> DataFrame:
+    """All active days of each key. The state has no as-of day, so a later run may use another."""
+    dates = F.sort_array(F.collect_set(ACTIVITY_DATE), asc=not newest_first)
+    return dated(hits).groupBy(*keys).agg(dates.alias("dates_seen"))
+
+
+def _as_of(seen: DataFrame, column: str, day: date) -> DataFrame:
+    so_far = F.filter("dates_seen", lambda active: active <= day)
+    return seen.withColumns({column: F.lit(day), DATES_ACTIVE: so_far})
+
+
 def stream_user_datelist(
     spark: SparkSession,
     source_dir: str,
@@ -60,10 +76,16 @@ def stream_user_datelist(
     """Keep each user and browser's active dates and 32-bit bitmap current, as of ``day``."""
     runner = StreamRunner(spark, "user_datelist", warehouse)
     table = UpsertTable(runner.tables.table(CURRENT_DATE_LISTS), BROWSER_DATES.keys)
-    hits = dated(stream_hits(runner, source_dir, batches))
-    lists = datelist_snapshot(with_browser(hits, read_devices(spark, source_dir)), BROWSER_DATES, day)
-    runner.run(datelist_bitmap(lists, BROWSER_DATES, MONTH), table.upsert)
-    return table.read().withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
+
+    def describe(seen: DataFrame) -> DataFrame:
+        return datelist_bitmap(_as_of(seen, BROWSER_DATES.day, day), BROWSER_DATES, MONTH)
+
+    hits = with_browser(stream_hits(runner, source_dir, batches), read_devices(spark, source_dir))
+    runner.run(describe(_dates_seen(hits, BROWSER_DATES.keys, newest_first=True)), table.upsert)
+    table.roll_forward(BROWSER_DATES.day, day, describe)
+    active = table.read().where(F.size(DATES_ACTIVE) > 0)
+    dates = comma_joined(DATES_ACTIVE).alias(DATES_ACTIVE)
+    return active.select(*BROWSER_DATES.keys, dates, "bitmap")
 
 
 def stream_growth_accounting(
@@ -77,9 +99,15 @@ def stream_growth_accounting(
     """Keep every user's lifecycle state on ``day`` current, however long ago they were seen."""
     runner = StreamRunner(spark, "growth_accounting", warehouse)
     table = UpsertTable(runner.tables.table(CURRENT_LIFECYCLE), [HIT.user])
-    users = lifecycle_snapshot(dated(stream_hits(runner, source_dir, batches)), HIT.user, day)
-    runner.run(users.withColumn("active_days", F.size(DATES_ACTIVE)), table.upsert)
-    return table.read()
+
+    def describe(seen: DataFrame) -> DataFrame:
+        users = with_lifecycle(_as_of(seen.select(HIT.user, "dates_seen"), "date", day))
+        return users.withColumn("active_days", F.size(DATES_ACTIVE))
+
+    hits = stream_hits(runner, source_dir, batches)
+    runner.run(describe(_dates_seen(hits, [HIT.user], newest_first=False)), table.upsert)
+    table.roll_forward("date", day, describe)
+    return table.read().where(F.col("active_days") > 0).drop("dates_seen")
 
 
 def stream_device_dashboard(

@@ -29,10 +29,10 @@ CURRENT_ACTORS_SCD = TableSpec(
     "current_actors_scd",
     """
     actorid string, streak_identifier bigint, quality_class string, is_active boolean,
-    start_year int, end_year int, batch int
+    start_year int, end_year int, current_year int, version int
     """,
-    partition_by=("batch",),
-    key=("actorid", "start_year", "batch"),
+    partition_by=("version",),
+    key=("actorid", "start_year", "version"),
     labels={"quality_class": QUALITY.labels},
 )
 
@@ -44,10 +44,10 @@ CURRENT_PLAYS_FOR = TableSpec(
     "current_plays_for",
     """
     player_id bigint, team_id bigint, games_played_for_team bigint, total_points bigint,
-    total_assists bigint, list_of_games string, batch int
+    total_assists bigint, list_of_games string, version int
     """,
-    partition_by=("batch",),
-    key=("player_id", "team_id", "batch"),
+    partition_by=("version",),
+    key=("player_id", "team_id", "version"),
 )
 
 
@@ -58,7 +58,7 @@ def _keep_current(
     result: TableSpec,
     entity: list[str],
     build: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+) -> tuple[Ledger, UpsertTable]:
     ledger = Ledger(runner.tables.table(received))
     table = UpsertTable(runner.tables.table(result), entity)
 
@@ -68,7 +68,7 @@ def _keep_current(
         table.upsert(build(lookup_join(ledger.read(), touched, entity, "left_semi")), batch)
 
     runner.run(stream, rebuild_touched)
-    return table.read()
+    return ledger, table
 
 
 def stream_actors_scd(
@@ -82,14 +82,15 @@ def stream_actors_scd(
     """Keep the type-2 actor history through ``year`` current, with credits in any order."""
     runner = StreamRunner(spark, "actors_scd", warehouse)
     credits = runner.read(source_dir, "actor_films", batches, arrival="filmid")
-    return _keep_current(
-        runner,
-        credits.where(F.col("release_year") <= year),
-        RECEIVED_CREDITS,
-        CURRENT_ACTORS_SCD,
-        entity=["actorid"],
-        build=lambda rows: class_history(rows.dropDuplicates(CREDIT_KEY), year),
+
+    def runs(rows: DataFrame) -> DataFrame:
+        return class_history(rows.dropDuplicates(CREDIT_KEY), year)
+
+    ledger, table = _keep_current(
+        runner, credits, RECEIVED_CREDITS, CURRENT_ACTORS_SCD, ["actorid"], runs
     )
+    table.roll_forward("current_year", year, lambda _: runs(ledger.read()))
+    return table.read().where(F.col("current_year") == year).drop("current_year")
 
 
 def stream_plays_for_upsert(
@@ -104,7 +105,8 @@ def stream_plays_for_upsert(
         measures = (total.alias(name) for name, total in team_totals().items())
         return dedupe_by_key(rows, [*edge, "game_id"]).groupBy(*edge).agg(*measures)
 
-    return _keep_current(runner, lines, RECEIVED_LINES, CURRENT_PLAYS_FOR, edge, totals)
+    _, table = _keep_current(runner, lines, RECEIVED_LINES, CURRENT_PLAYS_FOR, edge, totals)
+    return table.read()
 
 
 JOBS = (stream_actors_scd, stream_plays_for_upsert)

@@ -10,11 +10,12 @@ from snapweave.operators.combine import join_on
 from snapweave.operators.periods import days_in
 from snapweave.operators.skew import lookup_join
 from snapweave.operators.timeline import dedupe_events, look_ahead
+from snapweave.parallel import run_together
 from snapweave.plans.web.inputs import HIT, HOME, SIGNUP, dated, is_late
 from snapweave.sources.raw import SCHEMAS
 from snapweave.sources.warehouse import TableSpec
 from snapweave.streaming.runner import BATCHES, StreamRunner
-from snapweave.streaming.sinks import Ledger, UpsertTable
+from snapweave.streaming.sinks import BATCH, Ledger, UpsertTable
 
 _EVENT_KEY = ("user_id", "url", "event_time")
 _EVENT_SCHEMA = "user_id bigint, url string, event_time timestamp_ntz, event_date date, batch int"
@@ -26,10 +27,9 @@ SIGNUP_CONVERSIONS = TableSpec(
     "signup_conversions",
     """
     user_id bigint, home_time timestamp_ntz, signup_time timestamp_ntz, later_signups bigint,
-    batch int
+    version int
     """,
-    partition_by=("batch",),
-    key=("user_id", "home_time", "batch"),
+    partition_by=("version",),
 )
 
 _ACTIVITY_SCHEMA = """
@@ -86,15 +86,21 @@ def stream_daily_activity(
     extremes = {"first_event_time": F.min, "last_event_time": F.max}
 
     def update_days(hits: DataFrame, batch: int) -> None:
-        late_hits.publish(hits.where(is_late()).withColumn("batch", F.lit(batch)), batch)
         times = {name: pick(HIT.time) for name, pick in extremes.items()}
-        on_time = daily_activity(hits.where(~is_late()), HIT.user, HIT.time, **times)
-        if days := parts.append(on_time, batch):
+        if days := parts.append(daily_activity(hits, HIT.user, HIT.time, **times), batch):
             totals = (pick(n).alias(n) for n, pick in {"n_events": F.sum, **extremes}.items())
             touched = parts.read().where(F.col(ACTIVITY_DATE).isin(days))
             activity.publish(touched.groupBy(HIT.user, ACTIVITY_DATE).agg(*totals), *days)
 
-    runner.run(dated(stream_hits(runner, source_dir, batches)), update_days)
+    def take_in(hits: DataFrame, batch: int) -> None:
+        late = hits.where(is_late()).withColumn(BATCH, F.lit(batch))
+        run_together(
+            spark,
+            lambda: late_hits.publish(late, batch),
+            lambda: update_days(hits.where(~is_late()), batch),
+        )
+
+    runner.run(dated(stream_hits(runner, source_dir, batches)), take_in)
     return activity.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from snapweave.operators.combine import union_all
 from snapweave.sources.warehouse import PartitionValue, Table
 
 BATCH = "batch"
+VERSION = "version"
 
 
 class Ledger:
@@ -30,35 +31,55 @@ class Ledger:
 
 
 class UpsertTable:
-    """Rows that are replaced by key, in a table partitioned by ``batch``.
+    """Rows that are replaced by key, in a table partitioned by ``version``.
 
-    A batch writes only the keys that it changes, and a key's rows are those of its latest batch.
-    Every ``compact_every``-th batch is written in full, and reading starts from the last of
-    those. The partitions before it are no longer used and may be expired.
+    Batch n writes the keys that it changes as version 2n, and a key's rows are those of its
+    latest version. The odd numbers are for ``roll_forward``. Every ``compact_every``-th batch is
+    written in full, and reading starts from the last of those; the partitions before it are no
+    longer used and may be expired.
     """
 
     def __init__(self, table: Table, replace_by: Sequence[str], compact_every: int = 16):
         self._table = table
         self._replace_by = replace_by
-        self._compact_every = compact_every
+        self._full_every = 2 * compact_every
+        self._from_earlier_run = not table.is_empty()
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Replace all rows of the keys that occur in ``changed``."""
-        rows = changed.withColumn(BATCH, F.lit(batch))
-        if batch % self._compact_every == 0 and (earlier := self._live_batches(before=batch)):
-            rows = self._latest(union_all([rows, self._table.read(*earlier)]))
-        self._table.publish(rows.withColumn(BATCH, F.lit(batch)), batch)
+        version = 2 * batch
+        if version % self._full_every == 0 and (earlier := self._live_versions(before=version)):
+            newest = changed.withColumn(VERSION, F.lit(version))
+            changed = self._latest(union_all([newest, self._table.read(*earlier)]))
+        self._write(changed, version)
+
+    def roll_forward(
+        self, as_of: str, period: PartitionValue, restate: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Between batches, ``restate`` all rows unless their ``as_of`` column is ``period``.
+
+        When time moves on, this brings along the keys that no batch has touched.
+        """
+        if not self._from_earlier_run:
+            return
+        if not self.read().agg(F.bool_and(F.col(as_of) == period)).first()[0]:
+            version = self._live_versions()[-1] | 1
+            stored = self._table.read(*self._live_versions(before=version))
+            self._write(restate(self._latest(stored)), version)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest(self._table.read(*self._live_batches()))
+        return self._latest(self._table.read(*self._live_versions()))
 
-    def _live_batches(self, before: int | None = None) -> list[int]:
+    def _write(self, rows: DataFrame, version: int) -> None:
+        self._table.publish(rows.withColumn(VERSION, F.lit(version)), version)
+
+    def _live_versions(self, before: int | None = None) -> list[int]:
         stored = [n for n in map(int, self._table.partitions()) if before is None or n < before]
-        last_full = max((n for n in stored if n % self._compact_every == 0), default=0)
+        last_full = max((n for n in stored if n % self._full_every == 0), default=0)
         return sorted(n for n in stored if n >= last_full)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._replace_by).orderBy(F.desc(BATCH))
+        newest_first = Window.partitionBy(*self._replace_by).orderBy(F.desc(VERSION))
         ranked = rows.withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", BATCH)
+        return ranked.where(F.col("_age") == 1).drop("_age", VERSION)

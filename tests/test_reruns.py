@@ -9,7 +9,7 @@ import pytest
 from snapweave.catalog import all_jobs
 from snapweave.plans.games import graph_loads, graph_queries
 from snapweave.plans.players import careers, histories
-from snapweave.plans.web import activity, daily_run, devices, growth, imports, retention
+from snapweave.plans.web import activity, daily_run, devices, estimates, growth, imports, retention
 from snapweave.sources.warehouse import MissingPartition, Table, Warehouse
 from tests.compare import assert_matches_sql, expected_sql, rows_of
 from tests.tables import file_stamps, hit, write_tables
@@ -140,6 +140,15 @@ def test_successive_deliveries_add_up_to_a_rebuild(spark, awkward_dir, warehouse
     assert_matches_sql(totals, expected_sql(devices.device_dashboard_build), awkward_dir)
 
 
+def test_stored_sketches_outlast_their_hits(spark, tmp_path, warehouse):
+    old, new = [hit(1, "2023-01-20"), hit(2, "2023-01-20")], [hit(1, "2023-01-30")]
+    job = estimates.approx_weekly_retention
+    job(spark, write_tables(tmp_path / "old", web_events=old), warehouse=warehouse)
+    recent_dir = write_tables(tmp_path / "new", web_events=new)
+    result = job(spark, recent_dir, refresh_from=date(2023, 1, 31), warehouse=warehouse)
+    assert rows_of(result) == [(date(2023, 1, 16), date(2023, 1, 30), 2, 1)]
+
+
 def test_an_import_adds_each_new_hit_once(spark, tmp_path, warehouse):
     # The last line is deliberately broken.
     lines = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,13 +31,13 @@ def _fail_after_storing_batch_one(monkeypatch) -> None:
     """Stop at the worst moment: the batch is in the tables but not yet in the checkpoint."""
     run = StreamRunner.run
 
-    def run_and_fail(runner, stream, sink, **options):
+    def run_and_fail(runner, stream, sink):
         def failing_sink(rows, batch):
             sink(rows, batch)
             if batch == 1:
                 raise RuntimeError("stopped by the test")
 
-        run(runner, stream, failing_sink, **options)
+        run(runner, stream, failing_sink)
 
     monkeypatch.setattr(StreamRunner, "run", run_and_fail)
 
@@ -54,6 +55,19 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, ware
     assert_matches_sql(job(spark, str(source), warehouse=warehouse), expected_sql(job), str(source))
 
 
+@pytest.mark.parametrize(
+    ("job", "earlier"),
+    [
+        (aggregates.stream_user_datelist, {"day": date(2023, 1, 9)}),
+        (aggregates.stream_growth_accounting, {"day": date(2023, 1, 9)}),
+        (entities.stream_actors_scd, {"year": 1974}),
+    ],
+)
+def test_time_moves_on_without_new_rows(spark, awkward_dir, warehouse, job, earlier):
+    job(spark, awkward_dir, batches=1, warehouse=warehouse, **earlier)
+    assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), expected_sql(job), awkward_dir)
+
+
 def test_late_hits_are_set_aside_unchanged(spark, tmp_path, warehouse):
     on_time, late = hit(1, "2023-01-05 23:59"), hit(1, "2023-01-05 00:00", late=1)
     source_dir = write_tables(tmp_path, web_events=[on_time, late, late])
@@ -65,11 +79,11 @@ def test_late_hits_are_set_aside_unchanged(spark, tmp_path, warehouse):
 
 
 def test_upserts_replace_whole_keys_across_compaction_and_replay(spark, warehouse):
-    spec = TableSpec("pairs", "key int, value int, batch int", partition_by=("batch",))
+    spec = TableSpec("pairs", "key int, value int, version int", partition_by=("version",))
     stored = Warehouse(spark, warehouse).table(spec)
     table = UpsertTable(stored, ["key"], compact_every=2)
     batches = [[(1, 0), (1, 1), (None, 0), (3, 0)], [(1, 2)], [(None, 3)], [(2, 4)]]
     for batch in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, "key int, value int", batches[batch]), batch)
     assert rows_of(table.read()) == [(None, 3), (1, 2), (2, 4), (3, 0)]
-    assert set(table.read().inputFiles()) == set(stored.read(2, 3).inputFiles())
+    assert set(table.read().inputFiles()) == set(stored.read(4, 6).inputFiles())
