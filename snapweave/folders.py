@@ -23,6 +23,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._location).isFile()
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

@@ -1,17 +1,30 @@
-"""Ends of an array, null when it is too short."""
+"""Building and reading arrays."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapweave.functions import ColumnOrName
+from snapweave.functions import ColumnOrName, as_column
+
+
+def collect_in_order(value: ColumnOrName, *order_by: ColumnOrName) -> Column:
+    """Aggregate: a group's values as an array in the given order. The group must be bounded."""
+    keyed = F.struct(*order_by, as_column(value).alias("_value"))
+    return F.sort_array(F.collect_list(keyed))["_value"]
+
+
+def array_sum(items: ColumnOrName) -> Column:
+    """The sum of the non-null integers in an array, as a bigint; null if there are none."""
+    nothing = F.lit(None).cast("bigint")
+    return F.aggregate(items, nothing, lambda total, item: F.coalesce(total + item, total, item))
 
 
 def first_item(items: ColumnOrName) -> Column:
+    """The first item, or null if there is none."""
     return F.try_element_at(items, F.lit(1))
 
 
 def last_item(items: ColumnOrName, skip: int = 0) -> Column:
-    """The last item, or the one ``skip`` places before it."""
+    """The last item, or the one ``skip`` places before it; null if there is none."""
     return F.try_element_at(items, F.lit(-1 - skip))

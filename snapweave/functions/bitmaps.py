@@ -49,9 +49,8 @@ class BitmapLayout:
 
     def encode(self, days: ColumnOrName, as_of: ColumnOrName) -> Column:
         """The bitmap of an array of days. It is folded in place, with no join to a calendar."""
-        return F.aggregate(
-            days, F.lit(0).cast("bigint"), lambda bits, day: bits.bitwiseOR(self.day_bit(day, as_of))
-        )
+        empty = F.lit(0).cast("bigint")
+        return F.aggregate(days, empty, lambda bits, day: bits.bitwiseOR(self.day_bit(day, as_of)))
 
     def days_active(self, bitmap: ColumnOrName, first_age: int, last_age: int) -> Column:
         """How many days of an inclusive range of ages are set."""

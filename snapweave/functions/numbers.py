@@ -43,6 +43,11 @@ def ratio_zero_as_one(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return as_column(dividend) / F.when(divisor == 0, 1).otherwise(divisor)
 
 
+def pairs_among(count: Column) -> Column:
+    """The number of ways to choose two of ``count`` things."""
+    return whole_quotient(count * (count - 1), F.lit(2))
+
+
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 without any."""
     return F.sum(F.when(condition, as_column(value)).otherwise(0))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
-from snapweave.functions.arrays import first_item, last_item
+from snapweave.functions.arrays import collect_in_order, first_item, last_item
 from snapweave.functions.numbers import ratio_zero_as_one
 from snapweave.functions.tiers import Tiers, tier_classify
 from snapweave.operators.combine import align
@@ -64,12 +64,11 @@ def _per_period(facts: DataFrame, model: CumulativeModel) -> DataFrame:
             F.array(entry).alias(model.history),
             tier_classify(model.score, model.tiers).alias(model.tier),
         )
-    ordered = F.sort_array(F.collect_list(F.struct(*model.entry_order, entry.alias("entry"))))
     # Six decimals keep the order of summation from deciding a mean that sits on a threshold.
     mean_score = F.round(F.avg(model.score), 6)
     return facts.groupBy(*grain).agg(
         *(F.max(name).alias(name) for name in model.attributes),
-        ordered["entry"].alias(model.history),
+        collect_in_order(entry, *model.entry_order).alias(model.history),
         tier_classify(mean_score, model.tiers).alias(model.tier),
     )
 
@@ -108,12 +107,11 @@ def cumulative_step(
 def cumulative_snapshot(facts: DataFrame, model: CumulativeModel, period: int) -> DataFrame:
     """The snapshot of ``period`` from all facts up to it, without making the earlier ones."""
     when = F.col(model.fact_period)
-    in_order = F.sort_array(F.collect_list(F.struct(when, model.history)))
     latest = {
         **{
             name: F.max_by(name, F.when(F.col(name).isNotNull(), when)) for name in model.attributes
         },
-        model.history: F.flatten(in_order[model.history]),
+        model.history: F.flatten(collect_in_order(model.history, when)),
         model.tier: F.max_by(model.tier, when),
         model.fact_period: F.max(when),
     }
@@ -121,12 +119,10 @@ def cumulative_snapshot(facts: DataFrame, model: CumulativeModel, period: int) -
     return _snapshot(entities.agg(*named(latest)), model, F.lit(period), period - when)
 
 
-def cumulative_backfill(
-    facts: DataFrame, model: CumulativeModel, end: int, start: int | None = None
-) -> DataFrame:
-    """Every snapshot through ``end``, from each entity's first period or from ``start``.
+def _accumulated(facts: DataFrame, model: CumulativeModel, end: int) -> DataFrame:
+    """Each active period with the attributes and history so far.
 
-    The window sees one row per active period, however many facts the entity has.
+    The window sees one row per period, however many facts the entity has.
     """
     when = F.col(model.fact_period)
     so_far = (
@@ -134,14 +130,40 @@ def cumulative_backfill(
         .orderBy(model.fact_period)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    accumulated = fan_out(_per_period(facts.where(when <= end), model), model.keys).withColumns(
+    return fan_out(_per_period(facts.where(when <= end), model), model.keys).withColumns(
         {
             **{name: F.last(name, ignorenulls=True).over(so_far) for name in model.attributes},
             model.history: F.flatten(F.collect_list(model.history).over(so_far)),
         }
     )
-    carried = carry_forward(accumulated, model.keys, model.fact_period, "_period", end, start)
-    return _snapshot(carried, model, F.col("_period"), F.col("_period") - when)
+
+
+def _carried(rows: DataFrame, model: CumulativeModel) -> DataFrame:
+    return _snapshot(rows, model, F.col("_period"), F.col("_period") - F.col(model.fact_period))
+
+
+def cumulative_backfill(
+    facts: DataFrame, model: CumulativeModel, end: int, start: int | None = None
+) -> DataFrame:
+    """Every snapshot through ``end``, from each entity's first period or from ``start``."""
+    active = _accumulated(facts, model, end)
+    copies = carry_forward(active, model.keys, model.fact_period, "_period", end, start)
+    return _carried(copies, model)
+
+
+def cumulative_turning_points(facts: DataFrame, model: CumulativeModel, end: int) -> DataFrame:
+    """``cumulative_backfill`` with only the first and last snapshot of each idle stretch.
+
+    Tier and activity are constant in between, so these rows give the same type-2 history, at a
+    cost that follows the facts and not the length of time.
+    """
+
+    def edges(active: Column, last: Column) -> Column:
+        return F.array_distinct(F.array(active, F.least(active, last - 1) + 1, last))
+
+    active = _accumulated(facts, model, end)
+    copies = carry_forward(active, model.keys, model.fact_period, "_period", end, periods=edges)
+    return _carried(copies, model)
 
 
 def history_growth_ratio(snapshot: DataFrame, model: CumulativeModel, field: str) -> DataFrame:

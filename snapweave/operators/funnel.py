@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
-from snapweave.functions.numbers import percent, whole_quotient
+from snapweave.functions.arrays import collect_in_order
+from snapweave.functions.numbers import pairs_among, percent
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import MICROS_PER_SECOND, micros_of_day
 from snapweave.operators.timeline import EventModel, look_ahead, time_slice, timed_events
@@ -54,10 +55,9 @@ def funnel_conversion(
         events = events.where(step.isNotNull())
     visits = look_ahead(events, model, pairs=(F.sum, F.lit(1)), converted=(F.max, step == target))
     if distinct_steps:
-        # A day's m events of one step have different times, so m(m-1)/2 pairs stay on that step.
-        same_step = whole_quotient(F.count("*") * (F.count("*") - 1), F.lit(2))
+        # A day's events of one step all have different times, so any two of them are a pair.
         visits = visits.groupBy(*model.user_day, model.step).agg(
-            (F.sum("pairs") - same_step).alias("pairs"),
+            (F.sum("pairs") - pairs_among(F.count("*"))).alias("pairs"),
             (F.bool_or("converted") & (step != target)).alias("converted"),
         )
     return _conversion_report(visits, model, min_pairs)
@@ -122,7 +122,7 @@ def funnel_depths(events: DataFrame, model: EventModel, steps: Sequence[str]) ->
         return depth + (depth == needs).cast("int")
 
     exits = F.array(*(F.aggregate("_hits", F.lit(d), advance) for d in range(len(steps) + 1)))
-    tables = F.sort_array(F.collect_list(F.struct("_slice", exits.alias("exits"))))["exits"]
+    tables = collect_in_order(exits, "_slice")
     return (
         matches.groupBy(*model.user_day, "_slice")
         .agg(in_order["_needs"].alias("_hits"))

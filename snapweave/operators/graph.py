@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snapweave.functions import ColumnOrName, named
 from snapweave.operators.combine import union_all
 from snapweave.operators.dedupe import dedupe_by_key
-from snapweave.operators.skew import tiled_pairs
+from snapweave.operators.pairs import tiled_pairs
 
 VERTEX_KEY = ("identifier", "type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")

@@ -106,5 +106,5 @@ def cluster_bit_strings(rows: DataFrame, bits: str, k: int, seed: int = 0) -> Da
     digits = F.split(bits, "").cast("array<double>")
     points = patterns.rows.withColumn("features", array_to_vector(digits))
     learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=1e-3)
-    clusters = learner.fit(points).transform(points).select(bits, F.col("prediction").alias("cluster"))
-    return lookup_join(rows, clusters, [bits])
+    clusters = learner.fit(points).transform(points).select(bits, "prediction")
+    return lookup_join(rows, clusters.toDF(bits, "cluster"), [bits])

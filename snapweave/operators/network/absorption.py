@@ -76,7 +76,7 @@ def _through_core(leaving: DataFrame, inner: DataFrame) -> DataFrame:
 
 
 def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
-    """Sweep the tail and the core in turn until every step's ``open`` is small beside its ``won``."""
+    """Sweep the tail and the core in turn until ``open`` is small beside ``won`` everywhere."""
     from_core, to_core, won = F.col("from_core"), F.col("to_core"), F.col("won")
     progress = {
         "winners": F.count_if(won > 0),

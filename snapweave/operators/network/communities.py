@@ -42,7 +42,7 @@ class _Crowds:
         ranking = Window.partitionBy("crowd").orderBy(F.desc("crowd_votes"), "label")
         leading = tally.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= 2)
         offered = lookup_join(self.of_node, leading, ["crowd"])
-        return offered.select("node", "label", F.lit(0).alias("votes"), "crowd")
+        return offered.select("node", "label", F.lit(0).alias("votes"))
 
 
 def _totals(ballots: list[DataFrame]) -> DataFrame:
@@ -60,7 +60,20 @@ def _totals_with_crowds(
     totals = save(_totals([*ballots, crowds.candidates(tally)])).rows
     placed = lookup_join(totals, crowds.of_node, ["node"], "left")
     joined = lookup_join(placed, tally, ["crowd", "label"], "left")
-    return joined.withColumn("votes", F.col("votes") + F.coalesce("crowd_votes", F.lit(0)))
+    return joined.withColumn("votes", F.col("votes") + F.zeroifnull("crowd_votes"))
+
+
+def _vote(
+    labels: DataFrame, by_node: RepeatedJoin, by_group: RepeatedJoin, crowds: _Crowds | None
+) -> DataFrame:
+    """One pass: every node's next ``label``, with its ``n_groups`` carried along."""
+    voters = by_node.join(labels.select("node", "label"))
+    group_votes = voters.groupBy(*by_group.keys, "label").agg(F.count("*").alias("votes"))
+    # The tallies count a node's own label once per group, where it has one vote in all.
+    ballots = [by_group.join(group_votes), labels.withColumn("votes", 1 - F.col("n_groups"))]
+    totals = _totals_with_crowds(ballots, group_votes, crowds) if crowds else _totals(ballots)
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
+    return totals.groupBy("node").agg(winner.alias("label"), F.max("n_groups").alias("n_groups"))
 
 
 def label_propagation(memberships: DataFrame, group: str, passes: int) -> DataFrame:
@@ -78,22 +91,11 @@ def label_propagation(memberships: DataFrame, group: str, passes: int) -> DataFr
         crowds = _Crowds.find(lookup_join(members.rows, large, [group], "left_semi"), group)
         in_small = save(lookup_join(members.rows, large, [group], "left_anti"))
 
-    labels = save(
-        members.rows.groupBy("node").agg(F.col("node").alias("label"), F.count("*").alias("n_groups"))
-    )
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
+    nodes = members.rows.groupBy("node").agg(F.count("*").alias("n_groups"))
+    labels = save(nodes.withColumn("label", F.col("node")))
     with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(in_small, [group]) as by_group:
         for _ in range(passes):
-            voters = by_node.join(labels.rows.select("node", "label"))
-            group_votes = voters.groupBy(group, "label").agg(F.count("*").alias("votes"))
-            # The tallies count a node's own label once per group, where it has one vote in all.
-            own_votes = labels.rows.withColumn("votes", 1 - F.col("n_groups"))
-            ballots = [by_group.join(group_votes), own_votes]
-            totals = _totals_with_crowds(ballots, group_votes, crowds) if crowds else _totals(ballots)
-            finished = labels
-            labels = save(
-                totals.groupBy("node").agg(winner.alias("label"), F.max("n_groups").alias("n_groups"))
-            )
+            finished, labels = labels, save(_vote(labels.rows, by_node, by_group, crowds))
             finished.discard()
 
     communities = labels.rows.select("node", F.col("label").alias("community"))

@@ -69,7 +69,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         resolved = levels.pop()
         for level in reversed(levels):
             resolved = _follow(level, "leader", resolved, sized_by=level)
-        roots = nodes.join(resolved, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+        roots = nodes.join(resolved, "node", "left")
+        roots = roots.withColumn("leader", F.coalesce("leader", "node"))
     roots = save(roots).rows
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")

@@ -7,8 +7,6 @@ same way, even if they share no context.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,9 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def _seeded(memberships: DataFrame, dimensions: int) -> DataFrame:
     """The nodes' first vectors. A context's signs are the bits of its hashes, the same anywhere."""
-    words = {f"word_{n}": F.xxhash64(F.lit(n), "context") for n in range(math.ceil(dimensions / 64))}
-    signs = [f"bit_get(word_{i // 64}, {i % 64}) - 0.5D" for i in range(dimensions)]
+    places = [divmod(dimension, 64) for dimension in range(dimensions)]
+    words = {f"word_{word}": F.xxhash64(F.lit(word), "context") for word, bit in places if bit == 0}
+    signs = [f"bit_get(word_{word}, {bit}) - 0.5D" for word, bit in places]
     return _unit_sums(memberships.withColumns(words), "node", signs)
 
 
@@ -52,9 +51,9 @@ def embed_nodes(memberships: DataFrame, dimensions: int = 64, hops: int = 2) ->
     members = save(memberships)
     parts = [f"vector[{i}]" for i in range(dimensions)]
     layers = [save(_seeded(members.rows, dimensions))]
-    with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(members, ["context"]) as by_context:
+    with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(members, ["context"]) as by_group:
         while len(layers) < hops:
             contexts = _unit_sums(by_node.join(layers[-1].rows), "context", parts)
-            layers.append(save(_unit_sums(by_context.join(contexts), "node", parts)))
+            layers.append(save(_unit_sums(by_group.join(contexts), "node", parts)))
     members.discard()
     return _unit_sums(read_together(layers).withColumn("weight", F.lit(1.0)), "node", parts)

@@ -24,7 +24,8 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     sized = lookup_join(sized, degrees.toDF("other", "other_degree"), ["other"], sized_by=ends)
     degree, other_degree = F.col("degree"), F.col("other_degree")
     upward = (degree < other_degree) | ((degree == other_degree) & (F.col("node") < F.col("other")))
-    above = save(sized.where(upward).groupBy("node").agg(F.collect_list("other").alias("above"))).rows
+    lists = sized.where(upward).groupBy("node").agg(F.collect_list("other").alias("above"))
+    above = save(lists).rows
 
     sides = fan_out(above, ["node"]).withColumn("other", F.explode("above"))
     closed = lookup_join(sides, above.toDF("other", "other_above"), ["other"]).select(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Period = int | date
@@ -18,19 +18,23 @@ def carry_forward(
     into: str,
     end: Period,
     start: Period | None = None,
+    periods: Callable[[Column, Column], Column] = F.sequence,
 ) -> DataFrame:
     """Repeat each row for every period until its key's next row, the last one through ``end``.
 
     Periods are integers or dates, unique within a key and at most ``end``. The period of a copy
-    goes in column ``into``; ``start`` leaves out earlier ones. Only the given rows are shuffled:
-    the copies, which are most of the output, are made afterwards and need no calendar join.
+    goes in column ``into``; ``start`` leaves out earlier ones, and ``periods`` can pick fewer
+    than all from a row's first and last.
+
+    Only the given rows are shuffled. The copies, which are most of the output, are made
+    afterwards and need no calendar join.
     """
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
     since = F.col(period) if start is None else F.greatest(period, F.lit(start))
     return (
         rows.withColumn("_until", F.coalesce(following - 1, F.lit(end)))
         .where(since <= F.col("_until"))
-        .withColumn(into, F.explode(F.sequence(since, "_until")))
+        .withColumn(into, F.explode(periods(since, F.col("_until"))))
         .drop("_until")
     )
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapweave.functions.arrays import first_item, last_item
+from snapweave.functions.arrays import array_sum, collect_in_order, first_item, last_item
+from snapweave.functions.numbers import pairs_among
 from snapweave.functions.times import micros_of_day
 from snapweave.operators.combine import union_all
-from snapweave.operators.skew import tiled_pairs
-from snapweave.operators.timeline import WHOLE_DAY, EventModel, look_ahead, slice_busy_days
+from snapweave.operators.pairs import map_tiled_pairs
+from snapweave.operators.timeline import EventModel, look_ahead, slice_busy_days
 from snapweave.settings import ROWS_PER_PART, ROWS_PER_TILE
 
 
@@ -27,81 +28,87 @@ def step_transitions(events: DataFrame, model: EventModel) -> DataFrame:
     )
 
 
-def _ordered_pairs(earlier: Column, later: Column) -> Column:
-    """Count the pairs of two mark lists in one sweep. A mark is ``n`` events ``at`` a position."""
-
-    def tagged(marks: Column, opens: bool) -> Column:
-        return F.transform(
-            marks,
-            lambda mark: F.struct(
-                mark["at"].alias("at"), F.lit(opens).alias("opens"), mark["n"].alias("n")
-            ),
-        )
-
-    def tally(opened: Column, pairs: Column) -> Column:
-        return F.struct(opened.alias("opened"), pairs.alias("pairs"))
-
-    def sweep(so_far: Column, mark: Column) -> Column:
-        opened, pairs = so_far["opened"], so_far["pairs"]
-        return F.when(mark["opens"], tally(opened + mark["n"], pairs)).otherwise(
-            tally(opened, pairs + opened * mark["n"])
-        )
+def _times_by_step(sliced: DataFrame, model: EventModel) -> DataFrame:
+    """Per slice and step, the ``n`` distinct ``times`` in order, from ``first`` to ``last``."""
+    times = F.sort_array(F.collect_set(model.time))
+    return sliced.groupBy(*model.user_day, "_slice", model.step).agg(
+        times.alias("times"),
+        F.size(times).cast("bigint").alias("n"),
+        first_item(times).alias("first"),
+        last_item(times).alias("last"),
+    )
 
-    # At equal positions a closing mark sorts first, so that those never pair.
-    marks = F.sort_array(F.concat(tagged(earlier, True), tagged(later, False)))
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(marks, tally(zero, zero), sweep)["pairs"]
 
+def _pair(model: EventModel, a: Column, b: Column, count: Column) -> Column:
+    return F.struct(
+        a[model.step].alias(model.step),
+        b[model.step].alias(f"dest_{model.step}"),
+        count.alias("n_pairs"),
+        a["first"].alias("first_time"),
+        b["last"].alias("last_dest_time"),
+    )
 
-def _mark(position: Column, events: Column) -> Column:
-    return F.struct(position.alias("at"), events.cast("bigint").alias("n"))
 
+def _within_slices(sliced: DataFrame, model: EventModel) -> DataFrame:
+    """Count pairs by merging two steps' times, as in a rank-sum test.
 
-def _by_slice(sliced: DataFrame, model: EventModel) -> DataFrame:
-    """Per slice and step, the distinct times as marks."""
-    times = F.col("times")
-    return (
-        sliced.groupBy(*model.user_day, "_slice", model.step)
-        .agg(F.sort_array(F.collect_set(model.time)).alias("times"))
-        .withColumns(
-            {
-                "marks": F.transform(times, lambda time: _mark(micros_of_day(time), F.lit(1))),
-                "n": F.size(times).cast("bigint"),
-                "first": first_item(times),
-                "last": last_item(times),
-            }
+    In the merged order, the place of one of ``b``'s times is the number of ``a``'s before it, plus
+    the number of its own.
+    """
+    # The lowest bit tells the sides apart. It also puts b first at equal times, which do not pair.
+    ticks = {
+        "as_a": F.transform("times", lambda time: 2 * micros_of_day(time) + 1),
+        "as_b": F.transform("times", lambda time: 2 * micros_of_day(time)),
+    }
+
+    def count(a: Column, b: Column) -> Column:
+        merged = F.sort_array(F.concat(a["as_a"], b["as_b"]))
+        places = array_sum(F.transform(merged, lambda tick, place: (1 - tick % 2) * place))
+        wholly_before = a["last"] < b["first"]
+        return F.when(wholly_before, a["n"] * b["n"]).otherwise(places - pairs_among(b["n"]))
+
+    return map_tiled_pairs(
+        _times_by_step(sliced, model).withColumns(ticks).drop("times"),
+        group=[*model.user_day, "_slice"],
+        member=model.step,
+        where=lambda a, b: a["first"] < b["last"],
+        result=lambda a, b: _pair(model, a, b, count(a, b)),
+        sized_by=sliced,
+    ).drop("_slice")
+
+
+def _across_slices(sliced: DataFrame, model: EventModel) -> DataFrame:
+    """Count pairs from one step's events per slice and the other's events ``after`` each slice."""
+    grain, number = [*model.user_day, model.step], F.col("_slice")
+    backward = Window.partitionBy(*grain).orderBy(number.desc())
+    since_previous = (number - F.lead(number, default=0).over(backward)).cast("int")
+    stretch = F.array_repeat(F.sum("n").over(backward), since_previous)
+    steps = (
+        _times_by_step(sliced, model)
+        .withColumn("stretch", stretch)
+        .groupBy(*grain)
+        .agg(
+            F.collect_list(F.struct(number, "n")).alias("slices"),
+            F.flatten(collect_in_order("stretch", "_slice")).alias("after"),
+            F.min(number).alias("first_slice"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
-        .drop("times")
     )
 
+    def count(a: Column, b: Column) -> Column:
+        def from_slice(one: Column) -> Column:
+            return one["n"] * F.get(b["after"], one["_slice"].cast("int"))
 
-def _by_day(by_slice: DataFrame, model: EventModel) -> DataFrame:
-    """Per day and step, the slices as marks."""
-    return by_slice.groupBy(*model.user_day, model.step).agg(
-        F.lit(WHOLE_DAY).cast("bigint").alias("_slice"),
-        F.sort_array(F.collect_list(_mark(F.col("_slice"), F.col("n")))).alias("marks"),
-        F.sum("n").alias("n"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
+        return array_sum(F.transform(a["slices"], from_slice))
 
-
-def _paired(marked: DataFrame, model: EventModel, sized_by: DataFrame) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    ends = {"low": first_item("marks")["at"], "high": last_item("marks")["at"]}
-    wholly_before = a["high"] < b["low"]
-    pairs = F.when(wholly_before, a["n"] * b["n"]).otherwise(_ordered_pairs(a["marks"], b["marks"]))
-    return (
-        tiled_pairs(marked.withColumns(ends), [*model.user_day, "_slice"], model.step, sized_by)
-        .where(a["low"] < b["high"])
-        .select(
-            *model.user_day,
-            a[model.step].alias(model.step),
-            b[model.step].alias(f"dest_{model.step}"),
-            pairs.alias("n_pairs"),
-            a["first"].alias("first_time"),
-            b["last"].alias("last_dest_time"),
-        )
+    return map_tiled_pairs(
+        steps,
+        group=model.user_day,
+        member=model.step,
+        where=lambda a, b: a["first_slice"] < F.size(b["after"]),
+        result=lambda a, b: _pair(model, a, b, count(a, b)),
+        sized_by=sliced,
     )
 
 
@@ -111,19 +118,15 @@ def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
     ``first_time`` is the earliest start of such a pair and ``last_dest_time`` the latest end.
 
     Steps are paired, not events, so a robot that cycles through a dozen pages costs time linear
-    in its hits. On a busy day, pairs within a time slice are counted from each step's times in
-    that slice, and pairs across slices from its number of events per slice.
+    in its hits. A quiet day is a single slice. On a busy one, the pairs within time slices and
+    those across them are counted separately and added.
     """
     spark = events.sparkSession
-    # Every time is swept once for each step in its tile, which lowers what a task can take.
+    # Every time is merged once for each step in its tile, which lowers what a task can take.
     sliced = slice_busy_days(events, model, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
     quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy"))
-    busy_slices = _by_slice(busy, model)
-    busy_days = busy.withColumn("_slice", F.lit(WHOLE_DAY).cast("bigint"))
-    within = _paired(busy_slices, model, sized_by=busy)
-    across = _paired(_by_day(busy_slices, model), model, sized_by=busy_days)
     on_busy_days = (
-        union_all([within, across])
+        union_all([_within_slices(busy, model), _across_slices(busy, model)])
         .groupBy(*model.user_day, model.step, f"dest_{model.step}")
         .agg(
             F.sum("n_pairs").alias("n_pairs"),
@@ -131,4 +134,4 @@ def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
             F.max("last_dest_time").alias("last_dest_time"),
         )
     )
-    return union_all([_paired(_by_slice(quiet, model), model, sized_by=quiet), on_busy_days])
+    return union_all([_within_slices(quiet, model), on_busy_days])

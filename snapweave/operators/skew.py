@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from snapweave.operators.combine import join_on
 from snapweave.scratch import Saved, save
-from snapweave.settings import ROWS_PER_PART, ROWS_PER_TILE, shuffle_width
+from snapweave.settings import ROWS_PER_PART, shuffle_width
 
 # Bounds the broadcast list of split groups, at two numbers each. A group that misses the list
 # is processed whole, and holds less than one part in this many of all rows.
 MAX_SPLIT_GROUPS = 100_000
 
-# The relative error with which a group's members are counted to decide on its tiles.
-_SIZE_ERROR = 0.2
-
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of a step that multiplies the rows.
@@ -57,7 +54,8 @@ def _beside(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, added: Colum
     return joined.select(*rows.columns, added)
 
 
-def _with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+def with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """Add ``_parts`` from ``heavy_groups``, which is 1 for an ordinary group."""
     return _beside(rows, keys, heavy, F.coalesce("_parts", F.lit(1)).alias("_parts"))
 
 
@@ -76,24 +74,25 @@ def mark_heavy(
     return _beside(rows, keys, heavy, F.col("_parts").isNotNull().alias("_heavy"))
 
 
-def _own_part(columns: Sequence[str]) -> Column:
-    # A hash, not a random number: a task that is run again must send each row the same way.
+def own_part(columns: Sequence[str]) -> Column:
+    """A row's part. It is a hash, since a task that is run again must deal the rows as before."""
     return F.pmod(F.xxhash64(*columns), "_parts")
 
 
-def _every_part() -> Column:
+def every_part() -> Column:
+    """Generator of all parts of a row's group."""
     return F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
-    part = _own_part(rows.columns).alias("_part")
-    return _with_parts(rows, keys, heavy).select(*rows.columns, part)
+    part = own_part(rows.columns).alias("_part")
+    return with_parts(rows, keys, heavy).select(*rows.columns, part)
 
 
 def _copied(lookup: DataFrame, keys: Sequence[str], heavy: DataFrame, like: DataFrame) -> DataFrame:
     if any(like.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"both sides must have the same types for {list(keys)} to hash alike")
-    return _with_parts(lookup, keys, heavy).select(*lookup.columns, _every_part().alias("_part"))
+    return with_parts(lookup, keys, heavy).select(*lookup.columns, every_part().alias("_part"))
 
 
 def lookup_join(
@@ -136,12 +135,12 @@ class RepeatedJoin(AbstractContextManager):
 
     def __init__(self, saved: Saved, keys: Sequence[str]):
         self._saved = saved
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._heavy: DataFrame | None = None
         self._placed: DataFrame | None = None
 
     def join(self, lookup: DataFrame) -> DataFrame:
-        rows, keys = self._saved.rows, self._keys
+        rows, keys = self._saved.rows, self.keys
         if fits_broadcast(lookup):
             return join_on(rows, F.broadcast(lookup), keys)
         if self._placed is None:
@@ -152,7 +151,7 @@ class RepeatedJoin(AbstractContextManager):
         return join_on(self._placed, copied, [*keys, "_part"]).drop("_part")
 
     def _place(self) -> None:
-        rows, keys = self._saved.rows, self._keys
+        rows, keys = self._saved.rows, self.keys
         part_rows = ROWS_PER_PART.get(rows.sparkSession)
         if self._saved.count > part_rows:
             heavy = save(heavy_groups(rows, keys, part_rows))
@@ -164,39 +163,3 @@ class RepeatedJoin(AbstractContextManager):
     def __exit__(self, *error) -> None:
         if self._placed is not None:
             self._placed.unpersist()
-
-
-def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: str, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """The ordered pairs of each group's members: the ``group`` columns and structs ``a`` and ``b``.
-
-    Only for results that *are* pairs, such as edges. ``member`` must be unique within a group.
-    Groups are measured in ``sized_by`` if given, which may repeat members.
-
-    A large group is cut into tiles, and every two tiles meet in a cell of their own. A task
-    therefore holds at most two tiles at a time, and each pair arises exactly once.
-    """
-    heavy = heavy_groups(
-        members if sized_by is None else sized_by,
-        group,
-        ROWS_PER_TILE.get(members.sparkSession),
-        size=F.approx_count_distinct(member, _SIZE_ERROR),
-    )
-    fields = [name for name in members.columns if name not in group]
-    placed = _with_parts(members, group, heavy).select(
-        *group,
-        F.struct(*fields, _own_part([member]).alias("_tile")).alias("_member"),
-        _every_part().alias("_met"),
-    )
-    tiles = F.col("_member._tile"), F.col("_met")
-    cell = [*group, "_low", "_high"]
-    return (
-        fan_out(placed.withColumns({"_low": F.least(*tiles), "_high": F.greatest(*tiles)}), cell)
-        .groupBy(*cell)
-        .agg(F.collect_list("_member").alias("_members"))
-        .withColumn("a", F.explode("_members"))
-        .withColumn("b", F.explode("_members"))
-        .where((F.col("a._tile") != F.col("b._tile")) | (F.col("_low") == F.col("_high")))
-        .select(*group, "a", "b")
-    )

@@ -21,7 +21,7 @@ from snapweave.operators.skew import mark_heavy
 from snapweave.operators.streaks import Reduction
 from snapweave.settings import SLICE_SECONDS
 
-WHOLE_DAY = -1
+_WHOLE_DAY = -1
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,9 @@ def time_slice(events: DataFrame, model: EventModel) -> Column:
 
 
 def slice_busy_days(events: DataFrame, model: EventModel, limit: int | None = None) -> DataFrame:
-    """``timed_events`` with a ``_slice``, which is ``WHOLE_DAY`` unless the day is ``_heavy``."""
+    """``timed_events`` with a ``_slice``, of which a day has only one unless it is ``_heavy``."""
     timed = timed_events(events, model).select(*model.user_day, model.step, model.time)
-    part = F.when(F.col("_heavy"), time_slice(events, model)).otherwise(WHOLE_DAY)
+    part = F.when(F.col("_heavy"), time_slice(events, model)).otherwise(_WHOLE_DAY)
     return mark_heavy(timed, model.user_day, limit=limit).withColumn("_slice", part)
 
 

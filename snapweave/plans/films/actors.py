@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.functions.arrays import last_item
+from snapweave.functions.arrays import array_sum, last_item
 from snapweave.functions.tiers import Tiers
 from snapweave.operators.cumulative import (
     CumulativeModel,
     cumulative_backfill,
     cumulative_snapshot,
     cumulative_step,
+    cumulative_turning_points,
     history_unnest,
 )
 from snapweave.operators.scd import ScdModel, scd2_backfill, scd2_incremental, scd2_lookup
@@ -19,6 +20,7 @@ from snapweave.sources.raw import read_source
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 LATEST_YEAR = 2021
+_END_OF_TIME = 2**31 - 1
 
 # Quality classes by a year's mean film rating. A year without any rating has no class.
 QUALITY = Tiers({"star": 8, "good": 7, "average": 6}, otherwise="bad")
@@ -79,7 +81,8 @@ def read_credits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def class_history(credits: DataFrame, as_of: int) -> DataFrame:
     """The runs of equal quality class and activity. Film lists are pruned away, never built."""
-    return scd2_backfill(cumulative_backfill(credits, FILMOGRAPHY, as_of), CLASS_HISTORY, as_of)
+    snapshots = cumulative_turning_points(credits, FILMOGRAPHY, as_of)
+    return scd2_backfill(snapshots, CLASS_HISTORY, as_of)
 
 
 def actors_cumulative_load(
@@ -107,11 +110,6 @@ def actors_cumulative_backfill(
     credits = read_credits(spark, source_dir)
     actors = Warehouse(spark, warehouse).table(ACTORS)
     actors.publish(cumulative_backfill(credits, FILMOGRAPHY, last_year, first_year))
-    total_votes = F.aggregate(
-        "films.votes",
-        F.lit(None).cast("bigint"),
-        lambda total, votes: F.coalesce(total + votes, total, votes),
-    )
     return actors.read().select(
         "actorid",
         "film_year",
@@ -120,7 +118,7 @@ def actors_cumulative_backfill(
         "is_active",
         F.size("films.filmid").alias("film_count"),
         last_item("films.filmid").alias("last_filmid"),
-        total_votes.alias("total_votes"),
+        array_sum("films.votes").alias("total_votes"),
     )
 
 
@@ -151,8 +149,7 @@ def actors_scd_incremental(
 def credits_point_in_time_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each credit the actor's state in the year before release, free of hindsight."""
     credits = read_credits(spark, source_dir)
-    last_year = read_source(spark, source_dir, "actor_films").agg(F.max("release_year")).first()[0]
-    history = class_history(credits, LATEST_YEAR if last_year is None else last_year)
+    history = class_history(credits, _END_OF_TIME)
     year_before = F.col("release_year") - 1
     return scd2_lookup(credits.select(*CREDIT_KEY), history, CLASS_HISTORY, year_before).select(
         *CREDIT_KEY,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.functions.arrays import last_item
+from snapweave.functions.arrays import array_sum, last_item
 from snapweave.operators.combine import union_all
 from snapweave.operators.cumulative import CumulativeModel, cumulative_backfill
 from snapweave.operators.dashboard import dashboard_grouping_sets
@@ -49,10 +49,6 @@ def box_score_cumulative(
     def this_season(field: str) -> Column:
         return F.when(F.col("is_active"), last_item(_CAREER.history)[field])
 
-    def career(field: str) -> Column:
-        values = F.col(_CAREER.history)[field]
-        return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
     return cumulative_backfill(seasons, _CAREER, last_season).select(
         "player_id",
         "current_season",
@@ -61,8 +57,8 @@ def box_score_cumulative(
         this_season("avg_pts").alias("avg_pts"),
         "scoring_class",
         "years_since_last_season",
-        career("gp").alias("career_games"),
-        career("points").alias("career_points"),
+        array_sum("seasons.gp").alias("career_games"),
+        array_sum("seasons.points").alias("career_points"),
     )
 
 

@@ -26,9 +26,18 @@ PAIR_EDGE_VERSIONS = replace(
     key=(*model.EDGES.key, "through_season"),
 )
 
+# The games that each version added, so that none is counted by two of them.
+PAIR_EDGE_GAMES = TableSpec(
+    "pair_edge_games", "game_id bigint, through_season int", partition_by=("through_season",)
+)
+
 
 def _load(
-    spark: SparkSession, source_dir: str, warehouse: str | None, spec: TableSpec, kinds: Sequence[str]
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None,
+    spec: TableSpec,
+    kinds: Sequence[str],
 ) -> DataFrame:
     table = Warehouse(spark, warehouse).table(spec)
     table.publish(model.derive(spark, source_dir, spec, kinds), *kinds)
@@ -103,16 +112,24 @@ def graph_pairs_season_merge(
     """
     details = read_source(spark, source_dir, "game_details")
     games = read_source(spark, source_dir, "games")
-    new_games = games.where(F.col("season") == season).select("game_id")
-    versions = Warehouse(spark, warehouse).table(PAIR_EDGE_VERSIONS)
-    if versions.is_empty():
-        earlier = model.pair_edges(lookup_join(details, new_games, ["game_id"], "left_anti"))
-        stamp = {"action": F.lit("inserted"), "through_season": F.lit(season - 1)}
-        versions.publish(earlier.withColumns(stamp), season - 1)
+    in_season = games.where(F.col("season") == season).select("game_id")
+    tables = Warehouse(spark, warehouse)
+    versions, counted = tables.table(PAIR_EDGE_VERSIONS), tables.table(PAIR_EDGE_GAMES)
 
-    added = model.pair_edges(lookup_join(details, new_games, ["game_id"], "left_semi"))
-    merged = merge_additive_edges(versions.read(season - 1), added, model.PAIR_TOTALS)
-    versions.publish(merged.withColumn("through_season", F.lit(season)), season)
+    def publish(version: int, lines: DataFrame, edges: DataFrame) -> None:
+        # The edges come last, since they are what marks a version as stored.
+        for table, rows in [(counted, lines.select("game_id").distinct()), (versions, edges)]:
+            table.publish(rows.withColumn("through_season", F.lit(version)), version)
+
+    if versions.is_empty():
+        lines = lookup_join(details, in_season, ["game_id"], "left_anti")
+        publish(season - 1, lines, model.pair_edges(lines).withColumn("action", F.lit("inserted")))
+
+    stored = versions.read(season - 1)
+    already = counted.read().where(F.col("through_season") < season)
+    new_games = in_season.join(already, "game_id", "left_anti")
+    lines = lookup_join(details, new_games, ["game_id"], "left_semi")
+    publish(season, lines, merge_additive_edges(stored, model.pair_edges(lines), model.PAIR_TOTALS))
     return unpack_properties(versions.read(season), model.PAIR_PROPERTIES).select(
         "subject_identifier", "object_identifier", "edge_type", *model.PAIR_TOTALS, "action"
     )

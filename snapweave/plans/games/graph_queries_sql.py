@@ -42,7 +42,9 @@ FROM spells JOIN clubs USING (team_id) JOIN careers USING (player_id)
 """
 
 GRAPH_INTEGRITY_CHECK = """
-WITH listed(type, id) AS (SELECT 'game', game_id FROM games UNION SELECT 'team', team_id FROM teams),
+WITH listed(type, id) AS (
+    SELECT 'game', game_id FROM games UNION SELECT 'team', team_id FROM teams
+),
 reached(type, id, n_edges) AS (
     SELECT 'game', game_id, count(DISTINCT player_id) FROM game_details GROUP BY game_id
     UNION ALL

@@ -27,7 +27,8 @@ MEETINGS = f"""
 meetings AS (
     SELECT a, b, a.game_id,
         a.player_id::VARCHAR AS subject_identifier, b.player_id::VARCHAR AS object_identifier,
-        if(a.team_abbreviation = b.team_abbreviation, 'shares_team_with', 'plays_against') AS edge_type
+        if(a.team_abbreviation = b.team_abbreviation, 'shares_team_with', 'plays_against')
+            AS edge_type
     FROM lines a JOIN lines b USING (game_id)
     WHERE a.player_id > b.player_id AND a.player_name <> b.player_name
 )

@@ -36,10 +36,11 @@ def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the players who are connected through any chain of teammates."""
     lines = _named_lines(spark, source_dir).where(F.col("team_abbreviation").isNotNull())
     # With two different names a whole side is connected, so one link per player is enough.
+    names_differ = F.min("player_name") != F.max("player_name")
     hubs = (
         lines.groupBy(*_SIDE)
-        .agg(F.min("node").alias("other"), F.min("player_name"), F.max("player_name"))
-        .where(F.col("min(player_name)") != F.col("max(player_name)"))
+        .agg(F.min("node").alias("other"), names_differ.alias("connected"))
+        .where("connected")
         .select(*_SIDE, "other")
     )
     links = lookup_join(lines, hubs, _SIDE).select("node", "other")
@@ -68,12 +69,9 @@ def player_pagerank(
     name_in_game = ["game_id", "player_name"]
     shared_names = lines.groupBy(*name_in_game).count().where(F.col("count") > 1)
     # A game links all of its players, and a negative group takes back the links of namesakes.
-    memberships = union_all(
-        [
-            lines.withColumns({"player_name": F.lit(""), "weight": F.lit(1)}),
-            lookup_join(lines, shared_names, name_in_game, "left_semi").withColumn("weight", F.lit(-1)),
-        ]
-    )
+    in_games = lines.withColumns({"player_name": F.lit(""), "weight": F.lit(1)})
+    namesakes = lookup_join(lines, shared_names, name_in_game, "left_semi")
+    memberships = union_all([in_games, namesakes.withColumn("weight", F.lit(-1))])
     players = _players(spark, source_dir)
     ranks = pagerank(players, memberships, [*name_in_game, "weight"], damping, tolerance)
     return ranks.withColumnsRenamed({"node": "player_id", "degree": "weighted_degree"})

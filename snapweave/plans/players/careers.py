@@ -55,7 +55,8 @@ PLAYERS = TableSpec(
 
 def read_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per player and season. Repeats are exact copies, so it does not matter which."""
-    return read_source(spark, source_dir, "player_seasons").dropDuplicates(["player_name", "season"])
+    seasons = read_source(spark, source_dir, "player_seasons")
+    return seasons.dropDuplicates(["player_name", "season"])
 
 
 def _flat(players: DataFrame, first: list[str], latest: list[str]) -> DataFrame:
@@ -122,7 +123,8 @@ def player_history_unnest(
 ) -> DataFrame:
     """Expand the nested histories of one snapshot back into numbered season rows."""
     snapshot = cumulative_snapshot(read_seasons(spark, source_dir), CAREER, season)
-    return history_unnest(snapshot.select("player_name", CAREER.history), CAREER, "history_position")
+    histories = snapshot.select("player_name", CAREER.history)
+    return history_unnest(histories, CAREER, "history_position")
 
 
 def scoring_class_transitions(

@@ -53,7 +53,8 @@ HAVING latest_pts > 20
 """
 
 PLAYER_FIRST_LATEST_SEASON = """
-SELECT DISTINCT player_name, first(pts) OVER (PARTITION BY player_name ORDER BY season) AS first_pts,
+SELECT DISTINCT player_name,
+    first(pts) OVER (PARTITION BY player_name ORDER BY season) AS first_pts,
     season, gp, pts, reb, ast
 FROM player_seasons
 WHERE season <= 2000 AND contains(player_name, 'or')
@@ -77,7 +78,8 @@ states AS (
 moves AS (
     SELECT later.season, earlier.state AS from_state, later.state AS to_state, count(*) AS n_players
     FROM states earlier
-    JOIN states later ON later.player_name = earlier.player_name AND later.season = earlier.season + 1
+    JOIN states later USING (player_name)
+    WHERE later.season = earlier.season + 1
     GROUP BY ALL
 )
 SELECT *, n_players / sum(n_players) OVER (PARTITION BY season, from_state) AS share FROM moves

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.operators.cumulative import cumulative_backfill, cumulative_snapshot
+from snapweave.operators.cumulative import cumulative_snapshot, cumulative_turning_points
 from snapweave.operators.scd import (
     ScdModel,
     scd2_apply,
@@ -64,7 +64,7 @@ PLAYER_ATTRIBUTES_SCD = TableSpec(
 
 def class_history(seasons: DataFrame, as_of: int) -> DataFrame:
     """The runs of equal activity and scoring class, rebuilt from season rows."""
-    return scd2_backfill(cumulative_backfill(seasons, CAREER, as_of), CLASS_HISTORY, as_of)
+    return scd2_backfill(cumulative_turning_points(seasons, CAREER, as_of), CLASS_HISTORY, as_of)
 
 
 def players_scd_backfill(
@@ -126,10 +126,8 @@ def players_scd_late_restate(
     changes = save(scd2_changes(outdated, rebuilt, CLASS_HISTORY))
     if changes.count:
         history.publish(scd2_apply(stored, changes.rows, CLASS_HISTORY), season)
-    return changes.rows.select(
-        "player_name", "start_season", "action", "end_season", "streak_identifier",
-        *CLASS_HISTORY.tracked,
-    )
+    run = ["end_season", "streak_identifier", *CLASS_HISTORY.tracked]
+    return changes.rows.select("player_name", "start_season", "action", *run)
 
 
 def players_scd_census(

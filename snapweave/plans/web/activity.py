@@ -147,7 +147,7 @@ def activity_bitmap_custom(
     recent_high = {"recent_high": True, "recent_low": False}
     if not orders or not set(orders) <= set(recent_high):
         raise ValueError(f"orders must be among {list(recent_high)}, not {orders}")
-    layouts = {f"{order}_bitmap": BitmapLayout(width, width, recent_high[order]) for order in orders}
+    layouts = {f"{name}_bitmap": BitmapLayout(width, width, recent_high[name]) for name in orders}
     bitmaps = _bitmaps(spark, source_dir, day, **layouts)
     return bitmaps.withColumn("active_days", F.bit_count(f"{orders[0]}_bitmap"))
 

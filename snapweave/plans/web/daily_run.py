@@ -47,11 +47,13 @@ class DailyRun:
 
     def start_tables(self) -> None:
         """Give each empty cumulative table the day before the range, built from all history."""
-        eve, activity = self.days[0] - ONE_DAY, self._activity
+        eve = self.days[0] - ONE_DAY
+        lists = partial(datelist_snapshot, self._activity, BROWSER_DATES, eve)
+        lifecycle = partial(lifecycle_snapshot, self._activity, HIT.user, eve)
         run_together(
             self._spark,
-            partial(self._lists.start, eve, lambda: datelist_snapshot(activity, BROWSER_DATES, eve)),
-            partial(self._lifecycle.start, eve, lambda: lifecycle_snapshot(activity, HIT.user, eve)),
+            lambda: self._lists.start(eve, lists),
+            lambda: self._lifecycle.start(eve, lifecycle),
         )
 
     def pending(self) -> list[date]:

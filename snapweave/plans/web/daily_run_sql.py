@@ -7,8 +7,8 @@ WITH {BROWSED}, lifecycle AS {lifecycle("hits")}
 SELECT run_date,
     (SELECT count(DISTINCT (user_id, browser_type)) FROM browsed WHERE day <= run_date)
         AS datelist_rows,
-    (SELECT count(DISTINCT (user_id, browser_type)) FROM browsed WHERE run_date - day BETWEEN 1 AND 7)
-        AS weekly_active_rows,
+    (SELECT count(DISTINCT (user_id, browser_type)) FROM browsed
+        WHERE run_date - day BETWEEN 1 AND 7) AS weekly_active_rows,
     (SELECT count(*) FROM lifecycle WHERE date = run_date) AS growth_rows,
     (SELECT count(*) FROM lifecycle WHERE date = run_date AND daily_active_state = 'New')
         AS new_users,

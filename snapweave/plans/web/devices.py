@@ -58,7 +58,8 @@ def hits_by_device(
 
     Hits are counted per device first, so the join and the grains see devices, not hits.
     """
-    per_device = enrich_events(hits.groupBy("device_id").count(), devices, "device_id", DEVICE_COLUMNS)
+    counts = hits.groupBy("device_id").count()
+    per_device = enrich_events(counts, devices, "device_id", DEVICE_COLUMNS)
     return dashboard_grouping_sets(per_device, grains, number_of_hits=F.sum("count"))
 
 

@@ -47,7 +47,7 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def _refresh_sketches(
     hits: DataFrame, grain: str, sketch: Column, since: date | None, warehouse: str | None
 ) -> DataFrame:
-    """Sketch the periods from ``since`` on, or all, and return them with the stored earlier ones."""
+    """Sketch the periods from ``since`` on, or all, and return them with the earlier ones."""
     table = Warehouse(hits.sparkSession, warehouse).table(USER_SKETCHES)
     day, kept = F.col(ACTIVITY_DATE), []
     recent = dated(hits)
@@ -136,7 +136,7 @@ def approx_time_to_signup(
 def approx_hot_keys(
     spark: SparkSession, source_dir: str, *, share: float = 0.01, error: float = 0.002
 ) -> DataFrame:
-    """Find the users, devices and pages that hold at least ``share`` of all hits, such as robots."""
+    """Find the users, devices and pages with at least ``share`` of all hits, such as robots."""
     columns = [HIT.user, "device_id", HIT.step]
     frequent = frequent_values(read_hits(spark, source_dir), columns, share, error)
     return frequent.withColumnsRenamed({"value": "key_value", "estimate": "approx_hits"})

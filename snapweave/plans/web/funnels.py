@@ -57,14 +57,14 @@ def signup_funnel_narrowed(
     target: str = SIGNUP,
     min_hits: int = MIN_HITS,
 ) -> DataFrame:
-    """Report the signup funnel within two pages, over changes of page, and from one to the other."""
+    """Report the signup funnel among two pages, over changes of page, and home to signup."""
     events = read_hits(spark, source_dir)
     variants = {
         "allow_list": funnel_conversion(events, HIT, target, min_hits, steps=[source, target]),
         "distinct_steps": funnel_conversion(events, HIT, target, min_hits, distinct_steps=True),
         "home_to_signup": funnel_two_step(events, HIT, source, target, min_hits),
     }
-    reports = (report.select(F.lit(name).alias("variant"), "*") for name, report in variants.items())
+    reports = (rows.select(F.lit(name).alias("variant"), "*") for name, rows in variants.items())
     return union_all(reports).withColumnsRenamed(_REPORT_NAMES)
 
 

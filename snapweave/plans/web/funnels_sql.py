@@ -14,7 +14,9 @@ FROM web_events
 WHERE user_id IS NOT NULL
 """
 
-SIGNUP_FUNNEL_REPORT = f"WITH {PAIRS} SELECT {_REPORT} FROM pairs GROUP BY url HAVING count(*) > 300"
+SIGNUP_FUNNEL_REPORT = f"""
+WITH {PAIRS} SELECT {_REPORT} FROM pairs GROUP BY url HAVING count(*) > 300
+"""
 
 SIGNUP_FUNNEL_NARROWED = f"""
 WITH {PAIRS},
@@ -39,8 +41,9 @@ FUNNEL_BY_DEVICE = f"""
 WITH {PAIRS},
 entries AS (
     SELECT DISTINCT ON (user_id, day) device_id,
-        (user_id, event_time) IN (SELECT (user_id, event_time) FROM pairs WHERE dest_url = '/signup')
-            AS converted
+        (user_id, event_time) IN (
+            SELECT (user_id, event_time) FROM pairs WHERE dest_url = '/signup'
+        ) AS converted
     FROM hits
     WHERE url = '/'
     ORDER BY event_time, device_id

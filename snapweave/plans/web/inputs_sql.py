@@ -60,7 +60,8 @@ def lifecycle(hits: str) -> str:
 def at_grains(rows: str, levels: str) -> str:
     """A subquery that repeats rows with device columns for each level, as that level shows them."""
     shown = ", ".join(
-        f"if(contains(aggregation_level, '{name}'), coalesce({name}, 'Unknown'), '(overall)') AS {name}"
+        f"if(contains(aggregation_level, '{name}'), coalesce({name}, 'Unknown'), '(overall)')"
+        f" AS {name}"
         for name in ("os_type", "device_type", "browser_type")
     )
     return f"""(

@@ -61,7 +61,8 @@ def churn_prediction(
     The model learns from the same question asked in earlier weeks, whose answers are known by then.
     """
     user_dates = DateListModel((HIT.user,), day="horizon", newest_first=False)
-    lists = datelist_snapshot(dated(read_hits(spark, source_dir)), user_dates, day + ONE_DAY * _WEEK)
+    hits = dated(read_hits(spark, source_dir))
+    lists = datelist_snapshot(hits, user_dates, day + ONE_DAY * _WEEK)
     cutoffs = [day - ONE_DAY * _WEEK * weeks for weeks in range(training_weeks + 1)]
     cutoff, features = F.col("cutoff"), _churn_features()
     returned = F.exists(DATES_ACTIVE, lambda active: active.between(cutoff + 1, cutoff + _WEEK))
@@ -121,9 +122,8 @@ def signup_propensity(
     examples = enrich_events(
         visits.withColumns(features), read_devices(spark, source_dir), "device_id", device, "left"
     )
-    scored = predict_probability(
-        examples, F.col(ACTIVITY_DATE) < first_day, "signed_up", list(features), ["section", *device]
-    )
+    past = F.col(ACTIVITY_DATE) < first_day
+    scored = predict_probability(examples, past, "signed_up", list(features), ["section", *device])
     return scored.select(
         HIT.user,
         F.col(ACTIVITY_DATE).alias(HIT.day),
@@ -138,7 +138,8 @@ def user_activity_segments(
 ) -> DataFrame:
     """Cluster the users of the 30 days before ``day`` by which of those days they were active."""
     bitmaps = activity_bitmaps(dated(read_hits(spark, source_dir)), [HIT.user], day, bitmap=_RECENT)
-    users = bitmaps.where(F.col("bitmap") != 0).select(HIT.user, _RECENT.digits("bitmap").alias("bits"))
+    bits = _RECENT.digits("bitmap").alias("bits")
+    users = bitmaps.where(F.col("bitmap") != 0).select(HIT.user, bits)
     clustered = cluster_bit_strings(save(users).rows, "bits", segments)
     return clustered.withColumnRenamed("cluster", "segment")
 

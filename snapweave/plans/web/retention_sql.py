@@ -23,7 +23,8 @@ WITH {_AGED} SELECT date, cohort_dow, days_since_signup, {_ACTIVE} FROM aged GRO
 
 RETENTION_BY_WEEKDAY = f"""
 WITH {_AGED}
-SELECT *, (rank() OVER (PARTITION BY days_since_signup ORDER BY pct_active DESC))::INT AS weekday_rank
+SELECT *,
+    (rank() OVER (PARTITION BY days_since_signup ORDER BY pct_active DESC))::INT AS weekday_rank
 FROM (
     SELECT cohort_dow, days_since_signup, count(*) AS eligible_users, {_ACTIVE}
     FROM aged
@@ -33,7 +34,9 @@ FROM (
 
 RETENTION_BY_FIRST_DEVICE = f"""
 WITH {_AGED},
-arrivals AS (SELECT DISTINCT ON (user_id) user_id, device_id FROM hits ORDER BY event_time, device_id),
+arrivals AS (
+    SELECT DISTINCT ON (user_id) user_id, device_id FROM hits ORDER BY event_time, device_id
+),
 traits AS (
     SELECT user_id,
         unnest(['os_type', 'device_type', 'browser_type', '(overall)']) AS aggregation_level,

@@ -33,5 +33,6 @@ SLICE_SECONDS = Setting("spark.snapweave.sliceSeconds", 120)
 
 def shuffle_width(spark: SparkSession) -> int:
     """Number of partitions for a shuffle that has to keep the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)

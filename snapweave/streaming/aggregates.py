@@ -118,8 +118,8 @@ def stream_device_dashboard(
     table = UpsertTable(runner.tables.table(DAILY_DEVICE_HITS), [HIT.day, *CELL])
     hits = stream_hits(runner, source_dir, batches).where(F.col(HIT.time).isNotNull())
     hits = hits.select("device_id", day_of(HIT.time).alias(HIT.day))
-    enriched = enrich_events(hits, read_devices(spark, source_dir), "device_id", DEVICE_COLUMNS)
-    counts = dashboard_grouping_sets(enriched, GRAINS, within=[HIT.day], number_of_hits=F.count("*"))
+    hits = enrich_events(hits, read_devices(spark, source_dir), "device_id", DEVICE_COLUMNS)
+    counts = dashboard_grouping_sets(hits, GRAINS, within=[HIT.day], number_of_hits=F.count("*"))
     runner.run(counts, table.upsert)
     return table.read()
 

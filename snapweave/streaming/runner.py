@@ -15,6 +15,8 @@ from snapweave.sources.warehouse import Warehouse
 # Into how many micro-batches a run divides the files that it finds.
 BATCHES = 3
 
+_FILE_BYTES = 8 * 2**20
+
 
 class StreamRunner:
     """One named stream. Its checkpoint lies in the warehouse, beside the tables it feeds."""
@@ -28,16 +30,17 @@ class StreamRunner:
         """A raw table as a stream with its declared schema.
 
         A folder is followed in place, so files added to it reach the next run. A single file
-        cannot be followed; it is cut once into a file per batch, along ``arrival``.
+        cannot be followed; it is cut once into at least a file per batch, along ``arrival``.
         """
         if batches < 1:
             raise ValueError("batches must be positive")
         landing = Folder(self._spark, source_path(source_dir, table))
         if landing.is_file():
+            pieces = max(batches, landing.size() // _FILE_BYTES)
             landing = self._folder / "landing"
             if not (landing / "_SUCCESS").exists():
                 rows = read_source(self._spark, source_dir, table)
-                rows.repartitionByRange(batches, arrival).write.parquet(landing.path, "overwrite")
+                rows.repartitionByRange(pieces, arrival).write.parquet(landing.path, "overwrite")
         files = self._spark.read.schema(SCHEMAS[table]).parquet(landing.path).inputFiles()
         return (
             self._spark.readStream.schema(SCHEMAS[table])

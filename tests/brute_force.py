@@ -252,7 +252,8 @@ def user_activity_segments(result: list[dict], source_dir: str) -> None:
     digits = ", ".join(f"max((day = '2023-01-{n:02}')::INT)" for n in range(30, 0, -1))
     bits = f"WITH {HITS} SELECT user_id, concat({digits}) AS bits FROM hits GROUP BY 1"
     _assert_known_columns(result, f"FROM ({bits}) WHERE contains(bits, '1')", source_dir)
-    assert len({(row["bits"], row["segment"]) for row in result}) == len({r["bits"] for r in result})
+    segment_of = {row["bits"]: row["segment"] for row in result}
+    assert all(row["segment"] == segment_of[row["bits"]] for row in result)
     assert all(0 <= row["segment"] < 6 for row in result)
     if len(result) >= 500:
         points = np.array([list(map(int, row["bits"])) for row in result])
@@ -266,7 +267,8 @@ def user_activity_segments(result: list[dict], source_dir: str) -> None:
 
 
 def player_graph_embeddings(result: list[dict], source_dir: str) -> None:
-    players = sql_rows("SELECT player_id, max(player_name) FROM game_details GROUP BY 1", source_dir)
+    names = "SELECT player_id, max(player_name) FROM game_details GROUP BY 1"
+    players = sql_rows(names, source_dir)
     assert Counter((row["player_id"], row["player_name"]) for row in result) == Counter(players)
     assert all(np.linalg.norm(row["embedding"]) == approx(1) for row in result)
 

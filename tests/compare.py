@@ -40,7 +40,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     fractions = [f.name for f in actual.schema if pa.types.is_floating(f.type)]
     order = [name for name in actual.column_names if name not in fractions] + fractions
-    actual, expected = (t.sort_by([(name, "ascending") for name in order]) for t in (actual, expected))
+    ascending = [(name, "ascending") for name in order]
+    actual, expected = actual.sort_by(ascending), expected.sort_by(ascending)
     for name in order:
         if name in fractions:
             assert actual[name].is_null().equals(expected[name].is_null()), name

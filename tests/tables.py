@@ -25,7 +25,8 @@ _ARROW_TYPES = {
 
 # The last two sort one way by code point and the other way in UTF-16.
 _NAMES = ["Ora", "ora", "Ora ", "", None, "～", "\U0001f642"]
-_URLS = ["/", "/", "/signup", "/signup", "/pricing", "/checkout", "/Signup", "/signup ", *_NAMES[3:]]
+_URLS = ["/", "/", "/signup", "/signup", "/pricing", "/checkout"]
+_URLS += ["/Signup", "/signup ", *_NAMES[3:]]
 _LARGEST_ID = 2**63 - 1
 
 
@@ -61,7 +62,8 @@ def hit(user: int | None, time: str, url: str | None = "/", device: int | None =
 def _web_events(pick: random.Random) -> list[tuple]:
     # Few users, days and clock times, so that ties, repeats and exact half hours are common.
     users = [None, -7, 0, 9, 10, 11, 12, 13, 14, 15, 16, _LARGEST_ID]
-    days = [datetime(2023, 1, 1) + timedelta(days=n) for n in (0, 1, 2, 8, 9, 17, 23, 24, 29, 30, 31)]
+    offsets = (0, 1, 2, 8, 9, 17, 23, 24, 29, 30, 31)
+    days = [datetime(2023, 1, 1) + timedelta(days=offset) for offset in offsets]
     seconds = [0, 0.000001, 1800, 3599.999999, 3600, 5400.000001, 43200, 84600, 86399.999999]
     moments = [(pick.choice(users), pick.choice(days), pick.choice(seconds)) for _ in range(300)]
     moments += [(20 + n, pick.choice(days), pick.choice(seconds)) for n in [*range(15)] * 2]
@@ -71,7 +73,8 @@ def _web_events(pick: random.Random) -> list[tuple]:
     for user, day, second in moments:
         time = day + timedelta(seconds=second)
         received = pick.choice([time] * 6 + [day, day + timedelta(days=1), datetime(2023, 1, 31)])
-        rows.append((user, pick.choice([None, 99, 1, 2, 3, 4, 5]), pick.choice(_URLS), time, received))
+        device = pick.choice([None, 99, 1, 2, 3, 4, 5])
+        rows.append((user, device, pick.choice(_URLS), time, received))
     rows += [(9, 1, url, None, days[0]) for url in ("/", "/", None)]
     rows += [hit(2, f"2023-01-{day} 08:00") for day in range(24, 31)]
     # Daylight saving skips this time in the strained session's zone.
@@ -114,13 +117,15 @@ def _actor_films(pick: random.Random) -> list[tuple]:
         year = pick.choice([None, 1973, 1974, 1975, 2005, 2006, 2007, 2021, 2023, 2025])
         for actor in pick.sample(actors, 9 if film < 2 else pick.choice([1, 1, 1, 2, 3, 4])):
             figures = pick.choice([None, 2**31 - 1]), pick.choice([None, 5.9, 6, 6.9, 7.1, 8, 9.3])
-            rows.append((pick.choice(_NAMES), actor, pick.choice(_NAMES), f"f{film}", year, *figures))
+            name, title = pick.choice(_NAMES), pick.choice(_NAMES)
+            rows.append((name, actor, title, f"f{film}", year, *figures))
     rows += [("Solo", "alone", "Monologue", "solo", 1975, 1, 1.0)]
     return rows + pick.sample(rows, 10)
 
 
 def _game_details(pick: random.Random) -> list[tuple]:
-    minutes = [None, "", "34", "34:12", "34.000000:12", "0:00", "7.5:0.25", "DNP", "12:xx", "3:", "9\n"]
+    minutes = [None, "", "34", "34:12", "34.000000:12", "0:00", "7.5:0.25"]
+    minutes += ["DNP", "12:xx", "3:", "9\n"]
     rows = []
     for game in range(1, 26):
         league = range(-1, 12) if game % 2 else range(95, 104)
@@ -138,14 +143,13 @@ def _game_details(pick: random.Random) -> list[tuple]:
 
 def _games(pick: random.Random) -> list[tuple]:
     dates = [None, date(2021, 1, 5), date(2021, 1, 5), date(2021, 1, 6), date(2023, 3, 1)]
-    return [
-        (
-            *(game, pick.choice([1, 2, None]), pick.choice([10, 2, None]), pick.choice([90, None]), 80),
-            *(pick.choice([1, 0, 2, None]), pick.choice([None, 2019, 2020, 2022, 2022, 2023])),
-            pick.choice(dates),
-        )
-        for game in range(3, 30)
-    ]
+    rows = []
+    for game in range(3, 30):
+        teams = pick.choice([1, 2, None]), pick.choice([10, 2, None])
+        outcome = pick.choice([90, None]), 80, pick.choice([1, 0, 2, None])
+        season = pick.choice([None, 2019, 2020, 2022, 2022, 2023])
+        rows.append((game, *teams, *outcome, season, pick.choice(dates)))
+    return rows
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import pytest
-
 from snapweave.catalog import all_jobs
 from snapweave.cli import build_parser, main
 from tests.compare import rows_of
@@ -15,7 +13,8 @@ from tests.tables import hit, write_tables
 def test_options_take_the_types_of_the_keyword_arguments():
     parser = build_parser(all_jobs())
     assert "signup_funnel_report" in parser.format_help()
-    chosen = parser.parse_args("retention_by_first_device in --last-day 2023-01-09 --ages 2 3".split())
+    line = "retention_by_first_device in --last-day 2023-01-09 --ages 2 3"
+    chosen = parser.parse_args(line.split())
     assert (chosen.last_day, chosen.ages) == (date(2023, 1, 9), [2, 3])
     assert parser.parse_args("graph_build in --rebuild".split()).rebuild
 

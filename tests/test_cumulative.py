@@ -24,7 +24,7 @@ from snapweave.operators.scd import (
 from snapweave.operators.streaks import collapse_runs, sliced_runs
 from snapweave.plans.films.actors import FILMOGRAPHY, read_credits
 from snapweave.plans.players.careers import CAREER, read_seasons
-from snapweave.plans.players.histories import class_history
+from snapweave.plans.players.histories import CLASS_HISTORY, class_history
 from snapweave.scratch import save
 from snapweave.sources.raw import SCHEMAS
 from tests.compare import rows_of
@@ -103,6 +103,12 @@ def test_repeated_steps_equal_a_backfill(spark, awkward_dir, read, model, first)
     assert sorted(stepped) == rows_of(cumulative_backfill(facts, model, first + 3, start=first))
 
 
+def test_turning_points_give_the_history_of_all_snapshots(spark, awkward_dir):
+    seasons = read_seasons(spark, awkward_dir)
+    from_all = scd2_backfill(cumulative_backfill(seasons, CAREER, 2022), CLASS_HISTORY, 2021)
+    assert rows_of(class_history(seasons, 2021)) == rows_of(from_all)
+
+
 def test_repeated_merges_equal_a_rebuilt_history(spark):
     snapshots = _colours(spark, seed=1)
     history = scd2_backfill(snapshots, COLOURS, date(2022, 12, 31))
@@ -124,4 +130,5 @@ def test_runs_found_in_slices_equal_runs_found_whole(strained_spark):
     shape = ["id"], ["day"], ["colour"]
     three_days = F.floor(F.dayofmonth("day") / 3)
     sliced = sliced_runs(rows, *shape, three_days, since=(F.min, "day"), n=(F.sum, F.lit(1)))
-    assert rows_of(sliced) == rows_of(collapse_runs(rows, *shape, since=F.min("day"), n=F.count("*")))
+    whole = collapse_runs(rows, *shape, since=F.min("day"), n=F.count("*"))
+    assert rows_of(sliced) == rows_of(whole)

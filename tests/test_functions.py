@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapweave.functions.bitmaps import BitmapLayout, longest_streak
 from snapweave.functions.numbers import ratio_zero_as_one, rounded_quotient, whole_quotient
@@ -77,7 +76,8 @@ def test_times_ignore_the_session_zone(strained_spark):
 
 
 def test_weeks_start_on_sunday(spark):
-    assert_maps(spark, "x date", weekday_from_sunday("x"), {date(2023, 1, 1): 0, date(2023, 1, 7): 6})
+    cases = {date(2023, 1, 1): 0, date(2023, 1, 7): 6}
+    assert_maps(spark, "x date", weekday_from_sunday("x"), cases)
 
 
 def test_bitmap_masks():

@@ -84,9 +84,10 @@ def test_a_session_survives_exactly_the_idle_time_and_midnight(spark):
 
 @pytest.mark.parametrize(("grains", "rows"), [(together_and_alone, 7), (rollup, 7), (cube, 14)])
 def test_every_grain_has_the_same_total(spark, grains, rows):
-    devices = [(1, "iOS", "phone", "Safari"), (2, None, "phone", "Chrome")]
+    profiles = [(1, "iOS", "phone", "Safari"), (2, None, "phone", "Chrome")]
+    devices = frame(spark, SCHEMAS["devices"], profiles)
     events = _hits(spark, [hit(1, "2023-01-01", device=device) for device in (1, 1, 2, 3)])
-    dashboard = hits_by_device(events, frame(spark, SCHEMAS["devices"], devices), grains(DEVICE_COLUMNS))
+    dashboard = hits_by_device(events, devices, grains(DEVICE_COLUMNS))
     cells = rows_of(dashboard, "aggregation_level", "number_of_hits")
     assert len(cells) == rows
     assert {sum(n for other, n in cells if other == level) for level, _ in cells} == {3}

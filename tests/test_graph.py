@@ -1,4 +1,4 @@
-"""The property graph on a worked case, and the network algorithms on shapes that are hard for them."""
+"""The property graph on a worked case, and the network algorithms on hard shapes."""
 
 from __future__ import annotations
 
@@ -50,7 +50,8 @@ def test_properties_are_json_with_nulls_and_lists(spark):
 
 def test_scoring_rates(spark, tmp_path):
     teams = [(team, None, "Owls", "Easton", None, None) for team in (10, 10, 20)]
-    rates = graph_team_scoring_rates(spark, write_tables(tmp_path, game_details=DETAILS, teams=teams))
+    source_dir = write_tables(tmp_path, game_details=DETAILS, teams=teams)
+    rates = graph_team_scoring_rates(spark, source_dir)
     shown = ["player_id", "avg_points_per_game", "avg_points_per_min"]
     assert rows_of(rates, *shown) == [(1, 12, 0.5), (2, 5, 0.5), (3, 4, None)]
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -24,7 +26,9 @@ JOBS = all_jobs()
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -111,7 +115,7 @@ def test_a_step_reads_one_day_and_checks_its_key_without_a_shuffle(spark, sample
         ("cohort_retention_report", ["date", "cohort_dow"], False),
     ],
 )
-def test_results_are_ordered_with_null_as_the_greatest(spark, awkward_dir, name, columns, descending):
+def test_order_counts_null_as_the_greatest(spark, awkward_dir, name, columns, descending):
     rows = JOBS[name](spark, awkward_dir).collect()
     keys = [[(row[column] is None, row[column]) for column in columns] for row in rows]
     assert len(keys) > 1

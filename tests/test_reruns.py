@@ -44,7 +44,7 @@ def fail_at(monkeypatch, table_name: str, value) -> None:
         ("players_scd_incremental", "players_scd/current_season=2022"),
         ("player_attributes_scd_merge", "player_attributes_scd/current_season=2022"),
         ("actors_cumulative_load", "actors/film_year=1975"),
-        ("graph_pairs_season_merge", "pair_edges_by_season/through_season=2022"),
+        ("actors_scd_incremental", "actors_scd/current_year=2007"),
         ("user_datelist_load", "user_devices_cumulated/active_dt=2023-01-31"),
         ("growth_accounting_load", "users_growth_accounting/date=2023-01-10"),
         ("device_dashboard_merge", "device_hits_by_delivery/delivery=1"),
@@ -129,6 +129,19 @@ def test_a_graph_build_completes_the_missing_kinds(spark, awkward_dir, empty_dir
         assert_matches_sql(answer, expected_sql(query), awkward_dir)
 
 
+def test_a_season_is_counted_once_if_replayed_or_already_included(spark, awkward_dir, warehouse):
+    job = graph_loads.graph_pairs_season_merge
+    totals = rows_of(job(spark, awkward_dir, warehouse=warehouse).drop("action"))
+    before = file_stamps(warehouse)
+    assert_right(job, spark, awkward_dir, warehouse=warehouse)
+    assert rewritten(before, warehouse) == {
+        "pair_edges_by_season/through_season=2022",
+        "pair_edge_games/through_season=2022",
+    }
+    following = job(spark, awkward_dir, season=2023, warehouse=warehouse)
+    assert rows_of(following) == [(*edge, "unchanged") for edge in totals]
+
+
 def test_successive_deliveries_add_up_to_a_rebuild(spark, awkward_dir, warehouse):
     starts = [datetime(2023, 1, 5), datetime(2023, 1, 20), None]
     for number in (1, 2):
@@ -161,7 +174,9 @@ def test_an_import_adds_each_new_hit_once(spark, tmp_path, warehouse):
     source_dir = write_tables(tmp_path, web_events=stored, web_event_imports=lines)
     tables = Warehouse(spark, warehouse)
     for delivery, middle in [(1, ["inserted", "repeat"])] * 2 + [(2, ["known", "known"])]:
-        result = imports.web_events_import(spark, source_dir, delivery=delivery, warehouse=warehouse)
+        result = imports.web_events_import(
+            spark, source_dir, delivery=delivery, warehouse=warehouse
+        )
         assert [row[-1] for row in rows_of(result)] == ["known", *middle, "bad_user_id"]
         assert rows_of(tables.table(imports.WEB_EVENTS).read(), "user_id") == [(1,), (2,)]
     assert rows_of(tables.table(imports.QUARANTINE).read(1)) == [(*lines[-1], "bad_user_id", 1)]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from snapweave.operators import skew
 from snapweave.operators.combine import align, join_on
 from snapweave.operators.graph import with_vertex
-from snapweave.operators.skew import RepeatedJoin, lookup_join, tiled_pairs
+from snapweave.operators.pairs import tiled_pairs
+from snapweave.operators.skew import RepeatedJoin, lookup_join
 from snapweave.operators.timeline import look_ahead
 from snapweave.plans.web.inputs import HIT
 from snapweave.scratch import save
@@ -48,10 +49,10 @@ def _assert_balanced(rows: DataFrame, total: int) -> None:
 def test_a_salted_join_equals_a_plain_one(strained_spark, how, match_nulls):
     keys = [1] * 40 + [None] * 30 + [2] * 20 + [3, 4]
     rows = frame(strained_spark, "key int, n int", [(key, n % 25) for n, key in enumerate(keys)])
-    lookup = frame(strained_spark, "key int, name string", [(1, "a"), (1, "b"), (None, "c"), (3, "d")])
-    joins = (join(rows, lookup, ["key"], how, match_nulls=match_nulls) for join in (lookup_join, join_on))
-    salted, plain = map(rows_of, joins)
-    assert salted == plain
+    names = [(1, "a"), (1, "b"), (None, "c"), (3, "d")]
+    lookup = frame(strained_spark, "key int, name string", names)
+    salted = lookup_join(rows, lookup, ["key"], how, match_nulls=match_nulls)
+    assert rows_of(salted) == rows_of(join_on(rows, lookup, ["key"], how, match_nulls=match_nulls))
 
 
 @pytest.mark.parametrize("listed_groups", [1, skew.MAX_SPLIT_GROUPS])
