@@ -35,8 +35,9 @@ def _fitted_score(
     model = learner.fit(
         training.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     )
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    # The later digits depend on the order in which partial sums happened to be added.
+    intercept, *weights = (round(float(w), 6) for w in [model.intercept, *model.coefficients])
+    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
 
 
 def _with_log_odds(

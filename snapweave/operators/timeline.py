@@ -67,6 +67,25 @@ def slice_busy_days(events: DataFrame, model: EventModel, limit: int | None = No
     return mark_heavy(timed, model.user_day, limit=limit).withColumn("_slice", part)
 
 
+def _rest_of_day(busy: DataFrame, model: EventModel, measures: dict[str, Reduction]) -> DataFrame:
+    """For each slice but a day's last, the ``measures`` over all later slices, as ``_rest``."""
+    backward = Window.partitionBy(*model.user_day).orderBy(F.desc("_slice"))
+    per_slice, from_here_on = [], []
+    for name, (combine, value) in measures.items():
+        per_slice.append(combine(as_column(value)).alias(name))
+        from_here_on.append(combine(F.col(name)).over(backward).alias(name))
+    return (
+        busy.groupBy(*model.user_day, "_slice")
+        .agg(*per_slice)
+        .select(
+            *model.user_day,
+            F.lead("_slice").over(backward).alias("_slice"),
+            F.struct(*from_here_on).alias("_rest"),
+        )
+        .where(F.col("_slice").isNotNull())
+    )
+
+
 def look_ahead(
     events: DataFrame, model: EventModel, ties: Sequence[str] = (), **measures: Reduction
 ) -> DataFrame:
@@ -75,36 +94,30 @@ def look_ahead(
     A measure is null if there are none. Events at one time are not later than each other, unless
     ``ties`` names columns to order them.
 
-    Every slice is given one extra row that stands after all of its events and holds the total of
-    the later slices, so a window within the slice sees the rest of the day.
+    A slice is given one extra row that stands after all of its events and holds the total of the
+    later slices, so a window within the slice sees the rest of the day.
     """
     in_slice = [*model.user_day, "_slice"]
-    values = {name: as_column(value) for name, (_, value) in measures.items()}
-    distinct = slice_busy_days(events, model).distinct()
-    valued = distinct.withColumns({"_at": micros_of_day(model.time), **values})
-    totals = {name: combine(F.col(name)) for name, (combine, _) in measures.items()}
-
-    slices_backward = Window.partitionBy(*model.user_day).orderBy(F.desc("_slice"))
-    from_here_on = slices_backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest_of_day = (
-        valued.where(F.col("_heavy"))
-        .groupBy(*in_slice)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(
-            *model.user_day,
-            F.lead("_slice").over(slices_backward).alias("_slice"),
-            F.lit(MICROS_PER_DAY).alias("_at"),
-            *(total.over(from_here_on).alias(name) for name, total in totals.items()),
-        )
-        .where(F.col("_slice").isNotNull())
-    )
-
+    sliced = slice_busy_days(events, model)
+    # Only a busy day can have so many copies of an event that they must collapse ahead of the
+    # shuffle. All others are deduplicated and ordered after that one shuffle.
+    quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy")).distinct()
+    rows = union_all([quiet, busy, _rest_of_day(busy, model, measures)]).drop("_heavy")
+
+    is_event = F.col("_rest").isNull()
+    position = F.when(is_event, micros_of_day(model.time)).otherwise(MICROS_PER_DAY)
+    values = {
+        name: F.when(is_event, as_column(value)).otherwise(F.col("_rest")[name])
+        for name, (_, value) in measures.items()
+    }
     backward = Window.partitionBy(*in_slice).orderBy(*map(F.desc_nulls_first, ["_at", *ties]))
-    frame = backward.rowsBetween if ties else backward.rangeBetween
-    later = frame(Window.unboundedPreceding, -1)
+    later = (backward.rowsBetween if ties else backward.rangeBetween)(Window.unboundedPreceding, -1)
+    totals = {name: combine(F.col(name)).over(later) for name, (combine, _) in measures.items()}
     return (
-        union_all([valued, rest_of_day])
-        .withColumns({name: total.over(later) for name, total in totals.items()})
-        .where(F.col("_at") < MICROS_PER_DAY)
-        .drop("_at", "_slice", "_heavy")
+        rows.repartition(*in_slice)
+        .distinct()
+        .withColumns({"_at": position, **values})
+        .withColumns(totals)
+        .where(is_event)
+        .drop("_at", "_slice", "_rest")
     )

@@ -28,8 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
 class ScratchFolder(Folder):
     """A new, uniquely named folder under ``spark.checkpoint.dir``.
 
-    It lasts until it is discarded or the application ends. These are the only folders that the
-    library ever removes.
+    It lasts until it is discarded or the application ends.
     """
 
     def __init__(self, spark: SparkSession):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,8 @@ class StreamRunner:
         landing = Folder(self._spark, source_path(source_dir, table))
         if landing.is_file():
             pieces = max(batches, landing.size() // _FILE_BYTES)
-            landing = self._folder / "landing"
-            if not (landing / "_SUCCESS").exists():
-                rows = read_source(self._spark, source_dir, table)
-                rows.repartitionByRange(pieces, arrival).write.parquet(landing.path, "overwrite")
+            rows = read_source(self._spark, source_dir, table)
+            landing = self._land_once(rows.repartitionByRange(pieces, arrival))
         files = self._spark.read.schema(SCHEMAS[table]).parquet(landing.path).inputFiles()
         return (
             self._spark.readStream.schema(SCHEMAS[table])
@@ -50,6 +49,17 @@ class StreamRunner:
             .parquet(landing.path)
         )
 
+    def _land_once(self, rows: DataFrame) -> Folder:
+        """The folder that an earlier run finished writing, or else a new one with ``rows``."""
+        attempts = self._folder / "landing"
+        for name in attempts.names():
+            if (attempts / name / "_landed").exists():
+                return attempts / name
+        folder = attempts / uuid.uuid4().hex
+        rows.write.parquet(folder.path)
+        (folder / "_landed").create()
+        return folder
+
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch of new or changed rows, and its number, to ``sink``."""
         query = (
