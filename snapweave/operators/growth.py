@@ -88,11 +88,6 @@ def lifecycle_corrections(
     return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def _through(end: date) -> Column:
-    """Generator of every ``date`` from the row's activity date through ``end``."""
-    return F.explode(F.sequence(ACTIVITY_DATE, F.lit(end))).alias("date")
-
-
 def _idle_until(user: str, end: date) -> Column:
     """The day before the user's next active day, or ``end``."""
     following = F.lead(ACTIVITY_DATE).over(Window.partitionBy(user).orderBy(ACTIVITY_DATE))
@@ -104,25 +99,28 @@ def _gap(user: str) -> Column:
     return F.datediff(ACTIVITY_DATE, previous)
 
 
-def growth_summary(activity: DataFrame, user: str, end: date) -> DataFrame:
-    """Users per daily state for every ``date`` through ``end``, with ``net_growth``.
+def growth_summary(activity: DataFrame, user: str, end: date, period_days: int = 1) -> DataFrame:
+    """Users per state for every period through ``end``, with ``net_growth``.
+
+    A period is a day, or ``period_days`` of them; then both ``activity`` and the result's ``date``
+    name it by its first day.
 
-    Idle users are never listed. The churned are yesterday's active users who were not retained,
-    and the stale are everyone else seen so far.
+    Idle users are never listed. The churned are the last period's active users who were not
+    retained, and the stale are everyone else seen so far.
     """
-    per_day = (
+    counts = (
         up_to(activity, end)
         .withColumn("gap", _gap(user))
         .groupBy(ACTIVITY_DATE)
         .agg(
             F.count("*").alias("active"),
             F.count_if(F.col("gap").isNull()).alias("new"),
-            F.count_if(F.col("gap") == 1).alias("retained"),
+            F.count_if(F.col("gap") == period_days).alias("retained"),
         )
     )
     age = F.datediff("date", ACTIVITY_DATE)
     active, new, retained = (sum_where(age == 0, name) for name in ("active", "new", "retained"))
-    churned = sum_where(age == 1, "active") - retained
+    churned = sum_where(age == period_days, "active") - retained
     figures = {
         "n_new": new,
         "n_retained": retained,
@@ -132,7 +130,8 @@ def growth_summary(activity: DataFrame, user: str, end: date) -> DataFrame:
         "active_users": active,
         "net_growth": active - retained - churned,
     }
-    return per_day.select("*", _through(end)).groupBy("date").agg(*named(figures))
+    onward = F.sequence(ACTIVITY_DATE, F.lit(end), F.make_dt_interval(F.lit(period_days)))
+    return counts.withColumn("date", F.explode(onward)).groupBy("date").agg(*named(figures))
 
 
 def rolling_distinct_users(activity: DataFrame, user: str, end: date, **windows: int) -> DataFrame:

@@ -24,6 +24,7 @@ from snapweave.plans.web.inputs import (
     HIT,
     LATEST_DAY,
     ONE_DAY,
+    dated,
     is_late,
     read_hits,
     user_activity,
@@ -137,6 +138,23 @@ def growth_daily_summary(
     return growth_summary(user_activity(read_hits(spark, source_dir)), HIT.user, last_day)
 
 
+def growth_weekly_summary(
+    spark: SparkSession, source_dir: str, *, last_day: date = LATEST_DAY
+) -> DataFrame:
+    """Account for growth by calendar week, with users gained per user lost as ``quick_ratio``.
+
+    Weeks begin on Monday. Unlike the rolling weekly state, this shows who churned from a week.
+    """
+    monday = F.trunc(ACTIVITY_DATE, "week").alias(ACTIVITY_DATE)
+    weeks = up_to(dated(read_hits(spark, source_dir)), last_day).select(HIT.user, monday).distinct()
+    gained = F.col("n_new") + F.col("n_resurrected")
+    return (
+        growth_summary(weeks, HIT.user, last_day, period_days=7)
+        .withColumnRenamed("date", "week")
+        .withColumn("quick_ratio", F.try_divide(gained, "n_churned"))
+    )
+
+
 def user_state_scd(
     spark: SparkSession, source_dir: str, *, last_day: date = LATEST_DAY
 ) -> DataFrame:
@@ -158,6 +176,7 @@ JOBS = (
     growth_accounting_backfill,
     growth_late_repair,
     growth_daily_summary,
+    growth_weekly_summary,
     user_state_scd,
     rolling_active_users,
 )

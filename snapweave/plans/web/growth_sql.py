@@ -45,6 +45,26 @@ FROM lifecycle
 GROUP BY date
 """
 
+GROWTH_WEEKLY_SUMMARY = f"""
+WITH {LIFECYCLE},
+weeks AS (
+    SELECT user_id, date_trunc('week', date)::DATE AS week, bool_or(active) AS active
+    FROM lifecycle
+    GROUP BY ALL
+)
+SELECT week,
+    count(*) FILTER (was_active IS NULL) AS n_new,
+    count(*) FILTER (active AND was_active) AS n_retained,
+    count(*) FILTER (active AND NOT was_active) AS n_resurrected,
+    count(*) FILTER (NOT active AND was_active) AS n_churned,
+    count(*) FILTER (NOT active AND NOT was_active) AS n_stale,
+    count(*) FILTER (active) AS active_users,
+    n_new + n_resurrected - n_churned AS net_growth,
+    (n_new + n_resurrected) / nullif(n_churned, 0) AS quick_ratio
+FROM (SELECT *, lag(active) OVER (PARTITION BY user_id ORDER BY week) AS was_active FROM weeks)
+GROUP BY week
+"""
+
 USER_STATE_SCD = f"""
 WITH {LIFECYCLE}
 SELECT user_id, streak_identifier, weekly_active_state,

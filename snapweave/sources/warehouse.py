@@ -7,6 +7,7 @@ file system that renames a folder atomically.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -21,6 +22,8 @@ from snapweave.folders import Folder
 from snapweave.operators.constraints import enforce
 from snapweave.scratch import ScratchFolder
 
+log = logging.getLogger(__name__)
+
 PartitionValue = int | str | date
 
 # Every task leaves a file in every partition. Beyond this many, rows are regrouped first.
@@ -114,7 +117,8 @@ class Table:
         if not 0 < len(values) <= _FEW_PARTITIONS or len(self.spec.partition_by) > 1:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         written = Observation()
-        rows = rows.observe(written, F.collect_set(self._partition_column).alias("values"))
+        partitions = F.collect_set(self._partition_column).alias("values")
+        rows = rows.observe(written, partitions, F.count("*").alias("rows"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         try:
             writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
@@ -126,6 +130,9 @@ class Table:
         filled = sorted(written.get["values"])
         for value in set(values) - set(filled):
             self._publish_empty(value)
+        log.info(
+            "%s: wrote %d rows to %d partitions", self.spec.name, written.get["rows"], len(filled)
+        )
         return filled
 
     def _checked(self, rows: DataFrame, values: tuple[PartitionValue, ...]) -> DataFrame:

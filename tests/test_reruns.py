@@ -58,6 +58,19 @@ def test_a_rerun_replaces_its_own_partition_alone(spark, awkward_dir, warehouse,
     assert rewritten(before, warehouse) == {partition}
 
 
+@pytest.mark.parametrize(
+    ("name", "stopped_after"),
+    [
+        ("players_cumulative_backfill", {"last_season": 2000}),
+        ("user_datelist_backfill", {"last_day": date(2023, 1, 2)}),
+    ],
+)
+def test_a_backfill_completes_a_partial_table(spark, awkward_dir, warehouse, name, stopped_after):
+    job = all_jobs()[name]
+    assert not job(spark, awkward_dir, warehouse=warehouse, **stopped_after).isEmpty()
+    assert_right(job, spark, awkward_dir, warehouse=warehouse)
+
+
 def test_player_jobs_build_on_what_is_stored(spark, awkward_dir, empty_dir, warehouse):
     careers.players_cumulative_backfill(
         spark, awkward_dir, first_season=2020, last_season=2021, warehouse=warehouse
