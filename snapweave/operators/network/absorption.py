@@ -5,11 +5,14 @@ still ``open``. The truth lies between the first and their sum, so the loop know
 
 Walks linger among the busiest steps, and a robot can cycle there for millions of moves. That core
 is bounded in size and solved outright in each sweep; only visits to the long tail, which Spark
-joins, cost further sweeps.
+joins, cost further sweeps. If those drag on, as along the one-way trail that a crawler leaves,
+every further sweep halves the length of such trails.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +24,7 @@ from snapweave.operators.skew import lookup_join
 from snapweave.scratch import read_together, save
 
 CORE_SIZE = 512
+_PLAIN_SWEEPS = 10
 _CHANCES = ["won", "open"]
 
 
@@ -75,6 +79,24 @@ def _through_core(leaving: DataFrame, inner: DataFrame) -> DataFrame:
     return union_all([leaving, inner]).groupBy().applyInPandas(solve, leaving.schema)
 
 
+def _shortcut_trails(moves: DataFrame) -> DataFrame:
+    """Let each move into a tail step with only one way onward continue along that way."""
+    way = F.min(F.struct("next_step", "to_core", "chance"))
+    onward = (
+        moves.where(~F.col("from_core"))
+        .groupBy("step")
+        .agg(F.count("*").alias("ways"), way.alias("way"))
+        .where(F.col("ways") == 1)
+        .select(F.col("step").alias("next_step"), "way")
+    )
+    ends = [F.coalesce(F.col("way")[name], name).alias(name) for name in ("next_step", "to_core")]
+    return (
+        lookup_join(moves, onward, ["next_step"], "left")
+        .groupBy("step", "from_core", *ends)
+        .agg(F.sum(F.col("chance") * F.coalesce("way.chance", F.lit(1.0))).alias("chance"))
+    )
+
+
 def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
     """Sweep the tail and the core in turn until ``open`` is small beside ``won`` everywhere."""
     from_core, to_core, won = F.col("from_core"), F.col("to_core"), F.col("won")
@@ -84,7 +106,9 @@ def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
     }
     outcomes = moves.groupBy("step").agg(F.lit(0.0).alias("won"), F.lit(1.0).alias("open"))
     known_winners = 0
-    while True:
+    for sweep in itertools.count():
+        if sweep >= _PLAIN_SWEEPS:
+            moves = save(_shortcut_trails(moves)).rows
         tail = save(_after_one_move(moves.where(~from_core), outcomes, target), **progress)
         leaving = _after_one_move(moves.where(from_core & ~to_core), tail.rows, target)
         core = save(_through_core(leaving, moves.where(from_core & to_core)), **progress)

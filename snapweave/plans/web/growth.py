@@ -86,15 +86,14 @@ def repair_lifecycle(table: Table, late_activity: DataFrame, last_day: date) ->
     if max(table.partitions(), default=str(last_day)) != str(last_day):
         raise ValueError(f"{table.spec.name} does not end with {last_day}")
     late = save(up_to(late_activity, last_day), first_day=F.min(ACTIVITY_DATE))
-    stored = table.read()
     first_day = late.figures["first_day"] or last_day
     corrections = save(
-        lifecycle_corrections(stored, late.rows, HIT.user, first_day, last_day),
+        lifecycle_corrections(table.read(), late.rows, HIT.user, first_day, last_day),
         days=F.collect_set("date"),
     )
     if days := corrections.figures["days"]:
         key = list(table.spec.key)
-        unaffected = stored.where(F.col("date").isin(days)).join(corrections.rows, key, "left_anti")
+        unaffected = table.read_any(days).join(corrections.rows, key, "left_anti")
         table.publish(union_all([unaffected, corrections.rows.select(*key, "new.*")]), *days)
     return corrections.rows
 

@@ -102,8 +102,7 @@ def web_events_import(
     quarantine.publish(broken.withColumn("delivery", F.lit(delivery)), delivery)
 
     parsed = parse_lines(lines)
-    same_days = F.col("event_date").isin(days_in(parsed, "event_date"))
-    stored = events.read().where(same_days & (F.col("delivery") != delivery))
+    stored = events.read_any(days_in(parsed, "event_date")).where(F.col("delivery") != delivery)
     outcomes = save(classify_lines(parsed, stored)).rows
     stamp = {"received_at": F.localtimestamp(), "delivery": F.lit(delivery)}
     events.publish(outcomes.where(F.col("outcome") == "inserted").withColumns(stamp))

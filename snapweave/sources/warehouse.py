@@ -29,6 +29,8 @@ PartitionValue = int | str | date
 # Every task leaves a file in every partition. Beyond this many, rows are regrouped first.
 _FEW_PARTITIONS = 4
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ConstraintViolation(ValueError):
     """Rows broke a table's key or label set, so none of them were published."""
@@ -91,12 +93,14 @@ class Table:
         """The given partitions, all of which must be stored; with no argument, the whole table."""
         if values:
             self.require(*values)
+            return self.read_any(values)
+        return self._scan([] if self.is_empty() else [self.folder.path])
+
+    def read_any(self, values: Collection[PartitionValue | None]) -> DataFrame:
+        """Whichever of these partitions are stored. Unlike a filter, this lists no other files."""
         stored = self.partitions()
-        if not stored:
-            return self._no_rows()
-        paths = [stored[str(value)] for value in values] or [self.folder.path]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        names = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return self._scan([stored[name] for name in sorted(names & stored.keys())])
 
     def read_or(self, value: PartitionValue, derive: Callable[[], DataFrame]) -> DataFrame:
         """A partition if it is stored, and otherwise what ``derive`` computes in its place."""
@@ -158,6 +162,12 @@ class Table:
             writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(*self.spec.partition_by[1:]).parquet(path)
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(1).select(*nulls).where(F.lit(False))

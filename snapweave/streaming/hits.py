@@ -66,9 +66,7 @@ def stream_event_dedupe(
     ledger = Ledger(runner.tables.table(DISTINCT_HITS))
 
     def add_unseen(hits: DataFrame, batch: int) -> None:
-        day = F.col(HIT.day)
-        touched = day.isin(days_in(dated(hits), ACTIVITY_DATE)) | day.isNull()
-        seen = ledger.read(before=batch).where(touched)
+        seen = ledger.read([None, *days_in(dated(hits), ACTIVITY_DATE)], before=batch)
         unseen = join_on(dedupe_events(hits, HIT), seen, _EVENT_KEY, "left_anti", match_nulls=True)
         ledger.append(unseen, batch)
 
@@ -89,8 +87,7 @@ def stream_daily_activity(
         times = {name: pick(HIT.time) for name, pick in extremes.items()}
         if days := parts.append(daily_activity(hits, HIT.user, HIT.time, **times), batch):
             totals = (pick(n).alias(n) for n, pick in {"n_events": F.sum, **extremes}.items())
-            touched = parts.read().where(F.col(ACTIVITY_DATE).isin(days))
-            activity.publish(touched.groupBy(HIT.user, ACTIVITY_DATE).agg(*totals), *days)
+            activity.publish(parts.read(days).groupBy(HIT.user, ACTIVITY_DATE).agg(*totals), *days)
 
     def take_in(hits: DataFrame, batch: int) -> None:
         late = hits.where(is_late()).withColumn(BATCH, F.lit(batch))
@@ -132,11 +129,9 @@ def stream_signup_conversions(
     table = UpsertTable(runner.tables.table(SIGNUP_CONVERSIONS), ["user_id", "home_time"])
 
     def revise(hits: DataFrame, batch: int) -> None:
-        events = dedupe_events(hits, HIT)
-        days = ledger.append(events, batch)
-        same_days = ledger.read().where(F.col(HIT.day).isin(days))
+        days = ledger.append(dedupe_events(hits, HIT), batch)
         user_days = hits.select(HIT.user, F.col(ACTIVITY_DATE).alias(HIT.day)).distinct()
-        touched = lookup_join(same_days, user_days, HIT.user_day, "left_semi")
+        touched = lookup_join(ledger.read(days), user_days, HIT.user_day, "left_semi")
         table.upsert(conversions(touched, HOME, SIGNUP), batch)
 
     hits = dated(stream_hits(runner, source_dir, batches))

@@ -24,9 +24,11 @@ class Ledger:
         """Store a batch's rows, and return the partitions, such as days, that they fall in."""
         return self._table.publish(rows.withColumn(BATCH, F.lit(batch)))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` a number."""
-        rows = self._table.read()
+    def read(
+        self, partitions: Sequence[PartitionValue | None] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """All rows, or only those of some ``partitions`` or of the batches ``before`` a number."""
+        rows = self._table.read() if partitions is None else self._table.read_any(partitions)
         return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -98,6 +98,16 @@ def test_reach_through_a_robot_loop_a_faint_trail_and_a_dead_end(spark):
     assert chances == pytest.approx(expected, rel=1e-3, abs=0)
 
 
+def test_reach_along_a_trail_of_hundreds_of_pages(spark):
+    pages = [f"page {number}" for number in range(250)]
+    moves = [(page, onward, 99) for page, onward in pairwise([*pages, "goal"])]
+    moves += [(page, None, 1) for page in [*pages, "goal"]]
+    rows = frame(spark, "step string, next_step string, n_moves bigint", moves)
+    chances = dict(rows_of(reach_probabilities(rows, "goal", core_size=4), "step", "probability"))
+    expected = {page: 0.99**left for left, page in enumerate(["goal", *reversed(pages)])}
+    assert chances == pytest.approx(expected, rel=1e-3)
+
+
 def test_embeddings_foresee_who_meets_in_held_out_games(spark, sample_dir, tmp_path):
     tables = {
         "game_details": sql_rows("FROM game_details WHERE game_id % 3 > 0", sample_dir),
