@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapweave.operators.network.links import both_ways, simple_links
 from snapweave.operators.skew import lookup_join
 from snapweave.scratch import save
 
@@ -13,21 +14,6 @@ from snapweave.scratch import save
 _PASSES_PER_ORDER = 3
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link ``(node, other)`` and its reverse."""
-    ends = [("node", "other"), ("other", "node")]
-    rows = (F.struct(F.col(one).alias("node"), F.col(two).alias("other")) for one, two in ends)
-    return links.select(F.inline(F.array(*rows)))
-
-
-def _simple(links: DataFrame) -> DataFrame:
-    return (
-        links.where(F.col("node") != F.col("other"))
-        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        .distinct()
-    )
-
-
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of it and its neighbours comes first in a hashed order."""
 
@@ -52,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     leader and goes on with the smaller graph. A constant share of the nodes is expected to vanish
     under each new order, so the passes are logarithmic in number even for a long chain.
     """
-    graph = save(_simple(links))
+    graph = save(simple_links(links))
     levels: list[DataFrame] = []
     while graph.count:
         nearest = save(_leaders(graph.rows, seed=len(levels) // _PASSES_PER_ORDER)).rows
@@ -61,7 +47,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         merged = graph.rows
         for end in ("node", "other"):
             merged = _follow(merged, end, leaders, sized_by=graph.rows)
-        finished, graph = graph, save(_simple(merged))
+        finished, graph = graph, save(simple_links(merged))
         finished.discard()
 
     roots = nodes.withColumn("leader", F.col("node"))

@@ -1,24 +1,43 @@
-"""Triangles and local clustering, by degree ordering (Suri and Vassilvitskii, WWW 2011)."""
+"""Triangles and local clustering, where a group links all members that differ in ``name``.
+
+The links of ordinary groups are listed, and their triangles found by degree ordering (Suri and
+Vassilvitskii, WWW 2011). A large group has too many. A node's *home* is therefore its largest large
+group, links within a home are *implied* and never listed, and the triangles that use them are
+counted by formula.
+
+The helpers return rows of a ``node`` with a part of its ``degree`` or ``triangles``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapweave.functions.numbers import pairs_among, whole_quotient
 from snapweave.operators.combine import union_all
-from snapweave.operators.network.components import both_ways
+from snapweave.operators.graph import cooccurrences
+from snapweave.operators.network.links import both_ways, simple_links
 from snapweave.operators.skew import fan_out, lookup_join
 from snapweave.scratch import save
+from snapweave.settings import ROWS_PER_TILE
 
 
-def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``degree``, ``triangles`` and ``clustering`` of each ``node``.
+def _links_within(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    return (
+        cooccurrences(memberships, group, "node")
+        .where(F.col("a.name") != F.col("b.name"))
+        .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+    )
+
 
-    ``links`` has one ``(node, other)`` row per undirected link. A node lists only its neighbours
-    of higher degree. No such list exceeds the square root of twice the number of links, not even
-    a hub's, and each triangle is found once, by intersecting the lists at the ends of a link.
+def _of_listed_links(ends: DataFrame) -> list[DataFrame]:
+    """Degrees and triangles in links that are given both ways.
+
+    A node lists only its neighbours of higher degree. No such list exceeds the square root of twice
+    the number of links, and each triangle is found once, by intersecting two lists.
     """
-    ends = both_ways(save(links).rows)
     degrees = save(ends.groupBy("node").agg(F.count("*").alias("degree"))).rows
     sized = lookup_join(ends, degrees, ["node"])
     sized = lookup_join(sized, degrees.toDF("other", "other_degree"), ["other"], sized_by=ends)
@@ -39,9 +58,92 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.col("corner").alias("node"),
         F.when(F.col("place") < 2, F.col("found")).otherwise(1).alias("triangles"),
     )
-    clustering = F.when(degree > 1, 2 * F.col("triangles") / (degree * (degree - 1))).otherwise(0.0)
+    return [degrees, corners]
+
+
+def _with_one_implied_link(into_homes: DataFrame) -> list[DataFrame]:
+    """A node's listed links to two differently named members of a home close a triangle."""
+    by_name = into_homes.groupBy("node", "home", "name").count()
+    by_home = by_name.groupBy("node", "home").agg(
+        F.sum("count").alias("reached"), F.sum(pairs_among(F.col("count"))).alias("unlinked")
+    )
+    partners = lookup_join(by_name, by_home, ["node", "home"])
+    members = lookup_join(into_homes, partners, ["node", "home", "name"])
+    reached = F.col("reached")
+    return [
+        by_home.select("node", (pairs_among(reached) - F.col("unlinked")).alias("triangles")),
+        members.select(F.col("other").alias("node"), (reached - F.col("count")).alias("triangles")),
+    ]
+
+
+def _inside_homes(homes: DataFrame, into_homes: DataFrame) -> DataFrame:
+    """The implied degrees, and the triangles with two or three implied links."""
+    # Namesakes in their home can be linked all the same, by a group where their names differ.
+    to_namesakes = into_homes.join(homes, ["node", "home", "name"]).groupBy("node").count()
+    members = homes.join(to_namesakes.toDF("node", "namesake_links"), "node", "left")
+    members = members.fillna({"namesake_links": 0})
+    unlinked = pairs_among(F.count("*")) - whole_quotient(F.sum("namesake_links"), F.lit(2))
+    names = members.groupBy("home", "name").agg(F.count("*").alias("n"), unlinked.alias("unlinked"))
+    totals = names.groupBy("home").agg(
+        F.sum("n").alias("all_n"), F.sum("unlinked").alias("all_unlinked")
+    )
+    others = F.col("all_n") - F.col("n")
+    links_among_others = pairs_among(others) - (F.col("all_unlinked") - F.col("unlinked"))
+    return lookup_join(members, lookup_join(names, totals, ["home"]), ["home", "name"]).select(
+        "node",
+        others.alias("degree"),
+        (links_among_others + F.col("namesake_links") * others).alias("triangles"),
+    )
+
+
+def _with_large_groups(
+    memberships: DataFrame, large: DataFrame, group: Sequence[str]
+) -> list[DataFrame]:
+    in_large = lookup_join(memberships, large, group).withColumn("home", F.struct(*group))
+    largest = in_large.groupBy("node").agg(F.max(F.struct("count", "home", "name")).alias("top"))
+    homes = save(largest.select("node", "top.home", "top.name")).rows
+
+    # In a large group that is not its home, a node's links have to be listed after all.
+    guests = in_large.join(homes, ["node", "home"], "left_anti").select("home", "node", "name")
+    of_guests = lookup_join(
+        fan_out(in_large, ["node"]),
+        guests.toDF("home", "other", "other_name"),
+        ["home"],
+        where=F.col("name") != F.col("other_name"),
+    )
+    of_small = _links_within(lookup_join(memberships, large, group, "left_anti"), group)
+    ends = both_ways(save(simple_links(union_all([of_small, of_guests]))).rows)
+
+    placed = lookup_join(ends, homes.toDF("node", "own_home", "own_name"), ["node"], "left")
+    placed = lookup_join(placed, homes.toDF("other", "home", "name"), ["other"], "left")
+    implied = (F.col("own_home") == F.col("home")) & (F.col("own_name") != F.col("name"))
+    listed = save(placed.where(~implied.eqNullSafe(True)).drop("own_home", "own_name")).rows
+    into_homes = listed.where(F.col("home").isNotNull())
+    return [
+        *_of_listed_links(listed.select("node", "other")),
+        *_with_one_implied_link(into_homes),
+        _inside_homes(homes, into_homes),
+    ]
+
+
+def triangle_counts(nodes: DataFrame, memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``degree``, ``triangles`` and ``clustering`` of each ``node``.
+
+    ``memberships`` has ``node``, a non-null ``name`` and the ``group`` columns. It is read several
+    times, so it should be a stored table.
+    """
+    sizes = memberships.groupBy(*group).count()
+    large = sizes.where(F.col("count") > ROWS_PER_TILE.get(memberships.sparkSession))
+    if large.isEmpty():
+        links = save(_links_within(memberships, group).distinct()).rows
+        parts = _of_listed_links(both_ways(links))
+    else:
+        parts = _with_large_groups(memberships, large, group)
+
+    degree = F.col("degree")
+    clustering = F.when(degree > 1, F.col("triangles") / pairs_among(degree)).otherwise(0.0)
     return (
-        union_all([nodes, degrees, corners])
+        union_all([nodes, *parts])
         .groupBy("node")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("degree", "triangles")))
         .withColumn("clustering", clustering)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.operators.combine import union_all
-from snapweave.operators.graph import cooccurrences
 from snapweave.operators.network.components import connected_components
 from snapweave.operators.network.pagerank import pagerank
 from snapweave.operators.network.triangles import triangle_counts
@@ -51,13 +50,8 @@ def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def teammate_triangles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how many of each player's teammates have been teammates of each other."""
     lines = _named_lines(spark, source_dir).where(F.col("team_abbreviation").isNotNull())
-    links = (
-        cooccurrences(lines, _SIDE, "node")
-        .where(F.col("a.player_name") != F.col("b.player_name"))
-        .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
-        .distinct()
-    )
-    counts = triangle_counts(_players(spark, source_dir), links)
+    memberships = lines.withColumnRenamed("player_name", "name")
+    counts = triangle_counts(_players(spark, source_dir), memberships, _SIDE)
     return counts.withColumnRenamed("node", "player_id")
 
 

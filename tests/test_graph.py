@@ -12,6 +12,7 @@ import pytest
 from snapweave.operators.network.absorption import reach_probabilities
 from snapweave.operators.network.communities import label_propagation
 from snapweave.operators.network.components import connected_components
+from snapweave.operators.network.triangles import triangle_counts
 from snapweave.plans.games.embeddings import player_graph_embeddings
 from snapweave.plans.games.graph_model import pair_edges, player_vertices
 from snapweave.plans.games.graph_queries import graph_team_scoring_rates
@@ -88,6 +89,31 @@ def test_labels_in_a_group_with_billions_of_pairs(spark):
     assert rows_of(communities) == [(0, 100_000)]
 
 
+def test_triangles_in_overlapping_large_groups_with_changing_names(strained_spark):
+    pick = random.Random(1)
+    rows = [
+        (node, pick.choice("abcd"), team)
+        for team in range(0, 200, 3)
+        for node in pick.sample(range(team, team + 12), pick.choice([2, 3, 3, 5, 9]))
+    ]
+    linked = {node: set() for node in range(212)}
+    for (one, name, team), (other, other_name, other_team) in permutations(rows, 2):
+        if team == other_team and name != other_name:
+            linked[one].add(other)
+    members = frame(strained_spark, "node bigint, name string, team int", rows)
+    counts = triangle_counts(strained_spark.range(212).toDF("node"), members, ["team"])
+    assert rows_of(counts, "node", "degree", "triangles") == [
+        (node, len(near), sum(b in linked[a] for a, b in combinations(near, 2)))
+        for node, near in linked.items()
+    ]
+
+
+def test_triangles_in_a_group_with_billions_of_pairs(spark):
+    members = spark.range(100_000).selectExpr("id AS node", "string(id) AS name", "0 AS team")
+    counts = triangle_counts(members.select("node"), members, ["team"]).drop("node").distinct()
+    assert rows_of(counts) == [(99_999, 99_999 * 99_998 // 2, 1.0)]
+
+
 def test_reach_through_a_robot_loop_a_faint_trail_and_a_dead_end(spark):
     moves = [("ping", "pong", 10**9), ("pong", "ping", 10**9), ("pong", "a", 1), ("pong", None, 1)]
     moves += [("a", "b", 1), ("a", None, 999), ("b", "goal", 1), ("b", None, 999), ("b", "b", 5)]
