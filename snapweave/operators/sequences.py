@@ -123,7 +123,8 @@ def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
     """
     spark = events.sparkSession
     # Every time is merged once for each step in its tile, which lowers what a task can take.
-    sliced = slice_busy_days(events, model, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
+    limit = max(1, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
+    sliced = slice_busy_days(events, model, limit)
     quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy"))
     on_busy_days = (
         union_all([_within_slices(busy, model), _across_slices(busy, model)])

@@ -55,11 +55,10 @@ def weekly_overlaps(weekly: DataFrame, week: str) -> DataFrame:
 
     ``weekly`` has one ``overlap_sketch`` per ``week``, named by its first day, in ``sketch``.
     """
-    step = F.expr("INTERVAL 7 DAYS")
     calendar = (
-        weekly.agg(F.min(week).alias("first"), F.max(week).alias("last"))
-        .select(F.explode(F.sequence("first", "last", step)).alias("base_week"), "last")
-        .select("base_week", F.explode(F.sequence("base_week", "last", step)).alias("later_week"))
+        weekly.agg(F.collect_list(week).alias("weeks"))
+        .withColumn("base_week", F.explode("weeks"))
+        .select("base_week", F.explode("weeks").alias("later_week"))
         .where(F.col("base_week") < F.col("later_week"))
     )
     for role in ("base", "later"):

@@ -205,7 +205,9 @@ def activity_days_replace(
     touched = days_in(dated(hits.where(~received_before(received_from))), ACTIVITY_DATE)
     rewritten = F.col(ACTIVITY_DATE).isin(touched)
     if touched:
-        table.publish(user_activity(hits).where(rewritten), *touched)
+        # The range adds nothing to the list of days, except that it reaches the file scan.
+        in_range = F.col(ACTIVITY_DATE).between(touched[0], touched[-1])
+        table.publish(user_activity(hits).where(in_range & rewritten), *touched)
     return (
         table.read()
         .groupBy(ACTIVITY_DATE)

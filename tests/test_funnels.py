@@ -14,6 +14,7 @@ from snapweave.operators.sessions import sessionize
 from snapweave.operators.sketches import frequent_values
 from snapweave.plans.web.devices import hits_by_device
 from snapweave.plans.web.inputs import DEVICE_COLUMNS, HIT
+from snapweave.settings import ROWS_PER_PART
 from snapweave.sources.raw import SCHEMAS
 from tests.compare import rows_of
 from tests.tables import frame, hit
@@ -62,6 +63,14 @@ def test_a_robot_is_counted_in_full(spark):
     ]
 
 
+def test_pairs_with_parts_smaller_than_tiles(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_PART.name, 1)
+    events = _hits(session, _day(1, "10:00 a", "10:01 b", "11:00 b"))
+    pairs = rows_of(step_pairs(events, HIT), "url", "dest_url", "n_pairs")
+    assert pairs == [("a", "b", 2), ("b", "b", 1)]
+
+
 def test_ordered_steps_need_increasing_times_and_may_repeat_a_page(spark):
     events = [
         *_day(1, "01:00 a", "02:00 x", "03:00 b", "04:00 a"),
