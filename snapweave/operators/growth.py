@@ -26,7 +26,6 @@ from snapweave.operators.activity import (
     datelist_step,
     up_to,
 )
-from snapweave.operators.combine import align
 from snapweave.operators.skew import fan_out
 from snapweave.operators.streaks import collapse_runs
 
@@ -75,17 +74,21 @@ def lifecycle_corrections(
     """The rows of ``snapshots`` that ``late`` activity, dated ``start`` to ``end``, changes.
 
     The result has the user, the ``date`` and the structs ``old`` (null for a missing row) and
-    ``new``. The snapshot of ``end`` lists all known active days, so no earlier events are read,
-    and only the users with late activity are rebuilt.
+    ``new``. A stored row lists all of its active days, so it is corrected from itself and the late
+    days alone. No earlier events are read, and a repair that was cut off can simply be repeated.
     """
-    affected = snapshots.where(F.col("date").between(start, end)).join(late, user, "left_semi")
-    known = affected.where(F.col("date") == end).select(
-        user, F.explode(DATES_ACTIVE).alias(ACTIVITY_DATE)
+    key = [user, "date"]
+    fields = [name for name in snapshots.columns if name not in key]
+    stored = snapshots.where(F.col("date").between(start, end)).join(late, user, "left_semi")
+    known_days = F.col("old")[DATES_ACTIVE]
+    all_days = F.coalesce(F.sort_array(F.array_union(known_days, DATES_ACTIVE)), DATES_ACTIVE)
+    changed = (
+        datelist_backfill(late, _date_list(user), end)
+        .join(stored.select(*key, F.struct(*fields).alias("old")), key, "left")
+        .withColumn(DATES_ACTIVE, all_days)
+        .where(~known_days.eqNullSafe(F.col(DATES_ACTIVE)))
     )
-    activity = known.union(late.select(user, ACTIVITY_DATE)).distinct()
-    rebuilt = lifecycle_backfill(activity, user, end, start)
-    both = align([user, "date"], old=affected.select(*rebuilt.columns), new=rebuilt)
-    return both.where(~F.col("old").eqNullSafe(F.col("new")))
+    return with_lifecycle(changed).select(*key, "old", F.struct(*fields).alias("new"))
 
 
 def _idle_until(user: str, end: date) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import epoch_micros
-from snapweave.operators.timeline import EventModel, dedupe_events
+from snapweave.operators.combine import union_all
+from snapweave.operators.timeline import EventModel, quiet_and_busy
 
 
 def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str) -> DataFrame:
@@ -19,7 +20,7 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
     ``last_step``, ``n_events`` and ``converted``: a ``goal`` event strictly after its start.
 
     Events that share a clock interval of length ``idle`` cannot be in different sessions, so
-    they are aggregated first. The window then sees one row per interval, however busy the user.
+    they are aggregated first. The clock then bounds the rows in a window, however busy the user.
     """
     limit = idle // timedelta(microseconds=1)
     if limit <= 0:
@@ -32,8 +33,11 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
         F.sum("n_events").alias("n_events"),
         F.max("last_goal").alias("last_goal"),
     ]
+    in_slice = [*model.user_day, "_slice"]
     intervals = (
-        dedupe_events(events.where(time.isNotNull()), model)
+        union_all(quiet_and_busy(events, model))
+        .repartition(*in_slice)
+        .distinct()
         .withColumns(
             {
                 "_micros": epoch_micros(time),
@@ -43,12 +47,12 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
                 "last_goal": F.when(F.col(model.step) == goal, time),
             }
         )
-        .groupBy(model.user, (micros - F.pmod(micros, F.lit(limit))).alias("interval"))
+        .groupBy(*in_slice, (micros - F.pmod(micros, F.lit(limit))).alias("interval"))
         .agg(*extent)
     )
 
     start, end = F.col("first")[model.time], F.col("last")[model.time]
-    in_order = Window.partitionBy(model.user).orderBy("interval")
+    in_order = Window.partitionBy(model.user).orderBy(start)
     pause = epoch_micros(start) - F.lag(epoch_micros(end)).over(in_order)
     return (
         intervals.withColumn("opens", F.when(pause > limit, 1).otherwise(0))

@@ -67,6 +67,16 @@ def slice_busy_days(events: DataFrame, model: EventModel, limit: int | None = No
     return mark_heavy(timed, model.user_day, limit=limit).withColumn("_slice", part)
 
 
+def quiet_and_busy(events: DataFrame, model: EventModel) -> tuple[DataFrame, DataFrame]:
+    """``slice_busy_days`` in two halves, of which the second is already free of repeats.
+
+    Only a busy day can have so many copies of an event that they must collapse ahead of a shuffle.
+    The other days can be deduplicated and worked on after a single shuffle by slice.
+    """
+    sliced, heavy = slice_busy_days(events, model), F.col("_heavy")
+    return sliced.where(~heavy).drop("_heavy"), sliced.where(heavy).drop("_heavy").distinct()
+
+
 def _rest_of_day(busy: DataFrame, model: EventModel, measures: dict[str, Reduction]) -> DataFrame:
     """For each slice but a day's last, the ``measures`` over all later slices, as ``_rest``."""
     backward = Window.partitionBy(*model.user_day).orderBy(F.desc("_slice"))
@@ -98,11 +108,8 @@ def look_ahead(
     later slices, so a window within the slice sees the rest of the day.
     """
     in_slice = [*model.user_day, "_slice"]
-    sliced = slice_busy_days(events, model)
-    # Only a busy day can have so many copies of an event that they must collapse ahead of the
-    # shuffle. All others are deduplicated and ordered after that one shuffle.
-    quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy")).distinct()
-    rows = union_all([quiet, busy, _rest_of_day(busy, model, measures)]).drop("_heavy")
+    quiet, busy = quiet_and_busy(events, model)
+    rows = union_all([quiet, busy, _rest_of_day(busy, model, measures)])
 
     is_event = F.col("_rest").isNull()
     position = F.when(is_event, micros_of_day(model.time)).otherwise(MICROS_PER_DAY)
