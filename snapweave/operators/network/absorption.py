@@ -105,14 +105,17 @@ def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
         "unsure": F.count_if((won > 0) & (F.col("open") > tolerance * won)),
     }
     outcomes = moves.groupBy("step").agg(F.lit(0.0).alias("won"), F.lit(1.0).alias("open"))
-    known_winners = 0
+    known_winners, last_sweep = 0, []
     for sweep in itertools.count():
         if sweep >= _PLAIN_SWEEPS:
             moves = save(_shortcut_trails(moves)).rows
         tail = save(_after_one_move(moves.where(~from_core), outcomes, target), **progress)
         leaving = _after_one_move(moves.where(from_core & ~to_core), tail.rows, target)
         core = save(_through_core(leaving, moves.where(from_core & to_core)), **progress)
-        outcomes = read_together([tail, core])
+        for finished in last_sweep:
+            finished.discard()
+        last_sweep = [tail, core]
+        outcomes = read_together(last_sweep)
         winners, unsure = (tail.figures[name] + core.figures[name] for name in progress)
         if winners == known_winners:
             # No step has gained a way to the target, so the others have none.

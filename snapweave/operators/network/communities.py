@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapweave.operators.combine import union_all
 from snapweave.operators.skew import RepeatedJoin, lookup_join
-from snapweave.scratch import save
+from snapweave.scratch import Saved, save
 from snapweave.settings import ROWS_PER_TILE
 
 
@@ -53,27 +53,33 @@ def _totals(ballots: list[DataFrame]) -> DataFrame:
     )
 
 
-def _totals_with_crowds(
-    ballots: list[DataFrame], group_votes: DataFrame, crowds: _Crowds
-) -> DataFrame:
-    tally = save(crowds.tally(group_votes)).rows
-    totals = save(_totals([*ballots, crowds.candidates(tally)])).rows
-    placed = lookup_join(totals, crowds.of_node, ["node"], "left")
-    joined = lookup_join(placed, tally, ["crowd", "label"], "left")
-    return joined.withColumn("votes", F.col("votes") + F.zeroifnull("crowd_votes"))
+def _winners(totals: DataFrame) -> Saved:
+    label = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
+    return save(totals.groupBy("node").agg(label, F.max("n_groups").alias("n_groups")))
+
+
+def _winners_in_crowds(ballots: list[DataFrame], group_votes: DataFrame, crowds: _Crowds) -> Saved:
+    tally = save(crowds.tally(group_votes))
+    totals = save(_totals([*ballots, crowds.candidates(tally.rows)]))
+    placed = lookup_join(totals.rows, crowds.of_node, ["node"], "left")
+    joined = lookup_join(placed, tally.rows, ["crowd", "label"], "left")
+    winners = _winners(joined.withColumn("votes", F.col("votes") + F.zeroifnull("crowd_votes")))
+    tally.discard()
+    totals.discard()
+    return winners
 
 
 def _vote(
     labels: DataFrame, by_node: RepeatedJoin, by_group: RepeatedJoin, crowds: _Crowds | None
-) -> DataFrame:
+) -> Saved:
     """One pass: every node's next ``label``, with its ``n_groups`` carried along."""
     voters = by_node.join(labels.select("node", "label"))
     group_votes = voters.groupBy(*by_group.keys, "label").agg(F.count("*").alias("votes"))
     # The tallies count a node's own label once per group, where it has one vote in all.
     ballots = [by_group.join(group_votes), labels.withColumn("votes", 1 - F.col("n_groups"))]
-    totals = _totals_with_crowds(ballots, group_votes, crowds) if crowds else _totals(ballots)
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
-    return totals.groupBy("node").agg(winner.alias("label"), F.max("n_groups").alias("n_groups"))
+    if crowds is None:
+        return _winners(_totals(ballots))
+    return _winners_in_crowds(ballots, group_votes, crowds)
 
 
 def label_propagation(memberships: DataFrame, group: str, passes: int) -> DataFrame:
@@ -95,7 +101,7 @@ def label_propagation(memberships: DataFrame, group: str, passes: int) -> DataFr
     labels = save(nodes.withColumn("label", F.col("node")))
     with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(in_small, [group]) as by_group:
         for _ in range(passes):
-            finished, labels = labels, save(_vote(labels.rows, by_node, by_group, crowds))
+            finished, labels = labels, _vote(labels.rows, by_node, by_group, crowds)
             finished.discard()
 
     communities = labels.rows.select("node", F.col("label").alias("community"))
