@@ -3,7 +3,7 @@
 The package is layered, and each layer imports only from the ones before it:
 
 ``functions``   column expressions
-``operators``   lazy ``DataFrame -> DataFrame`` transformations that know no table by name
+``operators``   ``DataFrame -> DataFrame`` transformations that know no table by name
 ``sources``     raw inputs and stored tables
 ``plans``       batch jobs over players, films, games and web traffic
 ``streaming``   jobs that keep tables current from a stream

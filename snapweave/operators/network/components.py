@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapweave.operators.network.links import both_ways, simple_links
 from snapweave.operators.skew import lookup_join
-from snapweave.scratch import save
+from snapweave.scratch import Saved, discard, save
 
 # Keeping an order lets the nodes that have grown go on winning, which ends a dense graph quickly.
 # Drawing a new one now and then keeps an unlucky order from dragging out a sparse one.
@@ -24,7 +24,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return both_ways(links).groupBy("node").agg(best["id"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, sized_by: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, sized_by: Saved) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     joined = lookup_join(rows, lookup, [column], "left", sized_by=sized_by)
@@ -39,26 +39,27 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     under each new order, so the passes are logarithmic in number even for a long chain.
     """
     graph = save(simple_links(links))
-    levels: list[DataFrame] = []
+    levels: list[Saved] = []
     while graph.count:
-        nearest = save(_leaders(graph.rows, seed=len(levels) // _PASSES_PER_ORDER)).rows
-        leaders = save(_follow(nearest, "leader", nearest, sized_by=nearest)).rows
+        nearest = save(_leaders(graph.rows, seed=len(levels) // _PASSES_PER_ORDER))
+        leaders = save(_follow(nearest.rows, "leader", nearest.rows, sized_by=nearest))
         levels.append(leaders)
         merged = graph.rows
         for end in ("node", "other"):
-            merged = _follow(merged, end, leaders, sized_by=graph.rows)
+            merged = _follow(merged, end, leaders.rows, sized_by=graph)
         finished, graph = graph, save(simple_links(merged))
-        finished.discard()
+        discard(nearest, finished)
 
     roots = nodes.withColumn("leader", F.col("node"))
     if levels:
-        resolved = levels.pop()
-        for level in reversed(levels):
-            resolved = _follow(level, "leader", resolved, sized_by=level)
+        resolved = levels[-1].rows
+        for level in reversed(levels[:-1]):
+            resolved = _follow(level.rows, "leader", resolved, sized_by=level)
         roots = nodes.join(resolved, "node", "left")
         roots = roots.withColumn("leader", F.coalesce("leader", "node"))
-    roots = save(roots).rows
-    components = roots.groupBy("leader").agg(
+    placed = save(roots)
+    discard(graph, *levels)
+    components = placed.rows.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup_join(roots, components, ["leader"]).drop("leader")
+    return lookup_join(placed.rows, components, ["leader"], sized_by=placed).drop("leader")

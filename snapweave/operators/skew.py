@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Heavy keys are found by a job that reads only the key columns and runs when the plan is built. If
+there are none, the plan is the plain one.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,8 @@ from snapweave.operators.combine import join_on
 from snapweave.scratch import Saved, save
 from snapweave.settings import ROWS_PER_PART, shuffle_width
 
-# Bounds the broadcast list of split groups, at two numbers each. A group that misses the list
-# is processed whole, and holds less than one part in this many of all rows.
-MAX_SPLIT_GROUPS = 100_000
+# The most rows of a few numbers each that are broadcast. More are joined through a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,32 +34,46 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def side_table(narrow_rows: DataFrame) -> DataFrame | None:
+    """Store rows of a few numbers for joining: broadcast if counted as few, None without any."""
+    stored = save(narrow_rows)
+    if not stored.count:
+        stored.discard()
+        return None
+    return F.broadcast(stored.rows) if stored.count <= BROADCAST_ROWS else stored.rows
+
+
 def heavy_groups(
     rows: DataFrame, keys: Sequence[str], part_size: int, size: Column | None = None
-) -> DataFrame:
-    """The groups larger than ``part_size``, and how many ``_parts`` each one needs.
+) -> DataFrame | None:
+    """The groups larger than ``part_size`` and how many ``_parts`` each needs; None without any.
 
     A group's size is its number of rows, or the aggregate ``size``. A ``_group`` is a hash of the
     key, which keeps the list narrow whatever the key is. Two keys with one hash are both split.
     """
-    return (
+    return side_table(
         rows.groupBy(F.xxhash64(*keys).alias("_group"))
         .agg((F.count("*") if size is None else size).alias("size"))
         .where(F.col("size") > part_size)
-        .orderBy(F.desc("size"), "_group")
-        .limit(MAX_SPLIT_GROUPS)
         .select("_group", F.ceil(F.col("size") / part_size).alias("_parts"))
     )
 
 
-def _beside(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, added: Column) -> DataFrame:
-    joined = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col("_group"), "left")
-    return joined.select(*rows.columns, added)
+def _heavy_keys(rows: DataFrame | Saved, keys: Sequence[str]) -> DataFrame | None:
+    """``heavy_groups`` by the rows that a task takes. A short stored table needs no count."""
+    table = rows.rows if isinstance(rows, Saved) else rows
+    part_size = ROWS_PER_PART.get(table.sparkSession)
+    if isinstance(rows, Saved) and rows.count <= part_size:
+        return None
+    return heavy_groups(table, keys, part_size)
 
 
-def with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+def with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame | None) -> DataFrame:
     """Add ``_parts`` from ``heavy_groups``, which is 1 for an ordinary group."""
-    return _beside(rows, keys, heavy, F.coalesce("_parts", F.lit(1)).alias("_parts"))
+    if heavy is None:
+        return rows.withColumn("_parts", F.lit(1))
+    joined = rows.join(heavy, F.xxhash64(*keys) == F.col("_group"), "left")
+    return joined.drop("_group").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
 
 def mark_heavy(
@@ -67,14 +84,14 @@ def mark_heavy(
 ) -> DataFrame:
     """Add ``_heavy``: whether the key has more rows, here or in ``sized_by``, than a task takes.
 
-    If no key has, adaptive execution drops the parts of a plan that deal with heavy rows.
+    If no key has, the optimizer drops the parts of a plan that deal with heavy rows.
     """
     limit = ROWS_PER_PART.get(rows.sparkSession) if limit is None else limit
     heavy = heavy_groups(rows if sized_by is None else sized_by, keys, limit)
-    return _beside(rows, keys, heavy, F.col("_parts").isNotNull().alias("_heavy"))
+    return with_parts(rows, keys, heavy).withColumn("_heavy", F.col("_parts") > 1).drop("_parts")
 
 
-def own_part(columns: Sequence[str]) -> Column:
+def own_part(columns: Sequence[Column | str]) -> Column:
     """A row's part. It is a hash, since a task that is run again must deal the rows as before."""
     return F.pmod(F.xxhash64(*columns), "_parts")
 
@@ -85,16 +102,20 @@ def every_part() -> Column:
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
-    part = own_part(rows.columns).alias("_part")
+    # Exact copies differ only in where they come from. Unlike their order, that survives a retry.
+    part = own_part([*rows.columns, F.spark_partition_id()]).alias("_part")
     return with_parts(rows, keys, heavy).select(*rows.columns, part)
 
 
-def _copied(lookup: DataFrame, keys: Sequence[str], heavy: DataFrame, like: DataFrame) -> DataFrame:
-    if any(like.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError(f"both sides must have the same types for {list(keys)} to hash alike")
+def _copied(lookup: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
     return with_parts(lookup, keys, heavy).select(*lookup.columns, every_part().alias("_part"))
 
 
+def _require_same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError(f"both sides must have the same types for {list(keys)} to hash alike")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -103,7 +124,7 @@ def lookup_join(
     *,
     where: Column | None = None,
     match_nulls: bool = False,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | Saved | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
@@ -117,12 +138,11 @@ def lookup_join(
     options = {"where": where, "match_nulls": match_nulls}
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, **options)
-    if rows.isStreaming:
+    _require_same_types(rows, lookup, keys)
+    heavy = None if rows.isStreaming else _heavy_keys(rows if sized_by is None else sized_by, keys)
+    if heavy is None:
         return join_on(rows, lookup, keys, how, **options)
-
-    counted = rows if sized_by is None else sized_by
-    heavy = heavy_groups(counted, keys, ROWS_PER_PART.get(rows.sparkSession))
-    dealt, copied = _dealt(rows, keys, heavy), _copied(lookup, keys, heavy, like=rows)
+    dealt, copied = _dealt(rows, keys, heavy), _copied(lookup, keys, heavy)
     return join_on(dealt, copied, [*keys, "_part"], how, **options).drop("_part")
 
 
@@ -147,17 +167,15 @@ class RepeatedJoin(AbstractContextManager):
             self._place()
         if self._heavy is None:
             return join_on(self._placed, lookup, keys)
-        copied = _copied(lookup, keys, self._heavy, like=rows)
+        _require_same_types(rows, lookup, keys)
+        copied = _copied(lookup, keys, self._heavy)
         return join_on(self._placed, copied, [*keys, "_part"]).drop("_part")
 
     def _place(self) -> None:
         rows, keys = self._saved.rows, self.keys
-        part_rows = ROWS_PER_PART.get(rows.sparkSession)
-        if self._saved.count > part_rows:
-            heavy = save(heavy_groups(rows, keys, part_rows))
-            if heavy.count:
-                self._heavy = heavy.rows
-                rows, keys = _dealt(rows, keys, heavy.rows), [*keys, "_part"]
+        self._heavy = _heavy_keys(self._saved, keys)
+        if self._heavy is not None:
+            rows, keys = _dealt(rows, keys, self._heavy), [*keys, "_part"]
         self._placed = fan_out(rows, keys).sortWithinPartitions(*keys).hint("merge").persist()
 
     def __exit__(self, *error) -> None:

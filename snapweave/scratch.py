@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 from snapweave.folders import Folder
 
 
+@cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='snapweave-')}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snapweave-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 class ScratchFolder(Folder):
@@ -55,7 +60,7 @@ class Saved:
         self.folder.discard()
 
 
-def save(rows: DataFrame, **figures: Column) -> Saved:
+def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> Saved:
     """Cut the lineage of ``rows`` by writing them out.
 
     ``figures`` are aggregates taken in the same pass, so a loop learns whether it has converged
@@ -66,12 +71,20 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
     observation = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
     observed = rows.observe(observation, F.count("*").alias("_count"), *measures)
-    observed.write.mode("append").parquet(folder.path)
+    observed.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     measured = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    if partition_by:
+        stored = stored.select(*rows.columns)
     return Saved(stored, measured.pop("_count"), measured, folder)
 
 
+def discard(*tables: Saved) -> None:
+    """Free the storage of several scratch tables."""
+    for table in tables:
+        table.discard()
+
+
 def read_together(tables: Sequence[Saved]) -> DataFrame:
     """The rows of scratch tables with one schema, as a single scan however many they are."""
     first = tables[0].rows

@@ -34,14 +34,20 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _sample_folder(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(root, name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

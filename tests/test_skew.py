@@ -55,9 +55,9 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how, match_nulls):
     assert rows_of(salted) == rows_of(join_on(rows, lookup, ["key"], how, match_nulls=match_nulls))
 
 
-@pytest.mark.parametrize("listed_groups", [1, skew.MAX_SPLIT_GROUPS])
-def test_tiles_give_every_pair_once(strained_spark, monkeypatch, listed_groups):
-    monkeypatch.setattr(skew, "MAX_SPLIT_GROUPS", listed_groups)
+@pytest.mark.parametrize("broadcast_groups", [1, skew.BROADCAST_ROWS])
+def test_tiles_give_every_pair_once(strained_spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_groups)
     sizes = [1, 11, 20]
     members = [(size, member) for size in sizes for member in range(size)]
     pairs = tiled_pairs(frame(strained_spark, "team int, id int", members), ["team"], "id")
@@ -72,6 +72,20 @@ def test_a_hot_join_key_is_spread(wide_spark):
         _assert_balanced(repeated.join(lookup), 20_000)
 
 
+def test_exact_copies_of_a_row_are_spread(wide_spark):
+    copies = wide_spark.range(0, 20_000, numPartitions=100).select(F.lit(7).alias("key"))
+    lookup = wide_spark.range(20).select(F.col("id").cast("int").alias("key"))
+    _assert_balanced(lookup_join(copies, lookup, ["key"]), 20_000)
+
+
+def test_more_heavy_groups_than_can_be_broadcast_are_all_split(wide_spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
+    rows = wide_spark.range(2000).withColumn("key", F.col("id") % 10)
+    marked = skew.mark_heavy(rows, ["key"])
+    assert marked.toArrow()["_heavy"].to_pylist() == [True] * 2000
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_pairs_of_a_hot_group_are_spread(wide_spark):
     _assert_balanced(tiled_pairs(_half_on_one_key(wide_spark, 1000), ["key"], "id"), 500**2 + 500)
 

@@ -68,16 +68,32 @@ def test_files_of_a_write_that_was_cut_off_are_not_seen(table):
     assert rows_of(table.read()) == STORED
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    saved = save(spark.range(4), total=F.sum("id"))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert saved.folder.path.startswith(shared)
+def test_scratch_tables_lie_in_the_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    saved = save(session.range(4), total=F.sum("id"))
+    assert saved.folder.path.startswith(str(tmp_path))
     assert (saved.count, saved.figures, saved.rows.count()) == (4, {"total": 6}, 4)
     saved.discard()
     assert not saved.folder.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_one_machine_needs_no_setting_and_is_given_none(spark):
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: None)
+    bare = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert ScratchFolder(bare).exists()
+    assert bare.conf == {}
+
+
+def test_a_scratch_table_can_be_read_a_partition_at_a_time(spark):
+    saved = save(spark.range(4).select((F.col("id") % 2).alias("odd"), "id"), ["odd"])
+    assert {"odd=0", "odd=1"} <= set(saved.folder.names())
+    assert rows_of(saved.rows.where("odd = 1")) == [(1, 1), (1, 3)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ScratchFolder(SimpleNamespace(conf={}, sparkContext=context))
