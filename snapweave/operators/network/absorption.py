@@ -1,146 +1,178 @@
 """The chance that a walk over observed moves reaches a target before it leaves.
 
-Every step keeps two numbers: the chance of having ``won`` already and the chance that the walk is
-still ``open``. The truth lies between the first and their sum, so the loop knows its own error.
+With the chances Q of the moves, and b of moving straight to the target, it solves (I - Q) x = b.
+Following walks would take as many passes as a robot makes moves. GMRES (Saad and Schultz, 1986)
+spends about one pass on each place where walks linger, however long they do. Its vectors are
+columns of a table of steps, and only their inner products leave the cluster.
 
-Walks linger among the busiest steps, and a robot can cycle there for millions of moves. That core
-is bounded in size and solved outright in each sweep; only visits to the long tail, which Spark
-joins, cost further sweeps. If those drag on, as along the one-way trail that a crawler leaves,
-every further sweep halves the length of such trails.
+All of those vectors are exactly 0 on steps from which no walk arrives, and so is the result.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapweave.functions.arrays import dot, last_item
 from snapweave.functions.numbers import sum_where
-from snapweave.operators.combine import union_all
-from snapweave.operators.skew import lookup_join
-from snapweave.scratch import read_together, save
+from snapweave.operators.skew import RepeatedJoin, lookup_join
+from snapweave.scratch import Saved, save
 
-CORE_SIZE = 512
-_PLAIN_SWEEPS = 10
-_CHANCES = ["won", "open"]
+# A trail is a chain of steps with no more ways onward than this, such as "next" and "previous".
+_TRAIL_WAYS = 2
 
+# Shortcuts only save passes, so they stop once they have multiplied the moves by this much.
+_MOST_GROWTH = 4
 
-def _chances(moves: DataFrame, target: str, core_size: int) -> DataFrame:
-    """Each move's ``chance``, and whether it leads ``from_core`` and ``to_core``."""
-    # Staying on a step changes no outcome, and the walk ends at the target.
-    moves = moves.where((F.col("step") != target) & ~F.col("step").eqNullSafe(F.col("next_step")))
-    totals = moves.groupBy("step").agg(F.sum("n_moves").alias("total"))
-    core = F.broadcast(totals.orderBy(F.desc("total"), "step").limit(core_size).select("step"))
-    return (
-        lookup_join(moves, totals, ["step"])
-        .join(core.withColumn("from_core", F.lit(True)), "step", "left")
-        .join(core.toDF("next_step").withColumn("to_core", F.lit(True)), "next_step", "left")
-        .where(F.col("next_step").isNotNull())
-        .withColumn("chance", F.col("n_moves") / F.col("total"))
-        .select("step", "next_step", "chance", "from_core", "to_core")
-        .fillna(False)
-    )
+# The vectors that the first cycle of GMRES may keep. A cycle that fills them doubles the number.
+_FIRST_BASIS = 40
 
+# Relative sizes below the first are rounding noise, and chances below the second underflow.
+_NOISE = 1e-12
+_UNDERFLOW = 1e-290
 
-def _after_one_move(moves: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    onward = outcomes.withColumnRenamed("step", "next_step")
-    won = F.when(F.col("next_step") == target, 1.0).otherwise(F.col("won"))
-    return (
-        lookup_join(moves, onward, ["next_step"], "left")
-        .withColumn("won", won)
-        .groupBy("step")
-        .agg(*(F.sum(F.col("chance") * F.zeroifnull(name)).alias(name) for name in _CHANCES))
+
+def _as_chances(moves: DataFrame, sized_by: Saved) -> Saved:
+    """Scale each step's ``chance`` to a total of 1. Staying changes no outcome, and is left out."""
+    leaving = moves.where(~F.col("step").eqNullSafe(F.col("next_step")) & (F.col("chance") > 0))
+    totals = leaving.groupBy("step").agg(
+        F.sum("chance").alias("total"), F.count("next_step").alias("ways")
     )
+    chance = (F.col("chance") / F.col("total")).alias("chance")
+    scaled = lookup_join(leaving, totals, ["step"], sized_by=sized_by)
+    return save(scaled.select("step", "next_step", chance, "ways"))
 
 
-def _through_core(leaving: DataFrame, inner: DataFrame) -> DataFrame:
-    """Sum the outcomes of ``leaving`` the core over all walks along its ``inner`` moves.
+def _with_shortcuts(chain: Saved) -> Saved:
+    """Let moves into a trail continue along it, twice as far in each pass.
 
-    Doubling the walk length only adds and multiplies chances, so an impossible win stays 0.
+    No outcome changes. Without this, the solver would take a pass for every step of a trail.
     """
-
-    # Nested so that it travels to the executors by value, and they need not have this package.
-    def solve(core: pd.DataFrame) -> pd.DataFrame:
-        exits, moves = core[core["next_step"].isna()], core[core["next_step"].notna()]
-        steps = pd.Index(pd.concat([core["step"], moves["next_step"]]).unique())
-        chances = exits.set_index("step")[_CHANCES].reindex(steps, fill_value=0.0).to_numpy()
-        hop = np.zeros((len(steps), len(steps)))
-        hop[steps.get_indexer(moves["step"]), steps.get_indexer(moves["next_step"])] = moves.chance
-        for doublings in range(1, 64):
-            chances = chances + hop @ chances
-            hop = hop @ hop
-            if 2**doublings >= len(steps) and hop.max() < np.finfo(float).eps:
-                break
-        return pd.DataFrame(chances, columns=_CHANCES).assign(step=steps)
-
-    return union_all([leaving, inner]).groupBy().applyInPandas(solve, leaving.schema)
-
-
-def _shortcut_trails(moves: DataFrame) -> DataFrame:
-    """Let each move into a tail step with only one way onward continue along that way."""
-    way = F.min(F.struct("next_step", "to_core", "chance"))
-    onward = (
-        moves.where(~F.col("from_core"))
-        .groupBy("step")
-        .agg(F.count("*").alias("ways"), way.alias("way"))
-        .where(F.col("ways") == 1)
-        .select(F.col("step").alias("next_step"), "way")
-    )
-    ends = [F.coalesce(F.col("way")[name], name).alias(name) for name in ("next_step", "to_core")]
-    return (
-        lookup_join(moves, onward, ["next_step"], "left")
-        .groupBy("step", "from_core", *ends)
-        .agg(F.sum(F.col("chance") * F.coalesce("way.chance", F.lit(1.0))).alias("chance"))
+    most_moves = _MOST_GROWTH * chain.count
+    for _ in range(chain.count.bit_length()):
+        on_trail = chain.rows.where(F.col("ways") <= _TRAIL_WAYS)
+        onward = on_trail.groupBy(F.col("step").alias("next_step")).agg(
+            F.collect_list(F.struct("next_step", "chance")).alias("onward")
+        )
+        along = lookup_join(on_trail, onward, ["next_step"], "left_semi", sized_by=chain)
+        if chain.count > most_moves or along.isEmpty():
+            break
+        way = F.col("way")
+        end = F.when(way.isNull(), F.col("next_step")).otherwise(way["next_step"])
+        extended = (
+            lookup_join(chain.rows, onward, ["next_step"], "left", sized_by=chain)
+            .withColumn("way", F.explode_outer("onward"))
+            .groupBy("step", end.alias("next_step"))
+            .agg(F.sum(F.col("chance") * F.coalesce(way["chance"], F.lit(1.0))).alias("chance"))
+        )
+        finished, chain = chain, _as_chances(extended, sized_by=chain)
+        finished.discard()
+    return chain
+
+
+def _with_image(steps: DataFrame, vector: Column, by_next: RepeatedJoin) -> DataFrame:
+    """Add ``image``: (I - Q) times ``vector``."""
+    values = steps.select(F.col("step").alias("next_step"), vector.alias("there"))
+    onward = F.sum(F.col("chance") * F.col("there")).alias("onward")
+    joined = steps.join(by_next.join(values).groupBy("step").agg(onward), "step", "left")
+    return joined.withColumn("image", vector - F.zeroifnull("onward")).drop("onward")
+
+
+def _checked(steps: DataFrame, allowed: float) -> Saved:
+    """Store an estimate, given its ``image``, with its ``residual`` and the steps still unsure."""
+    value, residual = F.col("value"), F.col("residual")
+    size = F.abs(value) + F.abs(residual)
+    return save(
+        steps.select("step", "direct", value, (F.col("direct") - F.col("image")).alias("residual")),
+        unsure=F.count_if(F.abs(residual) > allowed * value + _UNDERFLOW),
+        smallest=F.min(F.when(size > _UNDERFLOW, size)),
     )
 
 
-def _settle(moves: DataFrame, target: str, tolerance: float) -> DataFrame:
-    """Sweep the tail and the core in turn until ``open`` is small beside ``won`` everywhere."""
-    from_core, to_core, won = F.col("from_core"), F.col("to_core"), F.col("won")
-    progress = {
-        "winners": F.count_if(won > 0),
-        "unsure": F.count_if((won > 0) & (F.col("open") > tolerance * won)),
-    }
-    outcomes = moves.groupBy("step").agg(F.lit(0.0).alias("won"), F.lit(1.0).alias("open"))
-    known_winners, last_sweep = 0, []
-    for sweep in itertools.count():
-        if sweep >= _PLAIN_SWEEPS:
-            moves = save(_shortcut_trails(moves)).rows
-        tail = save(_after_one_move(moves.where(~from_core), outcomes, target), **progress)
-        leaving = _after_one_move(moves.where(from_core & ~to_core), tail.rows, target)
-        core = save(_through_core(leaving, moves.where(from_core & to_core)), **progress)
-        for finished in last_sweep:
-            finished.discard()
-        last_sweep = [tail, core]
-        outcomes = read_together(last_sweep)
-        winners, unsure = (tail.figures[name] + core.figures[name] for name in progress)
-        if winners == known_winners:
-            # No step has gained a way to the target, so the others have none.
-            outcomes = outcomes.where(won > 0)
-            if not unsure:
-                return outcomes
-        known_winners = winners
-
-
-def reach_probabilities(
-    moves: DataFrame, target: str, tolerance: float = 1e-3, core_size: int = CORE_SIZE
-) -> DataFrame:
+def _least_residual(hessenberg: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, float]:
+    """How much of each basis vector to add to the estimate, and the residual that this leaves."""
+    system, wanted = norms[:, None] * hessenberg / norms[:-1], norms * np.eye(1, len(norms))[0]
+    shares = np.linalg.lstsq(system, wanted)[0]
+    return np.append(shares / norms[:-1], 0), np.linalg.norm(wanted - system @ shares)
+
+
+def _improved(
+    estimate: Saved, scale: Column, by_next: RepeatedJoin, allowed: float, basis_size: int
+) -> tuple[Saved, int]:
+    """One cycle of GMRES, with each step's error measured in its ``scale``; also its passes.
+
+    A pass multiplies the newest vector of the ``basis`` and measures all inner products in the same
+    job. Projecting with the measured Gram matrix keeps rounding errors from building up.
+    """
+    first = F.array(F.col("residual") / scale).alias("basis")
+    steps = estimate.rows.select("step", "direct", "value", scale.alias("scale"), first)
+    gram, hessenberg = np.zeros((2, basis_size + 1, basis_size + 1))
+    stored = estimate
+    for size in range(1, basis_size + 1):
+        steps = _with_image(steps, last_item("basis") * F.col("scale"), by_next)
+        products = {
+            name: F.expr(f"array({', '.join(f'sum(basis[{n}] * {other})' for n in range(size))})")
+            for name, other in {"newest": f"basis[{size - 1}]", "image": "image / scale"}.items()
+        }
+        finished, stored = stored, save(steps, **products)
+        finished.discard()
+
+        gram[size - 1, :size] = gram[:size, size - 1] = stored.figures["newest"]
+        norms = np.sqrt(gram.diagonal()[:size])
+        shares, left = _least_residual(hessenberg[:size, : size - 1], norms)
+        exhausted = norms[-1] < _NOISE or size == basis_size
+        if size > 1 and (exhausted or left < max(allowed / 100, _NOISE * norms[0])):
+            break
+        cosines = gram[:size, :size] / np.outer(norms, norms)
+        known = np.linalg.lstsq(cosines, stored.figures["image"] / norms)[0] / norms
+        hessenberg[: size + 1, size - 1] = [*known, norms[-1]]
+        new = (F.col("image") / F.col("scale") - dot("basis", F.lit(known))) / norms[-1]
+        steps = stored.rows.withColumn("basis", F.array_append("basis", new)).drop("image")
+
+    value = F.col("value") + F.col("scale") * dot("basis", F.lit(shares))
+    steps = stored.rows.select("step", "direct", value.alias("value"))
+    improved = _checked(_with_image(steps, F.col("value"), by_next), allowed)
+    stored.discard()
+    return improved, size
+
+
+def _solved(chain: Saved, target: str, allowed: float) -> DataFrame:
+    """Each step's ``value``, with a residual of at most the share ``allowed`` of it."""
+    direct = sum_where(F.col("next_step") == target, "chance").alias("direct")
+    nothing = {"value": F.lit(0.0), "image": F.lit(0.0)}
+    estimate = _checked(chain.rows.groupBy("step").agg(direct).withColumns(nothing), allowed)
+    scale, basis_size = F.lit(1.0), _FIRST_BASIS
+    with RepeatedJoin(chain, ["next_step"]) as by_next:
+        while estimate.figures["unsure"]:
+            estimate, passes = _improved(estimate, scale, by_next, allowed, basis_size)
+            basis_size *= 2 if passes == basis_size else 1
+            # From now on errors count relative to each value, so faint chances come out right too.
+            size = F.abs("value") + F.abs("residual")
+            scale = F.greatest(size, F.lit(estimate.figures["smallest"]))
+    return estimate.rows.select("step", "value")
+
+
+def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-3) -> DataFrame:
     """Per ``step``: ``n_moves``, ``exit_share`` and the ``probability`` of reaching ``target``.
 
-    ``moves`` counts ``n_moves`` from ``step`` to ``next_step``, which is null for leaving. Each
-    probability is within a share ``tolerance`` of the truth, and 0 exactly where no walk arrives.
+    ``moves`` counts ``n_moves`` from ``step`` to ``next_step``, which is null for leaving. A
+    probability is 0 exactly where no walk arrives. Its relative error is at most that of one move
+    times the mean length of the walks that arrive. It is thus within ``tolerance`` unless those
+    are longer than all observed moves together, or than a billion at the default.
     """
-    moves = save(moves).rows
-    outcomes = _settle(save(_chances(moves, target, core_size)).rows, target, tolerance)
+    counted = save(moves, total=F.sum("n_moves"))
+    before_target = counted.rows.where(F.col("step") != target)
+    chain = _as_chances(before_target.withColumn("chance", F.col("n_moves")), sized_by=counted)
+    chain = _with_shortcuts(chain)
+    values = _solved(chain, target, max(tolerance / (counted.figures["total"] or 1), _NOISE))
+    chain.discard()
     exits = sum_where(F.col("next_step").isNull(), "n_moves")
-    estimate = F.coalesce(F.col("won") + F.col("open") / 2, F.lit(0.0))
+    estimate = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
     return (
-        moves.groupBy("step")
+        counted.rows.groupBy("step")
         .agg(F.sum("n_moves").alias("n_moves"), (exits / F.sum("n_moves")).alias("exit_share"))
-        .join(outcomes, "step", "left")
+        .join(values, "step", "left")
         .withColumn("probability", F.when(F.col("step") == target, 1.0).otherwise(estimate))
-        .drop(*_CHANCES)
+        .drop("value")
     )

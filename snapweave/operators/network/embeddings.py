@@ -7,20 +7,14 @@ same way, even if they share no context.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapweave.functions import ColumnOrName
+from snapweave.functions.arrays import dot
 from snapweave.operators.skew import RepeatedJoin
 from snapweave.scratch import read_together, save
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The dot product of two arrays, which for unit vectors is their cosine similarity."""
-    products = F.zip_with(left, right, lambda one, other: one * other)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _seeded(memberships: DataFrame, dimensions: int) -> DataFrame:
     """The nodes' first vectors. A context's signs are the bits of its hashes, the same anywhere."""
     places = [divmod(dimension, 64) for dimension in range(dimensions)]
