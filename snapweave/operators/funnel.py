@@ -8,24 +8,70 @@ events count once, and events without a user or a time are ignored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
-from snapweave.functions.arrays import collect_in_order
 from snapweave.functions.numbers import pairs_among, percent
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import MICROS_PER_SECOND, micros_of_day
-from snapweave.operators.timeline import EventModel, look_ahead, time_slice, timed_events
+from snapweave.operators.combine import union_all
+from snapweave.operators.skew import lookup_join
+from snapweave.operators.timeline import EventModel, look_ahead, timed_events
+from snapweave.scratch import save
 
 
-def _conversion_report(visits: DataFrame, model: EventModel, min_pairs: int) -> DataFrame:
-    """Total the ``pairs`` and the users who ``converted`` per step: first per user, then in all."""
+@dataclass(frozen=True)
+class PairFilter:
+    """Which pairs count: by the steps that they may start and end at, and whether those differ.
+
+    None allows any step. With ``distinct_steps``, neither may be null.
+    """
+
+    starts: Sequence[str] | None = None
+    ends: Sequence[str] | None = None
+    distinct_steps: bool = False
+
+    def admits(self, step: Column, listed: Sequence[str] | None) -> Column:
+        if listed is not None:
+            return step.isin(*listed)
+        return step.isNotNull() if self.distinct_steps else F.lit(True)
+
+
+def funnel_variants(
+    events: DataFrame, model: EventModel, target: str, min_pairs: int = 0, **variants: PairFilter
+) -> DataFrame:
+    """``funnel_conversion`` for each ``variant``, all from one pass over the users' days."""
+    step = F.col(model.step)
+    lists = [listed for kept in variants.values() for listed in (kept.starts, kept.ends)]
+    if None not in lists:
+        events = events.where(step.isin(sorted(set().union(*lists))))
+    later = {
+        f"_{name}": (F.sum, kept.admits(step, kept.ends).cast("int"))
+        for name, kept in variants.items()
+    }
+    visits = look_ahead(events, model, converted=(F.max, step == target), **later)
+
+    def of_day(name: str, kept: PairFilter) -> Column:
+        pairs = F.sum(f"_{name}")
+        converted = F.bool_or("converted") & F.lit(kept.ends is None or target in kept.ends)
+        if kept.distinct_steps:
+            # A day's events of one step all have different times, so any two of them are a pair.
+            pairs -= F.when(kept.admits(step, kept.ends), pairs_among(F.count("*"))).otherwise(0)
+            converted &= step != target
+        figures = named({"variant": F.lit(name), "pairs": pairs, "converted": converted})
+        return F.when(kept.admits(step, kept.starts), F.struct(*figures))
+
     return (
-        visits.groupBy(model.step, model.user)
+        visits.groupBy(*model.user_day, step)
+        .agg(F.array(*(of_day(*variant) for variant in variants.items())).alias("variants"))
+        .select(model.user, step, F.inline("variants"))
+        .where(F.col("pairs") > 0)
+        .groupBy("variant", step, model.user)
         .agg(F.sum("pairs").alias("pairs"), F.bool_or("converted").alias("converted"))
-        .groupBy(model.step)
+        .groupBy("variant", step)
         .agg(F.sum("pairs").alias("n_pairs"), F.count_if("converted").alias("n_converted"))
         .where(F.col("n_pairs") > min_pairs)
         .withColumn("pct_converted", percent("n_converted", "n_pairs"))
@@ -48,31 +94,16 @@ def funnel_conversion(
     those *users* per hundred *pairs*. ``steps`` keeps only pairs within that list, and
     ``distinct_steps`` only pairs of two different, non-null steps.
     """
-    step = F.col(model.step)
-    if steps is not None:
-        events = events.where(step.isin(*steps))
-    if distinct_steps:
-        events = events.where(step.isNotNull())
-    visits = look_ahead(events, model, pairs=(F.sum, F.lit(1)), converted=(F.max, step == target))
-    if distinct_steps:
-        # A day's events of one step all have different times, so any two of them are a pair.
-        visits = visits.groupBy(*model.user_day, model.step).agg(
-            (F.sum("pairs") - pairs_among(F.count("*"))).alias("pairs"),
-            (F.bool_or("converted") & (step != target)).alias("converted"),
-        )
-    return _conversion_report(visits, model, min_pairs)
+    kept = PairFilter(steps, steps, distinct_steps)
+    return funnel_variants(events, model, target, min_pairs, only=kept).drop("variant")
 
 
 def funnel_two_step(
     events: DataFrame, model: EventModel, source: str, target: str, min_pairs: int = 0
 ) -> DataFrame:
     """``funnel_conversion`` over only the pairs that lead from ``source`` to ``target``."""
-    step = F.col(model.step)
-    visits = look_ahead(
-        events.where(step.isin(source, target)), model, pairs=(F.sum, (step == target).cast("int"))
-    )
-    from_source = visits.where(step == source).withColumn("converted", F.col("pairs") > 0)
-    return _conversion_report(from_source, model, min_pairs)
+    kept = PairFilter([source], [target])
+    return funnel_variants(events, model, target, min_pairs, only=kept).drop("variant")
 
 
 def _hits_on(events: DataFrame, model: EventModel, steps: Sequence[str]) -> DataFrame:
@@ -106,29 +137,22 @@ def funnel_entries(
 def funnel_depths(events: DataFrame, model: EventModel, steps: Sequence[str]) -> DataFrame:
     """Per user and day, the ``depth``: how many of ``steps`` were passed at increasing times.
 
-    Each time slice is reduced to a short table that says, for every depth it could be entered
-    with, the depth it is left with. A day's tables are then chained.
+    A step is passed at its earliest event after the step before. That is a join and a minimum for
+    each step, so no user's events are ever gathered. Runs a job.
     """
-    matches = (
-        _hits_on(events, model, steps)
-        .withColumn("_slice", time_slice(events, model))
-        .select("*", F.posexplode(F.lit(list(steps))).alias("_needs", "_step"))
-        .where(F.col("_step") == F.col(model.step))
-    )
-    # At equal times the deeper step sorts first, so one moment cannot advance a user twice.
-    in_order = F.sort_array(F.collect_set(F.struct(model.time, -F.col("_needs"), "_needs")))
-
-    def advance(depth: Column, needs: Column) -> Column:
-        return depth + (depth == needs).cast("int")
-
-    exits = F.array(*(F.aggregate("_hits", F.lit(d), advance) for d in range(len(steps) + 1)))
-    tables = collect_in_order(exits, "_slice")
-    return (
-        matches.groupBy(*model.user_day, "_slice")
-        .agg(in_order["_needs"].alias("_hits"))
-        .groupBy(*model.user_day)
-        .agg(F.aggregate(tables, F.lit(0), lambda depth, table: table[depth]).alias("depth"))
-    )
+    step, time = F.col(model.step), F.col(model.time)
+    hits = save(_hits_on(events, model, steps).select(*model.user_day, step, time))
+    depths = [hits.rows.select(*model.user_day, F.lit(0).alias("depth"))]
+    for depth, name in enumerate(steps, 1):
+        candidates = hits.rows.where(step == name)
+        if depth > 1:
+            in_turn = time > F.col("passed_at")
+            candidates = lookup_join(
+                candidates, depths[-1], model.user_day, "left_semi", where=in_turn, sized_by=hits
+            )
+        passed = F.min(time).alias("passed_at"), F.lit(depth).alias("depth")
+        depths.append(candidates.groupBy(*model.user_day).agg(*passed))
+    return union_all(depths).groupBy(*model.user_day).agg(F.max("depth").alias("depth"))
 
 
 def funnel_drop_off(events: DataFrame, model: EventModel, steps: Sequence[str]) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapweave.functions.arrays import array_sum, collect_in_order, first_item, last_item
-from snapweave.functions.numbers import pairs_among
+from snapweave.functions import ColumnOrName, named
+from snapweave.functions.arrays import array_sum, collect_in_order
+from snapweave.functions.numbers import pairs_among, whole_quotient
 from snapweave.functions.times import micros_of_day
 from snapweave.operators.combine import union_all
 from snapweave.operators.pairs import map_tiled_pairs
 from snapweave.operators.timeline import EventModel, look_ahead, slice_busy_days
+from snapweave.scratch import Saved, save
 from snapweave.settings import ROWS_PER_PART, ROWS_PER_TILE
 
 
@@ -28,17 +30,38 @@ def step_transitions(events: DataFrame, model: EventModel) -> DataFrame:
     )
 
 
-def _times_by_step(sliced: DataFrame, model: EventModel) -> DataFrame:
-    """Per slice and step, the ``n`` distinct ``times`` in order, from ``first`` to ``last``."""
-    times = F.sort_array(F.collect_set(model.time))
-    return sliced.groupBy(*model.user_day, "_slice", model.step).agg(
-        times.alias("times"),
-        F.size(times).cast("bigint").alias("n"),
-        first_item(times).alias("first"),
-        last_item(times).alias("last"),
+def _times_by_step(events: DataFrame, model: EventModel) -> Saved:
+    """Per ``_stretch`` of a slice and step: ``n`` distinct ``times``, from ``first`` to ``last``.
+
+    A stretch has a bounded number of times. ``_split`` says whether its day has others.
+    """
+    spark = events.sparkSession
+    # Every time is merged once for each step in its tile, which lowers what a task can take.
+    most_times = max(1, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
+    days = slice_busy_days(events, model)
+    in_order = Window.partitionBy(*days.keys).orderBy(model.time)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = {
+        "_stretch": whole_quotient("_moment", F.lit(most_times)),
+        "_split": F.col("_heavy") | (F.max("_moment").over(whole) >= most_times),
+        "_one_moment": F.max("_moment").over(whole) == 0,
+    }
+    times = F.sort_array(F.collect_list(model.time))
+    return save(
+        days.grouped()
+        .withColumn("_moment", F.dense_rank().over(in_order) - 1)
+        .withColumns(placed)
+        .groupBy(*model.user_day, "_heavy", "_slice", "_part", *placed, model.step)
+        .agg(times.alias("times"), *_extent(F.lit(1), model.time, model.time)),
+        split=F.bool_or("_split"),
+        heavy=F.bool_or("_heavy"),
     )
 
 
+def _extent(count: ColumnOrName, first: str, last: str) -> list[Column]:
+    return named({"n": F.sum(count), "first": F.min(first), "last": F.max(last)})
+
+
 def _pair(model: EventModel, a: Column, b: Column, count: Column) -> Column:
     return F.struct(
         a[model.step].alias(model.step),
@@ -49,7 +72,7 @@ def _pair(model: EventModel, a: Column, b: Column, count: Column) -> Column:
     )
 
 
-def _within_slices(sliced: DataFrame, model: EventModel) -> DataFrame:
+def _within_stretches(steps: DataFrame, model: EventModel) -> DataFrame:
     """Count pairs by merging two steps' times, as in a rank-sum test.
 
     In the merged order, the place of one of ``b``'s times is the number of ``a``'s before it, plus
@@ -67,49 +90,48 @@ def _within_slices(sliced: DataFrame, model: EventModel) -> DataFrame:
         wholly_before = a["last"] < b["first"]
         return F.when(wholly_before, a["n"] * b["n"]).otherwise(places - pairs_among(b["n"]))
 
+    stretch = ["_slice", "_part", "_stretch"]
     return map_tiled_pairs(
-        _times_by_step(sliced, model).withColumns(ticks).drop("times"),
-        group=[*model.user_day, "_slice"],
+        steps.select(*model.user_day, *stretch, model.step, "n", "first", "last", *named(ticks)),
+        group=[*model.user_day, *stretch],
         member=model.step,
         where=lambda a, b: a["first"] < b["last"],
         result=lambda a, b: _pair(model, a, b, count(a, b)),
-        sized_by=sliced,
-    ).drop("_slice")
+    ).drop(*stretch)
 
 
-def _across_slices(sliced: DataFrame, model: EventModel) -> DataFrame:
-    """Count pairs from one step's events per slice and the other's events ``after`` each slice."""
-    grain, number = [*model.user_day, model.step], F.col("_slice")
+def _across(steps: DataFrame, model: EventModel, section: str, within: list[str]) -> DataFrame:
+    """Count pairs from one step's events per ``section`` and the other's ``after`` each one."""
+    grain, number = [*model.user_day, *within, model.step], F.col(section)
     backward = Window.partitionBy(*grain).orderBy(number.desc())
     since_previous = (number - F.lead(number, default=0).over(backward)).cast("int")
-    stretch = F.array_repeat(F.sum("n").over(backward), since_previous)
-    steps = (
-        _times_by_step(sliced, model)
-        .withColumn("stretch", stretch)
+    members = (
+        steps.groupBy(*grain, number)
+        .agg(*_extent("n", "first", "last"))
+        .withColumn("to_come", F.array_repeat(F.sum("n").over(backward), since_previous))
         .groupBy(*grain)
         .agg(
-            F.collect_list(F.struct(number, "n")).alias("slices"),
-            F.flatten(collect_in_order("stretch", "_slice")).alias("after"),
-            F.min(number).alias("first_slice"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
+            F.collect_list(F.struct(number, "n")).alias("sections"),
+            F.flatten(collect_in_order("to_come", section)).alias("after"),
+            F.min(number).alias("first_section"),
+            *_extent("n", "first", "last"),
         )
     )
 
     def count(a: Column, b: Column) -> Column:
-        def from_slice(one: Column) -> Column:
-            return one["n"] * F.get(b["after"], one["_slice"].cast("int"))
+        def from_section(one: Column) -> Column:
+            return one["n"] * F.get(b["after"], one[section].cast("int"))
 
-        return array_sum(F.transform(a["slices"], from_slice))
+        return array_sum(F.transform(a["sections"], from_section))
 
     return map_tiled_pairs(
-        steps,
-        group=model.user_day,
+        members,
+        group=[*model.user_day, *within],
         member=model.step,
-        where=lambda a, b: a["first_slice"] < F.size(b["after"]),
+        where=lambda a, b: a["first_section"] < F.size(b["after"]),
         result=lambda a, b: _pair(model, a, b, count(a, b)),
-        sized_by=sliced,
-    )
+        sized_by=steps,
+    ).drop(*within)
 
 
 def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
@@ -118,16 +140,22 @@ def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
     ``first_time`` is the earliest start of such a pair and ``last_dest_time`` the latest end.
 
     Steps are paired, not events, so a robot that cycles through a dozen pages costs time linear
-    in its hits. A quiet day is a single slice. On a busy one, the pairs within time slices and
-    those across them are counted separately and added.
+    in its hits. Most days are a single stretch. On the others, the pairs within stretches, across
+    the stretches of a slice and across slices are counted separately and added. Runs jobs.
     """
-    spark = events.sparkSession
-    # Every time is merged once for each step in its tile, which lowers what a task can take.
-    limit = max(1, ROWS_PER_PART.get(spark) // ROWS_PER_TILE.get(spark))
-    sliced = slice_busy_days(events, model, limit)
-    quiet, busy = sliced.where(~F.col("_heavy")), sliced.where(F.col("_heavy"))
-    on_busy_days = (
-        union_all([_within_slices(busy, model), _across_slices(busy, model)])
+    steps, split = _times_by_step(events, model), F.col("_split")
+    spread_out = steps.rows.where(~F.col("_one_moment"))
+    pairs = _within_stretches(spread_out.where(~split), model)
+    if not steps.figures["split"]:
+        return pairs
+    parts = [
+        _within_stretches(spread_out.where(split), model),
+        _across(spread_out.where(split), model, "_stretch", ["_slice", "_part"]),
+    ]
+    if steps.figures["heavy"]:
+        parts.append(_across(steps.rows.where(F.col("_heavy")), model, "_slice", []))
+    on_split_days = (
+        union_all(parts)
         .groupBy(*model.user_day, model.step, f"dest_{model.step}")
         .agg(
             F.sum("n_pairs").alias("n_pairs"),
@@ -135,4 +163,4 @@ def step_pairs(events: DataFrame, model: EventModel) -> DataFrame:
             F.max("last_dest_time").alias("last_dest_time"),
         )
     )
-    return union_all([_within_slices(quiet, model), on_busy_days])
+    return union_all([pairs, on_split_days])

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import epoch_micros
-from snapweave.operators.combine import union_all
-from snapweave.operators.timeline import EventModel, quiet_and_busy
+from snapweave.operators.timeline import EventModel, slice_busy_days
 
 
 def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str) -> DataFrame:
@@ -33,11 +32,9 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
         F.sum("n_events").alias("n_events"),
         F.max("last_goal").alias("last_goal"),
     ]
-    in_slice = [*model.user_day, "_slice"]
+    days = slice_busy_days(events, model)
     intervals = (
-        union_all(quiet_and_busy(events, model))
-        .repartition(*in_slice)
-        .distinct()
+        days.grouped()
         .withColumns(
             {
                 "_micros": epoch_micros(time),
@@ -47,7 +44,7 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
                 "last_goal": F.when(F.col(model.step) == goal, time),
             }
         )
-        .groupBy(*in_slice, (micros - F.pmod(micros, F.lit(limit))).alias("interval"))
+        .groupBy(*days.keys, (micros - F.pmod(micros, F.lit(limit))).alias("interval"))
         .agg(*extent)
     )
 

@@ -59,7 +59,7 @@ def heavy_groups(
     )
 
 
-def _heavy_keys(rows: DataFrame | Saved, keys: Sequence[str]) -> DataFrame | None:
+def heavy_keys(rows: DataFrame | Saved, keys: Sequence[str]) -> DataFrame | None:
     """``heavy_groups`` by the rows that a task takes. A short stored table needs no count."""
     table = rows.rows if isinstance(rows, Saved) else rows
     part_size = ROWS_PER_PART.get(table.sparkSession)
@@ -76,19 +76,13 @@ def with_parts(rows: DataFrame, keys: Sequence[str], heavy: DataFrame | None) ->
     return joined.drop("_group").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
 
-def mark_heavy(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sized_by: DataFrame | None = None,
-    limit: int | None = None,
-) -> DataFrame:
-    """Add ``_heavy``: whether the key has more rows, here or in ``sized_by``, than a task takes.
+def mark_heavy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_heavy``: whether the key has more rows than a task takes.
 
     If no key has, the optimizer drops the parts of a plan that deal with heavy rows.
     """
-    limit = ROWS_PER_PART.get(rows.sparkSession) if limit is None else limit
-    heavy = heavy_groups(rows if sized_by is None else sized_by, keys, limit)
-    return with_parts(rows, keys, heavy).withColumn("_heavy", F.col("_parts") > 1).drop("_parts")
+    marked = with_parts(rows, keys, heavy_keys(rows, keys))
+    return marked.withColumn("_heavy", F.col("_parts") > 1).drop("_parts")
 
 
 def own_part(columns: Sequence[Column | str]) -> Column:
@@ -139,7 +133,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, **options)
     _require_same_types(rows, lookup, keys)
-    heavy = None if rows.isStreaming else _heavy_keys(rows if sized_by is None else sized_by, keys)
+    heavy = None if rows.isStreaming else heavy_keys(rows if sized_by is None else sized_by, keys)
     if heavy is None:
         return join_on(rows, lookup, keys, how, **options)
     dealt, copied = _dealt(rows, keys, heavy), _copied(lookup, keys, heavy)
@@ -173,7 +167,7 @@ class RepeatedJoin(AbstractContextManager):
 
     def _place(self) -> None:
         rows, keys = self._saved.rows, self.keys
-        self._heavy = _heavy_keys(self._saved, keys)
+        self._heavy = heavy_keys(self._saved, keys)
         if self._heavy is not None:
             rows, keys = _dealt(rows, keys, self._heavy), [*keys, "_part"]
         self._placed = fan_out(rows, keys).sortWithinPartitions(*keys).hint("merge").persist()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from snapweave.functions import ColumnOrName, as_column, named
 from snapweave.operators.combine import join_on
-from snapweave.operators.skew import mark_heavy
+from snapweave.operators.skew import heavy_keys
+from snapweave.operators.slices import with_slices
 
 STREAK = "streak_identifier"
 
@@ -55,25 +56,22 @@ def sliced_runs(
     keys: Sequence[str],
     order_by: Sequence[str],
     tracked: Sequence[str],
-    slice_by: ColumnOrName,
     sized_by: DataFrame | None = None,
     **measures: Reduction,
 ) -> DataFrame:
     """``collapse_runs`` where a key may have more rows than one task should sort.
 
-    Such a key, as counted here or in ``sized_by``, is cut up by ``slice_by``: a coarser form of
-    the order, such as the day. Runs are found within each slice. Then one summary row per slice
-    tells how far its numbering must shift, and runs that continue across slices merge.
+    Such a key, as counted here or in ``sized_by``, is cut into slices, and runs are found within
+    each. Then one summary row per slice tells how far its numbering must shift, and runs that
+    continue across slices merge.
     """
+    totals = {name: combine(as_column(value)) for name, (combine, value) in measures.items()}
+    any_heavy = sized_by is None or heavy_keys(sized_by, keys) is not None
+    in_slices = with_slices(rows, keys, F.struct(*order_by)) if any_heavy else None
+    if in_slices is None:
+        return collapse_runs(rows, keys, order_by, tracked, **totals)
     in_slice = [*keys, "_heavy", "_slice"]
-    time_slice = F.when(F.col("_heavy"), as_column(slice_by))
-    pieces = collapse_runs(
-        mark_heavy(rows, keys, sized_by).withColumn("_slice", time_slice),
-        in_slice,
-        order_by,
-        tracked,
-        **{name: combine(as_column(value)) for name, (combine, value) in measures.items()},
-    )
+    pieces = collapse_runs(in_slices, in_slice, order_by, tracked, **totals)
     state = F.struct(*tracked)
     sliced = pieces.where(F.col("_heavy"))
     slices = sliced.groupBy(*in_slice).agg(

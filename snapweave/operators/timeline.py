@@ -1,8 +1,8 @@
 """Looking ahead in a user's day without giving the whole day to one task.
 
 A robot can hold a third of all events, so a window over a user, or even a user's day, is not
-safe. A day that is too busy is cut into short time slices, and only one summary per slice crosses
-them. All other days stay whole and pay nothing for this but a count.
+safe. A day that is too busy is cut into slices of about a task's size, and only one summary per
+slice crosses them. While no day is, this costs nothing but a sample of the users and times.
 """
 
 from __future__ import annotations
@@ -10,18 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions import as_column
-from snapweave.functions.numbers import whole_quotient
-from snapweave.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, day_of, micros_of_day
+from snapweave.functions.times import MICROS_PER_DAY, day_of, micros_of_day
 from snapweave.operators.combine import union_all
-from snapweave.operators.skew import mark_heavy
+from snapweave.operators.skew import own_part
+from snapweave.operators.slices import with_slices
 from snapweave.operators.streaks import Reduction
-from snapweave.settings import SLICE_SECONDS
-
-_WHOLE_DAY = -1
+from snapweave.scratch import save
 
 
 @dataclass(frozen=True)
@@ -54,45 +52,55 @@ def timed_events(events: DataFrame, model: EventModel) -> DataFrame:
     return known.withColumn(model.day, day_of(model.time))
 
 
-def time_slice(events: DataFrame, model: EventModel) -> Column:
-    """The number, from 0, of the slice of the day in which an event lies."""
-    width = SLICE_SECONDS.get(events.sparkSession) * MICROS_PER_SECOND
-    return whole_quotient(micros_of_day(model.time), F.lit(width))
+@dataclass(frozen=True)
+class SlicedDays:
+    """Timed events, in groups by ``keys`` that each fit a task.
 
+    A ``quiet`` day is one group. A ``busy`` one has slices in time order, and a slice of a single
+    crowded moment has several parts. Only a busy day can have so many copies of an event that they
+    must collapse ahead of a shuffle, so its events are already distinct.
+    """
 
-def slice_busy_days(events: DataFrame, model: EventModel, limit: int | None = None) -> DataFrame:
-    """``timed_events`` with a ``_slice``, of which a day has only one unless it is ``_heavy``."""
-    timed = timed_events(events, model).select(*model.user_day, model.step, model.time)
-    part = F.when(F.col("_heavy"), time_slice(events, model)).otherwise(_WHOLE_DAY)
-    return mark_heavy(timed, model.user_day, limit=limit).withColumn("_slice", part)
+    quiet: DataFrame
+    busy: DataFrame | None
+    keys: list[str]
 
+    def grouped(self, *more: DataFrame) -> DataFrame:
+        """The distinct events and any ``more`` rows, partitioned by ``keys``."""
+        events = [self.quiet] if self.busy is None else [self.quiet, self.busy]
+        return union_all([*events, *more]).repartition(*self.keys).distinct()
 
-def quiet_and_busy(events: DataFrame, model: EventModel) -> tuple[DataFrame, DataFrame]:
-    """``slice_busy_days`` in two halves, of which the second is already free of repeats.
 
-    Only a busy day can have so many copies of an event that they must collapse ahead of a shuffle.
-    The other days can be deduplicated and worked on after a single shuffle by slice.
+def slice_busy_days(events: DataFrame, model: EventModel, ties: Sequence[str] = ()) -> SlicedDays:
+    """``timed_events`` with ``_heavy``, ``_slice`` and ``_part``, ordered by time and ``ties``.
+
+    The events are read twice, however often the result is used.
     """
-    sliced, heavy = slice_busy_days(events, model), F.col("_heavy")
-    return sliced.where(~heavy).drop("_heavy"), sliced.where(heavy).drop("_heavy").distinct()
+    timed = timed_events(events, model).select(*model.user_day, model.step, model.time)
+    position = F.struct(model.time, *ties) if ties else F.col(model.time)
+    sliced = with_slices(timed, model.user_day, position)
+    if sliced is None:
+        whole = {"_heavy": F.lit(False), "_slice": F.lit(0), "_part": F.lit(0)}
+        return SlicedDays(timed.withColumns(whole), None, model.user_day)
+    parted = sliced.withColumn("_part", own_part([model.step])).drop("_parts")
+    stored, heavy = save(parted, ["_heavy"]).rows, F.col("_heavy")
+    keys = [*model.user_day, "_slice", "_part"]
+    return SlicedDays(stored.where(~heavy), stored.where(heavy).distinct(), keys)
 
 
 def _rest_of_day(busy: DataFrame, model: EventModel, measures: dict[str, Reduction]) -> DataFrame:
-    """For each slice but a day's last, the ``measures`` over all later slices, as ``_rest``."""
+    """For each part of each slice, the ``measures`` over all later slices, as ``_rest``."""
     backward = Window.partitionBy(*model.user_day).orderBy(F.desc("_slice"))
-    per_slice, from_here_on = [], []
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
+    per_slice, afterwards = [], []
     for name, (combine, value) in measures.items():
         per_slice.append(combine(as_column(value)).alias(name))
-        from_here_on.append(combine(F.col(name)).over(backward).alias(name))
+        afterwards.append(combine(F.col(name)).over(later).alias(name))
     return (
         busy.groupBy(*model.user_day, "_slice")
-        .agg(*per_slice)
-        .select(
-            *model.user_day,
-            F.lead("_slice").over(backward).alias("_slice"),
-            F.struct(*from_here_on).alias("_rest"),
-        )
-        .where(F.col("_slice").isNotNull())
+        .agg(F.max("_part").alias("_part"), *per_slice)
+        .select(*model.user_day, "_slice", "_part", F.struct(*afterwards).alias("_rest"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), "_part")))
     )
 
 
@@ -107,24 +115,25 @@ def look_ahead(
     A slice is given one extra row that stands after all of its events and holds the total of the
     later slices, so a window within the slice sees the rest of the day.
     """
-    in_slice = [*model.user_day, "_slice"]
-    quiet, busy = quiet_and_busy(events, model)
-    rows = union_all([quiet, busy, _rest_of_day(busy, model, measures)])
-
-    is_event = F.col("_rest").isNull()
-    position = F.when(is_event, micros_of_day(model.time)).otherwise(MICROS_PER_DAY)
-    values = {
-        name: F.when(is_event, as_column(value)).otherwise(F.col("_rest")[name])
-        for name, (_, value) in measures.items()
-    }
-    backward = Window.partitionBy(*in_slice).orderBy(*map(F.desc_nulls_first, ["_at", *ties]))
+    days = slice_busy_days(events, model, ties)
+    values = {name: as_column(value) for name, (_, value) in measures.items()}
+    is_event = F.col(model.time).isNotNull()
+    if days.busy is None:
+        rows = days.grouped()
+    else:
+        rows = days.grouped(_rest_of_day(days.busy, model, measures))
+        values = {
+            name: F.when(is_event, value).otherwise(F.col("_rest")[name])
+            for name, value in values.items()
+        }
+
+    position = F.coalesce(micros_of_day(model.time), F.lit(MICROS_PER_DAY))
+    backward = Window.partitionBy(*days.keys).orderBy(*map(F.desc_nulls_last, ["_at", *ties]))
     later = (backward.rowsBetween if ties else backward.rangeBetween)(Window.unboundedPreceding, -1)
     totals = {name: combine(F.col(name)).over(later) for name, (combine, _) in measures.items()}
     return (
-        rows.repartition(*in_slice)
-        .distinct()
-        .withColumns({"_at": position, **values})
+        rows.withColumns({"_at": position, **values})
         .withColumns(totals)
         .where(is_event)
-        .drop("_at", "_slice", "_rest")
+        .select(*model.user_day, model.step, model.time, *measures)
     )

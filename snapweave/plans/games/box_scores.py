@@ -88,7 +88,6 @@ def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
         keys=["player_id"],
         order_by=["game_date", "game_id"],
         tracked=["team_id"],
-        slice_by="game_date",
         sized_by=read_source(spark, source_dir, "game_details"),
         start_date=(F.min, "game_date"),
         end_date=(F.max, "game_date"),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.functions.numbers import percent
-from snapweave.operators.combine import union_all
+from snapweave.operators.attribution import attribute_conversions
 from snapweave.operators.dashboard import dashboard_grouping_sets, enrich_events, together_and_alone
 from snapweave.operators.funnel import (
+    PairFilter,
     funnel_conversion,
     funnel_drop_off,
     funnel_entries,
-    funnel_two_step,
+    funnel_variants,
 )
 from snapweave.operators.network.absorption import reach_probabilities
 from snapweave.operators.sequences import step_pairs, step_transitions
@@ -58,14 +59,13 @@ def signup_funnel_narrowed(
     min_hits: int = MIN_HITS,
 ) -> DataFrame:
     """Report the signup funnel among two pages, over changes of page, and home to signup."""
-    events = read_hits(spark, source_dir)
     variants = {
-        "allow_list": funnel_conversion(events, HIT, target, min_hits, steps=[source, target]),
-        "distinct_steps": funnel_conversion(events, HIT, target, min_hits, distinct_steps=True),
-        "home_to_signup": funnel_two_step(events, HIT, source, target, min_hits),
+        "allow_list": PairFilter([source, target], [source, target]),
+        "distinct_steps": PairFilter(distinct_steps=True),
+        "home_to_signup": PairFilter([source], [target]),
     }
-    reports = (rows.select(F.lit(name).alias("variant"), "*") for name, rows in variants.items())
-    return union_all(reports).withColumnsRenamed(_REPORT_NAMES)
+    report = funnel_variants(read_hits(spark, source_dir), HIT, target, min_hits, **variants)
+    return report.withColumnsRenamed(_REPORT_NAMES)
 
 
 def event_sequence_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,6 +119,11 @@ def page_signup_probability(
     )
 
 
+def signup_attribution(spark: SparkSession, source_dir: str, *, target: str = SIGNUP) -> DataFrame:
+    """Credit each signup to the pages before it that day: to the first, the last, or all alike."""
+    return attribute_conversions(read_hits(spark, source_dir), HIT, target)
+
+
 JOBS = (
     web_events_dedupe,
     signup_funnel_report,
@@ -128,4 +133,5 @@ JOBS = (
     funnel_ordered_steps,
     web_sessions,
     page_signup_probability,
+    signup_attribution,
 )

@@ -94,3 +94,22 @@ FROM (
 )
 GROUP BY ALL
 """
+
+SIGNUP_ATTRIBUTION = f"""
+WITH {HITS},
+touches AS (
+    FROM (SELECT DISTINCT user_id, day, url, event_time FROM hits)
+    QUALIFY event_time < min(event_time) FILTER (url = '/signup') OVER (PARTITION BY user_id, day)
+),
+numbered AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id, day) AS n_touches,
+        row_number() OVER (PARTITION BY user_id, day ORDER BY event_time, url NULLS LAST) AS place
+    FROM touches
+)
+SELECT url, count(DISTINCT (user_id, day)) AS n_conversions,
+    count(*) FILTER (place = 1) AS first_touch,
+    count(*) FILTER (place = n_touches) AS last_touch,
+    sum(1 / n_touches) AS linear_credit
+FROM numbered
+GROUP BY url
+"""

@@ -27,8 +27,8 @@ ROWS_PER_PART = Setting("spark.snapweave.rowsPerPart", 500_000)
 # Members of one group that a task pairs up before the group is cut into tiles.
 ROWS_PER_TILE = Setting("spark.snapweave.rowsPerTile", 256)
 
-# Length of the time slices in which one user's day is spread over tasks.
-SLICE_SECONDS = Setting("spark.snapweave.sliceSeconds", 120)
+# Bytes of new files that a stream takes into one micro-batch.
+BYTES_PER_BATCH = Setting("spark.snapweave.bytesPerBatch", 64 * 2**30)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from snapweave.catalog import Job
-from snapweave.sources.raw import SCHEMAS
 
 
 def expected_sql(job: Job) -> str | None:
@@ -26,11 +25,10 @@ def expected_sql(job: Job) -> str | None:
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the raw tables as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
