@@ -13,7 +13,7 @@ _TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 )
 _DURATION = r"^[0-9]+(\.[0-9]+)?(:[0-9]+(\.[0-9]+)?)?\z"
-_DURATION_PART = "decimal(24,9)"
+_DURATION_PART = "decimal(34,9)"
 
 
 def parse_id(text: ColumnOrName) -> Column:
@@ -29,12 +29,14 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 
 def duration_seconds(text: ColumnOrName) -> Column:
-    """``minutes`` or ``minutes:seconds`` as exact seconds; either part may have a fraction."""
+    """``minutes`` or ``minutes:seconds`` as seconds; either part may have a fraction.
+
+    The result is exact to nine decimals. A part too large for any decimal type fails the job.
+    """
     text = as_column(text)
-    minutes, seconds = (
-        F.split_part(text, F.lit(":"), F.lit(part)).try_cast(_DURATION_PART) for part in (1, 2)
-    )
-    return F.when(text.rlike(_DURATION), minutes * 60 + F.coalesce(seconds, F.lit(0)))
+    minutes, seconds = (F.substring_index(text, ":", end).cast(_DURATION_PART) for end in (1, -1))
+    extra = F.when(text.contains(":"), seconds).otherwise(0)
+    return F.when(text.rlike(_DURATION), minutes * 60 + extra)
 
 
 def timestamp_text(time: ColumnOrName) -> Column:

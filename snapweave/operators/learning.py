@@ -22,8 +22,6 @@ _PENALTY = 1e-3
 # A category's own rate is mixed with this many examples at the overall rate.
 _PRIOR_EXAMPLES = 50
 
-_EXAMPLES_PER_FEATURE = 10
-
 
 def _fitted_score(
     learner: LinearRegression | LogisticRegression,
@@ -80,18 +78,20 @@ def predict_probability(
 
 
 def predict_value(
-    examples: DataFrame, label: str, numbers: Sequence[str], fallback: str
+    examples: DataFrame, label: str, numbers: Sequence[str], baseline: str
 ) -> DataFrame:
     """Fit a ridge regression where ``label`` is known; return the rest with a ``prediction``.
 
-    With too few examples to fit, the prediction is the ``fallback`` column.
+    The model learns how the label differs from the ``baseline`` column, under a penalty that
+    fades as examples accumulate. Only without any example is the baseline itself the prediction.
     """
     known = F.col(label).isNotNull()
     saved = save(examples, trained=F.count_if(known))
-    prediction = F.col(fallback)
-    if saved.figures["trained"] >= _EXAMPLES_PER_FEATURE * len(numbers):
-        learner = LinearRegression(regParam=_PENALTY, solver="normal")
-        prediction = _fitted_score(learner, saved.rows.where(known), label, numbers)
+    prediction = F.col(baseline)
+    if trained := saved.figures["trained"]:
+        learner = LinearRegression(regParam=_PENALTY + len(numbers) / trained, solver="normal")
+        changes = saved.rows.where(known).withColumn(label, F.col(label) - F.col(baseline))
+        prediction += _fitted_score(learner, changes, label, numbers)
     return saved.rows.where(~known).withColumn("prediction", prediction)
 
 

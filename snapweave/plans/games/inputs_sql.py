@@ -10,8 +10,8 @@ TEAM_LINES = rf"""
 team_lines AS (
     SELECT DISTINCT ON (team_id, game_id, player_id) *,
         regexp_extract(min_played, '^(\d+(?:\.\d+)?)(?::(\d+(?:\.\d+)?))?$', ['m', 's']) AS clock,
-        60 * try_cast(clock['m'] AS DECIMAL(24, 9))
-            + coalesce(try_cast(clock['s'] AS DECIMAL(24, 9)), 0) AS seconds
+        60 * nullif(clock['m'], '')::DECIMAL(34, 9)
+            + coalesce(nullif(clock['s'], '')::DECIMAL(34, 9), 0) AS seconds
     FROM game_details
     ORDER BY {_IN_TABLE_ORDER}
 )

@@ -21,7 +21,7 @@ def _career_features(season: int) -> dict[str, Column]:
     previous = F.coalesce(F.lag("pts").over(career), pts)
     seasons_away = F.coalesce(F.lead("season").over(career), F.lit(season)) - F.col("season") - 1
     return {
-        "last_pts": pts,
+        "recent_pts": pts,
         "previous_pts": previous,
         "earlier_pts": F.coalesce(F.lag("pts", 2).over(career), previous),
         "career_pts": F.avg("pts").over(career),
@@ -39,20 +39,24 @@ def next_season_points_forecast(
     """Forecast each player's points in ``season`` from earlier seasons, beside the actual figure.
 
     Every season of a career is a training example for the next, and the last one is forecast.
+    Points that are not finite are no evidence; a player with no others is forecast to score 0.
     """
     seasons = read_seasons(spark, source_dir)
     features = _career_features(season)
     next_pts = F.lead("pts").over(Window.partitionBy("player_name").orderBy("season"))
-    examples = seasons.where((F.col("season") < season) & (F.abs("pts") < float("inf"))).select(
+    pts, earlier = F.col("pts"), F.col("season") < season
+    examples = seasons.where(earlier & (F.abs(pts) < float("inf"))).select(
         "player_name", next_pts.alias("next_pts"), *named(features)
     )
-    actual = seasons.where(F.col("season") == season).select(
-        "player_name", F.col("pts").alias("actual_pts")
+    forecasts = predict_value(examples, "next_pts", list(features), baseline="recent_pts")
+    players = seasons.groupBy("player_name").agg(
+        F.max_by(pts, F.when(earlier & pts.isNotNull(), F.col("season"))).alias("last_pts"),
+        F.max(F.when(F.col("season") == season, pts)).alias("actual_pts"),
     )
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_pts")
     return (
-        predict_value(examples, "next_pts", list(features), fallback="last_pts")
-        .join(actual, "player_name", "left")
+        players.where(F.col("last_pts").isNotNull())
+        .join(forecasts, "player_name", "left")
         .select("player_name", "last_pts", "actual_pts", predicted)
     )
 

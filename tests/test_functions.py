@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from snapweave.functions.bitmaps import BitmapLayout, longest_streak
 from snapweave.functions.numbers import ratio_zero_as_one, rounded_quotient, whole_quotient
@@ -63,10 +64,16 @@ def test_timestamps_name_a_real_moment(strained_spark):
 
 def test_durations(spark):
     good = {"34": 2040, "34:12": 2052, "34.000000:12": 2052, "0.5:0.25": Decimal("30.25")}
+    good |= {f"1:{10**15}": 10**15 + 60, f"{10**20}": 60 * 10**20, "0" * 50 + "1": 60}
     bad = dict.fromkeys(["", "DNP", "12:xx", "12:", ":12", "1:2:3", " 1", "-1"])
     assert_maps(spark, "x string", duration_seconds("x"), good | bad)
 
 
+def test_a_duration_beyond_all_decimals_is_refused(spark):
+    with pytest.raises(ArithmeticException):
+        frame(spark, "x string", [(f"1:{10**30}",)]).select(duration_seconds("x")).collect()
+
+
 def test_times_ignore_the_session_zone(strained_spark):
     skipped, early = datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)
     micros = {t: (t - datetime(1970, 1, 1)) // timedelta(microseconds=1) for t in (skipped, early)}

@@ -1,7 +1,10 @@
-"""No prediction may depend on what happened after the moment that it is made for."""
+"""Predictions ignore what happened after their moment, and cope with little or odd evidence."""
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 import pytest
 
 from snapweave.plans.players.forecast import next_season_points_forecast
@@ -32,3 +35,29 @@ def test_later_rows_change_no_prediction(spark, sample_dir, tmp_path, job, table
     blind, informed = (rows_of(job(spark, path).drop(outcome)) for path in (past_dir, sample_dir))
     assert len(blind) > 100
     assert set(blind) <= set(informed)
+
+
+def _forecasts(spark, folder, careers: dict[str, list[float]]) -> dict[str, tuple]:
+    rows = [
+        (name, *[None] * 6, 2000 + number, 1, pts, None, None, date(2020, 1, 1))
+        for name, points in careers.items()
+        for number, pts in enumerate(points)
+    ]
+    result = next_season_points_forecast(spark, write_tables(folder, player_seasons=rows))
+    return {row.player_name: (row.last_pts, row.predicted_pts) for row in result.collect()}
+
+
+@pytest.mark.parametrize("examples", [1, 2, 89, 90])
+def test_any_number_of_examples_is_learned_from(spark, tmp_path, examples):
+    careers = {f"Player {n}": [n % 20, n % 20 + 3 + n % 2] for n in range(examples)}
+    forecasts = _forecasts(spark, tmp_path, careers)
+    assert len(forecasts) == examples
+    # Everyone gained 3 or 4 points. Two examples also suggest a slope, which is extrapolated.
+    most = 8 if examples == 2 else 5
+    assert all(2 < predicted - last < most for last, predicted in forecasts.values())
+
+
+def test_points_that_are_not_finite_keep_their_row(spark, tmp_path):
+    forecasts = _forecasts(spark, tmp_path, {"late": [8, math.inf], "only": [math.nan]})
+    assert forecasts["late"] == (math.inf, 8)
+    assert forecasts["only"] == pytest.approx((math.nan, 0), nan_ok=True)
