@@ -8,9 +8,8 @@ def _snapshots(last_year: int | str) -> str:
 credits AS (SELECT DISTINCT * FROM actor_films),
 rated AS (
     SELECT *, round(avg(rating) OVER (PARTITION BY actorid, release_year), 6) AS mean,
-        ['bad', 'average', 'good', 'star'][
-            1 + (mean > 6)::INT + (mean > 7)::INT + (mean > 8)::INT
-        ] AS class
+        CASE WHEN mean > 8 THEN 'star' WHEN mean > 7 THEN 'good' WHEN mean > 6 THEN 'average'
+            WHEN mean IS NOT NULL THEN 'bad' END AS class
     FROM credits
 ),
 seen AS (SELECT *, unnest(generate_series(release_year, {last_year}))::INT AS film_year FROM rated),

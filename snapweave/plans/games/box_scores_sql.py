@@ -25,9 +25,11 @@ SELECT player_id, current_season,
     count(*) FILTER (season = current_season) AS gp,
     gp > 0 AS is_active,
     avg(pts) FILTER (season = current_season) AS avg_pts,
-    ['bad', 'average', 'good', 'star'][
-        1 + arg_max((mean > 10)::INT + (mean > 15)::INT + (mean > 20)::INT, season)
-    ] AS scoring_class,
+    arg_max(
+        CASE WHEN mean > 20 THEN 'star' WHEN mean > 15 THEN 'good' WHEN mean > 10 THEN 'average'
+            ELSE 'bad' END,
+        season
+    ) AS scoring_class,
     current_season - max(season) AS years_since_last_season,
     count(*) AS career_games,
     sum(pts)::BIGINT AS career_points
@@ -37,9 +39,9 @@ GROUP BY player_id, current_season
 
 BOX_SCORE_DASHBOARD = f"""
 WITH {LINES}
-SELECT ['player_id___team_id', 'player_id___season', NULL, NULL, 'team_id'][
-        grouping(player_id, team_id, season)
-    ] AS aggregation_level,
+SELECT CASE WHEN grouping(player_id) = 1 THEN 'team_id'
+        WHEN grouping(season) = 1 THEN 'player_id___team_id'
+        ELSE 'player_id___season' END AS aggregation_level,
     player_id, team_id, season,
     count(DISTINCT game_id) AS n_games,
     count(DISTINCT game_id) FILTER (team_id = {WINNER}) AS n_wins,

@@ -4,9 +4,8 @@
 SNAPSHOTS_OF_ROWS = """
 seasons AS (
     SELECT DISTINCT *,
-        ['bad', 'average', 'good', 'star'][
-            1 + coalesce((pts > 10)::INT + (pts > 15)::INT + (pts > 20)::INT, 0)
-        ] AS class
+        CASE WHEN pts > 20 THEN 'star' WHEN pts > 15 THEN 'good' WHEN pts > 10 THEN 'average'
+            ELSE 'bad' END AS class
     FROM season_rows
 ),
 snapshots AS (

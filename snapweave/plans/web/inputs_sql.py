@@ -46,8 +46,11 @@ def lifecycle(hits: str) -> str:
     SELECT user_id, date, min(day) AS first_active_date, max(day) AS last_active_date,
         last_active_date = date AS active,
         date - max(day) FILTER (day < date) AS gap,
-        if(gap IS NULL, 'New', [['Stale', 'Churned'], ['Resurrected', 'Retained']]
-            [1 + active::INT][1 + (gap = 1)::INT]) AS daily_active_state,
+        CASE WHEN gap IS NULL THEN 'New'
+            WHEN active AND gap = 1 THEN 'Retained'
+            WHEN active THEN 'Resurrected'
+            WHEN gap = 1 THEN 'Churned'
+            ELSE 'Stale' END AS daily_active_state,
         if(gap IS NULL, 'New', if(gap <= 8, 'Retained', if(active, 'Resurrected', 'Stale')))
             AS weekly_active_state,
         string_agg(day, ',' ORDER BY day) AS dates_active,
