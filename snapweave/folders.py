@@ -32,6 +32,10 @@ class Folder:
         """The bytes in the file, or in all files below the folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def modified(self) -> int:
+        """When it last changed, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._location).getModificationTime()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

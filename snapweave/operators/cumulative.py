@@ -53,6 +53,11 @@ class CumulativeModel:
     idle: str | None = None
 
 
+def mean_score(score: str) -> Column:
+    """Aggregate: the mean to six decimals, so that the order of summation cannot decide a tier."""
+    return F.round(F.avg(score), 6)
+
+
 def _per_period(facts: DataFrame, model: CumulativeModel) -> DataFrame:
     """One row per entity and active period, with that period's attributes, entries and tier."""
     grain = [*model.keys, model.fact_period]
@@ -64,12 +69,10 @@ def _per_period(facts: DataFrame, model: CumulativeModel) -> DataFrame:
             F.array(entry).alias(model.history),
             tier_classify(model.score, model.tiers).alias(model.tier),
         )
-    # Six decimals keep the order of summation from deciding a mean that sits on a threshold.
-    mean_score = F.round(F.avg(model.score), 6)
     return facts.groupBy(*grain).agg(
         *(F.max(name).alias(name) for name in model.attributes),
         collect_in_order(entry, *model.entry_order).alias(model.history),
-        tier_classify(mean_score, model.tiers).alias(model.tier),
+        tier_classify(mean_score(model.score), model.tiers).alias(model.tier),
     )
 
 
@@ -81,7 +84,7 @@ def _snapshot(rows: DataFrame, model: CumulativeModel, period: Column, idle: Col
         model.history,
         model.tier,
         (idle == 0).alias("is_active"),
-        *([idle.alias(model.idle)] if model.idle else []),
+        *([idle.cast("int").alias(model.idle)] if model.idle else []),
     )
 
 
@@ -139,7 +142,8 @@ def _accumulated(facts: DataFrame, model: CumulativeModel, end: int) -> DataFram
 
 
 def _carried(rows: DataFrame, model: CumulativeModel) -> DataFrame:
-    return _snapshot(rows, model, F.col("_period"), F.col("_period") - F.col(model.fact_period))
+    period = F.col("_period")
+    return _snapshot(rows, model, period, period.cast("bigint") - F.col(model.fact_period))
 
 
 def cumulative_backfill(
@@ -159,7 +163,8 @@ def cumulative_turning_points(facts: DataFrame, model: CumulativeModel, end: int
     """
 
     def edges(active: Column, last: Column) -> Column:
-        return F.array_distinct(F.array(active, F.least(active, last - 1) + 1, last))
+        first_idle = F.when(active < last, active + 1).otherwise(last)
+        return F.array_distinct(F.array(active, first_idle, last))
 
     active = _accumulated(facts, model, end)
     copies = carry_forward(active, model.keys, model.fact_period, "_period", end, periods=edges)

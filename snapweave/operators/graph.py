@@ -3,6 +3,8 @@
 Vertices are ``(identifier, type, properties)`` and edges are ``(subject_identifier,
 subject_type, object_identifier, object_type, edge_type, properties)``. Identifiers are text and
 unique only within a type. Properties are a JSON object, so every type has its own.
+
+The builders group by identifiers that are text already, so a key check can share their shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions import ColumnOrName, named
+from snapweave.functions.numbers import ratio_zero_as_one, rounded_quotient, whole_quotient
 from snapweave.operators.combine import union_all
 from snapweave.operators.dedupe import dedupe_by_key
 from snapweave.operators.pairs import tiled_pairs
@@ -28,11 +31,8 @@ class Endpoint(NamedTuple):
     type: str
     id: str
 
-    def columns(self, prefix: str = "") -> list[Column]:
-        return [
-            F.col(self.id).cast("string").alias(f"{prefix}identifier"),
-            F.lit(self.type).alias(f"{prefix}type"),
-        ]
+    def identifier(self, prefix: str = "") -> Column:
+        return F.col(self.id).cast("string").alias(f"{prefix}identifier")
 
 
 def _packed(properties: dict[str, ColumnOrName]) -> Column:
@@ -46,31 +46,43 @@ def unpack_properties(rows: DataFrame, schema: str) -> DataFrame:
     return parsed.select(*(name for name in rows.columns if name != "properties"), "properties.*")
 
 
+def _vertices(rows: DataFrame, vertex: Endpoint) -> DataFrame:
+    return rows.select("identifier", F.lit(vertex.type).alias("type"), "properties")
+
+
 def vertices_from_rows(rows: DataFrame, vertex: Endpoint, **properties: ColumnOrName) -> DataFrame:
     """One vertex per row."""
-    return rows.select(*vertex.columns(), _packed(properties))
+    return _vertices(rows.select(vertex.identifier(), _packed(properties)), vertex)
 
 
 def vertices_from_facts(facts: DataFrame, vertex: Endpoint, **aggregates: Column) -> DataFrame:
     """One vertex per identifier, whose properties are aggregates of its facts."""
-    totals = facts.groupBy(vertex.id).agg(_packed(aggregates))
-    return totals.select(*vertex.columns(), "properties")
+    return _vertices(facts.groupBy(vertex.identifier()).agg(_packed(aggregates)), vertex)
 
 
 def vertices_from_dimension(
     dimension: DataFrame, vertex: Endpoint, **properties: ColumnOrName
 ) -> DataFrame:
     """One vertex per identifier of a dimension that may repeat it, from its least row."""
-    return vertices_from_rows(dedupe_by_key(dimension, [vertex.id]), vertex, **properties)
+    kept = dedupe_by_key(dimension.select(vertex.identifier(), "*"), ["identifier"])
+    return _vertices(kept.select("identifier", _packed(properties)), vertex)
+
+
+def _ends(subject: Endpoint, object_: Endpoint) -> list[Column]:
+    return [subject.identifier("subject_"), object_.identifier("object_")]
 
 
 def _edges(rows: DataFrame, subject: Endpoint, edge_type: Column, object_: Endpoint) -> DataFrame:
-    return rows.select(
-        *subject.columns("subject_"),
-        *object_.columns("object_"),
-        edge_type.alias("edge_type"),
-        "properties",
-    )
+    labels = {"subject_type": F.lit(subject.type), "object_type": F.lit(object_.type)}
+    return rows.withColumns({**labels, "edge_type": edge_type}).select(*EDGE_KEY, "properties")
+
+
+def edges_from_facts(
+    facts: DataFrame, subject: Endpoint, edge_type: str, object_: Endpoint, **aggregates: Column
+) -> DataFrame:
+    """One edge per subject and object, whose properties are aggregates of all their facts."""
+    totals = facts.groupBy(*_ends(subject, object_)).agg(_packed(aggregates))
+    return _edges(totals, subject, F.lit(edge_type), object_)
 
 
 def edges_participation(
@@ -81,7 +93,8 @@ def edges_participation(
     **properties: ColumnOrName,
 ) -> DataFrame:
     """One edge per subject and object, with properties from the least of their facts."""
-    kept = dedupe_by_key(facts, [subject.id, object_.id])
+    keyed = facts.select(*_ends(subject, object_), "*")
+    kept = dedupe_by_key(keyed, ["subject_identifier", "object_identifier"])
     return _edges(kept.select("*", _packed(properties)), subject, F.lit(edge_type), object_)
 
 
@@ -95,19 +108,7 @@ def edges_membership(
 ) -> DataFrame:
     """One edge per subject and object, aggregating their least fact of each ``context``."""
     kept = dedupe_by_key(facts, [subject.id, object_.id, context])
-    totals = kept.groupBy(subject.id, object_.id).agg(_packed(aggregates))
-    return _edges(totals, subject, F.lit(edge_type), object_)
-
-
-def cooccurrences(
-    members: DataFrame, context: Sequence[str], member: str, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Every two members of a context once, as structs: ``a`` has the greater id, ``b`` the lesser.
-
-    The arguments are those of ``tiled_pairs``.
-    """
-    pairs = tiled_pairs(members, context, member, sized_by)
-    return pairs.where(F.col("a")[member] > F.col("b")[member])
+    return edges_from_facts(kept, subject, edge_type, object_, **aggregates)
 
 
 def edges_cooccurrence(
@@ -122,20 +123,16 @@ def edges_cooccurrence(
     """One edge per type between vertices that share contexts, from the greater id to the lesser.
 
     A vertex takes part in a context with the ``fields`` of its least fact there. ``edge_type``,
-    ``where`` and ``aggregates`` are expressions over those, as ``cooccurrences`` gives them.
+    ``where`` and ``aggregates`` are expressions over those, as ``tiled_pairs`` gives them.
     """
     members = dedupe_by_key(facts, [context, vertex.id]).select(context, vertex.id, *fields)
+    subject, object_ = (Endpoint(vertex.type, f"{side}.{vertex.id}") for side in "ab")
     totals = (
-        cooccurrences(members, [context], vertex.id, sized_by=facts)
+        tiled_pairs(members, [context], vertex.id, sized_by=facts)
         .where(where)
-        .groupBy(
-            F.col("a")[vertex.id].alias("_subject"),
-            F.col("b")[vertex.id].alias("_object"),
-            edge_type.alias("edge_type"),
-        )
+        .groupBy(*_ends(subject, object_), edge_type.alias("edge_type"))
         .agg(_packed(aggregates))
     )
-    subject, object_ = Endpoint(vertex.type, "_subject"), Endpoint(vertex.type, "_object")
     return _edges(totals, subject, F.col("edge_type"), object_)
 
 
@@ -182,6 +179,36 @@ def graph_max_edge_property(
     return labelled.groupBy(label).agg(highest)
 
 
+def graph_edge_profile(
+    vertices: DataFrame, edges: DataFrame, label: str, total: str, count: str
+) -> DataFrame:
+    """Set each edge beside its subject as a whole, by the names of that vertex's properties.
+
+    Adds ``subject_label`` and ``subject_average``: ``total`` over ``count``, where 0 counts as 1.
+    """
+    properties = f"{label} string, {total} long, {count} long"
+    subjects = with_vertex(edges, "subject", vertices, properties)
+    average = ratio_zero_as_one(total, count).alias("subject_average")
+    return subjects.select(*edges.columns, F.col(label).alias("subject_label"), average)
+
+
+def graph_edge_rates(
+    vertices: DataFrame, edges: DataFrame, label: str, total: str, count: str, seconds: str
+) -> DataFrame:
+    """Turn each edge's ``total`` into rates, by the names of its properties and the object's label.
+
+    Adds ``object_label``, ``per_count``, which is truncated, and ``per_minute``, which is exact to
+    two decimals. A rate over zero is null.
+    """
+    own = F.from_json("properties", f"{total} long, {count} long, {seconds} decimal(38,9)")
+    return with_vertex(edges, "object", vertices, f"{label} string").select(
+        *edges.columns,
+        F.col(label).alias("object_label"),
+        whole_quotient(own[total], own[count]).alias("per_count"),
+        rounded_quotient(own[total] * 60, own[seconds]).alias("per_minute"),
+    )
+
+
 def check_edge_targets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Objects that are a ``missing_vertex``, and each ``isolated_vertex`` that no edge reaches."""
     mentions = union_all(

@@ -5,28 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapweave.operators.skew import RepeatedJoin
-from snapweave.scratch import read_together, save
+from snapweave.operators.skew import RepeatedJoin, lookup_join
+from snapweave.scratch import Saved, read_together, save
 
 
-def shortest_distances(memberships: DataFrame, group: str, sources: DataFrame) -> DataFrame:
+def _next_level(levels: list[Saved], by_node: RepeatedJoin, by_group: RepeatedJoin) -> Saved:
+    frontier = levels[-1].rows.select("node")
+    entered = by_node.join(frontier).groupBy(*by_group.keys).agg(F.min("node").alias("via"))
+    met = (
+        by_group.join(entered)
+        .groupBy("node")
+        .agg(F.lit(len(levels)).alias("distance"), F.min("via").alias("via"))
+    )
+    # Links run both ways, so a node met before is in one of the last two levels.
+    return save(met.join(read_together(levels[-2:]), "node", "left_anti"))
+
+
+def shortest_distances(memberships: Saved, group: str, sources: DataFrame) -> DataFrame:
     """For each ``node`` that the ``sources`` reach: its ``distance`` in links, with no limit.
 
     ``via`` is the least linked node that is one step nearer, and null for a source.
+
+    Whenever half of the remaining nodes have been left behind, their memberships are dropped, and
+    with them the groups that are spent. The long tail of a search thus runs on what is unreached.
     """
-    members = save(memberships)
-    no_node = F.lit(None).cast(memberships.schema["node"].dataType)
+    members = memberships
+    no_node = F.lit(None).cast(members.rows.schema["node"].dataType)
     levels = [save(sources.select("node", F.lit(0).alias("distance"), no_node.alias("via")))]
-    with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(members, [group]) as by_group:
-        while levels[-1].count:
-            frontier = levels[-1].rows.select("node")
-            entered = by_node.join(frontier).groupBy(group).agg(F.min("node").alias("via"))
-            met = (
-                by_group.join(entered)
-                .groupBy("node")
-                .agg(F.lit(len(levels)).alias("distance"), F.min("via").alias("via"))
-            )
-            # Links run both ways, so a node met before is in one of the last two levels.
-            levels.append(save(met.join(read_together(levels[-2:]), "node", "left_anti")))
-    members.discard()
+    remaining, dropped = members.rows.select("node").distinct().count(), 0
+    while levels[-1].count:
+        behind = 0
+        with RepeatedJoin(members, ["node"]) as by_node, RepeatedJoin(members, [group]) as by_group:
+            while levels[-1].count and 2 * behind <= remaining:
+                behind += levels[-1].count
+                levels.append(_next_level(levels, by_node, by_group))
+        finished = members
+        if levels[-1].count:
+            spent = read_together(levels[dropped:-1])
+            ahead = lookup_join(members.rows, spent, ["node"], "left_anti", sized_by=members)
+            members = save(ahead)
+            remaining, dropped = max(remaining - behind, 0), len(levels) - 1
+        if finished is not memberships:
+            finished.discard()
     return read_together(levels)

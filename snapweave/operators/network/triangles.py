@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.numbers import pairs_among, whole_quotient
 from snapweave.operators.combine import union_all
-from snapweave.operators.graph import cooccurrences
 from snapweave.operators.network.links import both_ways, simple_links
+from snapweave.operators.pairs import tiled_pairs
 from snapweave.operators.skew import fan_out, lookup_join
 from snapweave.scratch import save
 from snapweave.settings import ROWS_PER_TILE
@@ -26,7 +26,7 @@ from snapweave.settings import ROWS_PER_TILE
 
 def _links_within(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
-        cooccurrences(memberships, group, "node")
+        tiled_pairs(memberships, group, "node")
         .where(F.col("a.name") != F.col("b.name"))
         .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
     )

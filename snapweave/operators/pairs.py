@@ -1,7 +1,7 @@
 """Pairs of a group's members, only for results that *are* pairs, such as edges.
 
 A large group is cut into tiles, and every two tiles meet in a cell of their own. A task therefore
-holds at most two tiles at a time, and each ordered pair arises exactly once.
+holds at most two tiles at a time, and each pair arises in exactly one cell.
 
 In both operators ``member`` must be unique within a group. Groups are measured in ``sized_by`` if
 given, which may repeat members and so can be the raw input.
@@ -32,7 +32,7 @@ def _cells(
         ROWS_PER_TILE.get(members.sparkSession),
         size=F.approx_count_distinct(member, _SIZE_ERROR),
     )
-    fields = [name for name in members.columns if name not in group]
+    fields = [member, *(name for name in members.columns if name not in (*group, member))]
     placed = with_parts(members, group, heavy).select(
         *group,
         F.struct(*fields, own_part([member]).alias("_tile")).alias("_member"),
@@ -54,11 +54,15 @@ def _meet_here(a: Column, b: Column) -> Column:
 def tiled_pairs(
     members: DataFrame, group: Sequence[str], member: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """One row per ordered pair: the ``group`` columns, and the rest in structs ``a`` and ``b``."""
+    """Every two members of a group once: its columns, and theirs in structs ``a`` and ``b``.
+
+    ``a`` is the greater ``member``.
+    """
     return (
         _cells(members, group, member, sized_by)
-        .withColumn("a", F.explode("_members"))
-        .withColumn("b", F.explode("_members"))
+        .withColumn("_members", F.sort_array("_members"))
+        .select("*", F.posexplode("_members").alias("_lesser", "a"))
+        .withColumn("b", F.explode(F.slice("_members", 1, F.col("_lesser"))))
         .where(_meet_here(F.col("a"), F.col("b")))
         .select(*group, "a", "b")
     )

@@ -120,6 +120,36 @@ def scd2_lookup(facts: DataFrame, history: DataFrame, model: ScdModel, at: Colum
     return lookup_join(facts, runs, model.keys, "left", where=in_force)
 
 
+def scd2_overlay(**histories: tuple[DataFrame, ScdModel]) -> DataFrame:
+    """Join histories with the same keys and bounds into the stretches in which none changes run.
+
+    Each contributes ``<name>_streak`` and its tracked columns, null where it has no run. Only the
+    borders of runs are sorted, so this takes one shuffle and never pairs runs or lists periods.
+    """
+    _, shared = next(iter(histories.values()))
+    start = F.col(shared.start)
+    borders = []
+    for name, (runs, model) in histories.items():
+        run = F.struct(F.col(STREAK).alias(f"{name}_streak"), *model.tracked).alias("run")
+        borders.append(
+            runs.select(
+                *model.keys,
+                F.struct(model.start, model.end, run).alias(name),
+                F.explode(F.array(model.start, F.col(model.end) + 1)).alias(shared.start),
+            )
+        )
+    in_order = Window.partitionBy(*shared.keys).orderBy(start)
+    latest = {name: F.max(name).over(in_order) for name in histories}
+    in_force = {name: F.when(start <= run[shared.end], run["run"]) for name, run in latest.items()}
+    return (
+        union_all(borders)
+        .withColumns({**in_force, shared.end: F.lead(start).over(in_order) - 1})
+        .where(start <= F.col(shared.end))
+        .dropna(how="all", subset=list(histories))
+        .select(*shared.keys, start, shared.end, *(f"{name}.*" for name in histories))
+    )
+
+
 def scd2_census(history: DataFrame, model: ScdModel) -> DataFrame:
     """Per integer ``period`` and state: ``n_runs`` in force, ``n_entered`` and ``avg_length``.
 

@@ -109,7 +109,8 @@ def actors_cumulative_backfill(
     """Store every year of the ``actors`` table in one pass, and summarise its film lists."""
     credits = read_credits(spark, source_dir)
     actors = Warehouse(spark, warehouse).table(ACTORS)
-    actors.publish(cumulative_backfill(credits, FILMOGRAPHY, last_year, first_year))
+    snapshots = cumulative_backfill(credits, FILMOGRAPHY, last_year, first_year)
+    actors.backfill(snapshots, from_the_start=first_year is None)
     return actors.read().select(
         "actorid",
         "film_year",
@@ -122,10 +123,16 @@ def actors_cumulative_backfill(
     )
 
 
-def actors_scd_backfill(spark: SparkSession, source_dir: str, *, year: int = 2006) -> DataFrame:
-    """List each actor's runs of equal quality class and activity up to a year."""
-    history = class_history(read_credits(spark, source_dir), year)
-    return history.orderBy("actorid", "streak_identifier")
+def actors_scd_backfill(
+    spark: SparkSession, source_dir: str, *, year: int = 2006, warehouse: str | None = None
+) -> DataFrame:
+    """List each actor's runs of equal quality class and activity up to a year.
+
+    The snapshots are read from the ``actors`` table if that holds all of them.
+    """
+    if (snapshots := Warehouse(spark, warehouse).table(ACTORS).history_through(year)) is None:
+        snapshots = cumulative_turning_points(read_credits(spark, source_dir), FILMOGRAPHY, year)
+    return scd2_backfill(snapshots, CLASS_HISTORY, year).orderBy("actorid", "streak_identifier")
 
 
 def actors_scd_incremental(
@@ -150,7 +157,7 @@ def credits_point_in_time_class(spark: SparkSession, source_dir: str) -> DataFra
     """Give each credit the actor's state in the year before release, free of hindsight."""
     credits = read_credits(spark, source_dir)
     history = class_history(credits, _END_OF_TIME)
-    year_before = F.col("release_year") - 1
+    year_before = F.col("release_year").cast("bigint") - 1
     return scd2_lookup(credits.select(*CREDIT_KEY), history, CLASS_HISTORY, year_before).select(
         *CREDIT_KEY,
         F.col("is_active").alias("prior_is_active"),

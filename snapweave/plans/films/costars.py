@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.operators.graph import cooccurrences
 from snapweave.operators.network.communities import label_propagation
 from snapweave.operators.network.distances import shortest_distances
+from snapweave.operators.pairs import tiled_pairs
 from snapweave.plans.films.actors import read_credits
+from snapweave.scratch import save
 from snapweave.sources.raw import read_source
 
 
@@ -22,7 +23,7 @@ def actor_costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     credits = read_credits(spark, source_dir).select("filmid", "actorid", "release_year", "rating")
     raw = read_source(spark, source_dir, "actor_films")
     return (
-        cooccurrences(credits, ["filmid"], "actorid", sized_by=raw)
+        tiled_pairs(credits, ["filmid"], "actorid", sized_by=raw)
         .groupBy(
             F.col("a.actorid").alias("subject_identifier"),
             F.col("b.actorid").alias("object_identifier"),
@@ -43,8 +44,8 @@ def costar_distance(
 
     ``via_actorid`` is the next actor on a shortest way there. Both are null without any way.
     """
-    casts = _casts(spark, source_dir)
-    actors = casts.groupBy("node").count()
+    casts = save(_casts(spark, source_dir))
+    actors = casts.rows.groupBy("node").count()
     if actorid is None:
         most_prolific = actors.orderBy(F.desc("count"), "node").first()
         actorid = most_prolific["node"] if most_prolific else None

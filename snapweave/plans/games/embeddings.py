@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapweave.functions.arrays import dot
 from snapweave.functions.tiers import tier_classify
 from snapweave.operators.dedupe import dedupe_by_key
-from snapweave.operators.network.embeddings import dot, embed_nodes
+from snapweave.operators.network.embeddings import embed_nodes
 from snapweave.operators.skew import lookup_join
 from snapweave.plans.games.inputs import read_lines_with_games
 from snapweave.plans.players.careers import SCORING
-from snapweave.scratch import save
 from snapweave.sources.raw import read_source
+from snapweave.sources.warehouse import TableSpec, Warehouse
+
+EMBEDDINGS = TableSpec(
+    "player_embeddings",
+    """
+    player_id bigint, player_name string, team_id bigint, team string, embedding array<double>,
+    total_points bigint, model string
+    """,
+    partition_by=("model",),
+    key=("player_id", "model"),
+)
+
+# The one partition of that table, which each training replaces.
+_CURRENT = "current"
 
 
 def _contexts(lines: DataFrame) -> DataFrame:
@@ -42,16 +56,15 @@ def _contexts(lines: DataFrame) -> DataFrame:
 
 
 def _descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each player's name, and the team they have the most box-score rows for."""
+    """Each player's name and points, and the team they have the most box-score rows for."""
+    totals = F.max("player_name").alias("player_name"), F.sum("pts").alias("pts")
     players = (
         read_source(spark, source_dir, "game_details")
         .groupBy("player_id", "team_id")
-        .agg(F.max("player_name").alias("player_name"), F.count("*").alias("rows"))
+        .agg(*totals, F.count("*").alias("rows"))
         .groupBy("player_id")
-        .agg(
-            F.max("player_name").alias("player_name"),
-            F.min(F.struct(-F.col("rows"), "team_id"))["team_id"].alias("team_id"),
-        )
+        .agg(*totals, F.min(F.struct(-F.col("rows"), "team_id"))["team_id"].alias("team_id"))
+        .withColumnRenamed("pts", "total_points")
     )
     teams = dedupe_by_key(read_source(spark, source_dir, "teams"), ["team_id"])
     names = teams.select("team_id", F.concat("city", F.lit(" "), "nickname").alias("team"))
@@ -59,28 +72,42 @@ def _descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_graph_embeddings(
-    spark: SparkSession, source_dir: str, *, dimensions: int = 64, hops: int = 2
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    dimensions: int = 64,
+    hops: int = 2,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Learn a unit vector for each player; the dot product of two says how alike they are."""
+    """Learn and store a unit vector per player; the dot product of two says how alike they are."""
     vectors = embed_nodes(_contexts(read_lines_with_games(spark, source_dir)), dimensions, hops)
-    embeddings = vectors.toDF("player_id", "embedding")
-    return _descriptions(spark, source_dir).join(embeddings, "player_id")
+    players = _descriptions(spark, source_dir).withColumn("model", F.lit(_CURRENT))
+    table = Warehouse(spark, warehouse).table(EMBEDDINGS)
+    table.publish(players.join(vectors.toDF("player_id", "embedding"), "player_id"), _CURRENT)
+    return table.read(_CURRENT).drop("model", "total_points")
 
 
 def similar_players(
-    spark: SparkSession, source_dir: str, *, player_id: int | None = None, top: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    player_id: int | None = None,
+    top: int = 10,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """List the players whose vectors are nearest to one player's, by default the top scorer's."""
+    """List the players whose vectors are nearest to one player's, by default the top scorer's.
+
+    The stored vectors are used, and learned first only if there are none.
+    """
+    tables = Warehouse(spark, warehouse)
+    if not tables.table(EMBEDDINGS).has(_CURRENT):
+        player_graph_embeddings(spark, source_dir, warehouse=tables.folder.path)
+    players = tables.table(EMBEDDINGS).read(_CURRENT)
     if player_id is None:
-        details = read_source(spark, source_dir, "game_details")
-        totals = details.groupBy("player_id").agg(F.sum("pts").alias("pts"))
-        top_scorer = totals.orderBy(F.desc_nulls_last("pts"), "player_id").first()
-        player_id = top_scorer["player_id"] if top_scorer else None
-    wanted = F.lit(player_id).cast("bigint")
-    players = save(player_graph_embeddings(spark, source_dir)).rows
-    found = players.where(F.col("player_id") == wanted).first()
-    if player_id is not None and found is None:
+        found = players.orderBy(F.desc_nulls_last("total_points"), "player_id").first()
+    elif (found := players.where(F.col("player_id") == player_id).first()) is None:
         raise ValueError(f"player {player_id} has no box score")
+    wanted = F.lit(found["player_id"] if found else None).cast("bigint")
     target = F.lit(found["embedding"] if found else None).cast("array<double>")
     return (
         players.where(F.col("player_id") != wanted)

@@ -3,33 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.functions.text import comma_joined
 from snapweave.operators.combine import union_all
-from snapweave.operators.graph import merge_additive_edges, unpack_properties
+from snapweave.operators.graph import unpack_properties
 from snapweave.operators.skew import lookup_join
 from snapweave.plans.games import graph_model as model
+from snapweave.plans.games.pair_edges import PairEdges
 from snapweave.plans.players.careers import LATEST_SEASON
 from snapweave.sources.raw import read_source
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
-# Adding to totals in place could not be repeated safely, so each season makes a new version.
-PAIR_EDGE_VERSIONS = replace(
-    model.EDGES,
-    name="pair_edges_by_season",
-    schema=f"{model.EDGES.schema}, action string, through_season int",
-    partition_by=("through_season",),
-    key=(*model.EDGES.key, "through_season"),
-)
 
-# The games that each version added, so that none is counted by two of them.
-PAIR_EDGE_GAMES = TableSpec(
-    "pair_edge_games", "game_id bigint, through_season int", partition_by=("through_season",)
-)
+def _publish(tables: Warehouse, source_dir: str, spec: TableSpec, kinds: Sequence[str]) -> None:
+    """Derive and store some kinds. The two of pairs go together, with the games that they count."""
+    table, record = tables.table(spec), nullcontext()
+    if set(kinds) & set(model.PAIR_TYPES):
+        kinds = sorted({*kinds, *model.PAIR_TYPES})
+        record = PairEdges(tables).loading(read_source(table.spark, source_dir, "game_details"))
+    with record:
+        table.publish_parts(model.derive(table.spark, source_dir, spec, kinds), *kinds)
 
 
 def _load(
@@ -39,9 +36,9 @@ def _load(
     spec: TableSpec,
     kinds: Sequence[str],
 ) -> DataFrame:
-    table = Warehouse(spark, warehouse).table(spec)
-    table.publish(model.derive(spark, source_dir, spec, kinds), *kinds)
-    return table.read(*kinds)
+    tables = Warehouse(spark, warehouse)
+    _publish(tables, source_dir, spec, kinds)
+    return tables.table(spec).read(*kinds)
 
 
 def graph_vertices_load(
@@ -86,12 +83,13 @@ def graph_build(
     picks up where it left off.
     """
     tables = Warehouse(spark, warehouse)
+    unfinished = () if PairEdges(tables).is_loaded() else model.PAIR_TYPES
     counts = []
     for spec, kinds in [(model.VERTICES, model.VERTEX_TYPES), (model.EDGES, model.EDGE_TYPES)]:
         table = tables.table(spec)
-        pending = [kind for kind in kinds if rebuild or not table.has(kind)]
+        pending = [kind for kind in kinds if rebuild or kind in unfinished or not table.has(kind)]
         if pending:
-            table.publish(model.derive(spark, source_dir, spec, pending), *pending)
+            _publish(tables, source_dir, spec, pending)
         by_kind = table.read().groupBy(
             F.lit(spec.name).alias("table_name"), F.col(spec.partition_by[0]).alias("kind")
         )
@@ -108,29 +106,17 @@ def graph_pairs_season_merge(
 ) -> DataFrame:
     """Add a new season's games to the stored pair edges, and say what happened to each edge.
 
-    An empty table is started from every other game in the source, unlisted ones included.
+    Games that the edges count already are skipped. A graph without pair edges first gets those of
+    every other game in the source, unlisted ones included.
     """
     details = read_source(spark, source_dir, "game_details")
     games = read_source(spark, source_dir, "games")
     in_season = games.where(F.col("season") == season).select("game_id")
-    tables = Warehouse(spark, warehouse)
-    versions, counted = tables.table(PAIR_EDGE_VERSIONS), tables.table(PAIR_EDGE_GAMES)
-
-    def publish(version: int, lines: DataFrame, edges: DataFrame) -> None:
-        # The edges come last, since they are what marks a version as stored.
-        for table, rows in [(counted, lines.select("game_id").distinct()), (versions, edges)]:
-            table.publish(rows.withColumn("through_season", F.lit(version)), version)
-
-    if versions.is_empty():
-        lines = lookup_join(details, in_season, ["game_id"], "left_anti")
-        publish(season - 1, lines, model.pair_edges(lines).withColumn("action", F.lit("inserted")))
-
-    stored = versions.read(season - 1)
-    already = counted.read().where(F.col("through_season") < season)
-    new_games = in_season.join(already, "game_id", "left_anti")
-    lines = lookup_join(details, new_games, ["game_id"], "left_semi")
-    publish(season, lines, merge_additive_edges(stored, model.pair_edges(lines), model.PAIR_TOTALS))
-    return unpack_properties(versions.read(season), model.PAIR_PROPERTIES).select(
+    pairs = PairEdges(Warehouse(spark, warehouse))
+    if not pairs.is_loaded():
+        pairs.load(lookup_join(details, in_season, ["game_id"], "left_anti"))
+    merged = pairs.merge(lookup_join(details, in_season, ["game_id"], "left_semi"), season)
+    return unpack_properties(merged, model.PAIR_PROPERTIES).select(
         "subject_identifier", "object_identifier", "edge_type", *model.PAIR_TOTALS, "action"
     )
 

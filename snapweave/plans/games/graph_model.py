@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.functions.text import comma_joined, duration_seconds
-from snapweave.operators.combine import union_all
 from snapweave.operators.graph import (
-    EDGE_KEY,
-    VERTEX_KEY,
     Endpoint,
     edges_cooccurrence,
     edges_membership,
@@ -23,7 +20,7 @@ from snapweave.operators.graph import (
 )
 from snapweave.plans.games.inputs import winning_team
 from snapweave.sources.raw import read_source
-from snapweave.sources.warehouse import TableSpec
+from snapweave.sources.warehouse import TableSpec, graph_tables
 
 PLAYER = Endpoint("player", "player_id")
 GAME = Endpoint("game", "game_id")
@@ -51,21 +48,7 @@ PLAYS_FOR_PROPERTIES = """
     total_min_played_for_team double, list_of_games string, total_seconds decimal(38,9)
 """
 
-VERTICES = TableSpec(
-    "vertices",
-    "identifier string, type string, properties string",
-    partition_by=("type",),
-    key=VERTEX_KEY,
-    labels={"type": VERTEX_TYPES},
-)
-
-EDGES = TableSpec(
-    "edges",
-    ", ".join(f"{name} string" for name in (*EDGE_KEY, "properties")),
-    partition_by=("edge_type",),
-    key=EDGE_KEY,
-    labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
-)
+VERTICES, EDGES = graph_tables("", VERTEX_TYPES, EDGE_TYPES)
 
 
 def game_vertices(games: DataFrame) -> DataFrame:
@@ -75,7 +58,7 @@ def game_vertices(games: DataFrame) -> DataFrame:
     )
 
 
-def player_vertices(details: DataFrame) -> DataFrame:
+def player_vertices(details: DataFrame, lists: bool = True) -> DataFrame:
     """A player with career totals. Unlike the edges, these count repeated box-score rows."""
     return vertices_from_facts(
         details,
@@ -83,7 +66,7 @@ def player_vertices(details: DataFrame) -> DataFrame:
         player_name=F.max("player_name"),
         number_of_games=F.count("*"),
         total_points=F.sum("pts"),
-        teams=F.sort_array(F.collect_set("team_id")),
+        teams=F.when(F.lit(lists), F.sort_array(F.collect_set("team_id"))),
     )
 
 
@@ -125,17 +108,7 @@ def pair_edges(details: DataFrame) -> DataFrame:
     )
 
 
-def team_totals() -> dict[str, Column]:
-    """Aggregates over a player's lines for one team, one line per game."""
-    return {
-        "games_played_for_team": F.count("*"),
-        "total_points": F.sum("pts"),
-        "total_assists": F.sum("ast"),
-        "list_of_games": comma_joined(F.sort_array(F.collect_list("game_id"))),
-    }
-
-
-def plays_for_edges(details: DataFrame) -> DataFrame:
+def plays_for_edges(details: DataFrame, lists: bool = True) -> DataFrame:
     """From a player to each team, with totals. The time is also kept exactly, in seconds."""
     seconds = F.sum(duration_seconds("min_played"))
     return edges_membership(
@@ -144,36 +117,38 @@ def plays_for_edges(details: DataFrame) -> DataFrame:
         PLAYS_FOR,
         TEAM,
         context="game_id",
-        **team_totals(),
+        games_played_for_team=F.count("*"),
+        total_points=F.sum("pts"),
+        total_assists=F.sum("ast"),
+        list_of_games=F.when(F.lit(lists), comma_joined(F.sort_array(F.collect_list("game_id")))),
         total_min_played_for_team=seconds.cast("double") / 60,
         total_seconds=seconds,
     )
 
 
-@dataclass(frozen=True)
-class _Origin:
-    kinds: tuple[str, ...]
-    source: str
-    build: Callable[[DataFrame], DataFrame]
-
-
-_ORIGINS = (
-    _Origin((GAME.type,), "games", game_vertices),
-    _Origin((PLAYER.type,), "game_details", player_vertices),
-    _Origin((TEAM.type,), "teams", team_vertices),
-    _Origin((PLAYS_IN,), "game_details", plays_in_edges),
-    _Origin(PAIR_TYPES, "game_details", pair_edges),
-    _Origin((PLAYS_FOR,), "game_details", plays_for_edges),
-)
-
-
 def derive(
-    spark: SparkSession, source_dir: str, spec: TableSpec, kinds: Collection[str]
-) -> DataFrame:
-    """The rows of some kinds of ``VERTICES`` or ``EDGES``, computed from the raw tables."""
-    rows = union_all(
-        origin.build(read_source(spark, source_dir, origin.source))
-        for origin in _ORIGINS
-        if set(origin.kinds) & set(kinds)
-    )
-    return rows.where(F.col(spec.partition_by[0]).isin(*kinds))
+    spark: SparkSession,
+    source_dir: str,
+    spec: TableSpec,
+    kinds: Collection[str],
+    lists: bool = True,
+) -> list[DataFrame]:
+    """Some kinds of ``VERTICES`` or ``EDGES`` from the raw tables, in frames that share no kind.
+
+    Without ``lists``, the properties that list teams or games are null and are never gathered.
+    """
+    origins = [
+        ({GAME.type}, "games", game_vertices),
+        ({PLAYER.type}, "game_details", partial(player_vertices, lists=lists)),
+        ({TEAM.type}, "teams", team_vertices),
+        ({PLAYS_IN}, "game_details", plays_in_edges),
+        (set(PAIR_TYPES), "game_details", pair_edges),
+        ({PLAYS_FOR}, "game_details", partial(plays_for_edges, lists=lists)),
+    ]
+    # Only known kinds are left out, so that any other reaches the check of the labels.
+    kind = F.col(spec.partition_by[0])
+    return [
+        build(read_source(spark, source_dir, source)).where(~kind.isin(*made.difference(kinds)))
+        for made, source, build in origins
+        if made.intersection(kinds)
+    ]

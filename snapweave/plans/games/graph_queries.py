@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.functions.numbers import ratio_zero_as_one, rounded_quotient, whole_quotient
+from snapweave.operators.combine import union_all
 from snapweave.operators.graph import (
     check_edge_targets,
+    graph_edge_profile,
+    graph_edge_rates,
     graph_max_edge_property,
     unpack_properties,
     with_vertex,
@@ -39,7 +41,7 @@ class Graph:
 
     def _rows(self, spec: TableSpec, kinds: tuple[str, ...]) -> DataFrame:
         if self.warehouse is None:
-            return model.derive(self.spark, self.source_dir, spec, kinds)
+            return union_all(model.derive(self.spark, self.source_dir, spec, kinds, lists=False))
         return Warehouse(self.spark, self.warehouse).table(spec).read(*kinds)
 
 
@@ -64,15 +66,15 @@ def graph_pair_profile(
     Each pair is seen once, from the player with the greater id.
     """
     graph = Graph(spark, source_dir, warehouse)
-    pairs = unpack_properties(graph.edges(*model.PAIR_TYPES), model.PAIR_PROPERTIES)
-    players = graph.vertices(PLAYER.type)
-    return with_vertex(pairs, "subject", players, model.PLAYER_PROPERTIES).select(
+    players, pairs = graph.vertices(PLAYER.type), graph.edges(*model.PAIR_TYPES)
+    profile = graph_edge_profile(players, pairs, "player_name", "total_points", "number_of_games")
+    return unpack_properties(profile, model.PAIR_PROPERTIES).select(
         "subject_identifier",
         "object_identifier",
         "edge_type",
-        "player_name",
+        F.col("subject_label").alias("player_name"),
         F.col("subject_points").alias("own_points"),
-        ratio_zero_as_one("total_points", "number_of_games").alias("career_game_point_avg"),
+        F.col("subject_average").alias("career_game_point_avg"),
         F.col("object_points").alias("other_players_points"),
         F.col("num_games").alias("number_of_games"),
     )
@@ -83,16 +85,17 @@ def graph_team_scoring_rates(
 ) -> DataFrame:
     """Give each player's whole points per game, and points per minute, with each listed team."""
     graph = Graph(spark, source_dir, warehouse)
-    spells = unpack_properties(graph.edges(model.PLAYS_FOR), model.PLAYS_FOR_PROPERTIES)
-    spells = with_vertex(spells, "object", graph.vertices(TEAM.type), "nickname string")
+    teams, spells = graph.vertices(TEAM.type), graph.edges(model.PLAYS_FOR)
+    totals = "total_points", "games_played_for_team", "total_seconds"
+    spells = graph_edge_rates(teams, spells, "nickname", *totals)
     spells = with_vertex(spells, "subject", graph.vertices(PLAYER.type), "player_name string")
     return spells.select(
         F.col("subject_identifier").cast("bigint").alias("player_id"),
         F.col("object_identifier").cast("bigint").alias("team_id"),
         "player_name",
-        F.col("nickname").alias("team"),
-        whole_quotient("total_points", "games_played_for_team").alias("avg_points_per_game"),
-        rounded_quotient(F.col("total_points") * 60, "total_seconds").alias("avg_points_per_min"),
+        F.col("object_label").alias("team"),
+        F.col("per_count").alias("avg_points_per_game"),
+        F.col("per_minute").alias("avg_points_per_min"),
     )
 
 

@@ -1,4 +1,7 @@
-"""The cumulative ``players`` table, and questions that its nested histories answer."""
+"""The cumulative ``players`` table, and questions that its nested histories answer.
+
+Given a ``warehouse``, the questions read its stored snapshot and need no grouping.
+"""
 
 from __future__ import annotations
 
@@ -99,32 +102,66 @@ def players_cumulative_backfill(
     """Store every season of the ``players`` table in one pass, and return the table."""
     seasons = read_seasons(spark, source_dir)
     players = Warehouse(spark, warehouse).table(PLAYERS)
-    players.publish(cumulative_backfill(seasons, CAREER, last_season, first_season))
+    snapshots = cumulative_backfill(seasons, CAREER, last_season, first_season)
+    players.backfill(snapshots, from_the_start=first_season is None)
     return _flat(players.read(), first=["pts"], latest=["pts"])
 
 
-def star_scoring_growth(spark: SparkSession, source_dir: str, *, season: int = 2001) -> DataFrame:
+def _snapshot(
+    spark: SparkSession, source_dir: str, season: int, warehouse: str | None
+) -> DataFrame:
+    """A season of ``players`` in the warehouse; without one, the same rows from the raw seasons."""
+    if warehouse is None:
+        return cumulative_snapshot(read_seasons(spark, source_dir), CAREER, season)
+    return Warehouse(spark, warehouse).table(PLAYERS).read(season)
+
+
+def star_growth(snapshot: DataFrame) -> DataFrame:
+    """The stars of a snapshot, with their latest points over those of their first season."""
+    return history_growth_ratio(snapshot.where(F.col(CAREER.tier) == "star"), CAREER, "pts")
+
+
+def first_and_latest(snapshot: DataFrame) -> DataFrame:
+    """Each player's first points and latest season."""
+    return history_first_latest(snapshot, CAREER, "pts")
+
+
+def flat_history(snapshot: DataFrame) -> DataFrame:
+    """Each player's seasons as numbered rows."""
+    histories = snapshot.select("player_name", CAREER.history)
+    return history_unnest(histories, CAREER, "history_position")
+
+
+def star_scoring_growth(
+    spark: SparkSession, source_dir: str, *, season: int = 2001, warehouse: str | None = None
+) -> DataFrame:
     """Rank a season's stars by their latest points over those of their first season."""
-    snapshot = cumulative_snapshot(read_seasons(spark, source_dir), CAREER, season)
-    stars = snapshot.where(F.col("scoring_class") == "star")
-    return history_growth_ratio(stars, CAREER, "pts").orderBy(F.desc_nulls_first("growth_ratio"))
+    growth = star_growth(_snapshot(spark, source_dir, season, warehouse))
+    return growth.orderBy(F.desc_nulls_first("growth_ratio"))
 
 
 def player_first_latest_season(
-    spark: SparkSession, source_dir: str, *, season: int = 2000, name_like: str = "%or%"
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    season: int = 2000,
+    name_like: str = "%or%",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Look players up by a ``LIKE`` pattern: their first points and their latest season."""
-    matching = read_seasons(spark, source_dir).where(F.col("player_name").like(name_like))
-    return history_first_latest(cumulative_snapshot(matching, CAREER, season), CAREER, "pts")
+    snapshot = _snapshot(spark, source_dir, season, warehouse)
+    return first_and_latest(snapshot.where(F.col("player_name").like(name_like)))
 
 
 def player_history_unnest(
-    spark: SparkSession, source_dir: str, *, season: int = LATEST_SEASON
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    season: int = LATEST_SEASON,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Expand the nested histories of one snapshot back into numbered season rows."""
-    snapshot = cumulative_snapshot(read_seasons(spark, source_dir), CAREER, season)
-    histories = snapshot.select("player_name", CAREER.history)
-    return history_unnest(histories, CAREER, "history_position")
+    return flat_history(_snapshot(spark, source_dir, season, warehouse))
 
 
 def scoring_class_transitions(

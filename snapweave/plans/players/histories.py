@@ -15,6 +15,7 @@ from snapweave.operators.scd import (
     scd2_census,
     scd2_changes,
     scd2_incremental,
+    scd2_overlay,
 )
 from snapweave.operators.streaks import change_streaks
 from snapweave.plans.players.careers import CAREER, LATEST_SEASON, PLAYERS, SCORING, read_seasons
@@ -74,9 +75,15 @@ def players_scd_backfill(
     season: int = LATEST_SEASON - 1,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Store one version of ``players_scd``, built from all seasons up to it."""
-    history = Warehouse(spark, warehouse).table(PLAYERS_SCD)
-    history.publish(class_history(read_seasons(spark, source_dir), season), season)
+    """Store one version of ``players_scd``, built from all seasons up to it.
+
+    The snapshots are read from the ``players`` table if that holds all of them.
+    """
+    tables = Warehouse(spark, warehouse)
+    history = tables.table(PLAYERS_SCD)
+    if (snapshots := tables.table(PLAYERS).history_through(season)) is None:
+        snapshots = cumulative_turning_points(read_seasons(spark, source_dir), CAREER, season)
+    history.publish(scd2_backfill(snapshots, CLASS_HISTORY, season), season)
     return history.read(season)
 
 
@@ -168,6 +175,25 @@ def player_attributes_scd_merge(
     return history.read(season)
 
 
+def player_histories_join(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    season: int = LATEST_SEASON,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Lay each player's runs of descriptions over their runs of class, as one timeline.
+
+    Either history is read from its table if that holds the season.
+    """
+    seasons, tables = read_seasons(spark, source_dir), Warehouse(spark, warehouse)
+    states = tables.table(PLAYERS_SCD).read_or(season, lambda: class_history(seasons, season))
+    attributes = tables.table(PLAYER_ATTRIBUTES_SCD).read_or(
+        season, lambda: scd2_backfill(seasons, ATTRIBUTE_HISTORY, season)
+    )
+    return scd2_overlay(state=(states, CLASS_HISTORY), attribute=(attributes, ATTRIBUTE_HISTORY))
+
+
 JOBS = (
     players_scd_backfill,
     players_scd_incremental,
@@ -175,4 +201,5 @@ JOBS = (
     players_scd_census,
     player_attribute_streaks,
     player_attributes_scd_merge,
+    player_histories_join,
 )

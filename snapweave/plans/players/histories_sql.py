@@ -66,3 +66,14 @@ FROM {_ATTRIBUTE_RUNS}
 WHERE season <= 2022
 GROUP BY ALL
 """
+
+PLAYER_HISTORIES_JOIN = f"""
+WITH states AS ({_class_history(2022)}), attributes AS ({PLAYER_ATTRIBUTES_SCD_MERGE})
+SELECT s.player_name, min(season) AS start_season, max(season) AS end_season,
+    s.streak_identifier AS state_streak, is_active, scoring_class,
+    a.streak_identifier AS attribute_streak, height, college, country
+FROM (SELECT *, unnest(generate_series(start_season, end_season))::INT AS season FROM states) s
+LEFT JOIN attributes a
+    ON a.player_name = s.player_name AND season BETWEEN a.start_season AND a.end_season
+GROUP BY ALL
+"""

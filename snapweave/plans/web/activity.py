@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions.bitmaps import MAX_WIDTH, BitmapLayout, longest_streak
+from snapweave.functions.numbers import sum_where
 from snapweave.functions.text import comma_joined
+from snapweave.functions.times import wall_clock
 from snapweave.operators.activity import (
     ACTIVITY_DATE,
     DATES_ACTIVE,
@@ -16,6 +18,7 @@ from snapweave.operators.activity import (
     activity_bitmaps,
     activity_flags,
     activity_mask_all,
+    daily_activity,
     datelist_backfill,
     datelist_bitmap,
     datelist_snapshot,
@@ -32,11 +35,9 @@ from snapweave.plans.web.inputs import (
     read_devices,
     read_hits,
     received_before,
-    user_activity,
     with_browser,
     with_text_user,
 )
-from snapweave.scratch import save
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 BROWSER_DATES = DateListModel(("user_id", "browser_type"), day="active_dt", newest_first=True)
@@ -44,9 +45,13 @@ BROWSER_DATES = DateListModel(("user_id", "browser_type"), day="active_dt", newe
 # The last 30 days in the top bits of a 32-bit word.
 MONTH = BitmapLayout(width=32, lookback=30)
 
+# Of a row's n_events, added_events came with the delivery that began at received_from.
 USER_DAILY_HITS = TableSpec(
     "user_daily_hits",
-    "user_id bigint, activity_date date, n_events bigint",
+    """
+    user_id bigint, activity_date date, n_events bigint, added_events bigint,
+    received_from timestamp_ntz
+    """,
     partition_by=("activity_date",),
     key=("user_id", "activity_date"),
 )
@@ -113,7 +118,8 @@ def user_datelist_backfill(
     """Store every day's lists of active dates in one pass, and return the table."""
     activity = with_text_user(daily_user_activity(spark, source_dir))
     lists = Warehouse(spark, warehouse).table(USER_DEVICES_CUMULATED)
-    lists.publish(datelist_backfill(activity, BROWSER_DATES, last_day, first_day))
+    snapshots = datelist_backfill(activity, BROWSER_DATES, last_day, first_day)
+    lists.backfill(snapshots, from_the_start=first_day is None)
     return lists.read().withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
@@ -128,7 +134,7 @@ def activity_bitmap_load(
     lists, hosts = tables.table(USER_DEVICES_CUMULATED), tables.table(HOSTS_CUMULATED)
     activity = with_text_user(daily_user_activity(spark, source_dir))
     snapshot = lists.read_or(day, lambda: datelist_snapshot(activity, BROWSER_DATES, day))
-    hosts.publish(flagged_bitmaps(snapshot), day)
+    hosts.publish(flagged_bitmaps(snapshot), day, known_unique=lists.has(day))
     bitmap = F.col("host_activity_datelist")
     return hosts.read(day).select(
         *BROWSER_DATES.keys, bitmap, MONTH.digits(bitmap).alias("bits"), *_FLAGS
@@ -197,23 +203,28 @@ def activity_days_replace(
     """
     hits = read_hits(spark, source_dir)
     table = Warehouse(spark, warehouse).table(USER_DAILY_HITS)
-    if table.is_empty():
-        table.publish(user_activity(hits.where(received_before(received_from))))
+    is_new, delivery = ~received_before(received_from), wall_clock(received_from)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        stamp = {"added_events": F.count_if(is_new), "received_from": delivery}
+        return daily_activity(rows, HIT.user, HIT.time, **stamp)
 
-    before = table.read().groupBy(ACTIVITY_DATE).agg(F.sum("n_events").alias("previous_events"))
-    before = save(before).rows
-    touched = days_in(dated(hits.where(~received_before(received_from))), ACTIVITY_DATE)
+    table.load_once(lambda: counted(hits.where(~is_new)))
+    touched = days_in(dated(hits.where(is_new)), ACTIVITY_DATE)
     rewritten = F.col(ACTIVITY_DATE).isin(touched)
     if touched:
         # The range adds nothing to the list of days, except that it reaches the file scan.
         in_range = F.col(ACTIVITY_DATE).between(touched[0], touched[-1])
-        table.publish(user_activity(hits).where(in_range & rewritten), *touched)
+        table.publish(counted(hits).where(in_range & rewritten), *touched)
+    added = sum_where(F.col("received_from") == delivery, "added_events")
     return (
         table.read()
         .groupBy(ACTIVITY_DATE)
-        .agg(F.count("*").alias("active_users"), F.sum("n_events").alias("n_events"))
-        .join(before, ACTIVITY_DATE, "left")
-        .fillna({"previous_events": 0})
+        .agg(
+            F.count("*").alias("active_users"),
+            F.sum("n_events").alias("n_events"),
+            (F.sum("n_events") - added).alias("previous_events"),
+        )
         .withColumn("rewritten", rewritten)
     )
 

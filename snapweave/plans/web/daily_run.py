@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.functions.lifecycle import CHURNED, NEW
-from snapweave.operators.activity import ACTIVITY_DATE, datelist_snapshot, datelist_step
+from snapweave.operators.activity import ACTIVITY_DATE, datelist_snapshot, datelist_step, up_to
 from snapweave.operators.combine import union_all
 from snapweave.operators.growth import lifecycle_snapshot, lifecycle_step
 from snapweave.parallel import run_together
@@ -40,13 +40,19 @@ class DailyRun:
             raise ValueError(f"{last_day} is before {first_day}")
         self.days = [first_day + ONE_DAY * n for n in range((last_day - first_day).days + 1)]
         self._spark = activity.sparkSession
-        self._activity = activity
+        self._activity, self._staged = activity, False
         self._lists = warehouse.table(USER_DEVICES_CUMULATED)
         self._bitmaps = warehouse.table(HOSTS_CUMULATED)
         self._lifecycle = warehouse.table(USERS_GROWTH_ACCOUNTING)
 
     def start_tables(self) -> None:
-        """Give each empty cumulative table the day before the range, built from all history."""
+        """Give each empty cumulative table the day before the range, built from all history.
+
+        The hits are then reduced just once, for both tables and for the days that follow.
+        """
+        if not (self._lists.is_empty() or self._lifecycle.is_empty()):
+            return
+        self._stage(up_to(self._activity, self.days[-1]))
         eve = self.days[0] - ONE_DAY
         lists = partial(datelist_snapshot, self._activity, BROWSER_DATES, eve)
         lifecycle = partial(lifecycle_snapshot, self._activity, HIT.user, eve)
@@ -65,13 +71,16 @@ class DailyRun:
     def resume(self, max_days: int | None = None) -> None:
         """Load the pending days, or the first ``max_days`` of them, from one scan of the hits."""
         days = self.pending()[:max_days]
-        if not days:
-            return
-        activity = save(self._activity.where(F.col(ACTIVITY_DATE).between(days[0], days[-1])))
+        if days and not self._staged:
+            self._stage(self._activity.where(F.col(ACTIVITY_DATE).between(days[0], self.days[-1])))
         for day in days:
-            self._load(activity.rows, day)
+            self._load(self._activity, day)
             log.info("loaded %s", day)
-        activity.discard()
+
+    def _stage(self, activity: DataFrame) -> None:
+        # In order of days, so that loading one of them can skip the others.
+        self._activity = save(activity.sortWithinPartitions(ACTIVITY_DATE)).rows
+        self._staged = True
 
     def _load(self, activity: DataFrame, day: date) -> None:
         # Both are read first, so that a day without a predecessor is refused before any write.
@@ -81,7 +90,7 @@ class DailyRun:
 
         def load_lists_and_bitmaps() -> None:
             self._lists.publish(datelist_step(old_lists, activity, BROWSER_DATES, day), day)
-            self._bitmaps.publish(flagged_bitmaps(self._lists.read(day)), day)
+            self._bitmaps.publish(flagged_bitmaps(self._lists.read(day)), day, known_unique=True)
 
         def load_lifecycle() -> None:
             self._lifecycle.publish(lifecycle_step(old_lifecycle, user_days, HIT.user, day), day)
@@ -125,7 +134,7 @@ def web_daily_run(
     """Load date lists, bitmaps and lifecycle snapshots for a range of days, and count them.
 
     The run stops after every ``days_per_pass`` days and resumes from what is stored, just as it
-    does after a failure. That bounds the activity staged at a time when catching up a long range.
+    does after a failure.
     """
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be positive")

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapweave.functions import named
+from snapweave.functions.times import wall_clock
 from snapweave.operators.combine import union_all
 from snapweave.operators.dashboard import (
     LEVEL,
@@ -26,25 +28,27 @@ from snapweave.plans.web.inputs import (
     read_hits,
     received_before,
 )
-from snapweave.sources.warehouse import Table, TableSpec, Warehouse
+from snapweave.scratch import save
+from snapweave.sources.warehouse import ConstraintViolation, Table, TableSpec, Warehouse
 
 GRAINS = together_and_alone(DEVICE_COLUMNS)
 LEVELS = tuple(map(level_name, GRAINS))
 CELL = (LEVEL, *DEVICE_COLUMNS)
 CELL_SCHEMA = ", ".join(f"{name} string" for name in CELL)
 
+# Each cell knows when the newest of its hits was received, and so the table what it covers.
 DEVICE_HITS_DASHBOARD = TableSpec(
     "device_hits_dashboard",
-    f"{CELL_SCHEMA}, number_of_hits bigint",
+    f"{CELL_SCHEMA}, number_of_hits bigint, last_received timestamp_ntz",
     partition_by=(LEVEL,),
     key=CELL,
     labels={LEVEL: LEVELS},
 )
 
-# Adding to counts in place could not be repeated safely, so each delivery makes a new version.
+# Adding to counts in place could not be repeated safely, so a merge is first stored here.
 DEVICE_HITS_BY_DELIVERY = TableSpec(
     "device_hits_by_delivery",
-    f"{CELL_SCHEMA}, previous_hits bigint, added_hits bigint, number_of_hits bigint, delivery int",
+    f"{DEVICE_HITS_DASHBOARD.schema}, previous_hits bigint, span string, delivery int",
     partition_by=("delivery",),
     key=(*CELL, "delivery"),
     labels={LEVEL: LEVELS},
@@ -54,19 +58,44 @@ DEVICE_HITS_BY_DELIVERY = TableSpec(
 def hits_by_device(
     hits: DataFrame, devices: DataFrame, grains: Sequence[Grain] = GRAINS
 ) -> DataFrame:
-    """``number_of_hits`` of listed devices at each grain.
+    """``number_of_hits`` of listed devices at each grain, and when they were received.
 
     Hits are counted per device first, so the join and the grains see devices, not hits.
     """
-    counts = hits.groupBy("device_id").count()
-    per_device = enrich_events(counts, devices, "device_id", DEVICE_COLUMNS)
-    return dashboard_grouping_sets(per_device, grains, number_of_hits=F.sum("count"))
+    extremes = {"first_received": F.min, "last_received": F.max}
+    times = {name: pick("received_at") for name, pick in extremes.items()}
+    counts = hits.groupBy("device_id").agg(F.count("*").alias("count"), *named(times))
+    return dashboard_grouping_sets(
+        enrich_events(counts, devices, "device_id", DEVICE_COLUMNS),
+        grains,
+        number_of_hits=F.sum("count"),
+        **{name: pick(name) for name, pick in extremes.items()},
+    )
 
 
 def _from_sources(spark: SparkSession, source_dir: str, grains: Sequence[Grain]) -> DataFrame:
     return hits_by_device(read_hits(spark, source_dir), read_devices(spark, source_dir), grains)
 
 
+def _counts(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, "number_of_hits")
+
+
+def _serve(tables: Warehouse, delivery: int) -> None:
+    merges = tables.table(DEVICE_HITS_BY_DELIVERY)
+    tables.table(DEVICE_HITS_DASHBOARD).publish(merges.read(delivery), *LEVELS, known_unique=True)
+    merges.mark(f"served_{delivery}")
+
+
+def _settled_dashboard(tables: Warehouse) -> Table:
+    """The dashboard table, after a merge that was stopped has been completed."""
+    merges = tables.table(DEVICE_HITS_BY_DELIVERY)
+    for delivery in merges.partitions():
+        if not merges.is_marked(f"served_{delivery}"):
+            _serve(tables, int(delivery))
+    return tables.table(DEVICE_HITS_DASHBOARD)
+
+
 def web_events_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach system, device type and browser to every hit whose device is listed."""
     hits = read_hits(spark, source_dir).drop("received_at")
@@ -77,41 +106,48 @@ def device_dashboard_build(
     spark: SparkSession, source_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Store the hits for the three device columns together and for each alone, busiest first."""
-    dashboard = Warehouse(spark, warehouse).table(DEVICE_HITS_DASHBOARD)
+    dashboard = _settled_dashboard(Warehouse(spark, warehouse))
     dashboard.publish(_from_sources(spark, source_dir, GRAINS), *LEVELS)
-    return dashboard.read().orderBy(F.desc("number_of_hits"))
+    return _counts(dashboard.read()).orderBy(F.desc("number_of_hits"))
 
 
 def device_dashboard_slice(
     spark: SparkSession, source_dir: str, *, level: str = LEVELS[0], warehouse: str | None = None
 ) -> DataFrame:
-    """Read one grain of the stored dashboard, building the table first if there is none."""
-    dashboard = Warehouse(spark, warehouse).table(DEVICE_HITS_DASHBOARD)
-    if dashboard.is_empty():
+    """Read one grain of the stored dashboard, building the table first unless it is complete."""
+    dashboard = _settled_dashboard(Warehouse(spark, warehouse))
+    if not all(map(dashboard.has, LEVELS)):
         dashboard.publish(_from_sources(spark, source_dir, GRAINS), *LEVELS)
-    return dashboard.read(level)
+    return _counts(dashboard.read(level))
 
 
 def device_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count hits for all eight combinations of the three device columns."""
-    return _from_sources(spark, source_dir, cube(DEVICE_COLUMNS))
+    return _counts(_from_sources(spark, source_dir, cube(DEVICE_COLUMNS)))
 
 
 def device_dashboard_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count hits from system down to device type and browser, with subtotals."""
-    return _from_sources(spark, source_dir, rollup(DEVICE_COLUMNS))
+    return _counts(_from_sources(spark, source_dir, rollup(DEVICE_COLUMNS)))
 
 
-def _add_delivery(versions: Table, previous: DataFrame, added: DataFrame, delivery: int) -> None:
-    parts = {"previous_hits": previous, "added_hits": added}
-    merged = (
-        union_all(rows.select(*CELL, F.col("number_of_hits").alias(n)) for n, rows in parts.items())
-        .fillna(0)
-        .groupBy(*CELL)
-        .agg(*(F.sum(name).alias(name) for name in parts))
-        .withColumn("number_of_hits", F.col("previous_hits") + F.col("added_hits"))
-    )
-    versions.publish(merged.withColumn("delivery", F.lit(delivery)), delivery)
+def _uncounted(
+    stored: DataFrame, hits: DataFrame, devices: DataFrame, received_from: datetime
+) -> DataFrame:
+    """The cells of the ``hits`` after those ``stored``, which must begin at ``received_from``."""
+    per_level = stored.groupBy(LEVEL).agg(F.max("last_received").alias("end"))
+    ends = [row["end"] for row in per_level.select("end").distinct().collect()]
+    if len(ends) > 1:
+        raise ConstraintViolation("a build of the dashboard was stopped; run it again first")
+    if ends and ends[0] >= received_from:
+        raise ConstraintViolation(f"the dashboard already counts hits received up to {ends[0]}")
+    if ends:
+        hits = hits.where(F.col("received_at") > wall_clock(ends[0]))
+    too_early = F.min("first_received") < wall_clock(received_from)
+    added = save(hits_by_device(hits, devices), gap=too_early)
+    if added.figures["gap"]:
+        raise ConstraintViolation(f"hits received before {received_from} are not counted yet")
+    return added.rows
 
 
 def device_dashboard_merge(
@@ -125,22 +161,36 @@ def device_dashboard_merge(
 ) -> DataFrame:
     """Add a delivery of hits to the stored dashboard without recounting the earlier ones.
 
-    Deliveries are numbered consecutively; this one holds the hits received from ``received_from``
-    on and before ``received_until``. Replaying it rewrites its own version of the table.
+    The delivery holds the hits received from ``received_from`` on and before ``received_until``.
+    It is refused if it overlaps what the dashboard counts, or would skip hits. Replaying its number
+    changes nothing and returns the same rows.
     """
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
-    earlier = received_before(received_from)
-    versions = Warehouse(spark, warehouse).table(DEVICE_HITS_BY_DELIVERY)
-    if versions.is_empty():
-        history = hits_by_device(hits.where(earlier), devices)
-        _add_delivery(versions, versions.read(), history, delivery - 1)
-
-    new_hits = hits.where(~earlier)
-    if received_until is not None:
-        new_hits = new_hits.where(received_before(received_until))
-    added = hits_by_device(new_hits, devices)
-    _add_delivery(versions, versions.read(delivery - 1), added, delivery)
-    return versions.read(delivery).drop("delivery")
+    tables = Warehouse(spark, warehouse)
+    dashboard, merges = _settled_dashboard(tables), tables.table(DEVICE_HITS_BY_DELIVERY)
+    span = F.lit(f"{received_from} to {received_until or 'the end'}").alias("span")
+    if not merges.has(delivery):
+        if not all(map(dashboard.has, LEVELS)):
+            earlier = hits.where(received_before(received_from))
+            dashboard.publish(hits_by_device(earlier, devices), *LEVELS)
+        if received_until is not None:
+            hits = hits.where(received_before(received_until))
+        stored = dashboard.read().withColumn("previous_hits", F.col("number_of_hits"))
+        merged = (
+            union_all([stored, _uncounted(stored, hits, devices, received_from)])
+            .groupBy(*CELL)
+            .agg(
+                F.sum("number_of_hits").alias("number_of_hits"),
+                F.zeroifnull(F.sum("previous_hits")).alias("previous_hits"),
+                F.max("last_received").alias("last_received"),
+            )
+        )
+        merges.publish(merged.select("*", span, F.lit(delivery).alias("delivery")), delivery)
+        _serve(tables, delivery)
+    elif other := merges.read(delivery).where(F.col("span") != span).first():
+        raise ConstraintViolation(f"delivery {delivery} was that from {other['span']}")
+    added = (F.col("number_of_hits") - F.col("previous_hits")).alias("added_hits")
+    return merges.read(delivery).select(*CELL, "previous_hits", added, "number_of_hits")
 
 
 JOBS = (

@@ -74,7 +74,8 @@ def growth_accounting_backfill(
     """Store every day of the lifecycle table in one pass, and return the table."""
     activity = with_text_user(user_activity(read_hits(spark, source_dir)))
     table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    table.publish(lifecycle_backfill(activity, HIT.user, last_day, first_day))
+    snapshots = lifecycle_backfill(activity, HIT.user, last_day, first_day)
+    table.backfill(snapshots, from_the_start=first_day is None)
     return table.read().withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
@@ -111,9 +112,8 @@ def growth_late_repair(
     """
     hits = read_hits(spark, source_dir)
     table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    if table.is_empty():
-        on_time = with_text_user(user_activity(hits.where(~is_late())))
-        table.publish(lifecycle_backfill(on_time, HIT.user, last_day))
+    on_time = with_text_user(user_activity(hits.where(~is_late())))
+    table.load_once(lambda: lifecycle_backfill(on_time, HIT.user, last_day), regroup=False)
     late = with_text_user(user_activity(hits.where(is_late())))
 
     def shown(side: str) -> list[Column]:
@@ -143,6 +143,8 @@ def growth_weekly_summary(
     """Account for growth by calendar week, with users gained per user lost as ``quick_ratio``.
 
     Weeks begin on Monday. Unlike the rolling weekly state, this shows who churned from a week.
+    A week that ``last_day`` cuts short has fewer ``days_observed`` and no ratio, because those who
+    seem to have churned may still come.
     """
     monday = F.trunc(ACTIVITY_DATE, "week").alias(ACTIVITY_DATE)
     weeks = up_to(dated(read_hits(spark, source_dir)), last_day).select(HIT.user, monday).distinct()
@@ -150,7 +152,9 @@ def growth_weekly_summary(
     return (
         growth_summary(weeks, HIT.user, last_day, period_days=7)
         .withColumnRenamed("date", "week")
-        .withColumn("quick_ratio", F.try_divide(gained, "n_churned"))
+        .withColumn("days_observed", F.least(F.datediff(F.lit(last_day), "week") + 1, F.lit(7)))
+        .withColumn("is_complete", F.col("days_observed") == 7)
+        .withColumn("quick_ratio", F.when(F.col("is_complete"), F.try_divide(gained, "n_churned")))
     )
 
 

@@ -48,7 +48,8 @@ GROUP BY date
 GROWTH_WEEKLY_SUMMARY = f"""
 WITH {LIFECYCLE},
 weeks AS (
-    SELECT user_id, date_trunc('week', date)::DATE AS week, bool_or(active) AS active
+    SELECT user_id, date_trunc('week', date)::DATE AS week, bool_or(active) AS active,
+        max(date) AS last_day
     FROM lifecycle
     GROUP BY ALL
 )
@@ -60,7 +61,9 @@ SELECT week,
     count(*) FILTER (NOT active AND NOT was_active) AS n_stale,
     count(*) FILTER (active) AS active_users,
     n_new + n_resurrected - n_churned AS net_growth,
-    (n_new + n_resurrected) / nullif(n_churned, 0) AS quick_ratio
+    (max(last_day) - week + 1)::INT AS days_observed,
+    days_observed = 7 AS is_complete,
+    if(is_complete, (n_new + n_resurrected) / nullif(n_churned, 0), NULL) AS quick_ratio
 FROM (SELECT *, lag(active) OVER (PARTITION BY user_id ORDER BY week) AS was_active FROM weeks)
 GROUP BY week
 """

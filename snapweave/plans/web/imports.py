@@ -93,9 +93,8 @@ def web_events_import(
         raise ValueError("deliveries are numbered from 1")
     tables = Warehouse(spark, warehouse)
     events, quarantine = tables.table(WEB_EVENTS), tables.table(QUARANTINE)
-    if events.is_empty():
-        stamp = {"event_date": day_of("event_time"), "delivery": F.lit(_FIRST_COPY)}
-        events.publish(read_hits(spark, source_dir).withColumns(stamp))
+    stamp = {"event_date": day_of("event_time"), "delivery": F.lit(_FIRST_COPY)}
+    events.load_once(lambda: read_hits(spark, source_dir).withColumns(stamp))
 
     lines = read_source(spark, source_dir, "web_event_imports")
     broken = lines.withColumn("reason", _fault()).where(F.col("reason").isNotNull())

@@ -2,13 +2,14 @@
 
 Spark stages a write and then moves each finished partition into place, so a partition that is
 present is complete, and a failed job publishes nothing. That takes one writer per table and a
-file system that renames a folder atomically.
+file system that renames a folder atomically. An application can still die between two partitions,
+so a load of many leaves a *mark* when it has ended.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapweave.folders import Folder
+from snapweave.operators.combine import union_all
 from snapweave.operators.constraints import enforce
+from snapweave.operators.graph import EDGE_KEY, VERTEX_KEY
 from snapweave.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,11 @@ _FEW_PARTITIONS = 4
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_LOADED = "loaded"
+
 
 class ConstraintViolation(ValueError):
-    """Rows broke a table's key or label set, so none of them were published."""
+    """Rows broke a rule of a table, such as its key or labels, so none were published."""
 
 
 class MissingPartition(LookupError):
@@ -57,6 +62,22 @@ class TableSpec:
     labels: Mapping[str, Collection] = field(default_factory=dict)
 
 
+def graph_tables(
+    prefix: str, vertex_types: Collection[str], edge_types: Collection[str]
+) -> tuple[TableSpec, TableSpec]:
+    """The tables ``<prefix>vertices`` and ``<prefix>edges`` of a property graph, by type."""
+
+    def table(name: str, key: tuple[str, ...], **labels: Collection[str]) -> TableSpec:
+        schema = ", ".join(f"{column} string" for column in (*key, "properties"))
+        return TableSpec(prefix + name, schema, partition_by=key[-1:], key=key, labels=labels)
+
+    ends = {"subject_type": vertex_types, "object_type": vertex_types}
+    return (
+        table("vertices", VERTEX_KEY, type=vertex_types),
+        table("edges", EDGE_KEY, **ends, edge_type=edge_types),
+    )
+
+
 class Table:
     """A table in a warehouse. It need not exist yet, and then reads as empty."""
 
@@ -111,14 +132,71 @@ class Table:
         if self.is_empty():
             self.publish(build(), value)
 
-    def publish(self, rows: DataFrame, *values: PartitionValue) -> list[PartitionValue]:
+    def mark(self, name: str) -> None:
+        """Record that something has been done to the table."""
+        (self.folder / f"_{name}").create()
+
+    def is_marked(self, name: str) -> bool:
+        return (self.folder / f"_{name}").exists()
+
+    def load_once(
+        self, build: Callable[[], DataFrame], *at_least: PartitionValue, regroup: bool = True
+    ) -> None:
+        """Give the table its history, unless such a load has ended before.
+
+        Partitions that are stored stay as they are, so a load that was stopped is completed. Those
+        named by ``at_least`` are stored even without rows.
+        """
+        if self.is_marked(_LOADED):
+            return
+        rows = build()
+        if stored := list(self.partitions()):
+            name = F.coalesce(F.col(self._partition_column).cast("string"), F.lit(_NULL_PARTITION))
+            rows = rows.where(~name.isin(stored))
+        self.publish(rows, regroup=regroup)
+        for value in at_least:
+            if not self.has(value):
+                self._publish_empty(value)
+        self.mark(_LOADED)
+
+    def backfill(self, snapshots: DataFrame, *, from_the_start: bool) -> None:
+        """Publish snapshots of many periods where they were made, a file per task and period.
+
+        They are many times the size of the facts behind them, so they are not shuffled again.
+        """
+        self.publish(snapshots, regroup=False)
+        if from_the_start:
+            self.mark(_LOADED)
+
+    def history_through(self, period: int) -> DataFrame | None:
+        """The partitions of all periods from the very first, or None unless all are stored."""
+        stored = set(map(int, self.partitions()))
+        wanted = range(min(stored | {period}), period + 1)
+        return self.read(*wanted) if self.is_marked(_LOADED) and stored >= set(wanted) else None
+
+    def publish_parts(self, parts: Iterable[DataFrame], *values: PartitionValue) -> None:
+        """``publish`` frames that share no partition. Each one's key is checked where it lies."""
+        unique = union_all(enforce(part, unique=self.spec.key) for part in parts)
+        self.publish(unique, *values, known_unique=True)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        *values: PartitionValue,
+        regroup: bool = True,
+        known_unique: bool = False,
+    ) -> list[PartitionValue]:
         """Check ``rows``, replace just the partitions that they fall in, and return those.
 
         ``values`` names the partitions being published. Then a row of any other is refused, and
         one that gets no rows is stored as empty, since a quiet day has still been loaded.
+
+        With ``regroup``, rows for many partitions are shuffled so that they make few files.
+        ``known_unique`` skips the search for repeated keys in rows that have passed it before.
         """
-        rows = self._checked(rows, values)
-        if not 0 < len(values) <= _FEW_PARTITIONS or len(self.spec.partition_by) > 1:
+        rows = self._checked(rows, values, known_unique)
+        many = not 0 < len(values) <= _FEW_PARTITIONS or len(self.spec.partition_by) > 1
+        if regroup and many:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         written = Observation()
         partitions = F.collect_set(self._partition_column).alias("values")
@@ -139,9 +217,11 @@ class Table:
         )
         return filled
 
-    def _checked(self, rows: DataFrame, values: tuple[PartitionValue, ...]) -> DataFrame:
+    def _checked(
+        self, rows: DataFrame, values: tuple[PartitionValue, ...], known_unique: bool
+    ) -> DataFrame:
         labels = dict(self.spec.labels)
-        unique = list(self.spec.key)
+        unique = [] if known_unique else list(self.spec.key)
         if values:
             labels[self._partition_column] = values
         if len(values) == 1 and len(unique) > 1:

@@ -12,10 +12,12 @@ import pytest
 from snapweave.operators.network.absorption import reach_probabilities
 from snapweave.operators.network.communities import label_propagation
 from snapweave.operators.network.components import connected_components
+from snapweave.operators.network.distances import shortest_distances
 from snapweave.operators.network.triangles import triangle_counts
-from snapweave.plans.games.embeddings import player_graph_embeddings
+from snapweave.plans.games.embeddings import player_graph_embeddings, similar_players
 from snapweave.plans.games.graph_model import pair_edges, player_vertices
 from snapweave.plans.games.graph_queries import graph_team_scoring_rates
+from snapweave.scratch import save
 from snapweave.sources.raw import SCHEMAS
 from tests.brute_force import area_under_curve, players_met, propagated_labels
 from tests.compare import rows_of, sql_rows
@@ -119,7 +121,7 @@ def test_reach_through_a_robot_loop_a_faint_trail_and_a_dead_end(spark):
     moves += [("a", "b", 1), ("a", None, 999), ("b", "goal", 1), ("b", None, 999), ("b", "b", 5)]
     moves += [("dead", "end", 500), ("end", "dead", 499), ("end", None, 1), ("goal", "dead", 1)]
     rows = frame(spark, "step string, next_step string, n_moves bigint", moves)
-    chances = dict(rows_of(reach_probabilities(rows, "goal", core_size=2), "step", "probability"))
+    chances = dict(rows_of(reach_probabilities(rows, "goal"), "step", "probability"))
     expected = {"goal": 1, "b": 1e-3, "a": 1e-6, "pong": 5e-7, "ping": 5e-7, "dead": 0, "end": 0}
     assert chances == pytest.approx(expected, rel=1e-3, abs=0)
 
@@ -129,11 +131,53 @@ def test_reach_along_a_trail_of_hundreds_of_pages(spark):
     moves = [(page, onward, 99) for page, onward in pairwise([*pages, "goal"])]
     moves += [(page, None, 1) for page in [*pages, "goal"]]
     rows = frame(spark, "step string, next_step string, n_moves bigint", moves)
-    chances = dict(rows_of(reach_probabilities(rows, "goal", core_size=4), "step", "probability"))
+    chances = dict(rows_of(reach_probabilities(rows, "goal"), "step", "probability"))
     expected = {page: 0.99**left for left, page in enumerate(["goal", *reversed(pages)])}
     assert chances == pytest.approx(expected, rel=1e-3)
 
 
+def _reach(spark, walk: list[str | None]) -> dict[str, float]:
+    moves = [(*move, count) for move, count in Counter(pairwise(walk)).items() if move[0]]
+    rows = frame(spark, "step string, next_step string, n_moves bigint", moves)
+    return dict(rows_of(reach_probabilities(rows, "goal"), "step", "probability"))
+
+
+def test_reach_after_a_crawl_over_thousands_of_pages(spark):
+    crawl = random.Random(0).choices([f"page {number}" for number in range(2000)], k=20_000)
+    expected = dict.fromkeys([*crawl, "goal"], 1)
+    assert _reach(spark, [*crawl, "goal", None]) == pytest.approx(expected, rel=1e-3)
+
+
+def test_reach_along_a_trail_that_is_walked_both_ways(spark):
+    pages = [str(number) for number in range(1, 300)]
+    chances = _reach(spark, [*pages, "goal", *reversed(pages), None])
+    expected = {"goal": 1} | {page: int(page) / 300 for page in pages}
+    assert chances == pytest.approx(expected, rel=1e-3)
+
+
+def test_distances_along_a_chain_behind_a_crowd(spark):
+    crowd = spark.range(50_000).selectExpr("id AS node", "-1 AS film")
+    chain = spark.range(40).selectExpr("49999 + (id + 1) div 2 AS node", "id div 2 AS film")
+    source = spark.range(1).toDF("node")
+    reached = shortest_distances(save(crowd.union(chain)), "film", source)
+    assert rows_of(reached.groupBy("distance", "via").count()) == [
+        (0, None, 1),
+        (1, 0, 49_999),
+        *((step + 2, 49_999 + step, 1) for step in range(20)),
+    ]
+
+
+def test_similar_players_are_the_nearest_stored_vectors(spark, sample_dir, empty_dir, warehouse):
+    learned = player_graph_embeddings(spark, sample_dir, warehouse=warehouse)
+    vectors = dict(rows_of(learned, "player_id", "embedding"))
+    found = similar_players(spark, empty_dir, warehouse=warehouse).collect()
+    own = vectors.pop(found[0].similar_to)
+    nearest = sorted(vectors, key=lambda player: (-np.dot(vectors[player], own), player))[:10]
+    assert [(row.player_id, row.similarity) for row in found] == [
+        (player, pytest.approx(np.dot(vectors[player], own))) for player in nearest
+    ]
+
+
 def test_embeddings_foresee_who_meets_in_held_out_games(spark, sample_dir, tmp_path):
     tables = {
         "game_details": sql_rows("FROM game_details WHERE game_id % 3 > 0", sample_dir),

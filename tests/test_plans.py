@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date
 from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from snapweave.catalog import all_jobs
 from snapweave.operators.activity import datelist_step
+from snapweave.operators.combine import union_all
 from snapweave.operators.constraints import enforce
+from snapweave.plans.games.graph_model import EDGE_TYPES, EDGES, derive
 from snapweave.plans.web.activity import (
     BROWSER_DATES,
     USER_DEVICES_CUMULATED,
@@ -20,7 +23,9 @@ from snapweave.plans.web.activity import (
     flagged_bitmaps,
 )
 from snapweave.plans.web.inputs import with_text_user
-from tests.tables import frame
+from snapweave.settings import ROWS_PER_PART, shuffle_width
+from tests.compare import assert_matches_sql, expected_sql
+from tests.tables import file_stamps, frame
 
 JOBS = all_jobs()
 
@@ -35,6 +40,19 @@ def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The frames that are written during a test, by their path."""
+    frames, parquet = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames[path] = writer._df
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return frames
+
+
 @pytest.fixture
 def date_lists(spark):
     day = date(2023, 1, 30)
@@ -67,8 +85,67 @@ def test_only_needed_columns_are_read(spark, sample_dir, name, columns):
         ("funnel_ordered_steps", "In(url"),
     ],
 )
-def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
-    assert pushed in plan_of(JOBS[name](spark, sample_dir))
+def test_filters_reach_the_scan(spark, sample_dir, written, name, pushed):
+    result = JOBS[name](spark, sample_dir)
+    assert any(pushed in plan_of(rows) for rows in [result, *written.values()])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "signup_funnel_report",
+        "signup_funnel_narrowed",
+        "event_sequence_pairs",
+        "funnel_ordered_steps",
+        "web_sessions",
+    ],
+)
+@pytest.mark.parametrize("rows_per_part", [50, 500_000])
+def test_the_hits_are_scanned_at_most_twice(spark, awkward_dir, written, name, rows_per_part):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_PART.name, rows_per_part)
+    result = JOBS[name](session, awkward_dir)
+    plans = "".join(map(plan_of, [result, *written.values()]))
+    assert 1 <= plans.count("web_events.parquet") <= 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "players_cumulative_backfill",
+        "actors_cumulative_backfill",
+        "user_datelist_backfill",
+        "growth_accounting_backfill",
+    ],
+)
+def test_a_backfill_is_not_shuffled_after_it_fans_out(spark, awkward_dir, warehouse, written, name):
+    JOBS[name](spark, awkward_dir, warehouse=warehouse)
+    ((path, snapshots),) = written.items()
+    after_fan_out, _ = plan_of(snapshots).split("Generate", 1)
+    assert "Exchange" not in after_fan_out
+    files = Counter(name.split("/")[0] for name in file_stamps(path))
+    assert max(files.values()) <= shuffle_width(spark)
+
+
+def test_the_key_check_of_the_graph_adds_no_shuffle(spark, awkward_dir, warehouse, written):
+    JOBS["graph_build"](spark, awkward_dir, warehouse=warehouse)
+    unchecked = union_all(derive(spark, awkward_dir, EDGES, EDGE_TYPES))
+    assert shuffles(written[f"{warehouse}/edges"]) == shuffles(unchecked)
+
+
+def test_scoring_rates_gather_no_lists(spark, sample_dir):
+    assert "collect_" not in plan_of(JOBS["graph_team_scoring_rates"](spark, sample_dir))
+
+
+def test_career_questions_on_a_stored_snapshot_group_nothing(
+    spark, awkward_dir, empty_dir, warehouse
+):
+    JOBS["players_cumulative_backfill"](spark, awkward_dir, warehouse=warehouse)
+    sorts = {"star_scoring_growth": 1, "player_first_latest_season": 0, "player_history_unnest": 0}
+    for name, expected in sorts.items():
+        answer = JOBS[name](spark, empty_dir, warehouse=warehouse)
+        assert shuffles(answer) == expected
+        assert_matches_sql(answer, expected_sql(JOBS[name]), awkward_dir)
 
 
 @pytest.mark.parametrize(

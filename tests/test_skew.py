@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -61,8 +61,8 @@ def test_tiles_give_every_pair_once(strained_spark, monkeypatch, broadcast_group
     sizes = [1, 11, 20]
     members = [(size, member) for size in sizes for member in range(size)]
     pairs = tiled_pairs(frame(strained_spark, "team int, id int", members), ["team"], "id")
-    expected = [(size, *pair) for size in sizes for pair in product(range(size), repeat=2)]
-    assert rows_of(pairs, "team", "a.id", "b.id") == expected
+    expected = [(size, *pair) for size in sizes for pair in combinations(range(size), 2)]
+    assert rows_of(pairs, "team", "b.id", "a.id") == expected
 
 
 def test_a_hot_join_key_is_spread(wide_spark):
@@ -87,17 +87,27 @@ def test_more_heavy_groups_than_can_be_broadcast_are_all_split(wide_spark, monke
 
 
 def test_the_pairs_of_a_hot_group_are_spread(wide_spark):
-    _assert_balanced(tiled_pairs(_half_on_one_key(wide_spark, 1000), ["key"], "id"), 500**2 + 500)
-
-
-def test_a_hot_user_day_is_spread(wide_spark):
+    _assert_balanced(tiled_pairs(_half_on_one_key(wide_spark, 1000), ["key"], "id"), 250 * 499)
+
+
+@pytest.mark.parametrize(
+    ("url", "seconds", "pairs"),
+    [
+        ("'/'", "2 * id", 10_000 * 19_999),
+        ("'/'", "decimal(id) / 1000000", 10_000 * 19_999),
+        ("string(id)", "id div 39998", 19_999),
+    ],
+    ids=["steady", "burst", "equal times"],
+)
+def test_a_hot_user_day_is_spread(wide_spark, url, seconds, pairs):
     events = _half_on_one_key(wide_spark, 40_000).selectExpr(
         "key AS user_id",
-        "'/' AS url",
-        "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 2 SECOND AS event_time",
+        f"{url} AS url",
+        f"TIMESTAMP_NTZ '2023-01-01' + ({seconds}) * INTERVAL 1 SECOND AS event_time",
     )
     counted = look_ahead(events, HIT, later=(F.sum, F.lit(1)))
     _assert_balanced(counted.where(F.col("later") > 0), 20_000 - 1)
+    assert counted.agg(F.sum("later")).first()[0] == pairs
 
 
 def test_adaptive_execution_splits_a_hub_in_a_graph_hop(spark):
