@@ -1,28 +1,38 @@
 """Actor histories and player-to-team edges from streams of credits and box scores.
 
-A late row can undo an earlier result here, for instance by splitting a run. So a batch is added
-to a ledger, and the entities that it mentions are rebuilt from all of their rows with the same
-code as in the batch jobs.
+A late row can undo an earlier result here, for instance by splitting a run. What is needed to
+restate an entity therefore lies in Spark's state store under its key. A batch reads and rewrites
+only the entities that it mentions, and never goes back to earlier rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.operators.dedupe import dedupe_by_key
-from snapweave.operators.skew import lookup_join
-from snapweave.plans.films.actors import CREDIT_KEY, LATEST_YEAR, QUALITY, class_history
-from snapweave.plans.games.graph_model import team_totals
-from snapweave.sources.raw import SCHEMAS
+from snapweave.functions.arrays import array_sum
+from snapweave.functions.ordering import nulls_last
+from snapweave.functions.text import comma_joined
+from snapweave.operators.cumulative import cumulative_turning_points, mean_score
+from snapweave.operators.scd import scd2_backfill
+from snapweave.plans.films.actors import (
+    CLASS_HISTORY,
+    CREDIT_KEY,
+    FILMOGRAPHY,
+    LATEST_YEAR,
+    QUALITY,
+)
 from snapweave.sources.warehouse import TableSpec
 from snapweave.streaming.runner import BATCHES, StreamRunner
 from snapweave.streaming.sinks import Ledger, UpsertTable
 
-RECEIVED_CREDITS = TableSpec(
-    "received_credits", f"{SCHEMAS['actor_films']}, batch int", partition_by=("batch",)
+# Every revision of an actor's year. The one with the most credits is the latest.
+ACTOR_YEARS = TableSpec(
+    "actor_years",
+    "actorid string, release_year int, n_credits bigint, rating double, batch int",
+    partition_by=("batch",),
 )
 
 CURRENT_ACTORS_SCD = TableSpec(
@@ -36,10 +46,6 @@ CURRENT_ACTORS_SCD = TableSpec(
     labels={"quality_class": QUALITY.labels},
 )
 
-RECEIVED_LINES = TableSpec(
-    "received_box_scores", f"{SCHEMAS['game_details']}, batch int", partition_by=("batch",)
-)
-
 CURRENT_PLAYS_FOR = TableSpec(
     "current_plays_for",
     """
@@ -50,25 +56,22 @@ CURRENT_PLAYS_FOR = TableSpec(
     key=("player_id", "team_id", "version"),
 )
 
+_BY_YEAR = replace(FILMOGRAPHY, attributes=(), entry=("rating",), entry_order=())
 
-def _keep_current(
-    runner: StreamRunner,
-    stream: DataFrame,
-    received: TableSpec,
-    result: TableSpec,
-    entity: list[str],
-    build: Callable[[DataFrame], DataFrame],
-) -> tuple[Ledger, UpsertTable]:
-    ledger = Ledger(runner.tables.table(received))
-    table = UpsertTable(runner.tables.table(result), entity)
 
-    def rebuild_touched(rows: DataFrame, batch: int) -> None:
-        ledger.append(rows, batch)
-        touched = rows.select(*entity).distinct()
-        table.upsert(build(lookup_join(ledger.read(), touched, entity, "left_semi")), batch)
+def _least_of_each(items: str, key: str) -> Column:
+    """Of a sorted array of structs that begin with the field ``key``, the first of each value."""
+    return F.filter(items, lambda item, place: ~item[key].eqNullSafe(F.get(items, place - 1)[key]))
 
-    runner.run(stream, rebuild_touched)
-    return ledger, table
+
+def _latest_years(revisions: DataFrame) -> DataFrame:
+    """Each actor's ``years``, from ``ACTOR_YEARS`` as a table or as a stream."""
+    revision = F.struct("release_year", -F.col("n_credits"), "rating")
+    return (
+        revisions.groupBy("actorid")
+        .agg(F.sort_array(F.collect_set(revision)).alias("years"))
+        .withColumn("years", _least_of_each("years", "release_year"))
+    )
 
 
 def stream_actors_scd(
@@ -79,33 +82,60 @@ def stream_actors_scd(
     batches: int = BATCHES,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Keep the type-2 actor history through ``year`` current, with credits in any order."""
-    runner = StreamRunner(spark, "actors_scd", warehouse)
-    credits = runner.read(source_dir, "actor_films", batches, arrival="filmid")
-
-    def runs(rows: DataFrame) -> DataFrame:
-        return class_history(rows.dropDuplicates(CREDIT_KEY), year)
+    """Keep the type-2 actor history through ``year`` current, with credits in any order.
 
-    ledger, table = _keep_current(
-        runner, credits, RECEIVED_CREDITS, CURRENT_ACTORS_SCD, ["actorid"], runs
+    One stream totals the credits per actor and year, and a second gathers those totals per actor.
+    An actor's credits are thus never gathered, however many they are.
+    """
+    totalling = StreamRunner(spark, "actor_years", warehouse)
+    tables = totalling.tables
+    revisions = Ledger(tables.table(ACTOR_YEARS))
+    totals = (
+        totalling.read(source_dir, "actor_films", batches, arrival="filmid")
+        .where(F.col("release_year").isNotNull())
+        .dropDuplicates(CREDIT_KEY)
+        .groupBy("actorid", "release_year")
+        .agg(F.count("*").alias("n_credits"), mean_score("rating").alias("rating"))
     )
-    table.roll_forward("current_year", year, lambda _: runs(ledger.read()))
-    return table.read().where(F.col("current_year") == year).drop("current_year")
+    totalling.run(totals, revisions.append)
+
+    def runs(actors: DataFrame) -> DataFrame:
+        years = actors.select("actorid", F.inline("years"))
+        return scd2_backfill(cumulative_turning_points(years, _BY_YEAR, year), CLASS_HISTORY, year)
+
+    restating = StreamRunner(spark, "actor_runs", tables.folder.path)
+    history = UpsertTable(tables.table(CURRENT_ACTORS_SCD), ["actorid"])
+    changed = _latest_years(restating.follow(tables.table(ACTOR_YEARS)))
+    restating.run(changed, lambda actors, batch: history.upsert(runs(actors), batch))
+    history.roll_forward("current_year", year, lambda _: runs(_latest_years(revisions.read())))
+    return history.read().where(F.col("current_year") == year).drop("current_year")
 
 
 def stream_plays_for_upsert(
     spark: SparkSession, source_dir: str, *, batches: int = BATCHES, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep player-to-team totals current; of conflicting lines the least counts, even if late."""
-    runner = StreamRunner(spark, "plays_for", warehouse)
+    """Keep player-to-team totals current; of conflicting lines the least counts, even if late.
+
+    An edge's state is its distinct lines, and so grows as its ``list_of_games`` does.
+    """
+    runner = StreamRunner(spark, "plays_for_lines", warehouse)
     lines = runner.read(source_dir, "game_details", batches, arrival="game_id")
     edge = ["player_id", "team_id"]
-
-    def totals(rows: DataFrame) -> DataFrame:
-        measures = (total.alias(name) for name, total in team_totals().items())
-        return dedupe_by_key(rows, [*edge, "game_id"]).groupBy(*edge).agg(*measures)
-
-    _, table = _keep_current(runner, lines, RECEIVED_LINES, CURRENT_PLAYS_FOR, edge, totals)
+    line = nulls_last(*(name for name in lines.columns if name not in edge))
+    totals = (
+        lines.groupBy(*edge)
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .withColumn("lines", _least_of_each("lines", "game_id"))
+        .select(
+            *edge,
+            F.size("lines").cast("bigint").alias("games_played_for_team"),
+            array_sum("lines.pts").alias("total_points"),
+            array_sum("lines.ast").alias("total_assists"),
+            comma_joined("lines.game_id").alias("list_of_games"),
+        )
+    )
+    table = UpsertTable(runner.tables.table(CURRENT_PLAYS_FOR), edge)
+    runner.run(totals, table.upsert)
     return table.read()
 
 

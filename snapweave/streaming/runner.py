@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapweave.folders import Folder
 from snapweave.functions import ColumnOrName
+from snapweave.settings import BYTES_PER_BATCH
 from snapweave.sources.raw import SCHEMAS, read_source, source_path
-from snapweave.sources.warehouse import Warehouse
+from snapweave.sources.warehouse import ConstraintViolation, Table, Warehouse
 
-# Into how many micro-batches a run divides the files that it finds.
+# Into how many micro-batches a run divides the data that it finds, unless those would be too large.
 BATCHES = 3
 
 _FILE_BYTES = 8 * 2**20
+_LANDED = "_landed"
 
 
 class StreamRunner:
@@ -31,7 +33,8 @@ class StreamRunner:
         """A raw table as a stream with its declared schema.
 
         A folder is followed in place, so files added to it reach the next run. A single file
-        cannot be followed; it is cut once into at least a file per batch, along ``arrival``.
+        cannot be followed; it is cut once into at least a file per batch, along ``arrival``, and
+        is refused if it changes afterwards.
         """
         if batches < 1:
             raise ValueError("batches must be positive")
@@ -39,25 +42,38 @@ class StreamRunner:
         if landing.is_file():
             pieces = max(batches, landing.size() // _FILE_BYTES)
             rows = read_source(self._spark, source_dir, table)
-            landing = self._land_once(rows.repartitionByRange(pieces, arrival))
-        files = self._spark.read.schema(SCHEMAS[table]).parquet(landing.path).inputFiles()
+            landing = self._land_once(landing, rows.repartitionByRange(pieces, arrival))
+        return self._files(landing, SCHEMAS[table], math.ceil(landing.size() / batches))
+
+    def follow(self, table: Table) -> DataFrame:
+        """A table that is only ever added to, as a stream."""
+        table.folder.create()
+        return self._files(table.folder, table.spec.schema, math.inf)
+
+    def _files(self, folder: Folder, schema: str, batch_bytes: float) -> DataFrame:
         return (
-            self._spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
+            self._spark.readStream.schema(schema)
+            .option("maxBytesPerTrigger", min(batch_bytes or 1, BYTES_PER_BATCH.get(self._spark)))
             # By default a file more than a week older than the newest one is skipped.
             .option("maxFileAge", "36500d")
-            .parquet(landing.path)
+            .parquet(folder.path)
         )
 
-    def _land_once(self, rows: DataFrame) -> Folder:
+    def _land_once(self, file: Folder, rows: DataFrame) -> Folder:
         """The folder that an earlier run finished writing, or else a new one with ``rows``."""
-        attempts = self._folder / "landing"
+        attempts, stamp = self._folder / "landing", f"{_LANDED}_{file.size()}_{file.modified()}"
         for name in attempts.names():
-            if (attempts / name / "_landed").exists():
+            marks = [entry for entry in (attempts / name).names() if entry.startswith(_LANDED)]
+            if marks == [stamp]:
                 return attempts / name
+            if marks:
+                raise ConstraintViolation(
+                    f"{file.path} has changed since it was streamed; deliver rows as new files in "
+                    "a folder, or use a new warehouse"
+                )
         folder = attempts / uuid.uuid4().hex
         rows.write.parquet(folder.path)
-        (folder / "_landed").create()
+        (folder / stamp).create()
         return folder
 
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None]) -> None:

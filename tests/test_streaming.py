@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from snapweave.sources.warehouse import TableSpec, Warehouse
+from snapweave.sources.warehouse import ConstraintViolation, TableSpec, Warehouse
 from snapweave.streaming import aggregates, entities, hits
 from snapweave.streaming.runner import StreamRunner
 from snapweave.streaming.sinks import UpsertTable
@@ -68,6 +69,39 @@ def test_time_moves_on_without_new_rows(spark, awkward_dir, warehouse, job, earl
     assert_matches_sql(job(spark, awkward_dir, warehouse=warehouse), expected_sql(job), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "result", "entity"),
+    [
+        (entities.stream_actors_scd, "actor_films", entities.CURRENT_ACTORS_SCD, "actorid"),
+        (entities.stream_plays_for_upsert, "game_details", entities.CURRENT_PLAYS_FOR, "player_id"),
+    ],
+    ids=["actors", "edges"],
+)
+def test_a_late_row_needs_no_earlier_file(spark, tmp_path, warehouse, job, table, result, entity):
+    rows = sorted(set(awkward_tables()[table]), key=lambda row: (row.count(None), str(row)))
+    source = tmp_path / "source"
+    write_file(source / f"{table}.parquet/early.parquet", table, rows[1:])
+    job(spark, str(source), warehouse=warehouse)
+    # All rows taken in so far are deliberately made unreadable.
+    for path in [*source.rglob("early.parquet"), *Path(warehouse).glob("*/batch=*/*.parquet")]:
+        path.write_bytes(b"unreadable")
+
+    write_file(source / f"{table}.parquet/late.parquet", table, rows[:1])
+    all_dir = write_tables(tmp_path / "all", **{table: rows})
+    assert_matches_sql(job(spark, str(source), warehouse=warehouse), expected_sql(job), all_dir)
+    restated = Warehouse(spark, warehouse).table(result).read(2)
+    assert restated.select(entity).distinct().count() == 1
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, warehouse):
+    events = [hit(1, "2023-01-05"), hit(2, "2023-01-05")]
+    source_dir = write_tables(tmp_path, web_events=events[:1])
+    hits.stream_event_dedupe(spark, source_dir, warehouse=warehouse)
+    write_tables(tmp_path, web_events=events)
+    with pytest.raises(ConstraintViolation, match="has changed"):
+        hits.stream_event_dedupe(spark, source_dir, warehouse=warehouse)
+
+
 def test_late_hits_are_set_aside_unchanged(spark, tmp_path, warehouse):
     on_time, late = hit(1, "2023-01-05 23:59"), hit(1, "2023-01-05 00:00", late=1)
     source_dir = write_tables(tmp_path, web_events=[on_time, late, late])
