@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapweave.catalog import all_jobs
-from snapweave.plans.games import graph_loads, graph_queries
-from snapweave.plans.players import careers, histories
-from snapweave.plans.web import activity, daily_run, devices, estimates, growth, imports, retention
-from snapweave.sources.warehouse import MissingPartition, Table, Warehouse
-from tests.compare import assert_matches_sql, expected_sql, rows_of
+from snapweave.plans.films import actors
+from snapweave.plans.games import graph_loads, graph_model, graph_queries
+from snapweave.plans.players import careers, histories, season_run
+from snapweave.plans.web import (
+    activity,
+    daily_run,
+    devices,
+    estimates,
+    growth,
+    imports,
+    purge,
+    retention,
+)
+from snapweave.sources.warehouse import ConstraintViolation, MissingPartition, Table, Warehouse
+from tests.compare import assert_matches_sql, expected_sql, rows_of, sql_rows
 from tests.tables import file_stamps, hit, write_tables
 
 
@@ -29,14 +43,31 @@ def fail_at(monkeypatch, table_name: str, value) -> None:
     """Make the publication of one partition fail, as if the application had been killed."""
     publish = Table.publish
 
-    def interrupted(table, rows, *values):
+    def interrupted(table, rows, *values, **options):
         if table.spec.name == table_name and value in values:
             raise InterruptedError
-        return publish(table, rows, *values)
+        return publish(table, rows, *values, **options)
 
     monkeypatch.setattr(Table, "publish", interrupted)
 
 
+@contextmanager
+def stopped_midway(table_name: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` publications of a table pass, and stop the next at its second partition."""
+    publish, calls = Table.publish, count()
+
+    def partly(table, rows, *values, **options):
+        if table.spec.name != table_name or next(calls) < after:
+            return publish(table, rows, *values, **options)
+        column = F.col(table.spec.partition_by[0])
+        publish(table, rows.where(column == rows.agg(F.max(column)).first()[0]))
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(InterruptedError):
+        monkeypatch.setattr(Table, "publish", partly)
+        yield
+
+
 @pytest.mark.parametrize(
     ("name", "partition"),
     [
@@ -47,7 +78,6 @@ def fail_at(monkeypatch, table_name: str, value) -> None:
         ("actors_scd_incremental", "actors_scd/current_year=2007"),
         ("user_datelist_load", "user_devices_cumulated/active_dt=2023-01-31"),
         ("growth_accounting_load", "users_growth_accounting/date=2023-01-10"),
-        ("device_dashboard_merge", "device_hits_by_delivery/delivery=1"),
     ],
 )
 def test_a_rerun_replaces_its_own_partition_alone(spark, awkward_dir, warehouse, name, partition):
@@ -106,10 +136,11 @@ def test_a_repaired_lifecycle_equals_a_rebuild(spark, awkward_dir, warehouse):
 def test_only_touched_days_are_rewritten(spark, tmp_path, warehouse):
     events = [hit(1, "2023-01-20"), hit(1, "2023-01-21"), hit(2, "2023-01-21", late=10)]
     source_dir = write_tables(tmp_path, web_events=events)
-    activity.activity_days_replace(spark, source_dir, warehouse=warehouse)
+    first = rows_of(activity.activity_days_replace(spark, source_dir, warehouse=warehouse))
+    assert first == [(date(2023, 1, 20), 1, 1, 1, False), (date(2023, 1, 21), 2, 2, 1, True)]
     before = file_stamps(warehouse)
     again = activity.activity_days_replace(spark, source_dir, warehouse=warehouse)
-    assert rows_of(again, "n_events", "rewritten") == [(1, False), (2, True)]
+    assert rows_of(again) == first
     assert rewritten(before, warehouse) == {"user_daily_hits/activity_date=2023-01-21"}
 
 
@@ -142,28 +173,132 @@ def test_a_graph_build_completes_the_missing_kinds(spark, awkward_dir, empty_dir
         assert_matches_sql(answer, expected_sql(query), awkward_dir)
 
 
+def test_an_unknown_kind_of_edge_is_refused(spark, awkward_dir, monkeypatch):
+    edges = graph_model.plays_in_edges
+    monkeypatch.setattr(
+        graph_model, "plays_in_edges", lambda rows: edges(rows).withColumn("edge_type", F.lit("x"))
+    )
+    with pytest.raises(ConstraintViolation, match="unexpected value"):
+        graph_loads.graph_plays_in_load(spark, awkward_dir)
+
+
 def test_a_season_is_counted_once_if_replayed_or_already_included(spark, awkward_dir, warehouse):
     job = graph_loads.graph_pairs_season_merge
+    with stopped_midway("edges", after=1):
+        job(spark, awkward_dir, warehouse=warehouse)
     totals = rows_of(job(spark, awkward_dir, warehouse=warehouse).drop("action"))
     before = file_stamps(warehouse)
     assert_right(job, spark, awkward_dir, warehouse=warehouse)
-    assert rewritten(before, warehouse) == {
-        "pair_edges_by_season/through_season=2022",
-        "pair_edge_games/through_season=2022",
-    }
     following = job(spark, awkward_dir, season=2023, warehouse=warehouse)
     assert rows_of(following) == [(*edge, "unchanged") for edge in totals]
+    assert not rewritten(before, warehouse)
 
 
-def test_successive_deliveries_add_up_to_a_rebuild(spark, awkward_dir, warehouse):
-    starts = [datetime(2023, 1, 5), datetime(2023, 1, 20), None]
-    for number in (1, 2):
-        bounds = {"received_from": starts[number - 1], "received_until": starts[number]}
-        merged = devices.device_dashboard_merge(
-            spark, awkward_dir, delivery=number, warehouse=warehouse, **bounds
+def test_a_merged_season_reaches_the_graph(spark, awkward_dir, empty_dir, tmp_path, warehouse):
+    def source(name: str, condition: str) -> str:
+        games = "(SELECT game_id FROM games WHERE season = 2022)"
+        lines = sql_rows(f"FROM game_details WHERE game_id {condition} {games}", awkward_dir)
+        listed = sql_rows("FROM games", awkward_dir)
+        return write_tables(tmp_path / name, game_details=lines, games=listed)
+
+    graph_loads.graph_build(spark, source("old", "NOT IN"), warehouse=warehouse)
+    merged = graph_loads.graph_pairs_season_merge(spark, source("new", "IN"), warehouse=warehouse)
+    assert_matches_sql(merged, expected_sql(graph_loads.graph_pairs_season_merge), awkward_dir)
+    graph_loads.graph_vertices_load(spark, awkward_dir, warehouse=warehouse)
+    profile = graph_queries.graph_pair_profile(spark, empty_dir, warehouse=warehouse)
+    assert_matches_sql(profile, expected_sql(graph_queries.graph_pair_profile), awkward_dir)
+
+    with stopped_midway("edges"):
+        graph_loads.graph_player_pairs_load(spark, awkward_dir, warehouse=warehouse)
+    with pytest.raises(MissingPartition, match="was stopped"):
+        graph_loads.graph_pairs_season_merge(spark, awkward_dir, warehouse=warehouse)
+
+
+def test_successive_deliveries_add_up_to_a_rebuild(
+    spark, awkward_dir, empty_dir, tmp_path, warehouse
+):
+    def merge(delivery: int, first: int, end: int | None = None):
+        bounds = {"received_from": first, "received_until": end}
+        times = {name: day and datetime(2023, 1, day) for name, day in bounds.items()}
+        return devices.device_dashboard_merge(
+            spark, awkward_dir, delivery=delivery, warehouse=warehouse, **times
         )
-    totals = merged.drop("previous_hits", "added_hits")
+
+    early = sql_rows("FROM web_events WHERE received_at < '2023-01-05'", awkward_dir)
+    profiles = sql_rows("FROM devices", awkward_dir)
+    early_dir = write_tables(tmp_path / "early", web_events=early, devices=profiles)
+    devices.device_dashboard_build(spark, early_dir, warehouse=warehouse)
+    first = rows_of(merge(1, 5, 20))
+    for refused, reason in [((2, 5), "already"), ((2, 30), "not counted"), ((1, 20), "was that")]:
+        with pytest.raises(ConstraintViolation, match=reason):
+            merge(*refused)
+    with stopped_midway("device_hits_dashboard"):
+        merge(2, 20)
+
+    served = devices.device_dashboard_slice(spark, empty_dir, warehouse=warehouse)
+    assert_matches_sql(served, expected_sql(devices.device_dashboard_slice), awkward_dir)
+    before = file_stamps(warehouse)
+    totals = merge(2, 20).drop("previous_hits", "added_hits")
     assert_matches_sql(totals, expected_sql(devices.device_dashboard_build), awkward_dir)
+    assert rows_of(merge(1, 5, 20)) == first
+    assert not rewritten(before, warehouse)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("web_events_import", "web_events"),
+        ("activity_days_replace", "user_daily_hits"),
+        ("growth_late_repair", "users_growth_accounting"),
+        ("device_dashboard_slice", "device_hits_dashboard"),
+        ("device_dashboard_merge", "device_hits_dashboard"),
+    ],
+)
+def test_a_first_load_that_was_stopped_is_completed(spark, awkward_dir, warehouse, name, table):
+    job = all_jobs()[name]
+    with stopped_midway(table):
+        job(spark, awkward_dir, warehouse=warehouse)
+    assert len(rewritten({}, warehouse)) == 1
+    assert_right(job, spark, awkward_dir, warehouse=warehouse)
+    assert len(rewritten({}, warehouse)) >= 4
+
+
+@pytest.mark.parametrize(
+    ("backfill", "job"),
+    [
+        (careers.players_cumulative_backfill, histories.players_scd_backfill),
+        (actors.actors_cumulative_backfill, actors.actors_scd_backfill),
+    ],
+)
+def test_a_history_from_stored_snapshots(spark, awkward_dir, empty_dir, warehouse, backfill, job):
+    backfill(spark, awkward_dir, warehouse=warehouse)
+    assert_matches_sql(job(spark, empty_dir, warehouse=warehouse), expected_sql(job), awkward_dir)
+
+
+def test_the_season_run_resumes_at_the_first_incomplete_season(spark, awkward_dir, warehouse):
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(InterruptedError):
+        fail_at(monkeypatch, "player_flat_history", 2021)
+        season_run.players_season_run(spark, awkward_dir, warehouse=warehouse)
+    before = file_stamps(warehouse)
+    assert_right(season_run.players_season_run, spark, awkward_dir, warehouse=warehouse)
+    assert {folder[-4:] for folder in rewritten(before, warehouse)} == {"2021", "2022"}
+
+
+def test_a_stopped_purge_is_completed_without_the_hits(spark, tmp_path, empty_dir, warehouse):
+    events = [hit(1, "2023-01-28"), hit(2, "2023-01-29"), hit(3, "2023-01-31")]
+    source_dir = write_tables(tmp_path, web_events=events)
+    with stopped_midway("users_growth_accounting", after=1):
+        purge.web_user_purge(spark, source_dir, user_ids=(1,), warehouse=warehouse)
+    expected = [(1, 0, 1, 0, 0), (1, 1, 1, 1, 1), (1, 1, 1, 1, 0), (1, 2, 1, 2, 1)]
+    for _ in range(2):
+        report = purge.web_user_purge(spark, empty_dir, user_ids=(1,), warehouse=warehouse)
+        assert [row[1:] for row in rows_of(report)] == expected
+
+    before = file_stamps(warehouse)
+    purge.web_user_purge(spark, empty_dir, user_ids=(3,), warehouse=warehouse)
+    assert {name[-5:] for name in rewritten(before, warehouse) if "2023-" in name} == {"01-31"}
+    anywhere = spark.read.schema("user_id string").parquet(warehouse, recursiveFileLookup=True)
+    assert rows_of(anywhere.dropna().distinct()) == [("2",)]
 
 
 def test_stored_sketches_outlast_their_hits(spark, tmp_path, warehouse):
