@@ -131,7 +131,7 @@ def _in_tiles(rows: DataFrame, own: str, crowded: dict[str, DataFrame | None]) -
         rows = with_parts(rows, _CELL, heavy).withColumn(side, part).drop("_parts")
     # Two tiles with one hash only bring more candidates to verify.
     slot = F.xxhash64(*_CELL, *(F.col(side).cast("bigint") for side in crowded))
-    return rows.select("fingerprint", slot.alias("slot"))
+    return rows.select("fingerprint", slot).toDF("fingerprint", "slot")
 
 
 def hamming_links(
