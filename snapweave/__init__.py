@@ -7,6 +7,7 @@ The package is layered, and each layer imports only from the ones before it:
 ``sources``     raw inputs and stored tables
 ``plans``       batch jobs over players, films, games and web traffic
 ``streaming``   jobs that keep tables current from a stream
+``llm``         optional: operators and jobs that prepare a text corpus for training
 
 The small modules beside them serve all layers: settings, scratch storage and the command line.
 """
