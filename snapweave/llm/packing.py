@@ -31,6 +31,9 @@ ID_TYPE = np.dtype("<u4")
 # What a document weighs in a pool beside its text, so that empty ones fill pools too.
 _ROW_BYTES = 64
 
+# Repeats of a row are equally long, so they would land side by side. This many are kept apart.
+_COPIES_APART = 4
+
 _PIECE_COLUMNS = """
     doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint,
     offset bigint
@@ -68,17 +71,24 @@ class _OpenSequences:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
-def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence, from 0, and the offset of each piece. Equal lengths are placed in order."""
+def best_fit_decreasing(
+    lengths: np.ndarray, window: int, apart: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence, from 0, and the offset of each piece. Equal lengths are placed in order.
+
+    A piece marked ``apart`` joins none of those placed since the last unmarked one, nor that.
+    """
     sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)
-    open_sequences, opened = _OpenSequences(window), 0
+    open_sequences, opened, just_used = _OpenSequences(window), 0, []
     for piece in np.argsort(-lengths, kind="stable").tolist():
+        while just_used and (apart is None or not apart[piece]):
+            open_sequences.add(*just_used.pop())
         length = int(lengths[piece])
         sequence, room = open_sequences.take_tightest(length) or (opened, window)
         opened = max(opened, sequence + 1)
         sequences[piece], offsets[piece] = sequence, window - room
         if room > length:
-            open_sequences.add(sequence, room - length)
+            just_used.append((sequence, room - length))
     return sequences, offsets
 
 
@@ -89,7 +99,8 @@ def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, window: int) -
     pieces = -(-sizes // window)
     owners, starts = np.repeat(np.arange(len(sizes)), pieces), places_in(pieces) * window
     lengths = np.minimum(sizes[owners] - starts, window)
-    sequences, offsets = best_fit_decreasing(lengths, window)
+    copies = places_in(np.unique(pool["draw"], return_counts=True)[1])
+    sequences, offsets = best_fit_decreasing(lengths, window, copies[owners] % _COPIES_APART > 0)
     borders = pa.array(offsets_of(lengths) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
     packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, borders, pa.py_buffer(ids)])
     return pa.table(
@@ -118,7 +129,8 @@ def pack_documents(
     its ``length`` and ``ids``, and its ``offset`` in a ``sequence_id``. Offsets are gapless from 0,
     and sequence ids are unique but not consecutive. Other columns are left behind.
 
-    An empty text is one piece that holds ``end_id``. Each of repeated rows is packed. The result
+    An empty text is one piece that holds ``end_id``. Each of repeated rows is packed, and
+    the few copies that a mix makes go to different sequences. The result
     depends on the rows and on ``pool_bytes``, the text in one pool, and not on the cluster.
     """
     if window < 1:

@@ -86,6 +86,12 @@ def test_odd_rows_in_several_pools(strained_spark, ids_of):
     assert np.mean(sequence_lengths(pieces, 100)) > 99
 
 
+def test_copies_of_a_document_do_not_share_a_sequence(spark):
+    once = corpus.of_texts(spark, [corpus.prose(seed, 20) for seed in range(100)])
+    pieces = pack_documents(once.union(once), jobs.tokenizer_path(), 1)
+    assert len(set(rows_of(pieces, "doc_id", "sequence_id"))) == 200
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_of):
     texts = [" a" * 11 + " b" * 8, " c" * 5, " d" * 4]
     pieces = pack_documents(corpus.of_texts(spark, texts), jobs.tokenizer_path(), 1, window=12)
