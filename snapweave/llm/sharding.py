@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import uniform, whole_text
-from snapweave.operators.skew import fan_out, mark_heavy
+from snapweave.operators.skew import fan_out, heavy_keys, with_parts
+from snapweave.scratch import save
 from snapweave.settings import ROWS_PER_PART, shuffle_width
 
 
@@ -32,6 +33,19 @@ def rendezvous_shard(key: Column | str, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Add the ``draw`` that orders a shard.
+
+    An id on very many rows would fill one stripe. Those rows are told apart by their text and by
+    where they come from, and are stored so that every later pass sees the same draws.
+    """
+    if (heavy := heavy_keys(rows, ["doc_id"])) is None:
+        return rows.withColumn("draw", uniform("doc_id"))
+    apart = F.when(F.col("_parts") > 1, F.struct("digest", F.spark_partition_id()))
+    drawn = with_parts(rows, ["doc_id"], heavy).withColumn("draw", uniform("doc_id", apart))
+    return save(drawn).rows
+
+
 def _with_stripes(placed: DataFrame, shards: int) -> DataFrame:
     """Add a ``stripe``: a range of draws within a shard that is short enough for one task."""
     spark = placed.sparkSession
@@ -55,10 +69,7 @@ def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "do
         F.xxhash64(whole_text()).alias("digest"),
         rendezvous_shard(key, weights).alias("shard"),
     )
-    # An id on very many rows would fill one stripe. Only then do texts have to be read to count.
-    apart = F.when(F.col("_heavy"), F.col("digest"))
-    drawn = mark_heavy(rows, ["doc_id"]).withColumn("draw", uniform("doc_id", apart))
-    placed = _with_stripes(drawn, len(weights))
+    placed = _with_stripes(_with_draws(rows), len(weights))
 
     stripe, size = ["shard", "stripe"], F.col("count")
     before = F.sum(size).over(Window.partitionBy("shard").orderBy("stripe")) - size

@@ -66,13 +66,18 @@ def test_slots_do_not_depend_on_the_size_of_tasks(spark, strained_spark):
     assert plain == striped
 
 
-@pytest.mark.parametrize(("key", "doc_id"), [("source", "id"), ("doc_id", "bigint(NULL)")])
-def test_a_shard_with_all_rows_is_numbered_by_many_tasks(spark, key, doc_id):
+@pytest.mark.parametrize(
+    ("key", "doc_id", "text"),
+    [("source", "id", "id"), ("doc_id", "bigint(NULL)", "id"), ("doc_id", "1", "1")],
+    ids=["one key", "no ids", "one row over and over"],
+)
+def test_a_shard_with_all_rows_is_numbered_by_many_tasks(spark, key, doc_id, text):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set(ROWS_PER_PART.name, 1000)
-    columns = f"{doc_id} AS doc_id", "string(id) AS text", "'hot' AS source"
-    placed = assign_shards(session.range(20_000).selectExpr(*columns), [1] * 8, key)
+    columns = f"{doc_id} AS doc_id", f"string({text}) AS text", "'hot' AS source"
+    documents = session.range(0, 20_000, numPartitions=50).selectExpr(*columns)
+    placed = assign_shards(documents, [1] * 8, key)
     rows = rows_of(placed.select("shard", "slot", F.spark_partition_id()))
     assert_gapless(row[:2] for row in rows)
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 5

@@ -48,6 +48,7 @@ def test_odd_rows(spark):
     usable = [(-5, [1, 2]), (0, []), (1, [0, 0, 0]), (2, [-3, 1, 7, *[1] * 500]), (3, [1, 2])]
     ignored = [(None, [9]), (7, None), (8, [9, None]), (3, [1, 2]), (3, [5, 5])]
     vectors = with_clashes(frame(spark, SCHEMA, ignored + usable), "score", "query_block")
+    vectors = vectors.join(spark.range(3).selectExpr("id", "id AS joined"), "id", "left")
     assert rows_of(top_k(vectors, vectors, 5)) == every_pair(usable, usable, 5)
 
 
