@@ -244,15 +244,17 @@ def _compared(
     listed = sorted({word for reference in references for word in reference.words})
     columns = {word: column for column, word in enumerate(listed)}
     found = pc.index_in(pc.ascii_lower(words.values), pa.array(listed, pa.string()))
-    bins = found.fill_null(len(listed)).to_numpy()
-    word_counts = _histograms(words.owners, bins, len(texts), len(listed) + 1)
+    owners, found = words.owners[np.asarray(found.is_valid())], found.drop_null().to_numpy()
     class_counts = _class_counts(texts)
 
     least = np.full(len(texts), np.inf if references else 0.0)
     nearest, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
     for reference in references:
-        common = word_counts[:, [columns[word] for word in reference.words]]
-        common = np.column_stack([common, words.counts - common.sum(axis=1)])
+        others = len(reference.words)
+        bins = np.full(len(listed), others)
+        bins[[columns[word] for word in reference.words]] = range(others)
+        common = _histograms(owners, bins[found], len(texts), others + 1)
+        common[:, others] += words.counts - common.sum(axis=1)
         tests = [
             (class_counts, reference.class_shares, limits.class_distance, limits.class_guard),
             (common, reference.word_shares, limits.word_distance, limits.word_guard),
