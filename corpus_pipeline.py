@@ -8,6 +8,7 @@ read again for the next, so a lost executor never costs more than a part of one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapweave.llm import jobs
 from snapweave.llm.documents import keeping_columns
@@ -32,7 +33,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a document with a smaller id holds. Every document stays."""
-    return keeping_columns(docs, dedup_lines)
+    trimmed = keeping_columns(docs, dedup_lines)
+    if "n_chars" not in docs.columns:
+        return trimmed
+    length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return trimmed.withColumn("n_chars", length)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

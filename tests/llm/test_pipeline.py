@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from snapweave.llm import jobs, language_model, packing, quality_classifier, quality_rules, simhash
 from snapweave.scratch import save
+from tests.compare import rows_of
 from tests.llm import corpus
 from tests.tables import frame
 
@@ -68,6 +69,14 @@ def test_each_stage_catches_its_case_and_spares_the_rest(outputs):
     assert len(outputs[3]) == len(distinct)
 
 
+def test_the_recorded_length_follows_a_trimmed_text(spark, sample_dir):
+    docs = corpus.of_texts(spark, ["a repeated line\none", "a repeated line\ntwo"])
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, docs, sample_dir)
+    assert trimmed.dtypes == docs.dtypes
+    assert rows_of(trimmed, "doc_id", "n_chars") == [(0, 19), (1, 3)]
+
+
 def test_the_packed_pieces_decode_to_the_mix(outputs):
     *_, mixed, pieces = outputs
     copies = Counter(row["doc_id"] for row in mixed)
