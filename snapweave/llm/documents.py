@@ -42,9 +42,9 @@ def held_out(folds: int) -> Column:
 
 def document_key() -> Column:
     """A document's identity. It is never null, and orders by ``doc_id`` with nulls last."""
-    doc_id = F.col("doc_id").cast("bigint")
-    digest = F.xxhash64(whole_text())
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), digest.alias("digest"))
+    fields = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+    # This is its type when read back from Parquet too, so a join adds no cast that hides its keys.
+    return fields.cast("struct<no_id: boolean, doc_id: bigint, digest: bigint>")
 
 
 def dealt_texts(documents: DataFrame, groups: int) -> DataFrame:

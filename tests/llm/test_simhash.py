@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations, product
@@ -16,6 +17,7 @@ from snapweave.llm.simhash import drop_near_duplicates, hamming_links, near_dupl
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.tables import frame
+from tests.test_plans import plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -90,6 +92,13 @@ def test_one_row_of_each_group_stays(strained_spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(corpus.of_texts(session, ["a", "b"])))
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus.documents(spark, [])).isEmpty()
 
