@@ -83,7 +83,7 @@ def graph_build(
     picks up where it left off.
     """
     tables = Warehouse(spark, warehouse)
-    unfinished = () if PairEdges(tables).is_loaded() else model.PAIR_TYPES
+    unfinished = model.PAIR_TYPES if PairEdges(tables).needs_load() else ()
     counts = []
     for spec, kinds in [(model.VERTICES, model.VERTEX_TYPES), (model.EDGES, model.EDGE_TYPES)]:
         table = tables.table(spec)

@@ -42,6 +42,10 @@ class PairEdges:
     def is_loaded(self) -> bool:
         return bool(self._steps("served"))
 
+    def needs_load(self) -> bool:
+        """Whether there has been no load, or the latest was stopped."""
+        return max(self._steps("load"), default=None) not in self._steps("served")
+
     @contextmanager
     def loading(self, lines: DataFrame) -> Iterator[None]:
         """Enclose a publication of the pair edges of exactly these box-score ``lines``."""

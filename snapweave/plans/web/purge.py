@@ -96,7 +96,7 @@ def web_user_purge(
     """Remove users from all days of the date-list and lifecycle tables, and count what is left.
 
     These are the ``user_ids``, or without any, everyone who has used a device of ``device_type``.
-    Tables that have no history yet are first built through ``last_day``.
+    Tables that have not been loaded yet are first built through ``last_day``.
     """
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
     if user_ids:
@@ -112,7 +112,8 @@ def web_user_purge(
     lifecycle = UserPurge(tables, USERS_GROWTH_ACCOUNTING)
 
     def purge(target: UserPurge, history: DataFrame) -> None:
-        target.table.load_once(lambda: history, regroup=False)
+        if not target.table.is_begun():
+            target.table.load_once(lambda: history, regroup=False)
         target.remove(users.rows, request)
 
     by_browser = with_text_user(browser_activity(hits, devices))

@@ -34,7 +34,9 @@ _FEW_PARTITIONS = 4
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The marks of a table that holds all history, and of one that was begun later on purpose.
 _LOADED = "loaded"
+_STARTED = "started"
 
 
 class ConstraintViolation(ValueError):
@@ -131,6 +133,11 @@ class Table:
         """Give an empty table its first partition. A table that has any is left alone."""
         if self.is_empty():
             self.publish(build(), value)
+            self.mark(_STARTED)
+
+    def is_begun(self) -> bool:
+        """Whether a first load of any kind has ended."""
+        return self.is_marked(_LOADED) or self.is_marked(_STARTED)
 
     def mark(self, name: str) -> None:
         """Record that something has been done to the table."""
@@ -165,8 +172,7 @@ class Table:
         They are many times the size of the facts behind them, so they are not shuffled again.
         """
         self.publish(snapshots, regroup=False)
-        if from_the_start:
-            self.mark(_LOADED)
+        self.mark(_LOADED if from_the_start else _STARTED)
 
     def history_through(self, period: int) -> DataFrame | None:
         """The partitions of all periods from the very first, or None unless all are stored."""

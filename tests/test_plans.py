@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -24,22 +22,12 @@ from snapweave.plans.web.activity import (
 )
 from snapweave.plans.web.inputs import with_text_user
 from snapweave.settings import ROWS_PER_PART, shuffle_width
-from tests.compare import assert_matches_sql, expected_sql
+from tests.compare import assert_matches_sql, expected_sql, plan_of, shuffles
 from tests.tables import file_stamps, frame
 
 JOBS = all_jobs()
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-def shuffles(rows: DataFrame) -> int:
-    return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
-
-
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The frames that are written during a test, by their path."""

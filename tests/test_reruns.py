@@ -212,6 +212,9 @@ def test_a_merged_season_reaches_the_graph(spark, awkward_dir, empty_dir, tmp_pa
         graph_loads.graph_player_pairs_load(spark, awkward_dir, warehouse=warehouse)
     with pytest.raises(MissingPartition, match="was stopped"):
         graph_loads.graph_pairs_season_merge(spark, awkward_dir, warehouse=warehouse)
+    graph_loads.graph_build(spark, awkward_dir, warehouse=warehouse)
+    merged = graph_loads.graph_pairs_season_merge(spark, awkward_dir, warehouse=warehouse)
+    assert rows_of(merged.select("action").distinct()) == [("unchanged",)]
 
 
 def test_successive_deliveries_add_up_to_a_rebuild(
@@ -301,6 +304,14 @@ def test_a_stopped_purge_is_completed_without_the_hits(spark, tmp_path, empty_di
     assert rows_of(anywhere.dropna().distinct()) == [("2",)]
 
 
+def test_a_purge_adds_no_days_to_tables_that_began_later(spark, tmp_path, warehouse):
+    source_dir = write_tables(tmp_path, web_events=[hit(1, "2023-01-05"), hit(2, "2023-01-31")])
+    daily_run.web_daily_run(spark, source_dir, first_day=date(2023, 1, 31), warehouse=warehouse)
+    report = purge.web_user_purge(spark, source_dir, user_ids=(1,), warehouse=warehouse)
+    kept = rows_of(report, "date", "growth_kept")
+    assert kept == [(date(2023, 1, 30), 0), (date(2023, 1, 31), 1)]
+
+
 def test_stored_sketches_outlast_their_hits(spark, tmp_path, warehouse):
     old, new = [hit(1, "2023-01-20"), hit(2, "2023-01-20")], [hit(1, "2023-01-30")]
     job = estimates.approx_weekly_retention
