@@ -199,7 +199,14 @@ def near_duplicate_groups(
     groups = members.rows.groupBy("group").agg(
         F.min("key.doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    notes = lookup_join(members.rows, groups, ["group"], sized_by=members).drop("group")
+    # Most documents are alone in their group, and need no entry.
+    shared = save(groups.where(F.col("component_size") > 1)).rows
+    notes = lookup_join(members.rows, shared, ["group"], "left", sized_by=members).select(
+        "key",
+        "fingerprint",
+        F.coalesce("component_id", "key.doc_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
     return annotate(documents, document_key(), notes.dropDuplicates(["key"]), sized_by=members)
 
 
