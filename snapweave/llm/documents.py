@@ -5,11 +5,12 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapweave.operators.skew import lookup_join, mark_heavy
 from snapweave.scratch import Saved
+from snapweave.settings import shuffle_width
 
 # Words are separated by ASCII white space alone.
 WHITESPACE = " \t\n\v\f\r"
@@ -57,10 +58,15 @@ def dealt_texts(documents: DataFrame, groups: int) -> DataFrame:
     return (
         mark_heavy(texts, ["doc_id"])
         .select("doc_id", "text", F.xxhash64("doc_id", "text", origin).alias("draw"))
-        .withColumn("group", F.pmod("draw", F.lit(groups)))
+        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
     )
 
 
+def by_group(rows: DataFrame) -> GroupedData:
+    """Group by a ``group`` numbered from 0. Tasks take them in turn; hashing would pile some up."""
+    return rows.repartitionById(shuffle_width(rows.sparkSession), "group").groupBy("group")
+
+
 def boxed(rows: DataFrame, key: Column) -> DataFrame:
     """A ``key``, and all columns in one struct ``row``, where their names cannot clash."""
     return rows.select(key.alias("key"), F.struct("*").alias("row"))

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions.arrays import collect_in_order
-from snapweave.llm.documents import dealt_texts
+from snapweave.llm.documents import by_group, dealt_texts
 from snapweave.llm.tokenizing import TextEncoder
 from snapweave.llm.words import offsets_of, places_in
-from snapweave.operators.skew import fan_out
 
 WINDOW = 2048
 
@@ -142,8 +141,7 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, encoder, end_id, window)
 
-    dealt = fan_out(dealt_texts(documents, pools), ["group"])
-    return dealt.groupBy("group").applyInArrow(pack, _PIECE_COLUMNS)
+    return by_group(dealt_texts(documents, pools)).applyInArrow(pack, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from snapweave.llm import jobs
 from snapweave.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from snapweave.llm.tokenizing import TextEncoder
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffles
 from tests.llm import corpus
 
 
@@ -102,6 +102,10 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_o
     ] == [(12, long[:12], [0]), (8, long[12:], [0]), (11, [*middle, *short, 70_000], [0, 6])]
 
 
+def test_texts_are_shuffled_once(spark):
+    assert shuffles(pack_documents(corpus.of_texts(spark, ["a"]), jobs.tokenizer_path(), 1)) == 1
+
+
 def test_an_empty_table(spark):
     assert pack_documents(corpus.documents(spark, []), jobs.tokenizer_path(), 1).isEmpty()
 
