@@ -159,9 +159,8 @@ def document_shards(spark: SparkSession, source_dir: str, *, path: str | None =
 
 def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by the quality rules, against references from the corpus itself."""
-    documents = read_table(spark, source_dir, "documents")
-    judged = apply_quality_rules(documents.select("doc_id", "text"), fit_references(documents))
-    return judged.drop("text")
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return apply_quality_rules(documents, fit_references(documents)).drop("text", "lang")
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

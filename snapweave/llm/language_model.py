@@ -6,13 +6,14 @@ context. The network knows the commonest words one by one and all others as one
 probability they share as in the base model. Scores are thus normalised over the whole vocabulary.
 
 Every training token is learned from. The corpus is dealt into shards, each trains a copy of the
-network in one task, and the copies are averaged. That is done in rounds of growing size.
+network in one task, and the copies are averaged. That is done in waves of growing size.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,12 @@ from snapweave.scratch import save
 
 SMOOTHING = 0.1
 
+# The network's ids after END: all rare words together, and then the common ones in order.
 _RARE = 1
 _FIRST_WORD = 2
-_ROUND_GROWTH = 6
+
+# A wave trains on this many times as many shards as all earlier waves together.
+_WAVE_GROWTH = 6
 _COPIES_PER_AVERAGE = 32
 
 # Looking words up starts by hashing the list of them, so it pays to take more text at once.
@@ -112,7 +116,7 @@ def _average(copies: pa.Table) -> pa.Table:
     return _copy_row(copies["group"][0].as_py(), tokens.sum(), mean)
 
 
-def _after_round(head: ModelHead, encoded: DataFrame, shards: range) -> ModelHead:
+def _after_wave(head: ModelHead, encoded: DataFrame, shards: range) -> ModelHead:
     """Train a copy on each of these shards, and average the copies in a tree."""
 
     def train(shard: pa.Table) -> pa.Table:
@@ -138,15 +142,15 @@ def _trained(head: ModelHead, documents: DataFrame, shard_tokens: int) -> ModelH
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
     shards = math.ceil(head.tokens / shard_tokens)
-    rounds = [range(1)]
-    while (done := rounds[-1].stop) < shards:
-        rounds.append(range(done, min(done * (1 + _ROUND_GROWTH), shards)))
-    number = sum((F.col("group") >= later.start).cast("int") for later in rounds) - 1
-    ids = map_texts(encode, "binary", _LOOKUP_BYTES).alias("ids")
+    waves = [range(1)]
+    while (done := waves[-1].stop) < shards:
+        waves.append(range(done, min(done * (1 + _WAVE_GROWTH), shards)))
+    number = sum((F.col("group") >= later.start).cast("int") for later in waves) - 1
+    ids = map_texts(encode, "binary", chunk_bytes=_LOOKUP_BYTES).alias("ids")
     dealt = dealt_texts(documents, shards)
-    encoded = save(dealt.select("group", "draw", ids, number.alias("round")), ["round"])
-    for index, in_round in enumerate(rounds):
-        head = _after_round(head, encoded.rows.where(F.col("round") == index), in_round)
+    encoded = save(dealt.select("group", "draw", ids, number.alias("wave")), ["wave"])
+    for index, wave in enumerate(waves):
+        head = _after_wave(head, encoded.rows.where(F.col("wave") == index), wave)
     encoded.discard()
     return head
 
@@ -217,7 +221,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     tail is shuffled, to meet its counts.
     """
     head = model.head
-    scores = map_texts(lambda texts: _head_scores(texts, head), _HEAD_FIELDS, _LOOKUP_BYTES)
+    scores = map_texts(partial(_head_scores, head=head), _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)
     keyed = documents.select(document_key().alias("key"), scores.alias("scores"))
     scored = save(keyed.select("key", "scores.*"))
 

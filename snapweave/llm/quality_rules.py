@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions.arrays import collect_in_order
@@ -62,9 +62,13 @@ _FIELDS = """
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character classes, and of its ``words`` and then all others."""
+    """A language's shares of the character classes, and of its ``words`` and then all others.
+
+    A ``major`` language also vouches for documents that are labelled otherwise or not at all.
+    """
 
     lang: str | None
+    major: bool
     class_shares: np.ndarray
     words: tuple[str, ...]
     word_shares: np.ndarray
@@ -94,6 +98,10 @@ class Limits:
     chance_margin: float = 1.5
 
 
+def _lang(documents: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
+
+
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)
     if character.isspace():
@@ -152,7 +160,7 @@ def _typical_classes(documents: DataFrame) -> DataFrame:
     return (
         documents.where(F.col("text") != "")
         .select(
-            F.col("lang").cast("string").alias("group"),
+            _lang(documents).alias("group"),
             map_texts(thousandths, "array<int>").alias("shares"),
         )
         .groupBy("group")
@@ -161,14 +169,15 @@ def _typical_classes(documents: DataFrame) -> DataFrame:
 
 
 def fit_references(
-    documents: DataFrame, common_words: int = 24, min_words: int = 1000
+    documents: DataFrame, common_words: int = 24, major_share: float = 0.01
 ) -> list[Reference]:
-    """A reference for each ``lang`` with at least ``min_words`` words, from all of its documents.
+    """A reference for each ``lang``, from all of its documents, most of which must be sound.
 
-    Null counts as a language. The documents may be the corpus itself, if most of it is sound.
+    They may be the corpus itself. A language with ``major_share`` of all words is major. Null
+    counts as a language only if no other has more words, as in a corpus without labels.
     """
-    counts = save(count_words(documents, F.col("lang")))
-    totals = counts.rows.groupBy("group").agg(F.sum("count").alias("total"))
+    counts = save(count_words(documents, _lang(documents)))
+    languages = counts.rows.groupBy("group").agg(F.sum("count").alias("total"))
     ranking = Window.partitionBy("group").orderBy(F.desc("count"), "word")
     common = (
         counts.rows.where(F.octet_length("word") <= LONGEST_LISTED_WORD)
@@ -177,7 +186,6 @@ def fit_references(
         .groupBy("group")
         .agg(collect_in_order(F.struct("word", "count"), "rank").alias("common"))
     )
-    languages = totals.where(F.col("total") >= min_words)
     for figures in (common, _typical_classes(documents)):
         languages = join_on(languages, figures, ["group"], "left", match_nulls=True)
     rows = languages.orderBy(F.asc_nulls_last("group")).take(MAX_LANGUAGES + 1)
@@ -185,11 +193,13 @@ def fit_references(
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    references = []
+    references, totals = [], [row["total"] for row in rows]
     for lang, total, listed, classes in rows:
-        tally = dict(listed or [])
-        word_shares = _shares(np.array([*tally.values(), total - sum(tally.values())]))
-        references.append(Reference(lang, _shares(np.array(classes)), tuple(tally), word_shares))
+        if lang is not None or total == max(totals):
+            tally, major = dict(listed or []), total >= major_share * sum(totals)
+            of_words = _shares(np.array([*tally.values(), total - sum(tally.values())]))
+            of_classes = _shares(np.array(classes))
+            references.append(Reference(lang, major, of_classes, tuple(tally), of_words))
     return references
 
 
@@ -238,16 +248,18 @@ def _measured(
 
 
 def _compared(
-    texts: pa.Array, words: Words, references: Sequence[Reference], limits: Limits
+    texts: pa.Array, langs: pa.Array, words: Words, references: Sequence[Reference], limits: Limits
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Which texts are near enough to some reference, and their figures for the nearest."""
+    present, langs = set(langs.unique().to_pylist()), langs.to_numpy(zero_copy_only=False)
+    references = [one for one in references if one.major or one.lang in present]
     listed = sorted({word for reference in references for word in reference.words})
     columns = {word: column for column, word in enumerate(listed)}
     found = pc.index_in(pc.ascii_lower(words.values), pa.array(listed, pa.string()))
     owners, found = words.owners[np.asarray(found.is_valid())], found.drop_null().to_numpy()
     class_counts = _class_counts(texts)
 
-    least = np.full(len(texts), np.inf if references else 0.0)
+    least = np.full(len(texts), np.inf)
     nearest, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
     for reference in references:
         others = len(reference.words)
@@ -260,10 +272,10 @@ def _compared(
             (common, reference.word_shares, limits.word_distance, limits.word_guard),
         ]
         distance, excess = np.stack([_measured(*test, limits.chance_margin) for test in tests], 1)
-        nearer = excess.max(axis=0) < least
+        nearer = (excess.max(axis=0) < least) & (reference.major | (langs == reference.lang))
         least[nearer], nearest[nearer] = excess.max(axis=0)[nearer], reference.lang
         distances[:, nearer] = distance[:, nearer]
-    return least <= 1, {
+    return (least <= 1) | np.isinf(least), {
         "nearest_lang": pa.array(nearest, pa.string(), mask=np.isnan(distances).all(axis=0)),
         "class_distance": pa.array(distances[0], from_pandas=True),
         "word_distance": pa.array(distances[1], from_pandas=True),
@@ -280,18 +292,18 @@ def apply_quality_rules(
     windows of eight that the text holds twice). ``base_failed`` says that it is too short or
     repeats too much, as an empty text is.
 
-    Otherwise it is kept if it is within both limits of one reference, whatever its own ``lang``.
+    Otherwise it is kept if it is within both limits of its own ``lang`` or of a major one.
     ``nearest_lang`` names the one that it fits best, the first in a tie, and ``class_distance`` and
     ``word_distance`` are from that. A distance that is not judged, for lack of length or of any
     reference, is null and rejects nothing.
     """
 
-    def judged(texts: pa.Array) -> pa.Array:
+    def judged(texts: pa.Array, langs: pa.Array) -> pa.Array:
         words = split_words(texts)
         counts = _base_counts(texts, words)
         repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * words.counts
         failed = (words.counts < limits.min_words) | repetitive
-        near, figures = _compared(texts, words, references, limits)
+        near, figures = _compared(texts, langs, words, references, limits)
         return struct_array(**counts, base_failed=failed, kept=near & ~failed, **figures)
 
-    return with_fields(documents, map_texts(judged, _FIELDS))
+    return with_fields(documents, map_texts(judged, _FIELDS, _lang(documents)))

@@ -76,14 +76,18 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
+    function: Callable[..., pa.Array],
+    result_type: str,
+    *others: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column that ``function`` computes from chunks of the ``text`` column."""
+    """A column that ``function`` computes from chunks of the ``text`` and of ``others``."""
 
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, chunk_bytes)])
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        parts = text_slices(columns[0], chunk_bytes)
+        return pa.concat_arrays([function(*(one[part] for one in columns)) for part in parts])
 
-    return F.arrow_udf(on_batch, result_type)(whole_text())
+    return F.arrow_udf(on_batch, result_type)(whole_text(), *others)
 
 
 def struct_array(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:

@@ -9,9 +9,8 @@ import pytest
 
 from snapweave.llm import jobs, jobs_sql
 from snapweave.llm.line_dedup import LineIndex, dedup_batch, dedup_lines, hashed_lines
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of, shuffles
 from tests.llm import corpus
-from tests.test_plans import plan_of, shuffles
 
 
 def expected_texts(rows: list[tuple]) -> Counter:

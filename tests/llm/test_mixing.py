@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from snapweave.llm import jobs
 from snapweave.llm.mixing import mix_documents, plan_mix, with_cycling_weights
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of, shuffles
 from tests.llm import corpus
 from tests.tables import frame
-from tests.test_plans import plan_of, shuffles
 
 
 def expected_plan(rows: list[tuple]) -> dict[str | None, tuple]:

@@ -14,6 +14,7 @@ from tests.llm import corpus
 from tests.llm.corpus import prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+CASELESS = " ".join(chr(0x4E00 + number) * 3 for number in range(60))
 
 
 def expected_counts(text: str | None) -> list:
@@ -40,8 +41,9 @@ def _in_greek(text: str) -> str:
 def references(spark):
     rows = [(n, prose(n), "xx", None) for n in range(40)]
     rows += [(n, prose(n).upper().replace(" ", "!! "), "xx", None) for n in range(8)]
-    rows += [(n, _in_greek(prose(n)), None, None) for n in range(20)]
-    return fit_references(corpus.documents(spark, [*rows, (0, "too few words", "yy", None)]), 8)
+    rows += [(n, _in_greek(prose(n)), "yy", None) for n in range(20)]
+    rows += [(0, CASELESS, "zz", None), (0, prose(0).upper(), None, None)]
+    return fit_references(corpus.documents(spark, rows), common_words=8)
 
 
 def test_distances():
@@ -50,8 +52,8 @@ def test_distances():
 
 
 def test_references_describe_the_typical_document(references):
-    latin, greek = references
-    assert (latin.lang, greek.lang) == ("xx", None)
+    assert {one.lang: one.major for one in references} == {"xx": True, "yy": True, "zz": False}
+    latin = references[0]
     assert set(latin.words) == {"the", "of", "and", "to", "in", "a", "is", "it"}
     assert latin.word_shares.sum() == pytest.approx(1)
     assert latin.class_shares[1] == 0
@@ -75,6 +77,17 @@ def test_verdicts_and_guards(spark, references):
     ]
 
 
+def test_a_rare_language_vouches_only_for_its_own_documents(spark, references):
+    rows = [(1, CASELESS, "zz", None), (2, CASELESS, "xx", None), (3, prose(94), None, None)]
+    judged = apply_quality_rules(corpus.documents(spark, rows), references)
+    assert rows_of(judged, "doc_id", "kept") == [(1, True), (2, False), (3, True)]
+
+
+def test_a_corpus_without_labels_is_one_language(spark):
+    (only,) = fit_references(corpus.of_texts(spark, [prose(1)]).drop("lang"))
+    assert (only.lang, only.major) == (None, True)
+
+
 def test_odd_rows(spark):
     eight = "a b c d e f g h"
     edges = [f"{eight} x {eight}", "a b c d", "e f g h", "a b c d", "e f g h", "z " * 9, "z " * 8]

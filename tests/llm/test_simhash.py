@@ -14,10 +14,9 @@ from xxhash import xxh64_intdigest
 
 from snapweave.llm import jobs
 from snapweave.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm import corpus
 from tests.tables import frame
-from tests.test_plans import plan_of
 
 
 def fingerprint(text: str | None) -> int:
