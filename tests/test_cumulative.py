@@ -126,9 +126,8 @@ def test_changes_turn_one_history_into_another_however_often_applied(spark):
 
 
 def test_runs_found_in_slices_equal_runs_found_whole(strained_spark):
-    rows = _colours(strained_spark, seed=3, days=14)
+    rows = _colours(strained_spark, seed=3, days=30)
     shape = ["id"], ["day"], ["colour"]
-    three_days = F.floor(F.dayofmonth("day") / 3)
-    sliced = sliced_runs(rows, *shape, three_days, since=(F.min, "day"), n=(F.sum, F.lit(1)))
+    sliced = sliced_runs(rows, *shape, since=(F.min, "day"), n=(F.sum, F.lit(1)))
     whole = collapse_runs(rows, *shape, since=F.min("day"), n=F.count("*"))
     assert rows_of(sliced) == rows_of(whole)
