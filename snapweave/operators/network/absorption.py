@@ -28,6 +28,9 @@ _MOST_GROWTH = 4
 # The vectors that the first cycle of GMRES may keep. A cycle that fills them doubles the number.
 _FIRST_BASIS = 40
 
+# After a cycle has converged, the next takes up the chances that are this much fainter.
+_ZOOM = 1e-8
+
 # Relative sizes below the first are rounding noise, and chances below the second underflow.
 _NOISE = 1e-12
 _UNDERFLOW = 1e-290
@@ -82,11 +85,9 @@ def _with_image(steps: DataFrame, vector: Column, by_next: RepeatedJoin) -> Data
 def _checked(steps: DataFrame, allowed: float) -> Saved:
     """Store an estimate, given its ``image``, with its ``residual`` and the steps still unsure."""
     value, residual = F.col("value"), F.col("residual")
-    size = F.abs(value) + F.abs(residual)
     return save(
         steps.select("step", "direct", value, (F.col("direct") - F.col("image")).alias("residual")),
         unsure=F.count_if(F.abs(residual) > allowed * value + _UNDERFLOW),
-        smallest=F.min(F.when(size > _UNDERFLOW, size)),
     )
 
 
@@ -142,14 +143,17 @@ def _solved(chain: Saved, target: str, allowed: float) -> DataFrame:
     direct = sum_where(F.col("next_step") == target, "chance").alias("direct")
     nothing = {"value": F.lit(0.0), "image": F.lit(0.0)}
     estimate = _checked(chain.rows.groupBy("step").agg(direct).withColumns(nothing), allowed)
-    scale, basis_size = F.lit(1.0), _FIRST_BASIS
+    finest, basis_size = 1.0, _FIRST_BASIS
     with RepeatedJoin(chain, ["next_step"]) as by_next:
         while estimate.figures["unsure"]:
+            if finest < _UNDERFLOW * _NOISE:
+                raise ArithmeticError("rounding errors are larger than the tolerance")
+            scale = F.greatest(F.abs("value") + F.abs("residual"), F.lit(finest))
             estimate, passes = _improved(estimate, scale, by_next, allowed, basis_size)
-            basis_size *= 2 if passes == basis_size else 1
-            # From now on errors count relative to each value, so faint chances come out right too.
-            size = F.abs("value") + F.abs("residual")
-            scale = F.greatest(size, F.lit(estimate.figures["smallest"]))
+            if passes == basis_size:
+                basis_size *= 2
+            else:
+                finest *= _ZOOM
     return estimate.rows.select("step", "value")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, product
 
 import numpy as np
 import pytest
@@ -155,6 +155,16 @@ def test_reach_along_a_trail_that_is_walked_both_ways(spark):
     assert chances == pytest.approx(expected, rel=1e-3)
 
 
+def test_reach_is_relatively_exact_far_below_rounding(spark):
+    layers = [["goal"] * 3, *([f"{depth}{side}" for side in "abc"] for depth in range(1, 8))]
+    moves = [(page, None, 29_997) for layer in layers[1:] for page in layer]
+    for nearer, layer in pairwise(layers):
+        moves += [(*move, count) for move, count in Counter(product(layer, nearer)).items()]
+    rows = frame(spark, "step string, next_step string, n_moves bigint", moves)
+    chances = dict(rows_of(reach_probabilities(rows, "goal"), "step", "probability"))
+    assert chances == pytest.approx({page: 1e-4 ** int(page[0]) for page in chances}, 1e-3, abs=0)
+
+
 def test_distances_along_a_chain_behind_a_crowd(spark):
     crowd = spark.range(50_000).selectExpr("id AS node", "-1 AS film")
     chain = spark.range(40).selectExpr("49999 + (id + 1) div 2 AS node", "id div 2 AS film")
