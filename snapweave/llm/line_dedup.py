@@ -194,7 +194,8 @@ def dedup_lines(
     indexed in ``batches`` ranges of ids, whose number does not change the result.
 
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes
-    empty. Rows that share an id, null included, count as one holder of their lines.
+    empty. Rows that share an id, null included, count as one holder of their lines, and null is the
+    last id. Every row is returned, with its other columns; an empty table stays empty.
     """
     if batches < 1:
         raise ValueError("batches must be positive")

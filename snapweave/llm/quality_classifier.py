@@ -248,7 +248,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """Add ``score``, the chance of label 1, and the ``attention`` that each passage was given.
 
-    A text without words is scored as one blank passage.
+    A null or empty text is scored as one blank passage, and a long one by all of its passages.
+    Equal texts score alike. Every row is returned, with its other columns whatever they hold.
     """
 
     def scored(texts: pa.Array) -> pa.Array:

@@ -142,6 +142,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     redirects. Neither end need be among the pages. A URL that no rule fits is blocked if a rule
     blocks one of its aliases, which ``blocked_by`` names, and no rule allows any. Otherwise it is
     allowed, and so is a URL that is null or has no host. Repeated URLs are judged alike.
+    Every page is returned, with its other columns. Any of the three inputs may be empty.
     """
     url = F.col("url")
     ends = aliases.select(_address(url).alias("node"), _address(F.col("target")).alias("other"))

@@ -169,6 +169,7 @@ def top_k(
 
     Rows with a null id, vector or component take no part. A repeated id counts once, with its
     least vector. Shorter vectors are padded with zeros. Scores beyond a bigint fail the job.
+    If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
