@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapweave.llm.documents import annotate, dealt_texts, document_key
+from snapweave.llm.documents import annotate, by_group, dealt_texts, document_key
 from snapweave.llm.log_bilinear import END, LogBilinear
 from snapweave.llm.words import (
     CHUNK_BYTES,
@@ -35,7 +35,7 @@ from snapweave.llm.words import (
     utf8_bytes,
 )
 from snapweave.operators.combine import union_all
-from snapweave.operators.skew import fan_out, lookup_join
+from snapweave.operators.skew import lookup_join
 from snapweave.scratch import save
 
 SMOOTHING = 0.1
@@ -126,7 +126,7 @@ def _after_wave(head: ModelHead, encoded: DataFrame, shards: range) -> ModelHead
         network.train(ids, np.random.default_rng(number))
         return _copy_row(number - shards.start, len(ids), network.weights)
 
-    copies = fan_out(encoded, ["group"]).groupBy("group").applyInArrow(train, _COPY_COLUMNS)
+    copies = by_group(encoded).applyInArrow(train, _COPY_COLUMNS)
     remaining = len(shards)
     while remaining > 1:
         copies = copies.groupBy("group").applyInArrow(_average, _COPY_COLUMNS)
