@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables. All
 but the last return rows with the columns of ``docs``. A stage's result is written as Parquet and
 read again for the next, so a lost executor never costs more than a part of one stage.
+
+In every stage a null text is an empty one, texts are processed whole, a null id comes after all
+others, and an empty table stays empty. Extra columns pass through unchanged until packing.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from snapweave.scratch import save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learned from the source tables, rejects."""
+    """Drop the documents that the classifier, learned from the source tables, rejects.
+
+    Each row is judged by its text alone. Without labels, all stay.
+    """
     model = jobs.quality_model(spark, sf_dir)
 
     def accepted(rows: DataFrame) -> DataFrame:
@@ -32,7 +38,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a document with a smaller id holds. Every document stays."""
+    """Remove the lines that a document with a smaller id holds.
+
+    Every row stays, even with no line left, and ``n_chars`` follows its new text.
+    """
     trimmed = keeping_columns(docs, dedup_lines)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -41,18 +50,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are one group, and of a repeated row one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights. Copies keep their id."""
+    """Repeat and leave out documents until the sources have their weights.
+
+    Copies keep their id. Null is a source of its own, the last in order.
+    """
     plan = jobs.mix_plan(docs)
     return keeping_columns(docs, lambda rows: mix_documents(rows, plan))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, and return the pieces with their ids and places."""
+    """Tokenize and pack every row, and return the pieces with their ids and places.
+
+    Each copy of a document is packed, and an empty text is just the closing id.
+    """
     return pack_documents(docs, jobs.tokenizer_path(), jobs.END_ID)
 
 

@@ -82,6 +82,9 @@ def mix_documents(
     decided by a hash of ``seed``, id and text, so reruns agree and repeated rows fare alike. A
     source's words meet its target on average. A source that the plan lacks is left out. With
     ``keep_unused`` a document that is left out appears once, with a null ``copy``.
+
+    A null or empty text has no words but is repeated like any other. Copies keep all other columns,
+    and an empty table stays empty.
     """
     source = F.struct(F.col("source").cast("string").alias("name"))
     planned = annotate(documents, source, plan.withColumn("key", source).drop("source"))

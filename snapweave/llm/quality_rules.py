@@ -296,6 +296,9 @@ def apply_quality_rules(
     ``nearest_lang`` names the one that it fits best, the first in a tie, and ``class_distance`` and
     ``word_distance`` are from that. A distance that is not judged, for lack of length or of any
     reference, is null and rejects nothing.
+
+    A null text is empty, and a long one is counted whole. Every row is returned, repeats included,
+    with its other columns.
     """
 
     def judged(texts: pa.Array, langs: pa.Array) -> pa.Array:

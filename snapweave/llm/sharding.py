@@ -62,6 +62,8 @@ def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "do
     rows share a shard and have slots of their own. A shard is numbered in stripes, of which only
     the sizes meet, so it may be of any size. Those are counted from the keys and ids alone, which
     the input must give alike each time that it is read; whole rows are shuffled once.
+
+    Every row is returned with its other columns, whatever its text; an empty table stays empty.
     """
     rows = documents.select(
         F.struct("*").alias("row"),

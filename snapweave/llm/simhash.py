@@ -192,8 +192,9 @@ def near_duplicate_groups(
     """Add the ``fingerprint``, a ``component_id`` and that component's rows, ``component_size``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
-    the smallest ``doc_id`` that a chain of links reaches; null if all those ids are. Texts without
-    words are linked like any others, and so to each other.
+    the smallest ``doc_id`` that a chain of links reaches; null if all those ids are. Null and empty
+    texts are linked like any others, and so to each other. Every row is returned, repeats included,
+    with its other columns; an empty table stays empty.
     """
     members = _groups(documents, shingle_words, max_distance, segments)
     groups = members.rows.groupBy("group").agg(
