@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from snapweave.functions.arrays import collect_in_order
 from snapweave.llm.documents import by_group, dealt_texts
 from snapweave.llm.tokenizing import TextEncoder
-from snapweave.llm.words import offsets_of, places_in
+from snapweave.llm.words import places_in, release_memory, slices_of
 
 WINDOW = 2048
 
@@ -33,6 +33,8 @@ _ROW_BYTES = 64
 # Repeats of a row are equally long, so they would land side by side. This many are kept apart.
 _COPIES_APART = 4
 
+_IDS_PER_BATCH = 1 << 18
+
 _PIECE_COLUMNS = """
     doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint,
     offset bigint
@@ -92,22 +94,24 @@ def best_fit_decreasing(
 
 
 def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, window: int) -> pa.Table:
+    release_memory()
     pool = pool.sort_by("draw")
-    ids, sizes = encoder.encode(pool["text"].combine_chunks())
-    ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype(ID_TYPE, copy=False), sizes + 1
+    sizes, packed = np.empty(len(pool), np.int64), []
+    for row, ids in enumerate(encoder.encode(pool["text"].combine_chunks())):
+        ids = np.append(ids, end_id).astype(ID_TYPE)
+        packed += (ids[start : start + window].tobytes() for start in range(0, len(ids), window))
+        sizes[row] = len(ids)
     pieces = -(-sizes // window)
     owners, starts = np.repeat(np.arange(len(sizes)), pieces), places_in(pieces) * window
     lengths = np.minimum(sizes[owners] - starts, window)
     copies = places_in(np.unique(pool["draw"], return_counts=True)[1])
     sequences, offsets = best_fit_decreasing(lengths, window, copies[owners] % _COPIES_APART > 0)
-    borders = pa.array(offsets_of(lengths) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
-    packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, borders, pa.py_buffer(ids)])
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(owners),
             "start": starts,
             "length": lengths,
-            "ids": packed,
+            "ids": pa.chunked_array(packed[part] for part in slices_of(lengths, _IDS_PER_BATCH)),
             "doc_tokens": sizes[owners],
             "sequence_id": (pool["group"][0].as_py() << 32) + sequences,
             "offset": offsets,

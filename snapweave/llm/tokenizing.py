@@ -8,7 +8,9 @@ distinct fragment is encoded once, and the ordinary ones go through ``tiktoken``
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from snapweave.llm.words import offsets_of, text_slices, utf8_bytes
+from snapweave.llm.words import offsets_of, release_memory, text_slices, utf8_bytes
 
 # How a byte-level BPE splits a text before it merges.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,21 +74,25 @@ def _ids_by_bytes(tokenizer: Tokenizer) -> dict[bytes, int]:
     }
 
 
-def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts where ASCII white space follows a character that surely is no white space.
 
-    Returns the fragments and how many each text has.
+    Returns the fragments, and the offsets between which each text's lie.
     """
-    data, offsets = utf8_bytes(texts)
-    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    after_two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[2:-1] = space[2:] & (after_ascii | after_two_bytes)
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut).astype(np.int32)
-    fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return fragments, np.diff(np.searchsorted(cuts, offsets))
+    chunks, counts = [], []
+    for part in text_slices(texts):
+        data, offsets = utf8_bytes(texts[part])
+        space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
+        after_two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[2:-1] = space[2:] & (after_ascii | after_two_bytes)
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut).astype(np.int32)
+        chunks.append(pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))))
+        counts.append(np.diff(np.searchsorted(cuts, offsets)))
+    fragments = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    return fragments, offsets_of(np.concatenate(counts))
 
 
 @dataclass(frozen=True)
@@ -102,32 +108,38 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         return cls(definition, _ids_by_bytes(tokenizer) if _is_plain_byte_bpe(tokenizer) else None)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and how many each has. Nothing is cut off or padded."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text. Nothing is cut off or padded."""
+        if self.ids_by_bytes is None or not len(texts):
+            yield from _one_by_one(texts, self._tokenizer())
+            return
+        fragments, offsets = _fragments(texts)
+        release_memory()
+        encoded = self._encode_fragments(fragments.dictionary)
+        release_memory()
+        for start, end in pairwise(offsets.tolist()):
+            yield encoded.take(fragments.indices[start:end]).values.to_numpy()
+
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.ids_by_bytes is None:
-            encoded, counts = _one_by_one(texts, tokenizer), np.ones(len(texts), np.int64)
-        else:
-            fragments, counts = _fragments(texts)
-            distinct = fragments.dictionary_encode()
-            encoded = self._encode_fragments(distinct.dictionary, tokenizer).take(distinct.indices)
-        sizes = np.diff(encoded.offsets.to_numpy()[offsets_of(counts)])
-        return encoded.flatten().to_numpy(), sizes.astype(np.int64)
-
-    def _encode_fragments(self, fragments: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+        return tokenizer
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        ordinary, of_others = self._set_aside(fragments)
+        place = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1
+        return pa.concat_arrays([*self._joined(fragments.filter(ordinary)), of_others]).take(place)
+
+    def _set_aside(self, fragments: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which fragments are ordinary, and the ids of the others from the tokenizer itself."""
+        tokenizer = self._tokenizer()
         short = pc.less_equal(pc.binary_length(fragments), _LONGEST_ORDINARY)
         ordinary = pc.and_(short, pc.match_substring_regex(fragments, _ORDINARY))
         for added in tokenizer.get_added_tokens_decoder().values():
             ordinary = pc.and_not(ordinary, pc.match_substring(fragments, added.content))
-        ordinary = ordinary.to_numpy(zero_copy_only=False)
-        parts = [
-            *self._joined(fragments.filter(ordinary)),
-            _one_by_one(fragments.filter(~ordinary), tokenizer),
-        ]
-        place = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1
-        return pa.concat_arrays(parts).take(place)
+        others = _one_by_one(fragments.filter(pc.invert(ordinary)), tokenizer)
+        return np.asarray(ordinary), pa.array(others, pa.list_(pa.uint32()))
 
     def _joined(self, fragments: pa.Array) -> list[pa.ListArray]:
         """Encode many ordinary fragments in a call, and tell them apart by the tokens' lengths."""
@@ -146,6 +158,6 @@ class TextEncoder:
         return parts
 
 
-def _one_by_one(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-    return pa.array([np.array(one, np.uint32) for one in ids], pa.list_(pa.uint32()))
+def _one_by_one(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
+    for text in texts:
+        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)

@@ -75,6 +75,16 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return slices_of(pc.binary_length(texts).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and the C library each keep theirs for later. A worker outlives its task and goes on to
+    other kinds of work, so it would come to hold the peaks of both at once.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[..., pa.Array],
     result_type: str,
@@ -85,7 +95,9 @@ def map_texts(
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         parts = text_slices(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*(one[part] for one in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(on_batch, result_type)(whole_text(), *others)
 
@@ -110,6 +122,7 @@ def count_words(documents: DataFrame, group: Column) -> DataFrame:
                     tally = split_words(pc.ascii_lower(texts[part])).values.value_counts()
                     columns = [pa.repeat(name, len(tally)), *tally.flatten()]
                     yield pa.record_batch(columns, ["group", "word", "count"])
+            release_memory()
 
     return (
         documents.select(group.cast("string").alias("group"), whole_text().alias("text"))

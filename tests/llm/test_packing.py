@@ -71,8 +71,7 @@ def test_ids_equal_the_tokenizers_on_random_odd_texts(name, fast):
     encoder, tokenizer = TextEncoder.from_file(path), Tokenizer.from_file(path)
     assert (encoder.ids_by_bytes is not None) == fast
     for batch in (texts, [""], ["a"]):
-        ids, sizes = encoder.encode(pa.array(batch))
-        found = [one.tolist() for one in np.split(ids, np.cumsum(sizes)[:-1])]
+        found = [ids.tolist() for ids in encoder.encode(pa.array(batch))]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 
 
