@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import annotate, by_group, dealt_texts, document_key
-from snapweave.llm.log_bilinear import END, LogBilinear
+from snapweave.llm.log_bilinear import END, MAX_CONTEXT, LogBilinear
 from snapweave.llm.words import (
     CHUNK_BYTES,
     LONGEST_LISTED_WORD,
@@ -34,7 +34,6 @@ from snapweave.llm.words import (
     struct_array,
     utf8_bytes,
 )
-from snapweave.operators.combine import union_all
 from snapweave.operators.skew import lookup_join
 from snapweave.scratch import save
 
@@ -171,8 +170,10 @@ def fit_language_model(
     ``listed_words`` commonest are sent to every task, and all others are joined. A task trains on
     about ``shard_tokens`` tokens. Without documents, every token has probability 1.
     """
-    if min(context, dimensions) < 1 or not 0 <= network_words <= min(listed_words, 65_534):
-        raise ValueError("need a context, dimensions, and network_words <= listed_words and 65,534")
+    if dimensions < 1 or not 1 <= context <= MAX_CONTEXT:
+        raise ValueError(f"need positive dimensions and a context from 1 to {MAX_CONTEXT}")
+    if not 0 <= network_words <= min(listed_words, 2**16 - _FIRST_WORD):
+        raise ValueError("network_words must not exceed listed_words, and must fit 16-bit ids")
     every_word = count_words(documents, F.lit(None)).drop("group")
     counts = save(every_word, words=F.sum("count"))
     listed = (
@@ -192,7 +193,11 @@ def fit_language_model(
         context=context,
         dimensions=dimensions,
     )
-    return LanguageModel(_trained(head, documents, shard_tokens) if texts else head, counts.rows)
+    if texts:
+        # Training looks up only the network's own words, which is much faster than all listed ones.
+        small = replace(head, words=head.words[:network_words], counts=head.counts[:network_words])
+        head = replace(head, weights=_trained(small, documents, shard_tokens).weights)
+    return LanguageModel(head, counts.rows)
 
 
 def _head_scores(texts: pa.Array, head: ModelHead) -> pa.Array:
@@ -217,29 +222,31 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and ``score``.
 
     The scores are the log10 probabilities of the whole text under the base model and the full one.
-    An empty text is scored as its end. Common words are scored where the text lies; only the long
+    A null or empty text is scored as its end, and a long one by all of its tokens. Every row is
+    returned, repeats included, with its other columns.
+
+    Common words are scored where the text lies; only the long
     tail is shuffled, to meet its counts.
     """
     head = model.head
     scores = map_texts(partial(_head_scores, head=head), _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)
     keyed = documents.select(document_key().alias("key"), scores.alias("scores"))
-    scored = save(keyed.select("key", "scores.*"))
+    # The tail has many rows, so it carries a short serial number and not the whole key.
+    scored = save(keyed.select("key", "scores.*", F.monotonically_increasing_id().alias("serial")))
 
-    unlisted = scored.rows.select("key", F.explode("unlisted").alias("word"))
+    unlisted = scored.rows.select("serial", F.explode("unlisted").alias("word"))
     gain_over_unseen = F.log10(F.col("count") / SMOOTHING + 1)
-    corrections = lookup_join(unlisted, model.word_counts, ["word"]).select(
-        "key", F.lit(1).alias("n_known"), gain_over_unseen.alias("base_score")
+    corrections = (
+        lookup_join(unlisted, model.word_counts, ["word"])
+        .groupBy("serial")
+        .agg(F.count("*").alias("found"), F.sum(gain_over_unseen).alias("gain"))
     )
-    repeats = F.count("n_tokens")
-    base_score = F.sum("base_score") / repeats
-    totals = (
-        union_all([scored.rows.drop("unlisted"), corrections])
-        .groupBy("key")
-        .agg(
-            F.max("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") / repeats).cast("bigint").alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.max("lift")).alias("score"),
-        )
+    base_score = F.col("base_score") + F.zeroifnull("gain")
+    totals = scored.rows.join(corrections, "serial", "left").select(
+        "key",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("found")).alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + F.col("lift")).alias("score"),
     )
-    return annotate(documents, document_key(), totals, sized_by=scored)
+    return annotate(documents, document_key(), totals.dropDuplicates(["key"]), sized_by=scored)

@@ -11,12 +11,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from snapweave.llm.words import offsets_of, pair_codes, places_in
+from snapweave.llm.words import offsets_of, places_in
 
 # Ends every text, and stands for the positions before its start.
 END = 0
 
+# Ids have 16 bits, and a token with its context is kept in 64.
+MAX_CONTEXT = 3
+
 # A step learns from bundles of n-grams. Those of a bundle end in one class and share their noise.
 _BUNDLES_PER_STEP = 64
 _BUNDLE_SIZE = 32
@@ -84,21 +88,19 @@ class LogBilinear:
         if weights is None:
             self.weights[: offsets[2]] = np.random.default_rng(0).normal(0, 0.1, offsets[2])
 
-    def _ngrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams of a stream of whole texts, and which of them ends at each token.
+    def _ngram_keys(self, ids: np.ndarray) -> np.ndarray:
+        """Each token of a stream of whole texts, packed into one number with those before it."""
+        columns = np.zeros((len(ids), MAX_CONTEXT + 1), "<u2")
+        columns[:, 0] = ids
+        columns[1:, 1] = ids[:-1]
+        for distance in range(2, self.context + 1):
+            nearer = columns[:, distance - 1]
+            columns[1:, distance] = np.where(nearer[1:] == END, END, nearer[:-1])
+        return columns.view("<u8").ravel()
 
-        An n-gram is a row: a token and then those before it, nearest first.
-        """
-        columns, codes = [ids], ids
-        for distance in range(self.context):
-            before = np.insert(columns[-1][:-1], 0, END)
-            if distance:
-                before[columns[-1] == END] = END
-            columns.append(before)
-            codes = pair_codes(codes, before)
-        example = np.empty(codes.max() + 1, np.int64)
-        example[codes] = np.arange(len(ids))
-        return np.column_stack([column[example] for column in columns]).astype(np.int64), codes
+    def _unpacked(self, keys: np.ndarray) -> np.ndarray:
+        """Keys as n-grams along a new last axis: the token, then those before, nearest first."""
+        return keys[..., None].view("<u2")[..., : self.context + 1].astype(np.int64)
 
     def _predictions(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = self._inputs.take(contexts, axis=0).reshape(len(contexts), -1)
@@ -108,8 +110,7 @@ class LogBilinear:
 
     def _bundles(self, ids: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Shuffled bundles of n-grams, and the number of tokens that each n-gram stands for."""
-        ngrams, codes = self._ngrams(ids)
-        counts = np.bincount(codes)
+        keys, counts = np.unique(self._ngram_keys(ids), return_counts=True)
         portions = -(-counts // _MOST_TOGETHER)
         rows = np.repeat(np.arange(len(counts)), portions)
         weights = np.minimum(counts[rows] - _MOST_TOGETHER * places_in(portions), _MOST_TOGETHER)
@@ -119,11 +120,12 @@ class LogBilinear:
                 np.pad(order[part], (0, -len(part) % _BUNDLE_SIZE), constant_values=-1).reshape(
                     -1, _BUNDLE_SIZE
                 )
-                for part in self._by_class(ngrams[rows[order], 0])
+                for part in self._by_class(keys[rows].astype(np.uint16)[order])
             ]
         )
         bundles = bundles[random.permutation(len(bundles))]
-        return ngrams[rows[bundles]], np.append(weights, 0).astype(np.float32)[bundles]
+        weights = np.append(weights, 0).astype(np.float32)
+        return self._unpacked(keys[rows][bundles]), weights[bundles]
 
     def _by_class(self, tokens: np.ndarray) -> list[np.ndarray]:
         classes = (tokens % self.classes).astype(np.uint8)
@@ -154,22 +156,29 @@ class LogBilinear:
     def log_lifts(self, ids: np.ndarray) -> np.ndarray:
         """ln(normalised probability / unigram probability) of each of a stream of whole texts.
 
-        Each distinct n-gram is computed once, in batches whose tokens are of one class.
+        The classes are normalised once per distinct context, and the members once per distinct
+        n-gram, in batches whose tokens are of one class.
         """
-        ngrams, codes = self._ngrams(ids)
-        lifts = np.empty(len(ngrams))
-        for number, rows in enumerate(self._by_class(ngrams[:, 0])):
-            outputs = self._outputs[number :: self.classes]
-            shares = self._member_shares[number, : len(outputs)]
-            for start in range(0, len(rows), _SCORED_AT_ONCE):
-                batch = rows[start : start + _SCORED_AT_ONCE]
-                _, predicted = self._predictions(ngrams[batch, 1:])
-                lifts[batch] = _log_lift(self._class_outputs, self._class_shares, predicted, number)
-                members = ngrams[batch, 0] // self.classes
-                lifts[batch] += _log_lift(outputs, shares, predicted, members)
+        keys, codes = _distinct(self._ngram_keys(ids))
+        contexts, context_of = _distinct(keys >> 16)
+        _, predictions = self._predictions(self._unpacked(contexts)[:, :-1])
+        lifts = -_log_totals(self._class_outputs, self._class_shares, predictions)[context_of]
+        tokens = keys.astype(np.uint16)
+        for number, rows in enumerate(self._by_class(tokens)):
+            members = self._outputs[number :: self.classes]
+            predicted = predictions.take(context_of[rows], axis=0)
+            own = self._outputs.take(tokens[rows], axis=0) + self._class_outputs[number]
+            totals = _log_totals(members, self._member_shares[number, : len(members)], predicted)
+            lifts[rows] += np.einsum("nd,nd->n", own, predicted) - totals
         return lifts[codes]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and which of them each key is."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def _draw(shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Noise samples for each row of ``shares``, as column numbers."""
     ladder = np.cumsum(shares, axis=1)[:, None]
@@ -199,11 +208,13 @@ def _contrast(
     return missed * real + fooled @ fake
 
 
-def _log_lift(
-    outputs: np.ndarray, shares: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int
-) -> np.ndarray:
-    """A softmax over ``outputs`` weighted by their ``shares``, over the share of the ``chosen``."""
-    logits = outputs @ predicted.T
-    logits -= logits.max(axis=0)
-    own = logits[chosen, np.arange(len(predicted))]
-    return own - np.log(shares.astype(np.float32) @ np.exp(logits, out=logits))
+def _log_totals(outputs: np.ndarray, shares: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """For each prediction, ln of the denominator of a softmax weighted by ``shares``."""
+    totals = np.empty(len(predicted))
+    for start in range(0, len(predicted), _SCORED_AT_ONCE):
+        batch = slice(start, start + _SCORED_AT_ONCE)
+        logits = outputs @ predicted[batch].T
+        highest = logits.max(axis=0)
+        logits -= highest
+        totals[batch] = highest + np.log(shares.astype(np.float32) @ np.exp(logits, out=logits))
+    return totals
