@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.llm.documents import document_key, held_out, whole_text, word_count
+from snapweave.llm.documents import held_out, whole_text, word_count
 from snapweave.llm.language_model import fit_language_model, score_texts
 from snapweave.llm.line_dedup import dedup_lines
 from snapweave.llm.mixing import mix_documents, plan_mix, source_sizes, with_cycling_weights
@@ -126,15 +126,15 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report the words ``taken`` from each document.
 
-    A row that is repeated is reported once, with the words taken from each of its repeats.
+    Every row is reported, repeats included, so the report adds up to the words of the mix.
     """
     documents = read_table(spark, source_dir, "documents")
-    sized = documents.withColumns({"size": word_count(), "key": document_key()})
+    sized = documents.withColumn("size", word_count())
+    copy = F.zeroifnull("copy")
     return (
         mix_documents(sized, mix_plan(documents), keep_unused=True)
-        .groupBy("key", "doc_id", "size", "source_size", "target")
-        .agg((F.col("size") * F.zeroifnull(F.max("copy"))).alias("taken"))
-        .drop("key")
+        .where(copy == F.col("copies"))
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * copy).alias("taken"))
     )
 
 

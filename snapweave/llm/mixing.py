@@ -78,10 +78,10 @@ def mix_documents(
 ) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the chance of the rate's fraction.
 
-    Adds the columns of its source's ``plan`` and a ``copy`` number from 1. The extra copy is
-    decided by a hash of ``seed``, id and text, so reruns agree and repeated rows fare alike. A
-    source's words meet its target on average. A source that the plan lacks is left out. With
-    ``keep_unused`` a document that is left out appears once, with a null ``copy``.
+    Adds the columns of its source's ``plan`` and a ``copy`` number from 1 to its ``copies``. The
+    extra copy is decided by a hash of ``seed``, id and text, so reruns agree and repeated rows fare
+    alike. A source's words meet its target on average. A source that the plan lacks is left out.
+    With ``keep_unused`` a document that is left out appears once, with a null ``copy``.
 
     A null or empty text has no words but is repeated like any other. Copies keep all other columns,
     and an empty table stays empty.
@@ -90,6 +90,7 @@ def mix_documents(
     planned = annotate(documents, source, plan.withColumn("key", source).drop("source"))
     rate = F.col("rate")
     extra = uniform(F.lit(seed), "doc_id", whole_text()) < rate - F.floor(rate)
-    copies = F.floor(rate) + extra.cast("int")
+    counted = planned.withColumn("copies", F.zeroifnull(F.floor(rate) + extra.cast("int")))
+    copies = F.col("copies")
     emit = F.explode_outer if keep_unused else F.explode
-    return planned.withColumn("copy", emit(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    return counted.withColumn("copy", emit(F.when(copies > 0, F.sequence(F.lit(1), copies))))

@@ -16,6 +16,8 @@ from tests.compare import plan_of, rows_of, shuffles
 from tests.llm import corpus
 from tests.tables import frame
 
+RESULT_COLUMNS = ("rate", "copy", "copies", "weight", "size", "source_size", "target", "taken")
+
 
 def expected_plan(rows: list[tuple]) -> dict[str | None, tuple]:
     """Each source's size and target."""
@@ -53,7 +55,7 @@ def test_weights_take_turns_across_partitions(spark):
 
 def test_odd_rows(either_spark):
     rows = corpus.odd_rows()
-    odd = corpus.with_clashes(corpus.documents(either_spark, rows), "rate", "copy", "weight")
+    odd = corpus.with_clashes(corpus.documents(either_spark, rows), *RESULT_COLUMNS)
     plan = jobs.mix_plan(odd)
     assert {row[0]: row[1:3] for row in rows_of(plan)} == expected_plan(rows)
     mixed = corpus.records(mix_documents(odd, plan, keep_unused=True))
@@ -63,6 +65,20 @@ def test_odd_rows(either_spark):
         assert copies in (math.floor(own[0]["rate"]), math.ceil(own[0]["rate"]))
 
 
+def test_the_report_accounts_for_every_repeat_of_a_row(spark, tmp_path):
+    rows = corpus.odd_rows()
+    odd = corpus.with_clashes(corpus.documents(spark, rows), *RESULT_COLUMNS)
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    report = jobs.source_mix(spark, str(tmp_path))
+    assert shuffles(report) == 0
+    reported = report.collect()
+    sizes = Counter((doc_id, len(corpus.words(text))) for doc_id, text, _, _ in rows)
+    assert Counter(row[:2] for row in reported) == sizes
+    mixed = corpus.records(mix_documents(odd, jobs.mix_plan(odd)))
+    words = sum(len(corpus.words(row["text"])) for row in mixed)
+    assert sum(row.taken for row in reported) == words
+
+
 def test_a_large_mix_meets_its_targets_without_a_shuffle_or_python(spark):
     documents = spark.range(60_000).selectExpr(
         "id AS doc_id", "repeat('word ', int(id % 7)) AS text", "string(least(id % 6, 3)) AS source"
