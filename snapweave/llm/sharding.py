@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import uniform, whole_text
-from snapweave.operators.skew import fan_out, heavy_keys, with_parts
+from snapweave.operators.skew import BROADCAST_ROWS, fan_out, heavy_keys, with_parts
 from snapweave.scratch import save
 from snapweave.settings import ROWS_PER_PART, shuffle_width
 
@@ -46,13 +46,12 @@ def _with_draws(rows: DataFrame) -> DataFrame:
     return save(drawn).rows
 
 
-def _with_stripes(placed: DataFrame, shards: int) -> DataFrame:
-    """Add a ``stripe``: a range of draws within a shard that is short enough for one task."""
+def _stripes_needed(placed: DataFrame, shards: int) -> list[int]:
+    """Into how many ranges of draws each shard is cut, for one to be short enough for a task."""
     spark = placed.sparkSession
     sizes = dict(placed.groupBy("shard").count().collect())
     per_task = min(ROWS_PER_PART.get(spark), sum(sizes.values()) // shuffle_width(spark) + 1)
-    stripes = F.lit([math.ceil(sizes.get(shard, 0) / per_task) for shard in range(shards)])
-    return placed.withColumn("stripe", F.floor(F.col("draw") * stripes[F.col("shard")]))
+    return [math.ceil(sizes.get(shard, 0) / per_task) for shard in range(shards)]
 
 
 def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
@@ -71,17 +70,19 @@ def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "do
         F.xxhash64(whole_text()).alias("digest"),
         rendezvous_shard(key, weights).alias("shard"),
     )
-    placed = _with_stripes(_with_draws(rows), len(weights))
+    drawn = _with_draws(rows)
+    stripes = _stripes_needed(drawn, len(weights))
+    placed = drawn.withColumn("stripe", F.floor(F.col("draw") * F.lit(stripes)[F.col("shard")]))
 
     stripe, size = ["shard", "stripe"], F.col("count")
     before = F.sum(size).over(Window.partitionBy("shard").orderBy("stripe")) - size
     starts = placed.groupBy(*stripe).count().select(*stripe, before.alias("start"))
+    if sum(stripes) <= BROADCAST_ROWS:
+        starts = F.broadcast(starts)
     place = F.row_number().over(Window.partitionBy(*stripe).orderBy("draw", "doc_id", "digest"))
     kept = [F.col("row")[name].alias(name) for name in documents.drop("shard", "slot").columns]
-    # There is one start for each shard and each task's worth of rows.
-    return fan_out(placed.join(F.broadcast(starts), stripe), stripe).select(
-        *kept, "shard", (F.col("start") + place - 1).alias("slot")
-    )
+    slot = (F.col("start") + place - 1).alias("slot")
+    return fan_out(placed, stripe).join(starts, stripe).select(*kept, "shard", slot)
 
 
 def write_shards(

@@ -9,10 +9,10 @@ from collections.abc import Iterable
 import pytest
 from pyspark.sql import functions as F
 
-from snapweave.llm import jobs
+from snapweave.llm import jobs, sharding
 from snapweave.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from snapweave.settings import ROWS_PER_PART
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm import corpus
 
 KEYS = 60_000
@@ -66,6 +66,15 @@ def test_slots_do_not_depend_on_the_size_of_tasks(spark, strained_spark):
     assert plain == striped
 
 
+def test_too_many_stripes_are_not_broadcast(strained_spark, monkeypatch):
+    documents = corpus.of_texts(strained_spark, [str(number) for number in range(300)])
+    expected = rows_of(assign_shards(documents, [1, 1]))
+    monkeypatch.setattr(sharding, "BROADCAST_ROWS", 10)
+    placed = assign_shards(documents, [1, 1])
+    assert "Broadcast" not in plan_of(placed)
+    assert rows_of(placed) == expected
+
+
 @pytest.mark.parametrize(
     ("key", "doc_id", "text"),
     [("source", "id", "id"), ("doc_id", "bigint(NULL)", "id"), ("doc_id", "1", "1")],
