@@ -11,7 +11,7 @@ cells of a table are cut into tiles, and a task reports only a spanning forest o
 from __future__ import annotations
 
 import math
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,12 @@ _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 _CELL = ["segment", "value"]
 
+# With more segments the cells would be crowded in any corpus worth a cluster.
+_MOST_SEGMENTS = 3
+
+# Roughly how many candidates are verified in the time that it takes to shuffle one probe.
+_CANDIDATES_PER_PROBE = 100
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
@@ -75,8 +81,8 @@ def _mask(bits: tuple[int, ...] | range) -> int:
     return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
 
 
-def _probe_plan(max_distance: int, segments: int) -> Column:
-    """Generator of the ``mask`` of each ``segment`` with every ``flip`` within its radius.
+def _layout(max_distance: int, segments: int) -> list[tuple[range, int]]:
+    """The bits of each segment, and the radius of the ball that is probed in it.
 
     Fingerprints that lie beyond the radius in all segments differ in at least the sum of the radii
     plus one each, so that sum is made ``max_distance + 1``.
@@ -84,15 +90,37 @@ def _probe_plan(max_distance: int, segments: int) -> Column:
     if not (max_distance >= 0 and 1 <= segments <= _BITS):
         raise ValueError(f"need max_distance >= 0 and 1 <= segments <= {_BITS}")
     segments = min(segments, max_distance + 1)
-    probes = []
-    for segment in range(segments):
-        bits = range(_BITS * segment // segments, _BITS * (segment + 1) // segments)
-        radius = (max_distance - segment) // segments
-        probes += [
-            f"({segment} AS segment, {_mask(bits)}L AS mask, {_mask(flipped)}L AS flip)"
-            for size in range(radius + 1)
-            for flipped in combinations(bits, size)
-        ]
+    borders = [_BITS * segment // segments for segment in range(segments + 1)]
+    return [
+        (range(low, high), (max_distance - segment) // segments)
+        for segment, (low, high) in enumerate(pairwise(borders))
+    ]
+
+
+def cheapest_segments(fingerprints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The number of segments for so many distinct fingerprints.
+
+    Fewer and wider segments take more probes, but each finds fewer candidates to verify.
+    """
+
+    def cost(segments: int) -> float:
+        return sum(
+            math.comb(len(bits), flips) * (_CANDIDATES_PER_PROBE + fingerprints / 2 ** len(bits))
+            for bits, radius in _layout(max_distance, segments)
+            for flips in range(radius + 1)
+        )
+
+    return min(range(1, _MOST_SEGMENTS + 1), key=cost)
+
+
+def _probe_plan(max_distance: int, segments: int) -> Column:
+    """Generator of the ``mask`` of each ``segment`` with every ``flip`` within its radius."""
+    probes = [
+        f"({segment} AS segment, {_mask(bits)}L AS mask, {_mask(flipped)}L AS flip)"
+        for segment, (bits, radius) in enumerate(_layout(max_distance, segments))
+        for flips in range(radius + 1)
+        for flipped in combinations(bits, flips)
+    ]
     return F.inline(F.expr(f"array({', '.join(probes)})"))
 
 
@@ -142,9 +170,8 @@ def hamming_links(
 ) -> DataFrame:
     """Links ``(node, other)`` that connect exactly what chains of close fingerprints connect.
 
-    Each ``fingerprint`` must occur once. The other arguments change only the cost: three
-    ``segments`` suit up to a few billion fingerprints, and beyond that two, which probe more and
-    verify less. A cell with more than ``tile_rows`` entries or probes is split.
+    Each ``fingerprint`` must occur once. ``segments`` and ``tile_rows`` change only the cost; see
+    ``cheapest_segments``. A cell with more than ``tile_rows`` entries or probes is split.
     """
     own = F.col("fingerprint").bitwiseAND(F.col("mask"))
     ball = fingerprints.select("fingerprint", _probe_plan(max_distance, segments))
@@ -168,11 +195,15 @@ def hamming_links(
     return entries.cogroup(probes).applyInArrow(verify, "node bigint, other bigint")
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, segments: int) -> Saved:
+def _groups(
+    documents: DataFrame, shingle_words: int, max_distance: int, segments: int | None
+) -> Saved:
     """Each row's ``key``, ``fingerprint`` and ``group``, which is a fingerprint in that group."""
     fingerprint = simhash(shingle_words).alias("fingerprint")
     prints = save(documents.select(document_key().alias("key"), fingerprint))
     distinct = save(prints.rows.select("fingerprint").distinct())
+    if segments is None:
+        segments = cheapest_segments(distinct.count, max_distance)
     links = save(simple_links(hamming_links(distinct.rows, max_distance, segments)))
     linked = connected_components(both_ways(links.rows).select("node").distinct(), links.rows)
     linked = linked.select(F.col("node").alias("fingerprint"), "component_id")
@@ -187,14 +218,15 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    segments: int = 3,
+    segments: int | None = None,
 ) -> DataFrame:
     """Add the ``fingerprint``, a ``component_id`` and that component's rows, ``component_size``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest ``doc_id`` that a chain of links reaches; null if all those ids are. Null and empty
     texts are linked like any others, and so to each other. Every row is returned, repeats included,
-    with its other columns; an empty table stays empty.
+    with its other columns; an empty table stays empty. ``segments`` changes only the cost, and by
+    default follows the size of the corpus.
     """
     members = _groups(documents, shingle_words, max_distance, segments)
     groups = members.rows.groupBy("group").agg(
@@ -215,7 +247,7 @@ def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    segments: int = 3,
+    segments: int | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
     members = _groups(documents, shingle_words, max_distance, segments)

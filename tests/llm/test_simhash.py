@@ -13,7 +13,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from snapweave.llm import jobs
-from snapweave.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from snapweave.llm.simhash import (
+    cheapest_segments,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+)
 from tests.compare import plan_of, rows_of
 from tests.llm import corpus
 from tests.tables import frame
@@ -69,6 +74,10 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, segments, tile_row
     assert classes(prints, [(a % 2**64, b % 2**64) for a, b in links]) == classes(prints)
 
 
+def test_segments_widen_when_their_cells_would_be_crowded():
+    assert [cheapest_segments(size) for size in (0, 10**6, 10**9, 10**10)] == [3, 3, 3, 2]
+
+
 def test_odd_rows(either_spark):
     rows = corpus.odd_rows()
     rows += [(1000 + n, f"{corpus.prose(50, 400)} {n % 9}", "xx", "web") for n in range(30)]
