@@ -30,6 +30,7 @@ from snapweave.llm.words import (
     text_slices,
     utf8_bytes,
 )
+from snapweave.scratch import save
 
 PASSAGE_WORDS = 32
 
@@ -197,7 +198,10 @@ def _train(model: AttentionModel, bags: Bags, labels: np.ndarray, random: np.ran
 def _sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int
 ) -> pa.Table:
-    """Labelled texts in a hashed order. The ids are chosen first, so no other text is shuffled."""
+    """Labelled texts in a hashed order.
+
+    Both bounds are applied to ids and sizes alone, so no task gathers more than ``max_bytes``.
+    """
     chosen = (
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
@@ -207,18 +211,26 @@ def _sample(
         .orderBy("draw")
         .limit(max_documents)
     )
-    size, order = F.octet_length("text"), ["draw", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    size = F.octet_length("text").alias("size")
+    tie_breaks = {"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()}
+    fetched = save(
         documents.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .where(size <= max_bytes // 8)
+        .select("text", "label", "draw", size)
+        .withColumns(tie_breaks)
+    )
+    order = ["draw", *tie_breaks]
+    admitted = (
+        fetched.rows.select(*order, "size")
         .orderBy(*order)
         .limit(max_documents)
-        .withColumn("bytes_so_far", F.sum(size).over(so_far))
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*order)))
         .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
     )
+    sample = fetched.rows.join(F.broadcast(admitted), "serial", "left_semi").toArrow()
+    fetched.discard()
+    return sample.sort_by([(name, "ascending") for name in order])
 
 
 def fit_quality_model(
