@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Callable
 
@@ -15,6 +16,9 @@ from snapweave.settings import shuffle_width
 # Words are separated by ASCII white space alone.
 WHITESPACE = " \t\n\v\f\r"
 
+# A group is seconds of work. A task takes no more than this many, so losing one costs minutes.
+GROUPS_PER_TASK = 32
+
 
 def whole_text() -> Column:
     """The ``text``, empty if it is null. Bytes that are not UTF-8 become U+FFFD."""
@@ -62,9 +66,13 @@ def dealt_texts(documents: DataFrame, groups: int) -> DataFrame:
     )
 
 
-def by_group(rows: DataFrame) -> GroupedData:
-    """Group by a ``group`` numbered from 0. Tasks take them in turn; hashing would pile some up."""
-    return rows.repartitionById(shuffle_width(rows.sparkSession), "group").groupBy("group")
+def by_group(rows: DataFrame, groups: int) -> GroupedData:
+    """Group by a ``group`` of so many consecutive numbers, in as many tasks as they need.
+
+    Tasks take the groups in turn; hashing would pile some up.
+    """
+    tasks = max(shuffle_width(rows.sparkSession), math.ceil(groups / GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, "group").groupBy("group")
 
 
 def boxed(rows: DataFrame, key: Column) -> DataFrame:

@@ -125,7 +125,7 @@ def _after_wave(head: ModelHead, encoded: DataFrame, shards: range) -> ModelHead
         network.train(ids, np.random.default_rng(number))
         return _copy_row(number - shards.start, len(ids), network.weights)
 
-    copies = by_group(encoded).applyInArrow(train, _COPY_COLUMNS)
+    copies = by_group(encoded, len(shards)).applyInArrow(train, _COPY_COLUMNS)
     remaining = len(shards)
     while remaining > 1:
         copies = copies.groupBy("group").applyInArrow(_average, _COPY_COLUMNS)
@@ -225,8 +225,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as its end, and a long one by all of its tokens. Every row is
     returned, repeats included, with its other columns.
 
-    Common words are scored where the text lies; only the long
-    tail is shuffled, to meet its counts.
+    Common words are scored where the text lies; only the long tail is shuffled, to meet its counts.
     """
     head = model.head
     scores = map_texts(partial(_head_scores, head=head), _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)

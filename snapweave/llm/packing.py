@@ -132,9 +132,9 @@ def pack_documents(
     its ``length`` and ``ids``, and its ``offset`` in a ``sequence_id``. Offsets are gapless from 0,
     and sequence ids are unique but not consecutive. Other columns are left behind.
 
-    An empty text is one piece that holds ``end_id``. Each of repeated rows is packed, and
-    the few copies that a mix makes go to different sequences. The result
-    depends on the rows and on ``pool_bytes``, the text in one pool, and not on the cluster.
+    An empty text is one piece that holds ``end_id``. Each of repeated rows is packed, and the few
+    copies that a mix makes go to different sequences. The result depends on the rows and on
+    ``pool_bytes``, the text in one pool, and not on the cluster.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -145,7 +145,7 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, encoder, end_id, window)
 
-    return by_group(dealt_texts(documents, pools)).applyInArrow(pack, _PIECE_COLUMNS)
+    return by_group(dealt_texts(documents, pools), pools).applyInArrow(pack, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
