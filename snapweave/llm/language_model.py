@@ -2,27 +2,30 @@
 
 Tokens are the words of a text, with A to Z in lower case, and then its end. The *base* model is the
 smoothed unigram distribution over every training word. A log-bilinear network adjusts it to the
-context. The network knows the commonest words one by one and all others as one rare token, whose
-probability they share as in the base model. Scores are thus normalised over the whole vocabulary.
+context. The network knows every word that training repeats, however many there are. Words seen once
+teach it what to do with unseen ones: both are one rare token, whose probability they share as in
+the base model. Scores are thus normalised over the whole vocabulary.
 
 Every training token is learned from. The corpus is dealt into shards, each trains a copy of the
-network in one task, and the copies are averaged. That is done in waves of growing size.
+rows of the network that it needs, and each row is averaged over its copies. That is done in waves
+of growing size.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import annotate, by_group, dealt_texts, document_key
-from snapweave.llm.log_bilinear import END, MAX_CONTEXT, LogBilinear
+from snapweave.llm.log_bilinear import END, MAX_CONTEXT, STORED, LogBilinear, sum_rows
 from snapweave.llm.words import (
     CHUNK_BYTES,
     LONGEST_LISTED_WORD,
@@ -30,6 +33,8 @@ from snapweave.llm.words import (
     count_words,
     map_texts,
     offsets_of,
+    places_in,
+    release_memory,
     split_words,
     struct_array,
     utf8_bytes,
@@ -39,26 +44,37 @@ from snapweave.scratch import save
 
 SMOOTHING = 0.1
 
-# The network's ids after END: all rare words together, and then the common ones in order.
+# The network's ids after END: all rare words together, and then the others in order.
 _RARE = 1
 _FIRST_WORD = 2
 
 # A wave trains on this many times as many shards as all earlier waves together.
 _WAVE_GROWTH = 6
+
+# Rows are dealt into blocks that are averaged apart: so many blocks for so many copies.
+_BLOCKS = 64
 _COPIES_PER_AVERAGE = 32
 
-# Looking words up starts by hashing the list of them, so it pays to take more text at once.
+# Looking words up goes through the whole list of them, so it pays to take more text at once.
 _LOOKUP_BYTES = 6 * CHUNK_BYTES
 
-_COPY_COLUMNS = "group bigint, tokens bigint, weights binary"
+_MEAN_COLUMNS = "rows binary, changes binary"
+_COPY_COLUMNS = f"block bigint, shard bigint, tokens bigint, {_MEAN_COLUMNS}"
 _HEAD_FIELDS = """
     n_tokens bigint, n_known bigint, base_score double, lift double, unlisted array<string>
 """
 
 
+def _as_listed(words: pa.Array) -> pa.Array:
+    """A long word is listed as its digest after a space, which no word has."""
+    long = pc.greater(pc.binary_length(words), LONGEST_LISTED_WORD)
+    digests = [hashlib.sha256(word.encode()).hexdigest() for word in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array([f" {one}" for one in digests], words.type))
+
+
 @dataclass(frozen=True)
 class ModelHead:
-    """The part of a model that every task gets, whose size its parameters bound.
+    """The part of a model that every task gets. It grows with the network's vocabulary.
 
     ``words`` are the commonest, in order, and ``counts`` theirs. The network knows the first
     ``network_words`` of them. ``tokens`` and ``distinct`` count all of training, with the ends of
@@ -80,7 +96,7 @@ class ModelHead:
         return (count + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1))
 
     def network(self) -> LogBilinear:
-        known = self.base_probability(np.array([self.texts, *self.counts[: self.network_words]]))
+        known = self.base_probability(np.append(self.texts, self.counts[: self.network_words]))
         rare = max(1 - known.sum(), self.base_probability(0))
         unigram = np.insert(known, _RARE, rare)
         return LogBilinear(unigram, self.context, self.dimensions, self.weights)
@@ -88,9 +104,18 @@ class ModelHead:
     def look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, their places among ``words`` or -1, and the network's ids of all tokens."""
         words = split_words(pc.ascii_lower(texts))
-        places = pc.index_in(words.values, self.words).fill_null(-1).to_numpy()
+        present = words.values.dictionary_encode()
+        # The texts' own words are hashed, so the table does not grow with the vocabulary.
+        found = pc.index_in(self.words, _as_listed(present.dictionary))
+        places = np.full(len(present.dictionary), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        places = places[present.indices.to_numpy()]
         ids = np.where((places >= 0) & (places < self.network_words), places + _FIRST_WORD, _RARE)
-        return words, places, np.insert(ids.astype(np.uint16), np.cumsum(words.counts), END)
+        return words, places, np.insert(ids, np.cumsum(words.counts), END)
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Send the fields, which unlike the class can be read without the library."""
+        return spark.sparkContext.broadcast(vars(self))
 
 
 @dataclass(frozen=True)
@@ -101,44 +126,79 @@ class LanguageModel:
     word_counts: DataFrame
 
 
-def _copy_row(number: int, tokens: int, weights: np.ndarray) -> pa.Table:
-    """A copy of the network, in the group with which it will be averaged."""
-    group, packed = number // _COPIES_PER_AVERAGE, weights.astype(np.float32).tobytes()
-    return pa.table({"group": [group], "tokens": [tokens], "weights": [packed]})
+def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's ids at seven bits a byte. The eighth marks the last byte of an id."""
+    sizes = 1 + sum((ids >= 1 << bits).view(np.int8) for bits in (7, 14, 21, 28))
+    offsets = offsets_of(sizes)
+    digits = (np.repeat(ids, sizes) >> 7 * places_in(sizes)).astype(np.uint8) & 127
+    digits[offsets[1:] - 1] |= 128
+    parts = np.split(digits, offsets[np.cumsum(counts)[:-1]])
+    return pa.array([part.tobytes() for part in parts], pa.binary())
 
 
-def _average(copies: pa.Table) -> pa.Table:
-    copies = copies.sort_by("weights")
-    tokens = copies["tokens"].to_numpy()
-    weights = utf8_bytes(copies["weights"].combine_chunks())[0].view(np.float32)
-    mean = (tokens / tokens.sum()).astype(np.float32) @ weights.reshape(len(tokens), -1)
-    return _copy_row(copies["group"][0].as_py(), tokens.sum(), mean)
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    digits = utf8_bytes(packed)[0]
+    lasts = np.flatnonzero(digits > 127)
+    ids, sizes = (digits[lasts] & 127).astype(np.int32), np.diff(lasts, prepend=-1)
+    for back in range(1, sizes.max()):
+        longer = np.flatnonzero(sizes > back)
+        ids[longer] = ids[longer] << 7 | digits[lasts[longer] - back]
+    return ids
 
 
-def _after_wave(head: ModelHead, encoded: DataFrame, shards: range) -> ModelHead:
-    """Train a copy on each of these shards, and average the copies in a tree."""
+def _average(copies: pa.Table) -> pa.Table:
+    """Each row's mean change over the copies that have it, so others do not dilute a rare word."""
+    copies = copies.sort_by("shard")
+    listed, offsets = utf8_bytes(copies["rows"].combine_chunks())
+    rows, places = np.unique(listed.view(np.uint32), return_inverse=True)
+    tokens = np.repeat(copies["tokens"].to_numpy(), np.diff(offsets) // rows.itemsize)
+    shares = (tokens / np.bincount(places, tokens)[places]).astype(np.float32)
+    changes = utf8_bytes(copies["changes"].combine_chunks())[0].view(STORED)
+    mean = sum_rows(places, changes.reshape(len(places), -1) * shares[:, None], len(rows))
+    return pa.table({"rows": [rows.tobytes()], "changes": [mean.astype(STORED).tobytes()]})
+
+
+def _train_wave(head: ModelHead, encoded: DataFrame, shards: range) -> None:
+    """Train a copy on each of these shards, and add their mean changes to the head's weights."""
+    sent = replace(head, words=pa.array([], pa.string())).broadcast(encoded.sparkSession)
+    blocks = _BLOCKS * math.ceil(len(shards) / _COPIES_PER_AVERAGE)
 
     def train(shard: pa.Table) -> pa.Table:
         number = shard["group"][0].as_py()
-        ids = utf8_bytes(shard.sort_by("draw")["ids"].combine_chunks())[0].view(np.uint16)
-        network = head.network()
-        network.train(ids, np.random.default_rng(number))
-        return _copy_row(number - shards.start, len(ids), network.weights)
+        ids = _unpacked(shard.sort_by("draw")["ids"].combine_chunks())
+        network = ModelHead(**sent.value).network()
+        rows, changes = network.changes(ids, np.random.default_rng(number))
+        order = np.argsort(rows % blocks, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(rows[order] % blocks)) + 1)
+        release_memory()
+        return pa.table(
+            {
+                "block": [rows[part[0]] % blocks for part in parts],
+                "shard": [number] * len(parts),
+                "tokens": [len(ids)] * len(parts),
+                "rows": [rows[part].astype(np.uint32).tobytes() for part in parts],
+                "changes": [changes[part].astype(STORED).tobytes() for part in parts],
+            }
+        )
 
     copies = by_group(encoded, len(shards)).applyInArrow(train, _COPY_COLUMNS)
-    remaining = len(shards)
-    while remaining > 1:
-        copies = copies.groupBy("group").applyInArrow(_average, _COPY_COLUMNS)
-        remaining = math.ceil(remaining / _COPIES_PER_AVERAGE)
-    merged = copies.collect()
-    return replace(head, weights=np.frombuffer(merged[0].weights, np.float32)) if merged else head
+    if len(shards) > 1:
+        copies = copies.groupBy("block").applyInArrow(_average, _MEAN_COLUMNS)
+    means = save(copies.select("rows", "changes"))
+    sent.destroy()
+    weights = head.weights.reshape(-1, head.dimensions + 1)
+    for block in means.rows.toLocalIterator():
+        rows = np.frombuffer(block.rows, np.uint32)
+        weights[rows] += np.frombuffer(block.changes, STORED).reshape(len(rows), -1)
+    means.discard()
 
 
 def _trained(head: ModelHead, documents: DataFrame, shard_tokens: int) -> ModelHead:
+    sent = head.broadcast(documents.sparkSession)
+
     def encode(texts: pa.Array) -> pa.Array:
-        words, _, ids = head.look_up(texts)
-        parts = np.split(ids, np.cumsum(words.counts + 1)[:-1])
-        return pa.array([part.tobytes() for part in parts], pa.binary())
+        words, _, ids = ModelHead(**sent.value).look_up(texts)
+        return _packed(ids, words.counts + 1)
 
     shards = math.ceil(head.tokens / shard_tokens)
     waves = [range(1)]
@@ -148,8 +208,11 @@ def _trained(head: ModelHead, documents: DataFrame, shard_tokens: int) -> ModelH
     ids = map_texts(encode, "binary", chunk_bytes=_LOOKUP_BYTES).alias("ids")
     dealt = dealt_texts(documents, shards)
     encoded = save(dealt.select("group", "draw", ids, number.alias("wave")), ["wave"])
+    sent.destroy()
+    head = replace(head, weights=head.network().weights)
+    release_memory()
     for index, wave in enumerate(waves):
-        head = _after_wave(head, encoded.rows.where(F.col("wave") == index), wave)
+        _train_wave(head, encoded.rows.where(F.col("wave") == index), wave)
     encoded.discard()
     return head
 
@@ -159,29 +222,37 @@ def fit_language_model(
     *,
     context: int = 2,
     dimensions: int = 15,
-    network_words: int = 4094,
+    min_count: int = 2,
+    network_words: int | None = None,
     listed_words: int = 1 << 18,
     shard_tokens: int = 1 << 21,
 ) -> LanguageModel:
     """Learn from every token of ``documents``; an empty text has its end, and repeats all count.
 
     The network predicts from ``context`` tokens with vectors of ``dimensions`` numbers, and knows
-    the ``network_words`` commonest words, with ties in code-point order. The counts of the
-    ``listed_words`` commonest are sent to every task, and all others are joined. A task trains on
-    about ``shard_tokens`` tokens. Without documents, every token has probability 1.
+    every word that occurs ``min_count`` times. The network must fit in a task's memory; a caller
+    may confine it to the ``network_words`` commonest, with ties in code-point order. The counts of
+    its words, and of the ``listed_words`` commonest at least, are sent to every task, and all
+    others are joined. A task trains on about ``shard_tokens`` tokens. Without documents, every
+    token has probability 1.
     """
     if dimensions < 1 or not 1 <= context <= MAX_CONTEXT:
         raise ValueError(f"need positive dimensions and a context from 1 to {MAX_CONTEXT}")
-    if not 0 <= network_words <= min(listed_words, 2**16 - _FIRST_WORD):
-        raise ValueError("network_words must not exceed listed_words, and must fit 16-bit ids")
+    if network_words is not None and network_words < 0:
+        raise ValueError("network_words must not be negative")
     every_word = count_words(documents, F.lit(None)).drop("group")
-    counts = save(every_word, words=F.sum("count"))
-    listed = (
-        counts.rows.where(F.octet_length("word") <= LONGEST_LISTED_WORD)
-        .orderBy(F.desc("count"), "word")
-        .limit(listed_words)
-        .toArrow()
-    )
+    frequent = F.col("count") >= min_count
+    counts = save(every_word, words=F.sum("count"), frequent=F.count_if(frequent))
+    known = counts.figures["frequent"] or 0
+    ranked = counts.rows.orderBy(F.desc("count"), "word")
+    if network_words is None and known >= listed_words:
+        ranked = ranked.where(frequent)
+    else:
+        known = known if network_words is None else min(known, network_words)
+        ranked = ranked.limit(max(known, listed_words))
+    long = F.octet_length("word") > LONGEST_LISTED_WORD
+    as_listed = F.when(long, F.concat(F.lit(" "), F.sha2("word", 256))).otherwise(F.col("word"))
+    listed = ranked.select(as_listed.alias("word"), "count").toArrow()
     texts = documents.count()
     head = ModelHead(
         words=listed["word"].combine_chunks(),
@@ -189,14 +260,12 @@ def fit_language_model(
         texts=texts,
         tokens=(counts.figures["words"] or 0) + texts,
         distinct=counts.count + (texts > 0),
-        network_words=network_words,
+        network_words=known,
         context=context,
         dimensions=dimensions,
     )
     if texts:
-        # Training looks up only the network's own words, which is much faster than all listed ones.
-        small = replace(head, words=head.words[:network_words], counts=head.counts[:network_words])
-        head = replace(head, weights=_trained(small, documents, shard_tokens).weights)
+        head = _trained(head, documents, shard_tokens)
     return LanguageModel(head, counts.rows)
 
 
@@ -227,11 +296,16 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Common words are scored where the text lies; only the long tail is shuffled, to meet its counts.
     """
-    head = model.head
-    scores = map_texts(partial(_head_scores, head=head), _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)
+    sent = model.head.broadcast(documents.sparkSession)
+
+    def head_scores(texts: pa.Array) -> pa.Array:
+        return _head_scores(texts, ModelHead(**sent.value))
+
+    scores = map_texts(head_scores, _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)
     keyed = documents.select(document_key().alias("key"), scores.alias("scores"))
     # The tail has many rows, so it carries a short serial number and not the whole key.
     scored = save(keyed.select("key", "scores.*", F.monotonically_increasing_id().alias("serial")))
+    sent.destroy()
 
     unlisted = scored.rows.select("serial", F.explode("unlisted").alias("word"))
     gain_over_unseen = F.log10(F.col("count") / SMOOTHING + 1)

@@ -2,25 +2,32 @@
 
 The vectors of the preceding tokens, each times a matrix for its position, add up to a prediction.
 Its product with a token's output vector says how much likelier than usual that token is. Tokens
-are predicted as a class and then a member of it, so normalising costs the root of the vocabulary.
-Training avoids even that, by noise-contrastive estimation of both factors (Mnih and Teh, 2012).
+are predicted as a class and then a member of it, and a large vocabulary has classes of classes, so
+normalising costs about its logarithm. Training avoids even that, by noise-contrastive estimation of
+every factor (Mnih and Teh, 2012).
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from snapweave.llm.words import offsets_of, places_in
 
 # Ends every text, and stands for the positions before its start.
 END = 0
 
-# Ids have 16 bits, and a token with its context is kept in 64.
 MAX_CONTEXT = 3
 
+# Weights are kept and sent in half precision. All arithmetic on them is in single precision.
+STORED = np.float16
+
+# Another level of classes is added before the typical choice within a class gets wider than this.
+_WIDEST_CHOICE = 96
+
 # A step learns from bundles of n-grams. Those of a bundle end in one class and share their noise.
 _BUNDLES_PER_STEP = 64
 _BUNDLE_SIZE = 32
@@ -33,7 +40,7 @@ _CAUTION = 10.0
 # Equal n-grams are learned together, but no more than this, so that none dominates a step.
 _MOST_TOGETHER = 16
 
-_SCORED_AT_ONCE = 2048
+_ROWS_AT_ONCE = 4096
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -46,175 +53,252 @@ class _Adagrad:
     def __init__(self, matrix: np.ndarray):
         self.matrix = matrix
         self._seen = np.full(len(matrix), _CAUTION, np.float32)
+        self._slots = np.empty(len(matrix), np.int32)
 
     def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Descend along ``gradients``, which add up where ``rows`` repeats."""
-        rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
-        order = np.argsort(rows.astype(np.uint16), kind="stable")
-        rows = rows[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, total = rows[starts], np.add.reduceat(gradients.take(order, axis=0), starts)
-        self._seen[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-        self.matrix[rows] -= total * (_LEARNING_RATE / np.sqrt(self._seen[rows]))[:, None]
+        listed, width = rows.ravel().astype(np.intp), self.matrix.shape[1]
+        numbers = np.arange(len(listed), dtype=np.int32)
+        self._slots[listed] = numbers
+        rows = listed[self._slots[listed] == numbers]
+        self._slots[rows] = numbers[: len(rows)]
+        total = sum_rows(self._slots[listed], gradients.reshape(-1, width), len(rows))
+        self._seen[rows] = seen = self._seen[rows] + np.einsum("ij,ij->i", total, total) / width
+        total *= (_LEARNING_RATE / np.sqrt(seen))[:, None]
+        self.matrix[rows] = self.matrix.take(rows, axis=0) - total
+
+
+def sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of ``size`` rows, to which each of ``rows`` was added at its place."""
+    width = rows.shape[1]
+    total = np.zeros(size * width, rows.dtype)
+    np.add.at(total, (places[:, None] * np.intp(width) + np.arange(width)).ravel(), rows.ravel())
+    return total.reshape(size, width)
+
+
+class _Level(NamedTuple):
+    """Members, which are tokens or the classes of the level below, in classes of neighbours.
+
+    ``classes`` has the class of each member, and ``bounds`` the first member of each class.
+    ``ladder`` is the running sum of the members' ``shares``.
+    """
+
+    classes: np.ndarray
+    bounds: np.ndarray
+    shares: np.ndarray
+    ladder: np.ndarray
+
+    def noise(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Members of each of ``classes``, drawn by their shares."""
+        first, stop = self.bounds[classes], self.bounds[classes + 1]
+        shape = len(classes), _NOISE_SAMPLES
+        heights = random.uniform(self.ladder[first], self.ladder[stop], shape)
+        return np.clip(np.searchsorted(self.ladder, heights, "right") - 1, first, stop - 1)
+
+
+def _levels(unigram: np.ndarray) -> list[_Level]:
+    """The levels from the tokens up to a single class.
+
+    Classes hold equal sums of the roots of their tokens' shares, which makes the fewest members to
+    normalise over in running text.
+    """
+    roots = np.sqrt(unigram / unigram.sum())
+    breadth = roots.sum() ** 2
+    depth = max(2, math.ceil(math.log(breadth, _WIDEST_CHOICE)))
+    choices = math.ceil(breadth ** (1 / depth))
+    levels, shares, places = [], unigram, (np.cumsum(roots) - roots) / roots.sum()
+    for above in reversed(range(depth)):
+        starts = np.searchsorted(places, np.arange(choices**above) / choices**above)
+        bounds = np.union1d(starts, len(shares))
+        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+        ladder = np.append(0, np.cumsum(shares))
+        levels.append(_Level(classes, bounds, shares.astype(np.float32), ladder))
+        shares, places = np.add.reduceat(shares, bounds[:-1]), places[bounds[:-1]]
+    return levels
 
 
 class LogBilinear:
     """A model over the ids of ``unigram``, a distribution that is also the noise in training.
 
-    All parameters are views of the flat array ``weights``. They start as the unigram model.
+    The flat array ``weights`` holds rows of one width: the tokens' input vectors, the matrices of
+    the positions, and the output vectors of each level. They start as the unigram model.
     """
 
     def __init__(
         self, unigram: np.ndarray, context: int, dimensions: int, weights: np.ndarray | None = None
     ):
-        size, self.context = len(unigram), context
-        self.classes = math.isqrt(size - 1) + 1
-        # A token's class is its id modulo the number of classes, and its row in this grid.
-        grid = np.pad(unigram, (0, -size % self.classes)).reshape(-1, self.classes).T
-        self._class_shares = grid.sum(axis=1) / grid.sum()
-        self._member_shares = grid / grid.sum(axis=1, keepdims=True)
-
-        # Output vectors have one more place, for a bias.
-        shapes = [
-            (size, dimensions),
-            (context * dimensions, dimensions),
-            (self.classes, dimensions + 1),
-            (size, dimensions + 1),
-        ]
-        offsets = offsets_of([math.prod(shape) for shape in shapes])
-        self.weights = np.zeros(offsets[-1], np.float32) if weights is None else weights.copy()
-        matrices = map(np.reshape, np.split(self.weights, offsets[1:-1]), shapes)
-        self._inputs, self._positions, self._class_outputs, self._outputs = matrices
+        self.context, self._levels = context, _levels(unigram)
+        # Output vectors have one more place, for a bias. In all other rows that place stays 0.
+        size, width = len(unigram), dimensions + 1
+        offsets = offsets_of([size, context * width, *(len(one.shares) for one in self._levels)])
+        self.weights = np.zeros(offsets[-1] * width, STORED) if weights is None else weights
+        self._rows = self.weights.reshape(-1, width)
+        self._positions, self._first_outputs = np.arange(size, offsets[2]), offsets[2:-1].tolist()
         if weights is None:
-            self.weights[: offsets[2]] = np.random.default_rng(0).normal(0, 0.1, offsets[2])
+            random, drawn = np.random.default_rng(0), self._rows[: offsets[2], :-1]
+            for part in np.split(drawn, range(_ROWS_AT_ONCE, len(drawn), _ROWS_AT_ONCE)):
+                part[:] = random.normal(0, 0.1, part.shape)
+            self._rows[self._positions[dimensions::width]] = 0
 
-    def _ngram_keys(self, ids: np.ndarray) -> np.ndarray:
-        """Each token of a stream of whole texts, packed into one number with those before it."""
-        columns = np.zeros((len(ids), MAX_CONTEXT + 1), "<u2")
+    def _read(self, rows: np.ndarray) -> np.ndarray:
+        return self._rows.take(rows, axis=0).astype(np.float32)
+
+    def _ngrams(self, ids: np.ndarray) -> np.ndarray:
+        """Each token of a stream of whole texts, and then those before it, nearest first."""
+        columns = np.full((len(ids), self.context + 1), END, np.int32)
         columns[:, 0] = ids
         columns[1:, 1] = ids[:-1]
         for distance in range(2, self.context + 1):
             nearer = columns[:, distance - 1]
             columns[1:, distance] = np.where(nearer[1:] == END, END, nearer[:-1])
-        return columns.view("<u8").ravel()
-
-    def _unpacked(self, keys: np.ndarray) -> np.ndarray:
-        """Keys as n-grams along a new last axis: the token, then those before, nearest first."""
-        return keys[..., None].view("<u2")[..., : self.context + 1].astype(np.int64)
-
-    def _predictions(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        vectors = self._inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-        predicted = np.ones((len(contexts), self._outputs.shape[1]), np.float32)
-        predicted[:, :-1] = vectors @ self._positions
-        return vectors, predicted
+        return columns
 
     def _bundles(self, ids: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Shuffled bundles of n-grams, and the number of tokens that each n-gram stands for."""
-        keys, counts = np.unique(self._ngram_keys(ids), return_counts=True)
-        portions = -(-counts // _MOST_TOGETHER)
-        rows = np.repeat(np.arange(len(counts)), portions)
-        weights = np.minimum(counts[rows] - _MOST_TOGETHER * places_in(portions), _MOST_TOGETHER)
-        order = random.permutation(len(rows))
-        bundles = np.vstack(
-            [
-                np.pad(order[part], (0, -len(part) % _BUNDLE_SIZE), constant_values=-1).reshape(
-                    -1, _BUNDLE_SIZE
-                )
-                for part in self._by_class(keys[rows].astype(np.uint16)[order])
-            ]
-        )
-        bundles = bundles[random.permutation(len(bundles))]
-        weights = np.append(weights, 0).astype(np.float32)
-        return self._unpacked(keys[rows][bundles]), weights[bundles]
-
-    def _by_class(self, tokens: np.ndarray) -> list[np.ndarray]:
-        classes = (tokens % self.classes).astype(np.uint8)
-        return np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
-
-    def train(self, ids: np.ndarray, random: np.random.Generator) -> None:
-        """One pass, in random order, over every token of a stream of whole texts."""
+        ngrams, weights = _portions(self._ngrams(ids))
+        classes = self._levels[0].classes[ngrams[:, 0]]
+        sizes = np.bincount(classes)
+        order = np.argsort(classes + random.random(len(classes)) / 2)
+        # The last bundle of a class is filled up with one of its n-grams, at no weight.
+        gaps = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE_SIZE)
+        weights = np.insert(weights[order], gaps, 0).reshape(-1, _BUNDLE_SIZE)
+        order = np.insert(order, gaps, gaps - 1).reshape(-1, _BUNDLE_SIZE)
+        shuffled = random.permutation(len(order))
+        return ngrams.take(order[shuffled], axis=0), weights[shuffled]
+
+    def _choices(
+        self, members: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Output rows of each bundle: its tokens and then their noise, and so for its classes."""
+        choices = []
+        for level, first in zip(self._levels, self._first_outputs, strict=True):
+            classes = level.classes[members[:, :1]]
+            choices.append(first + np.hstack([members, level.noise(classes, random)]))
+            members = classes
+        return choices[0], np.hstack(choices[1:])
+
+    def changes(
+        self, ids: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows one pass over every token of a stream of whole texts moves, and how far.
+
+        The pass is in random order, and works on a copy of just these rows.
+        """
         bundles, all_weights = self._bundles(ids, random)
-        matrices = self._inputs, self._positions, self._class_outputs, self._outputs
-        inputs, positions, class_outputs, outputs = map(_Adagrad, matrices)
+        all_tokens, all_classes = self._choices(bundles[..., 0], random)
+        parts = bundles[..., 1:], all_tokens, all_classes
+        used = np.zeros(len(self._rows), bool)
+        for part in (*parts, self._positions):
+            used[part] = True
+        rows, in_copy = np.flatnonzero(used), np.cumsum(used, dtype=np.int32) - 1
+        copy, position_rows = _Adagrad(self._read(rows)), in_copy[self._positions]
         for start in range(0, len(bundles), _BUNDLES_PER_STEP):
             step = slice(start, start + _BUNDLES_PER_STEP)
-            tokens, contexts, weights = bundles[step, :, 0], bundles[step, :, 1:], all_weights[step]
-            vectors, predicted = self._predictions(contexts.reshape(tokens.size, -1))
-            predicted = predicted.reshape(*tokens.shape, -1)
+            contexts, tokens, classes = (in_copy.take(part[step]) for part in parts)
+            weights, positions = all_weights[step], copy.matrix[position_rows]
+            vectors = copy.matrix.take(contexts, axis=0).reshape(weights.size, -1)
+            predicted = _predictions(vectors, positions).reshape(*weights.shape, -1)
 
-            classes = tokens % self.classes
-            noise = _draw(np.tile(self._class_shares, (len(tokens), 1)), random)
-            error = _contrast(class_outputs, predicted, classes, noise, weights)
-            members = _draw(self._member_shares[classes[:, 0]], random)
-            noise = members * self.classes + classes[:, :1]
-            error += _contrast(outputs, predicted, tokens, noise, weights)
+            error = _contrast_classes(copy, predicted, classes, weights)
+            error += _contrast_tokens(copy, predicted, tokens, weights)
 
-            error = error.reshape(tokens.size, -1)[:, :-1]
-            inputs.step(contexts, error @ self._positions.T)
-            positions.step(np.arange(vectors.shape[1]), vectors.T @ error)
+            error = error.reshape(weights.size, -1)
+            error[:, -1] = 0
+            copy.step(contexts, error @ positions.T)
+            copy.step(position_rows, vectors.T @ error)
+        copy.matrix -= self._rows.take(rows, axis=0)
+        return rows, copy.matrix
 
     def log_lifts(self, ids: np.ndarray) -> np.ndarray:
         """ln(normalised probability / unigram probability) of each of a stream of whole texts.
 
-        The classes are normalised once per distinct context, and the members once per distinct
-        n-gram, in batches whose tokens are of one class.
+        Each distinct n-gram is normalised once, together with others whose tokens are of its class.
         """
-        keys, codes = _distinct(self._ngram_keys(ids))
-        contexts, context_of = _distinct(keys >> 16)
-        _, predictions = self._predictions(self._unpacked(contexts)[:, :-1])
-        lifts = -_log_totals(self._class_outputs, self._class_shares, predictions)[context_of]
-        tokens = keys.astype(np.uint16)
-        for number, rows in enumerate(self._by_class(tokens)):
-            members = self._outputs[number :: self.classes]
-            predicted = predictions.take(context_of[rows], axis=0)
-            own = self._outputs.take(tokens[rows], axis=0) + self._class_outputs[number]
-            totals = _log_totals(members, self._member_shares[number, : len(members)], predicted)
-            lifts[rows] += np.einsum("nd,nd->n", own, predicted) - totals
-        return lifts[codes]
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and which of them each key is."""
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
-def _draw(shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Noise samples for each row of ``shares``, as column numbers."""
-    ladder = np.cumsum(shares, axis=1)[:, None]
-    heights = random.random((len(shares), _NOISE_SAMPLES, 1))
-    return (heights >= ladder / ladder[..., -1:]).sum(axis=2)
-
-
-def _contrast(
-    outputs: _Adagrad,
-    predicted: np.ndarray,
-    targets: np.ndarray,
-    noise: np.ndarray,
-    weights: np.ndarray,
+        ngrams, codes = _distinct(self._ngrams(ids))
+        all_lifts, positions = np.zeros(len(ngrams)), self._read(self._positions)
+        for start in range(0, len(ngrams), _ROWS_AT_ONCE):
+            batch = slice(start, start + _ROWS_AT_ONCE)
+            members, lifts = ngrams[batch, 0], all_lifts[batch]
+            vectors = self._read(ngrams[batch, 1:]).reshape(len(members), -1)
+            predicted = _predictions(vectors, positions)
+            for level, first in zip(self._levels, self._first_outputs, strict=True):
+                classes = level.classes[members]
+                cuts = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
+                for begin, end in pairwise(cuts.tolist()):
+                    low, high = level.bounds[classes[begin] : classes[begin] + 2].tolist()
+                    if high - low > 1:
+                        outputs = self._rows[first + low : first + high].astype(np.float32)
+                        logits, chosen = outputs @ predicted[begin:end].T, members[begin:end] - low
+                        lifts[begin:end] += _normalised(logits, level.shares[low:high], chosen)
+                members = classes
+        return all_lifts[codes]
+
+
+def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of their tokens, and which of them each n-gram is."""
+    keys, size = ngrams[:, 0].astype(np.int64), int(ngrams.max()) + 1
+    for column in ngrams.T[1:]:
+        if (int(keys.max()) + 1) * size >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * size + column
+    order = np.argsort(keys)
+    keys = keys[order]
+    new, codes = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ngrams.take(order[new], axis=0), codes
+
+
+def _portions(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with equal ones taken together, and how many each stands for."""
+    distinct, codes = _distinct(ngrams)
+    counts = np.bincount(codes)
+    portions = -(-counts // _MOST_TOGETHER)
+    left = np.repeat(counts, portions) - _MOST_TOGETHER * places_in(portions)
+    weights = np.minimum(left, _MOST_TOGETHER).astype(np.float32)
+    return np.repeat(distinct, portions, axis=0), weights
+
+
+def _predictions(vectors: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    predicted = vectors @ positions
+    predicted[:, -1] = 1
+    return predicted
+
+
+def _taken_for_real(scores: np.ndarray) -> np.ndarray:
+    """The noise is the model's own base distribution, which therefore cancels out of the odds."""
+    return _sigmoid(scores - math.log(_NOISE_SAMPLES))
+
+
+def _contrast_tokens(
+    outputs: _Adagrad, predicted: np.ndarray, rows: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Teach ``outputs`` to tell each bundle's targets from its noise.
+    """Teach ``outputs`` to tell each bundle's tokens from its noise, which follows in ``rows``.
 
-    Returns the gradient for ``predicted``. The noise is the model's own base distribution, which
-    therefore cancels out of the odds.
+    Returns the gradient for ``predicted``.
     """
-    log_odds = math.log(_NOISE_SAMPLES)
-    real, fake = outputs.matrix.take(targets, axis=0), outputs.matrix.take(noise, axis=0)
+    real = outputs.matrix.take(rows[:, :_BUNDLE_SIZE], axis=0)
+    fake = outputs.matrix.take(rows[:, _BUNDLE_SIZE:], axis=0)
     real_score = np.einsum("bnd,bnd->bn", real, predicted)
-    missed = (weights * (_sigmoid(real_score - log_odds) - 1))[..., None]
-    fooled = weights[..., None] * _sigmoid(predicted @ fake.mT - log_odds)
-    gradients = np.hstack([missed * predicted, fooled.mT @ predicted])
-    outputs.step(np.hstack([targets, noise]), gradients)
+    missed = (weights * (_taken_for_real(real_score) - 1))[..., None]
+    fooled = weights[..., None] * _taken_for_real(predicted @ fake.mT)
+    outputs.step(rows, np.hstack([missed * predicted, fooled.mT @ predicted]))
     return missed * real + fooled @ fake
 
 
-def _log_totals(outputs: np.ndarray, shares: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """For each prediction, ln of the denominator of a softmax weighted by ``shares``."""
-    totals = np.empty(len(predicted))
-    for start in range(0, len(predicted), _SCORED_AT_ONCE):
-        batch = slice(start, start + _SCORED_AT_ONCE)
-        logits = outputs @ predicted[batch].T
-        highest = logits.max(axis=0)
-        logits -= highest
-        totals[batch] = highest + np.log(shares.astype(np.float32) @ np.exp(logits, out=logits))
-    return totals
+def _contrast_classes(
+    outputs: _Adagrad, predicted: np.ndarray, rows: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The same for classes, of which a whole bundle has one on each level."""
+    vectors = outputs.matrix.take(rows, axis=0)
+    errors = _taken_for_real(vectors @ predicted.mT)
+    errors[:, :: 1 + _NOISE_SAMPLES] -= 1
+    errors *= weights[:, None]
+    outputs.step(rows, errors @ predicted)
+    return errors.mT @ vectors
+
+
+def _normalised(logits: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each column, ln of what a softmax weighted by ``shares`` makes of a ``chosen`` share."""
+    logits -= logits.max(axis=0)
+    own = logits[chosen, np.arange(len(chosen))]
+    return own - np.log(shares @ np.exp(logits, out=logits) / shares.sum())

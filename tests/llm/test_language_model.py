@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from snapweave.llm import jobs, language_model
+from snapweave.llm import jobs, language_model, log_bilinear
 from snapweave.llm.language_model import fit_language_model, score_texts
 from snapweave.llm.log_bilinear import END, LogBilinear
 from tests.compare import rows_of
@@ -82,6 +82,44 @@ def test_averaged_copies_learn_word_order_on_any_partitioning(spark, monkeypatch
     assert backward.score < backward.base_score
 
 
+def test_word_order_is_learned_far_down_a_large_vocabulary(spark):
+    # Made up for the test: 70,000 fillers, each commoner than the four words that matter.
+    fillers = [f"f{number}" for number in range(70_000)] * 21
+    random.Random(0).shuffle(fillers)
+    texts = [" ".join(fillers[start::100]) for start in range(100)]
+    long = "é" * 80
+    texts += ["salt pepper", f"bread {long}"] * 20 + ["twice twice once"]
+    model = fit_language_model(corpus.of_texts(spark, texts))
+    probes = ["salt pepper", "pepper salt", f"bread {long}", f"{long} bread"]
+    scored = score_texts(corpus.of_texts(spark, probes), model).orderBy("doc_id").collect()
+    for learned, exchanged in (scored[:2], scored[2:]):
+        assert learned.base_score == pytest.approx(exchanged.base_score)
+        assert learned.score > exchanged.score + 1e-3
+    assert model.head.network_words == 70_005
+
+
+def test_probabilities_add_up_to_one_with_classes_of_classes(monkeypatch):
+    monkeypatch.setattr(log_bilinear, "_WIDEST_CHOICE", 4)
+    pick = np.random.default_rng(2)
+    unigram = pick.dirichlet(np.ones(3000))
+    model = LogBilinear(unigram, context=1, dimensions=4)
+    model.weights[:] = pick.normal(0, 0.7, len(model.weights))
+    lifts = model.log_lifts(np.array([[9, token] for token in range(3000)]).ravel())[1::2]
+    assert len(model._levels) > 3
+    assert unigram @ np.exp(lifts) == pytest.approx(1, abs=1e-5)
+
+
+def test_wide_ids_stay_apart():
+    ids = np.array([0, 127, 128, 2**14, 2**16, 2**21 - 1, 2**21, 2**28, 2**31 - 1], np.int32)
+    packed = language_model._packed(ids, np.array([4, 5]))
+    np.testing.assert_array_equal(language_model._unpacked(packed), ids)
+    np.testing.assert_array_equal(language_model._unpacked(packed[1:]), ids[4:])
+    ngrams = np.random.default_rng(3).choice(ids, (5000, 4))
+    distinct, codes = log_bilinear._distinct(ngrams)
+    np.testing.assert_array_equal(distinct, np.unique(ngrams, axis=0))
+    np.testing.assert_array_equal(distinct[codes], ngrams)
+
+
 def test_odd_rows_with_most_words_in_the_joined_tail(either_spark):
     rows = corpus.odd_rows()
     training = rows[::2] + rows[-4:]
