@@ -86,7 +86,8 @@ class Limits:
         class_guard: With fewer characters than this, the classes are not judged.
         word_guard: With fewer words than this, the common words are not judged.
         chance_margin: A short text strays by chance. Its limits are widened by this many times the
-            divergence that a true sample of its length is expected to have.
+            divergence that a true sample of its length is expected to have, but never so far as to
+            admit a text with none of the common words.
     """
 
     min_words: int = 20
@@ -237,14 +238,22 @@ def _base_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def _word_ceiling(shares: np.ndarray, limit: float) -> float:
+    """Just short of the distance of a text without common words, unless ``limit`` admits that."""
+    only_others = np.append(np.zeros(len(shares) - 1), 1)
+    ceiling = float(jensen_shannon(only_others, shares)) - 1e-9
+    return ceiling if ceiling > limit else math.inf
+
+
 def _measured(
-    counts: np.ndarray, shares: np.ndarray, limit: float, guard: int, margin: float
+    counts: np.ndarray, shares: np.ndarray, limit: float, ceiling: float, guard: int, margin: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Distances, which are NaN below the ``guard``, and each as a multiple of what it may be."""
     size = counts.sum(axis=1)
     distance = np.where(size >= max(guard, 1), jensen_shannon(counts, shares), np.nan)
     by_chance = (len(shares) - 1) / (8 * math.log(2) * np.maximum(size, 1))
-    return distance, np.nan_to_num(distance) / np.sqrt(limit**2 + margin * by_chance)
+    widened = np.minimum(np.sqrt(limit**2 + margin * by_chance), ceiling)
+    return distance, np.nan_to_num(distance) / widened
 
 
 def _compared(
@@ -267,9 +276,11 @@ def _compared(
         bins[[columns[word] for word in reference.words]] = range(others)
         common = _histograms(owners, bins[found], len(texts), others + 1)
         common[:, others] += words.counts - common.sum(axis=1)
+        of_classes, of_words = reference.class_shares, reference.word_shares
+        ceiling = _word_ceiling(of_words, limits.word_distance)
         tests = [
-            (class_counts, reference.class_shares, limits.class_distance, limits.class_guard),
-            (common, reference.word_shares, limits.word_distance, limits.word_guard),
+            (class_counts, of_classes, limits.class_distance, math.inf, limits.class_guard),
+            (common, of_words, limits.word_distance, ceiling, limits.word_guard),
         ]
         distance, excess = np.stack([_measured(*test, limits.chance_margin) for test in tests], 1)
         nearer = (excess.max(axis=0) < least) & (reference.major | (langs == reference.lang))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from snapweave.llm import jobs
+from snapweave.llm import jobs, quality_rules
 from snapweave.llm.quality_rules import apply_quality_rules, fit_references, jensen_shannon
+from snapweave.llm.words import split_words
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import prose
@@ -77,6 +79,20 @@ def test_verdicts_and_guards(spark, references):
     ]
 
 
+@pytest.mark.parametrize("length", [49, 50, 56, 73, 85, 200])
+def test_no_common_word_fails_from_the_guard_on(length):
+    # Made up for the test: a language whose 24 common words are 24% of its text.
+    common = tuple(f"c{number}" for number in range(24))
+    others = [f"x{number}" for number in range(length)]
+    sound = [word if n % 4 else common[n // 4 % 24] for n, word in enumerate(others)]
+    texts, langs = pa.array([" ".join(sound), " ".join(others)]), pa.array(["xx", "xx"])
+    classes = quality_rules._shares(quality_rules._class_counts(texts))[0]
+    reference = quality_rules.Reference("xx", True, classes, common, np.array([0.01] * 24 + [0.76]))
+    limits = quality_rules.Limits()
+    near, _ = quality_rules._compared(texts, langs, split_words(texts), [reference], limits)
+    assert near.tolist() == [True, length < limits.word_guard]
+
+
 def test_a_rare_language_vouches_only_for_its_own_documents(spark, references):
     rows = [(1, CASELESS, "zz", None), (2, CASELESS, "xx", None), (3, prose(94), None, None)]
     judged = apply_quality_rules(corpus.documents(spark, rows), references)
