@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole source table, with a report of what it did.
 
-The source folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
+The source folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
+Parquet.
 """
 
 from __future__ import annotations
@@ -8,14 +9,18 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapweave.llm.documents import held_out, whole_text, word_count
+from snapweave.llm.documents import ascii_lower, held_out, whole_text, word_count
+from snapweave.llm.exact_dedup import exact_duplicate_groups
 from snapweave.llm.language_model import fit_language_model, score_texts
+from snapweave.llm.lexical_index import build_index
+from snapweave.llm.lexical_search import search
 from snapweave.llm.line_dedup import dedup_lines
 from snapweave.llm.mixing import mix_documents, plan_mix, source_sizes, with_cycling_weights
 from snapweave.llm.packing import pack_documents
+from snapweave.llm.periodic_runs import find_periodic_runs
 from snapweave.llm.quality_classifier import AttentionModel, fit_quality_model, score_quality
 from snapweave.llm.quality_rules import apply_quality_rules, fit_references
 from snapweave.llm.sharding import rendezvous_shard, write_shards
@@ -52,6 +57,8 @@ LANGUAGE_MODEL_FOLDS = 10
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 
+MATCHES_PER_ITEM = 50
+
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A source table with all of its columns."""
@@ -187,6 +194,52 @@ def packed_pieces(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document the largest id among its exact copies, and a hash of their text."""
+    groups = exact_duplicate_groups(read_table(spark, source_dir, "documents"))
+    digest = F.sha2(ascii_lower(whole_text()), 256).alias("text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank the documents for each benchmark item, to find those that may have leaked it."""
+    index = build_index(read_table(spark, source_dir, "documents"))
+    items = read_table(spark, source_dir, "benchmark")
+    queries = items.select(F.col("item_id").alias("query_id"), "text")
+    return search(index, queries, MATCHES_PER_ITEM).withColumnRenamed("query_id", "item_id")
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and hashes of all and of the rest.
+
+    Of equally long runs, that with the smallest start and then period counts.
+    """
+    fields = ("start", "length", "period")
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", *(run[name] for name in fields)), F.lit("\n"))
+
+    by_length = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    longest = F.array_min(by_length)["run"]
+    return (
+        find_periodic_runs(documents)
+        .select("doc_id", "runs", "collapsed", longest.alias("longest"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def periodic_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report where each document repeats a sequence of words four or more times in a row."""
+    return run_report(read_table(spark, source_dir, "documents"))
+
+
 JOBS = (
     quality_scores,
     deduplicated_lines,
@@ -198,4 +251,7 @@ JOBS = (
     rule_verdicts,
     language_model_scores,
     packed_pieces,
+    exact_duplicates,
+    benchmark_matches,
+    periodic_runs,
 )

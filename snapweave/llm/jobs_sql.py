@@ -44,3 +44,51 @@ SELECT
 FROM scores
 QUALIFY rank <= 5
 """
+
+_FOLDED_TEXT = """
+translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""
+
+EXACT_DUPLICATES = f"""
+SELECT
+    doc_id,
+    max(doc_id) OVER copies AS keep_id,
+    count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(folded) AS text_sha256
+FROM (SELECT doc_id, {_FOLDED_TEXT} AS folded FROM documents)
+WINDOW copies AS (PARTITION BY folded)
+"""
+
+_TERM = rf"unnest(regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERM} AS term FROM documents)
+    GROUP BY ALL
+), counted AS (
+    SELECT
+        *,
+        count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY doc_id) AS length,
+        (SELECT count(DISTINCT doc_id) FROM postings) AS n_documents,
+        (SELECT sum(tf) FROM postings) AS n_terms
+    FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERM} AS term FROM benchmark) JOIN counted USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT
+    item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id,
+    score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""
