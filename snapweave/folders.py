@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +46,7 @@ class Folder:
         if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+
+    def digest(self) -> str:
+        """A hash of the ``names``. Spark never reuses a file name, so every write changes it."""
+        return hashlib.sha256("/".join(sorted(self.names())).encode()).hexdigest()

@@ -11,15 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.functions.bitmaps import BitmapLayout
 from snapweave.functions.times import day_of
-from snapweave.operators.combine import align
-from snapweave.operators.periods import carry_forward
-from snapweave.operators.skew import fan_out
+from snapweave.operators.combine import Buckets, align
+from snapweave.operators.periods import Placement, by_key
 
 ACTIVITY_DATE = "activity_date"
 DATES_ACTIVE = "dates_active"
@@ -54,12 +53,17 @@ class DateListModel:
 
 
 def datelist_step(
-    previous: DataFrame, activity: DataFrame, model: DateListModel, day: date
+    previous: DataFrame,
+    activity: DataFrame,
+    model: DateListModel,
+    day: date,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The snapshot of ``day``, from that of the day before and this day's activity alone."""
     today = activity.where(F.col(ACTIVITY_DATE) == day)
     both = align(
         model.keys,
+        buckets,
         previous=previous.select(*model.keys, DATES_ACTIVE),
         current=today.select(*model.keys, F.array(ACTIVITY_DATE).alias(DATES_ACTIVE)),
     )
@@ -81,20 +85,18 @@ def datelist_snapshot(activity: DataFrame, model: DateListModel, day: date) -> D
 
 
 def datelist_backfill(
-    activity: DataFrame, model: DateListModel, end: date, start: date | None = None
+    activity: DataFrame,
+    model: DateListModel,
+    end: date,
+    start: date | None = None,
+    place: Placement = by_key,
 ) -> DataFrame:
     """Every snapshot through ``end``, from each key's first active day or from ``start``."""
-    so_far = (
-        Window.partitionBy(*model.keys)
-        .orderBy(ACTIVITY_DATE)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    dates = F.collect_list(ACTIVITY_DATE).over(so_far)
-    lists = fan_out(up_to(activity, end), model.keys).withColumn(
-        DATES_ACTIVE, F.reverse(dates) if model.newest_first else dates
-    )
-    snapshots = carry_forward(lists, model.keys, ACTIVITY_DATE, model.day, end, start)
-    return snapshots.select(*model.keys, model.day, DATES_ACTIVE)
+    active_days = up_to(activity, end).select(*model.keys, ACTIVITY_DATE)
+    spread = place(active_days, model.keys, ACTIVITY_DATE, start, end)
+    dates = F.collect_list(ACTIVITY_DATE).over(spread.so_far())
+    running = {DATES_ACTIVE: F.reverse(dates) if model.newest_first else dates}
+    return spread.carried(running, model.day).select(*model.keys, model.day, DATES_ACTIVE)
 
 
 def datelist_bitmap(

@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from snapweave.operators.constraints import enforce
+
+
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow, they need no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,18 +50,50 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
-def align(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Buckets:
+    """A division of rows into ``count`` parts by a hash of the columns ``by``."""
+
+    by: tuple[str, ...]
+    count: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Spark leaves out the shuffle if the rows already lie so."""
+        return rows.repartition(self.count, *self.by)
+
+    def full_join(self, keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:
+        """Merge bucket with bucket on unique ``keys``. Those not among ``by`` may be null."""
+        left, right = (enforce(self.place(side), unique=keys) for side in (left, right))
+        twins = {key: f"_right_{key}" for key in keys}
+
+        def same(key: str, twin: str) -> Column:
+            equal = F.col(key) == F.col(twin)
+            # Spark would make a plain null-safe equality a join key, and shuffle both sides by it.
+            return equal if key in self.by else F.coalesce(equal, F.isnull(key) & F.isnull(twin))
+
+        conditions = [same(*pair) for pair in twins.items()]
+        joined = left.join(right.withColumnsRenamed(twins), conditions, "full")
+        either = {key: F.coalesce(key, twin) for key, twin in twins.items()}
+        return joined.withColumns(either).drop(*twins.values())
+
+
+def align(keys: Sequence[str], buckets: Buckets | None = None, **sides: DataFrame) -> DataFrame:
     """One row per key found on any side, with each side's other columns in a struct of its name.
 
     The struct is null where a side lacks the key, null keys match, and a side that repeats a
     key fails the job. This is a full outer join whose result stays partitioned by ``keys``.
     After a real one Spark forgets the partitioning, and checking the primary key would shuffle
     the whole snapshot a second time.
+
+    Given ``buckets`` of some of the keys, two sides are joined in those, and one that is stored in
+    them is not shuffled at all. Their keys are checked on the way in, so the result needs no check.
     """
-    packed = union_all(
+    packed = [
         rows.select(*keys, F.struct(*(c for c in rows.columns if c not in keys)).alias(side))
         for side, rows in sides.items()
-    )
+    ]
+    if buckets is not None:
+        return buckets.full_join(keys, *packed)
     only_rows = [
         F.when(F.count(side) > 1, F.raise_error(f"the {side} rows repeat a key of {list(keys)}"))
         .otherwise(F.first(side, ignorenulls=True))
@@ -56,4 +101,4 @@ def align(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
         for side in sides
     ]
     # Keys are unique within a side, so aggregating ahead of the shuffle could only cost a sort.
-    return packed.repartition(*keys).groupBy(*keys).agg(*only_rows)
+    return union_all(packed).repartition(*keys).groupBy(*keys).agg(*only_rows)

@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.functions.arrays import collect_in_order, first_item, last_item
 from snapweave.functions.numbers import ratio_zero_as_one
 from snapweave.functions.tiers import Tiers, tier_classify
-from snapweave.operators.combine import align
-from snapweave.operators.periods import carry_forward
-from snapweave.operators.skew import fan_out
+from snapweave.operators.combine import Buckets, align
+from snapweave.operators.periods import Placement, Spread, by_key
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -89,14 +88,18 @@ def _snapshot(rows: DataFrame, model: CumulativeModel, period: Column, idle: Col
 
 
 def cumulative_step(
-    previous: DataFrame, facts: DataFrame, model: CumulativeModel, period: int
+    previous: DataFrame,
+    facts: DataFrame,
+    model: CumulativeModel,
+    period: int,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The snapshot of ``period``, from the one before it and that period's facts alone."""
     current = _per_period(facts.where(F.col(model.fact_period) == period), model)
     old, new = F.col("previous"), F.col("current")
     active = new.isNotNull()
     histories = old[model.history], new[model.history]
-    merged = align(model.keys, previous=previous, current=current).withColumns(
+    merged = align(model.keys, buckets, previous=previous, current=current).withColumns(
         {
             **{name: F.coalesce(new[name], old[name]) for name in model.attributes},
             model.history: F.coalesce(F.concat(*histories), *histories),
@@ -118,41 +121,38 @@ def cumulative_snapshot(facts: DataFrame, model: CumulativeModel, period: int) -
         model.tier: F.max_by(model.tier, when),
         model.fact_period: F.max(when),
     }
-    entities = _per_period(facts.where(when <= period), model).groupBy(*model.keys)
+    entities = _active_periods(facts, model, period).groupBy(*model.keys)
     return _snapshot(entities.agg(*named(latest)), model, F.lit(period), period - when)
 
 
-def _accumulated(facts: DataFrame, model: CumulativeModel, end: int) -> DataFrame:
-    """Each active period with the attributes and history so far.
+def _active_periods(facts: DataFrame, model: CumulativeModel, end: int) -> DataFrame:
+    return _per_period(facts.where(F.col(model.fact_period) <= end), model)
 
-    The window sees one row per period, however many facts the entity has.
-    """
-    when = F.col(model.fact_period)
-    so_far = (
-        Window.partitionBy(*model.keys)
-        .orderBy(model.fact_period)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return fan_out(_per_period(facts.where(when <= end), model), model.keys).withColumns(
-        {
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in model.attributes},
-            model.history: F.flatten(F.collect_list(model.history).over(so_far)),
-        }
-    )
 
+def _accumulated(active: Spread, model: CumulativeModel, **options) -> DataFrame:
+    """Each active period with the attributes and history so far, carried over the idle ones.
 
-def _carried(rows: DataFrame, model: CumulativeModel) -> DataFrame:
-    period = F.col("_period")
+    The window sees one row per period, however many facts the entity has.
+    """
+    so_far = active.so_far()
+    running = {
+        **{name: F.last(name, ignorenulls=True).over(so_far) for name in model.attributes},
+        model.history: F.flatten(F.collect_list(model.history).over(so_far)),
+    }
+    rows, period = active.carried(running, "_period", **options), F.col("_period")
     return _snapshot(rows, model, period, period.cast("bigint") - F.col(model.fact_period))
 
 
 def cumulative_backfill(
-    facts: DataFrame, model: CumulativeModel, end: int, start: int | None = None
+    facts: DataFrame,
+    model: CumulativeModel,
+    end: int,
+    start: int | None = None,
+    place: Placement = by_key,
 ) -> DataFrame:
     """Every snapshot through ``end``, from each entity's first period or from ``start``."""
-    active = _accumulated(facts, model, end)
-    copies = carry_forward(active, model.keys, model.fact_period, "_period", end, start)
-    return _carried(copies, model)
+    active = place(_active_periods(facts, model, end), model.keys, model.fact_period, start, end)
+    return _accumulated(active, model)
 
 
 def cumulative_turning_points(facts: DataFrame, model: CumulativeModel, end: int) -> DataFrame:
@@ -166,9 +166,8 @@ def cumulative_turning_points(facts: DataFrame, model: CumulativeModel, end: int
         first_idle = F.when(active < last, active + 1).otherwise(last)
         return F.array_distinct(F.array(active, first_idle, last))
 
-    active = _accumulated(facts, model, end)
-    copies = carry_forward(active, model.keys, model.fact_period, "_period", end, periods=edges)
-    return _carried(copies, model)
+    active = by_key(_active_periods(facts, model, end), model.keys, model.fact_period, None, end)
+    return _accumulated(active, model, periods=edges)
 
 
 def history_growth_ratio(snapshot: DataFrame, model: CumulativeModel, field: str) -> DataFrame:

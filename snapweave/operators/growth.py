@@ -26,6 +26,8 @@ from snapweave.operators.activity import (
     datelist_step,
     up_to,
 )
+from snapweave.operators.combine import Buckets
+from snapweave.operators.periods import Placement, by_key
 from snapweave.operators.skew import fan_out
 from snapweave.operators.streaks import collapse_runs
 
@@ -50,10 +52,10 @@ def with_lifecycle(date_lists: DataFrame) -> DataFrame:
 
 
 def lifecycle_step(
-    previous: DataFrame, activity: DataFrame, user: str, day: date
+    previous: DataFrame, activity: DataFrame, user: str, day: date, buckets: Buckets | None = None
 ) -> DataFrame:
     """The snapshot of ``day``, from that of the day before and this day's activity alone."""
-    return with_lifecycle(datelist_step(previous, activity, _date_list(user), day))
+    return with_lifecycle(datelist_step(previous, activity, _date_list(user), day, buckets))
 
 
 def lifecycle_snapshot(activity: DataFrame, user: str, day: date) -> DataFrame:
@@ -62,10 +64,10 @@ def lifecycle_snapshot(activity: DataFrame, user: str, day: date) -> DataFrame:
 
 
 def lifecycle_backfill(
-    activity: DataFrame, user: str, end: date, start: date | None = None
+    activity: DataFrame, user: str, end: date, start: date | None = None, place: Placement = by_key
 ) -> DataFrame:
     """Every snapshot through ``end``, from each user's first active day or from ``start``."""
-    return with_lifecycle(datelist_backfill(activity, _date_list(user), end, start))
+    return with_lifecycle(datelist_backfill(activity, _date_list(user), end, start, place))
 
 
 def lifecycle_corrections(

@@ -2,22 +2,106 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from snapweave.operators.skew import fan_out
+from snapweave.scratch import save
+from snapweave.settings import BYTES_PER_FILE
+
 Period = int | date
 
+# A task of a backfill writes a file for each of at most this many periods.
+_LONGEST_STRETCH = 32
+
+
+def shifted(period: Period, steps: int) -> Period:
+    """The period so many days, or integers, later."""
+    return period + (timedelta(days=steps) if isinstance(period, date) else steps)
+
+
+def period_range(first: Period, last: Period) -> list[Period]:
+    """All periods from ``first`` through ``last``."""
+    steps = (last - first).days if isinstance(first, date) else last - first
+    return [shifted(first, step) for step in range(steps + 1)]
+
+
+class Spread(NamedTuple):
+    """Facts placed for a backfill. A group of ``keys`` makes the periods ``start`` to ``end``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    period: str
+    start: Period | Column | None
+    end: Period | Column
+
+    def so_far(self) -> WindowSpec:
+        """A row and the earlier ones of its key."""
+        in_order = Window.partitionBy(*self.keys).orderBy(self.period)
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def carried(self, running: dict[str, Column], into: str, **options) -> DataFrame:
+        """Add ``running`` figures to the rows, and ``carry_forward`` those."""
+        rows = self.rows.withColumns(running)
+        return carry_forward(rows, self.keys, self.period, into, self.end, self.start, **options)
+
+
+def by_key(
+    rows: DataFrame, keys: Sequence[str], period: str, start: Period | None, end: Period
+) -> Spread:
+    """Give each task all periods of some keys. This suits snapshots that are not stored."""
+    return Spread(fan_out(rows, keys), keys, period, start, end)
+
+
+def in_tiles(
+    rows: DataFrame, keys: Sequence[str], period: str, start: Period | None, end: Period
+) -> Spread:
+    """Give each task one file's worth of keys for a stretch of periods. Runs a job.
+
+    A snapshot is about as large as the facts behind it, so those are measured, and they alone
+    decide the files per period. More stretches keep a cluster busy and add no file. A fact is
+    copied to its own stretch and all later ones.
+    """
+    spark, facts = rows.sparkSession, save(rows, first=F.min(period))
+    parts = math.ceil(facts.folder.size() / BYTES_PER_FILE.get(spark))
+    first = end if facts.figures["first"] is None else facts.figures["first"]
+    first = first if start is None else max(first, start)
+    n_periods = max(1, len(period_range(first, end)))
+    # Late stretches are the largest. They come first, and in two waves the tasks even out.
+    wanted = math.ceil(2 * spark.sparkContext.defaultParallelism / parts)
+    length = min(math.ceil(n_periods / wanted), _LONGEST_STRETCH)
+    stretches = math.ceil(n_periods / length)
+
+    since = F.greatest(period, F.lit(first))
+    age = F.datediff(F.lit(end), since) if isinstance(end, date) else end - since
+    reached = F.explode(F.sequence(F.lit(0), F.floor(age / length).cast("int")))
+    tile = F.col("_tile") * parts + F.pmod(F.hash(*keys), F.lit(parts))
+    tiled = facts.rows.withColumn("_tile", reached).withColumn("_tile", tile)
+    last = F.lit(end) - F.floor(F.col("_tile") / parts).cast("int") * length
+    return Spread(
+        tiled.repartitionById(stretches * parts, "_tile"),
+        ["_tile", *keys],
+        period,
+        F.greatest(last - (length - 1), F.lit(first)),
+        last,
+    )
+
+
+Placement = Callable[[DataFrame, Sequence[str], str, Period | None, Period], Spread]
+
 
 def carry_forward(
     rows: DataFrame,
     keys: Sequence[str],
     period: str,
     into: str,
-    end: Period,
-    start: Period | None = None,
+    end: Period | Column,
+    start: Period | Column | None = None,
     periods: Callable[[Column, Column], Column] = F.sequence,
 ) -> DataFrame:
     """Repeat each row for every period until its key's next row, the last one through ``end``.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapweave.functions.lifecycle import ACTIVE_STATES
 from snapweave.functions.numbers import rounded_percent
 from snapweave.functions.times import weekday_from_sunday
-from snapweave.operators.activity import ACTIVITY_DATE, up_to
+from snapweave.operators.activity import ACTIVITY_DATE, DATES_ACTIVE, up_to
 from snapweave.operators.periods import carry_forward
 
 COHORT = "first_active_date"
@@ -29,12 +29,17 @@ def cohorts_from_activity(activity: DataFrame, user: str, end: date) -> DataFram
 
     Quiet days are filled in per cohort and not per user, so the work follows the activity.
     """
-    counts = (
-        up_to(activity, end)
-        .withColumn(COHORT, F.min(ACTIVITY_DATE).over(Window.partitionBy(user)))
-        .groupBy(COHORT, ACTIVITY_DATE)
-        .count()
-    )
+    first_day = F.min(ACTIVITY_DATE).over(Window.partitionBy(user))
+    return _on_every_day(up_to(activity, end).withColumn(COHORT, first_day), end)
+
+
+def cohorts_from_latest(snapshot: DataFrame, end: date) -> DataFrame:
+    """The same rows from the lifecycle snapshot of ``end`` alone. No user is shuffled."""
+    return _on_every_day(snapshot.select(COHORT, F.explode(DATES_ACTIVE).alias(ACTIVITY_DATE)), end)
+
+
+def _on_every_day(active_days: DataFrame, end: date) -> DataFrame:
+    counts = active_days.groupBy(COHORT, ACTIVITY_DATE).count()
     size = F.first("count").over(Window.partitionBy(COHORT).orderBy(ACTIVITY_DATE))
     days = carry_forward(
         counts.withColumn("cohort_size", size), [COHORT], ACTIVITY_DATE, "date", end

@@ -9,12 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run ``actions`` at once, so that one's tail and commit do not leave the cluster idle.
 
-    All of them have ended by the time this returns or raises the first one's error.
+    All of them have ended by the time this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

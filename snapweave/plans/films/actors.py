@@ -9,14 +9,14 @@ from snapweave.functions.arrays import array_sum, last_item
 from snapweave.functions.tiers import Tiers
 from snapweave.operators.cumulative import (
     CumulativeModel,
-    cumulative_backfill,
     cumulative_snapshot,
-    cumulative_step,
     cumulative_turning_points,
     history_unnest,
 )
 from snapweave.operators.scd import ScdModel, scd2_backfill, scd2_incremental, scd2_lookup
+from snapweave.plans.cumulative_tables import HISTORIES, Loader
 from snapweave.sources.raw import read_source
+from snapweave.sources.snapshots import SnapshotTable
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 LATEST_YEAR = 2021
@@ -79,6 +79,11 @@ def read_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "actor_films").dropDuplicates(CREDIT_KEY)
 
 
+def actors_loader(warehouse: Warehouse, credits: DataFrame) -> Loader:
+    """The loader of the ``actors`` table."""
+    return Loader(SnapshotTable(warehouse, ACTORS), credits, HISTORIES, FILMOGRAPHY)
+
+
 def class_history(credits: DataFrame, as_of: int) -> DataFrame:
     """The runs of equal quality class and activity. Film lists are pruned away, never built."""
     snapshots = cumulative_turning_points(credits, FILMOGRAPHY, as_of)
@@ -89,12 +94,9 @@ def actors_cumulative_load(
     spark: SparkSession, source_dir: str, *, year: int = 1975, warehouse: str | None = None
 ) -> DataFrame:
     """Advance the stored ``actors`` table by one year, and return it with one row per film."""
-    credits = read_credits(spark, source_dir)
-    actors = Warehouse(spark, warehouse).table(ACTORS)
-    actors.start(year - 1, lambda: cumulative_snapshot(credits, FILMOGRAPHY, year - 1))
-    actors.publish(cumulative_step(actors.read(year - 1), credits, FILMOGRAPHY, year), year)
-    films = history_unnest(actors.read(year), FILMOGRAPHY, "film_position")
-    per_actor = [name for name in actors.schema.names if name != FILMOGRAPHY.history]
+    actors = actors_loader(Warehouse(spark, warehouse), read_credits(spark, source_dir)).load(year)
+    films = history_unnest(actors, FILMOGRAPHY, "film_position")
+    per_actor = [name for name in actors.columns if name != FILMOGRAPHY.history]
     return films.select(*per_actor, "film_position", "filmid", "film", "votes", "rating")
 
 
@@ -107,11 +109,8 @@ def actors_cumulative_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store every year of the ``actors`` table in one pass, and summarise its film lists."""
-    credits = read_credits(spark, source_dir)
-    actors = Warehouse(spark, warehouse).table(ACTORS)
-    snapshots = cumulative_backfill(credits, FILMOGRAPHY, last_year, first_year)
-    actors.backfill(snapshots, from_the_start=first_year is None)
-    return actors.read().select(
+    actors = actors_loader(Warehouse(spark, warehouse), read_credits(spark, source_dir))
+    return actors.backfill(first_year, last_year).select(
         "actorid",
         "film_year",
         "actor",
@@ -130,7 +129,8 @@ def actors_scd_backfill(
 
     The snapshots are read from the ``actors`` table if that holds all of them.
     """
-    if (snapshots := Warehouse(spark, warehouse).table(ACTORS).history_through(year)) is None:
+    actors = SnapshotTable(Warehouse(spark, warehouse), ACTORS)
+    if (snapshots := actors.history_through(year)) is None:
         snapshots = cumulative_turning_points(read_credits(spark, source_dir), FILMOGRAPHY, year)
     return scd2_backfill(snapshots, CLASS_HISTORY, year).orderBy("actorid", "streak_identifier")
 

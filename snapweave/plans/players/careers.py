@@ -15,13 +15,14 @@ from snapweave.operators.cumulative import (
     CumulativeModel,
     cumulative_backfill,
     cumulative_snapshot,
-    cumulative_step,
     history_first_latest,
     history_growth_ratio,
     history_unnest,
 )
 from snapweave.operators.scd import state_transitions
+from snapweave.plans.cumulative_tables import HISTORIES, Loader
 from snapweave.sources.raw import read_source
+from snapweave.sources.snapshots import SnapshotTable
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 LATEST_SEASON = 2022
@@ -62,6 +63,11 @@ def read_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasons.dropDuplicates(["player_name", "season"])
 
 
+def players_loader(warehouse: Warehouse, seasons: DataFrame) -> Loader:
+    """The loader of the ``players`` table."""
+    return Loader(SnapshotTable(warehouse, PLAYERS), seasons, HISTORIES, CAREER)
+
+
 def _flat(players: DataFrame, first: list[str], latest: list[str]) -> DataFrame:
     """Replace the history by its seasons and some fields of its first and latest entry."""
     history = F.col(CAREER.history)
@@ -84,11 +90,8 @@ def players_cumulative_load(
 
     Active players gain a history entry and a new class; idle ones are carried along.
     """
-    seasons = read_seasons(spark, source_dir)
-    players = Warehouse(spark, warehouse).table(PLAYERS)
-    players.start(season - 1, lambda: cumulative_snapshot(seasons, CAREER, season - 1))
-    players.publish(cumulative_step(players.read(season - 1), seasons, CAREER, season), season)
-    return _flat(players.read(season), first=[], latest=["gp", "pts", "reb", "ast"])
+    players = players_loader(Warehouse(spark, warehouse), read_seasons(spark, source_dir))
+    return _flat(players.load(season), first=[], latest=["gp", "pts", "reb", "ast"])
 
 
 def players_cumulative_backfill(
@@ -100,11 +103,8 @@ def players_cumulative_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store every season of the ``players`` table in one pass, and return the table."""
-    seasons = read_seasons(spark, source_dir)
-    players = Warehouse(spark, warehouse).table(PLAYERS)
-    snapshots = cumulative_backfill(seasons, CAREER, last_season, first_season)
-    players.backfill(snapshots, from_the_start=first_season is None)
-    return _flat(players.read(), first=["pts"], latest=["pts"])
+    players = players_loader(Warehouse(spark, warehouse), read_seasons(spark, source_dir))
+    return _flat(players.backfill(first_season, last_season), first=["pts"], latest=["pts"])
 
 
 def _snapshot(

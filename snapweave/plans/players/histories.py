@@ -20,6 +20,7 @@ from snapweave.operators.scd import (
 from snapweave.operators.streaks import change_streaks
 from snapweave.plans.players.careers import CAREER, LATEST_SEASON, PLAYERS, SCORING, read_seasons
 from snapweave.scratch import save
+from snapweave.sources.snapshots import SnapshotTable
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 CLASS_HISTORY = ScdModel(
@@ -81,7 +82,7 @@ def players_scd_backfill(
     """
     tables = Warehouse(spark, warehouse)
     history = tables.table(PLAYERS_SCD)
-    if (snapshots := tables.table(PLAYERS).history_through(season)) is None:
+    if (snapshots := SnapshotTable(tables, PLAYERS).history_through(season)) is None:
         snapshots = cumulative_turning_points(read_seasons(spark, source_dir), CAREER, season)
     history.publish(scd2_backfill(snapshots, CLASS_HISTORY, season), season)
     return history.read(season)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.operators.combine import union_all
-from snapweave.operators.cumulative import cumulative_backfill, cumulative_step
 from snapweave.operators.scd import scd2_backfill, scd2_incremental
 from snapweave.parallel import run_together
 from snapweave.plans.players import careers
@@ -50,15 +49,16 @@ class SeasonRun:
         if last < first:
             raise ValueError(f"{last} is before {first}")
         self.seasons = list(range(first, last + 1))
-        self._warehouse, self._facts = warehouse, facts
-        self._players, self._history = warehouse.table(PLAYERS), warehouse.table(PLAYERS_SCD)
+        self._warehouse, self._history = warehouse, warehouse.table(PLAYERS_SCD)
+        self._players = careers.players_loader(warehouse, facts)
 
     def start_tables(self) -> None:
-        """Store all snapshots before the range, and build the history from those alone."""
+        """Store the missing snapshots before the range, and build the history from those alone."""
         eve = self.seasons[0] - 1
-        snapshots = partial(cumulative_backfill, self._facts, CAREER, eve)
-        self._players.load_once(snapshots, eve, regroup=False)
-        self._history.start(eve, partial(scd2_backfill, self._players.read(), CLASS_HISTORY, eve))
+        self._players.complete(eve)
+        if not self._history.has(eve):
+            snapshots = self._players.table.history_through(eve)
+            self._history.publish(scd2_backfill(snapshots, CLASS_HISTORY, eve), eve)
 
     def pending(self) -> list[int]:
         """The first season that one of the tables lacks, and all seasons after it."""
@@ -74,10 +74,10 @@ class SeasonRun:
             log.info("loaded season %d", season)
 
     def _load(self, season: int) -> None:
-        # Both are read first, so that a season without a predecessor is refused before any write.
-        old_players, old_history = self._players.read(season - 1), self._history.read(season - 1)
-        self._players.publish(cumulative_step(old_players, self._facts, CAREER, season), season)
-        snapshot = self._players.read(season)
+        # This is read first, so that a season without a predecessor is refused before any write.
+        old_history = self._history.read(season - 1)
+        self._players.advance(season)
+        snapshot = self._players.table.read(season)
         derived = [(PLAYERS_SCD, scd2_incremental(old_history, snapshot, CLASS_HISTORY, season))]
         for spec, report in _REPORTS:
             derived.append((spec, report(snapshot).withColumn(CAREER.period, F.lit(season))))
@@ -98,7 +98,7 @@ class SeasonRun:
         opened = F.col("start_season") == F.col(CAREER.period)
         counted = union_all(
             [
-                self._facts.sparkSession.range(1).select(every_season),
+                self._history.spark.range(1).select(every_season),
                 figures(PLAYERS, n_players=each, n_active=F.col("is_active"), n_stars=is_star),
                 figures(FLAT_HISTORY, history_entries=each),
                 figures(PLAYERS_SCD, scd_runs=each, runs_opened=opened),

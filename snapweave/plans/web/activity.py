@@ -19,25 +19,24 @@ from snapweave.operators.activity import (
     activity_flags,
     activity_mask_all,
     daily_activity,
-    datelist_backfill,
     datelist_bitmap,
     datelist_snapshot,
-    datelist_step,
 )
 from snapweave.operators.periods import days_in
+from snapweave.plans.cumulative_tables import DATE_LISTS, Loader
 from snapweave.plans.web.inputs import (
     HIT,
     LATEST_DAY,
     LATEST_DELIVERY,
-    ONE_DAY,
     browser_activity,
     dated,
     read_devices,
     read_hits,
     received_before,
+    storable,
     with_browser,
-    with_text_user,
 )
+from snapweave.sources.snapshots import SnapshotTable
 from snapweave.sources.warehouse import TableSpec, Warehouse
 
 BROWSER_DATES = DateListModel(("user_id", "browser_type"), day="active_dt", newest_first=True)
@@ -79,6 +78,12 @@ HOSTS_CUMULATED = TableSpec(
 _FLAGS = {"dim_is_active_l30": 30, "dim_is_weekly_active": 7, "dim_is_yesterday_active": 1}
 
 
+def date_list_loader(warehouse: Warehouse, activity: DataFrame) -> Loader:
+    """The loader of ``user_devices_cumulated``, from one row per user, browser and active day."""
+    table = SnapshotTable(warehouse, USER_DEVICES_CUMULATED)
+    return Loader(table, storable(activity, warehouse), DATE_LISTS, BROWSER_DATES)
+
+
 def flagged_bitmaps(date_lists: DataFrame) -> DataFrame:
     """The rows of ``hosts_cumulated`` for rows of ``user_devices_cumulated``."""
     bitmaps = datelist_bitmap(date_lists, BROWSER_DATES, MONTH, into="host_activity_datelist")
@@ -100,11 +105,8 @@ def user_datelist_load(
     spark: SparkSession, source_dir: str, *, day: date = LATEST_DAY, warehouse: str | None = None
 ) -> DataFrame:
     """Advance the stored lists of active dates by one day, and return that day."""
-    activity = with_text_user(daily_user_activity(spark, source_dir))
-    lists = Warehouse(spark, warehouse).table(USER_DEVICES_CUMULATED)
-    lists.start(day - ONE_DAY, lambda: datelist_snapshot(activity, BROWSER_DATES, day - ONE_DAY))
-    lists.publish(datelist_step(lists.read(day - ONE_DAY), activity, BROWSER_DATES, day), day)
-    return lists.read(day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
+    lists = date_list_loader(Warehouse(spark, warehouse), daily_user_activity(spark, source_dir))
+    return lists.load(day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
 def user_datelist_backfill(
@@ -116,11 +118,8 @@ def user_datelist_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store every day's lists of active dates in one pass, and return the table."""
-    activity = with_text_user(daily_user_activity(spark, source_dir))
-    lists = Warehouse(spark, warehouse).table(USER_DEVICES_CUMULATED)
-    snapshots = datelist_backfill(activity, BROWSER_DATES, last_day, first_day)
-    lists.backfill(snapshots, from_the_start=first_day is None)
-    return lists.read().withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
+    lists = date_list_loader(Warehouse(spark, warehouse), daily_user_activity(spark, source_dir))
+    return lists.backfill(first_day, last_day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
 def activity_bitmap_load(
@@ -132,7 +131,7 @@ def activity_bitmap_load(
     """
     tables = Warehouse(spark, warehouse)
     lists, hosts = tables.table(USER_DEVICES_CUMULATED), tables.table(HOSTS_CUMULATED)
-    activity = with_text_user(daily_user_activity(spark, source_dir))
+    activity = storable(daily_user_activity(spark, source_dir), tables)
     snapshot = lists.read_or(day, lambda: datelist_snapshot(activity, BROWSER_DATES, day))
     hosts.publish(flagged_bitmaps(snapshot), day, known_unique=lists.has(day))
     bitmap = F.col("host_activity_datelist")

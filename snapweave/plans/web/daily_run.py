@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.functions.lifecycle import CHURNED, NEW
-from snapweave.operators.activity import ACTIVITY_DATE, datelist_snapshot, datelist_step, up_to
+from snapweave.operators.activity import ACTIVITY_DATE, up_to
 from snapweave.operators.combine import union_all
-from snapweave.operators.growth import lifecycle_snapshot, lifecycle_step
+from snapweave.operators.periods import period_range
 from snapweave.parallel import run_together
+from snapweave.plans.cumulative_tables import Loader
 from snapweave.plans.web.activity import (
-    BROWSER_DATES,
     HOSTS_CUMULATED,
     USER_DEVICES_CUMULATED,
     daily_user_activity,
+    date_list_loader,
     flagged_bitmaps,
 )
-from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING
-from snapweave.plans.web.inputs import HIT, LATEST_DAY, ONE_DAY, with_text_user
+from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING, lifecycle_loader
+from snapweave.plans.web.inputs import HIT, LATEST_DAY, ONE_DAY
 from snapweave.scratch import save
 from snapweave.sources.warehouse import Table, Warehouse
 
@@ -35,11 +36,11 @@ class DailyRun:
     """Loads a range of days. Its only record of progress is what the tables hold."""
 
     def __init__(self, warehouse: Warehouse, activity: DataFrame, first_day: date, last_day: date):
-        """``activity`` has one row per user (as text), browser and active day."""
+        """``activity`` has one row per user, browser and active day."""
         if last_day < first_day:
             raise ValueError(f"{last_day} is before {first_day}")
-        self.days = [first_day + ONE_DAY * n for n in range((last_day - first_day).days + 1)]
-        self._spark = activity.sparkSession
+        self.days = period_range(first_day, last_day)
+        self._spark, self._warehouse = activity.sparkSession, warehouse
         self._activity, self._staged = activity, False
         self._lists = warehouse.table(USER_DEVICES_CUMULATED)
         self._bitmaps = warehouse.table(HOSTS_CUMULATED)
@@ -54,13 +55,7 @@ class DailyRun:
             return
         self._stage(up_to(self._activity, self.days[-1]))
         eve = self.days[0] - ONE_DAY
-        lists = partial(datelist_snapshot, self._activity, BROWSER_DATES, eve)
-        lifecycle = partial(lifecycle_snapshot, self._activity, HIT.user, eve)
-        run_together(
-            self._spark,
-            lambda: self._lists.start(eve, lists),
-            lambda: self._lifecycle.start(eve, lifecycle),
-        )
+        run_together(self._spark, *(partial(loader.start, eve) for loader in self._loaders()))
 
     def pending(self) -> list[date]:
         """The first day that one of the tables lacks, and all days after it."""
@@ -74,7 +69,7 @@ class DailyRun:
         if days and not self._staged:
             self._stage(self._activity.where(F.col(ACTIVITY_DATE).between(days[0], self.days[-1])))
         for day in days:
-            self._load(self._activity, day)
+            self._load(day)
             log.info("loaded %s", day)
 
     def _stage(self, activity: DataFrame) -> None:
@@ -82,20 +77,22 @@ class DailyRun:
         self._activity = save(activity.sortWithinPartitions(ACTIVITY_DATE)).rows
         self._staged = True
 
-    def _load(self, activity: DataFrame, day: date) -> None:
-        # Both are read first, so that a day without a predecessor is refused before any write.
-        old_lists = self._lists.read(day - ONE_DAY)
-        old_lifecycle = self._lifecycle.read(day - ONE_DAY)
-        user_days = activity.select(HIT.user, ACTIVITY_DATE).distinct()
+    def _loaders(self) -> tuple[Loader, Loader]:
+        user_days = self._activity.select(HIT.user, ACTIVITY_DATE).distinct()
+        lists = date_list_loader(self._warehouse, self._activity)
+        return lists, lifecycle_loader(self._warehouse, user_days)
+
+    def _load(self, day: date) -> None:
+        # Both are checked first, so that a day without a predecessor is refused before any write.
+        self._lists.require(day - ONE_DAY)
+        self._lifecycle.require(day - ONE_DAY)
+        lists, lifecycle = self._loaders()
 
         def load_lists_and_bitmaps() -> None:
-            self._lists.publish(datelist_step(old_lists, activity, BROWSER_DATES, day), day)
+            lists.advance(day)
             self._bitmaps.publish(flagged_bitmaps(self._lists.read(day)), day, known_unique=True)
 
-        def load_lifecycle() -> None:
-            self._lifecycle.publish(lifecycle_step(old_lifecycle, user_days, HIT.user, day), day)
-
-        run_together(self._spark, load_lists_and_bitmaps, load_lifecycle)
+        run_together(self._spark, load_lists_and_bitmaps, partial(lifecycle.advance, day))
 
     def report(self) -> DataFrame:
         """Row counts of the stored tables for each day of the range, quiet days included."""
@@ -138,7 +135,7 @@ def web_daily_run(
     """
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be positive")
-    activity = with_text_user(daily_user_activity(spark, source_dir))
+    activity = daily_user_activity(spark, source_dir)
     run = DailyRun(Warehouse(spark, warehouse), activity, first_day, last_day)
     run.start_tables()
     while run.pending():

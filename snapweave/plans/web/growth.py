@@ -13,24 +13,22 @@ from snapweave.operators.activity import ACTIVITY_DATE, DATES_ACTIVE, up_to
 from snapweave.operators.combine import union_all
 from snapweave.operators.growth import (
     growth_summary,
-    lifecycle_backfill,
     lifecycle_corrections,
-    lifecycle_snapshot,
-    lifecycle_step,
     rolling_distinct_users,
     weekly_state_runs,
 )
+from snapweave.plans.cumulative_tables import LIFECYCLES, Loader
 from snapweave.plans.web.inputs import (
     HIT,
     LATEST_DAY,
-    ONE_DAY,
     dated,
     is_late,
     read_hits,
+    storable,
     user_activity,
-    with_text_user,
 )
 from snapweave.scratch import save
+from snapweave.sources.snapshots import SnapshotTable
 from snapweave.sources.warehouse import Table, TableSpec, Warehouse
 
 # Daily, weekly and monthly active users, and the days that each looks at.
@@ -48,6 +46,12 @@ USERS_GROWTH_ACCOUNTING = TableSpec(
 )
 
 
+def lifecycle_loader(warehouse: Warehouse, activity: DataFrame) -> Loader:
+    """The loader of ``users_growth_accounting``, from one row per user and active day."""
+    table = SnapshotTable(warehouse, USERS_GROWTH_ACCOUNTING)
+    return Loader(table, storable(activity, warehouse), LIFECYCLES, HIT.user)
+
+
 def growth_accounting_load(
     spark: SparkSession,
     source_dir: str,
@@ -56,11 +60,9 @@ def growth_accounting_load(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Advance the stored lifecycle table by one day, and return that day."""
-    activity = with_text_user(user_activity(read_hits(spark, source_dir)))
-    table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    table.start(day - ONE_DAY, lambda: lifecycle_snapshot(activity, HIT.user, day - ONE_DAY))
-    table.publish(lifecycle_step(table.read(day - ONE_DAY), activity, HIT.user, day), day)
-    return table.read(day).withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
+    activity = user_activity(read_hits(spark, source_dir))
+    snapshot = lifecycle_loader(Warehouse(spark, warehouse), activity).load(day)
+    return snapshot.withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
 def growth_accounting_backfill(
@@ -72,11 +74,9 @@ def growth_accounting_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store every day of the lifecycle table in one pass, and return the table."""
-    activity = with_text_user(user_activity(read_hits(spark, source_dir)))
-    table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    snapshots = lifecycle_backfill(activity, HIT.user, last_day, first_day)
-    table.backfill(snapshots, from_the_start=first_day is None)
-    return table.read().withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
+    activity = user_activity(read_hits(spark, source_dir))
+    table = lifecycle_loader(Warehouse(spark, warehouse), activity).backfill(first_day, last_day)
+    return table.withColumn(DATES_ACTIVE, comma_joined(DATES_ACTIVE))
 
 
 def repair_lifecycle(table: Table, late_activity: DataFrame, last_day: date) -> DataFrame:
@@ -110,11 +110,11 @@ def growth_late_repair(
 
     Returns the rows whose first day, last day or daily state changed, before and after.
     """
-    hits = read_hits(spark, source_dir)
-    table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    on_time = with_text_user(user_activity(hits.where(~is_late())))
-    table.load_once(lambda: lifecycle_backfill(on_time, HIT.user, last_day), regroup=False)
-    late = with_text_user(user_activity(hits.where(is_late())))
+    hits, tables = read_hits(spark, source_dir), Warehouse(spark, warehouse)
+    on_time = lifecycle_loader(tables, user_activity(hits.where(~is_late())))
+    if all(day <= last_day for day in on_time.table.periods()):
+        on_time.complete(last_day)
+    late = storable(user_activity(hits.where(is_late())), tables)
 
     def shown(side: str) -> list[Column]:
         return [
@@ -124,7 +124,7 @@ def growth_late_repair(
         ]
 
     return (
-        repair_lifecycle(table, late, last_day)
+        repair_lifecycle(on_time.table, late, last_day)
         .where(F.struct(*shown("old")) != F.struct(*shown("new")))
         .select(F.col(HIT.user).cast("bigint"), "date", *shown("old"), *shown("new"))
     )

@@ -12,6 +12,7 @@ from snapweave.operators.activity import ACTIVITY_DATE, daily_activity
 from snapweave.operators.skew import lookup_join
 from snapweave.operators.timeline import EventModel
 from snapweave.sources.raw import read_source
+from snapweave.sources.warehouse import TableSpec, Warehouse
 
 ONE_DAY = timedelta(days=1)
 
@@ -25,6 +26,8 @@ SIGNUP = "/signup"
 HIT = EventModel(user="user_id", step="url", time="event_time", day="event_date")
 DEVICE_COLUMNS = ("os_type", "device_type", "browser_type")
 
+PURGED_USERS = TableSpec("purged_users", "id_digest binary, request string", ("request",))
+
 
 def read_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """All page hits, repeats included."""
@@ -71,3 +74,19 @@ def browser_activity(hits: DataFrame, devices: DataFrame) -> DataFrame:
 def with_text_user(activity: DataFrame) -> DataFrame:
     """The user id as text, which is how the cumulative tables hold it."""
     return activity.withColumn(HIT.user, F.col(HIT.user).cast("string"))
+
+
+def id_digest() -> Column:
+    """What a warehouse keeps of a purged user: the SHA-256 of their id as text."""
+    return F.unhex(F.sha2(F.col(HIT.user).cast("string"), 256)).alias("id_digest")
+
+
+def storable(activity: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``with_text_user``, less the users who have been purged from the warehouse.
+
+    ``activity`` is already reduced to days, so no user has many rows in the join.
+    """
+    purged, rows = warehouse.table(PURGED_USERS), with_text_user(activity)
+    if purged.is_empty():
+        return rows
+    return rows.join(purged.read(), id_digest() == F.col("id_digest"), "left_anti")

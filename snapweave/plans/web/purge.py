@@ -3,6 +3,8 @@
 Replacing a day is a deletion and then a rename, and these days cannot be rebuilt once their hits
 have expired. The rows that stay are therefore staged first. While the staging table holds them, a
 purge is unfinished, and the next one begins by finishing it. No load may run in between.
+
+The warehouse remembers a digest of each purged id, by which later loads and repairs leave them out.
 """
 
 from __future__ import annotations
@@ -14,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.functions import named
-from snapweave.operators.activity import datelist_backfill
 from snapweave.operators.combine import union_all
-from snapweave.operators.growth import lifecycle_backfill
 from snapweave.operators.periods import days_in
 from snapweave.operators.skew import lookup_join
 from snapweave.parallel import run_together
-from snapweave.plans.web.activity import BROWSER_DATES, USER_DEVICES_CUMULATED
-from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING
+from snapweave.plans.cumulative_tables import Loader
+from snapweave.plans.web.activity import USER_DEVICES_CUMULATED, date_list_loader
+from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING, lifecycle_loader
 from snapweave.plans.web.inputs import (
     HIT,
     LATEST_DAY,
+    PURGED_USERS,
     browser_activity,
+    id_digest,
     read_devices,
     read_hits,
     user_activity,
@@ -84,6 +87,14 @@ def _users_of(hits: DataFrame, devices: DataFrame, device_type: str) -> DataFram
     return lookup_join(hits, of_type, ["device_id"], "left_semi").select(HIT.user).dropna()
 
 
+def _bring_to_same_days(spark: SparkSession, loaders: list[Loader], last_day: date) -> None:
+    """Give each table the days of the others, and all history unless every one has been begun."""
+    if not all(loader.table.is_begun() for loader in loaders):
+        run_together(spark, *(partial(loader.complete, last_day) for loader in loaders))
+    days = {day for loader in loaders for day in loader.table.periods()}
+    run_together(spark, *(partial(loader.fill, days) for loader in loaders))
+
+
 def web_user_purge(
     spark: SparkSession,
     source_dir: str,
@@ -96,7 +107,8 @@ def web_user_purge(
     """Remove users from all days of the date-list and lifecycle tables, and count what is left.
 
     These are the ``user_ids``, or without any, everyone who has used a device of ``device_type``.
-    Tables that have not been loaded yet are first built through ``last_day``.
+    If either table has not been loaded yet, both are first completed through ``last_day``. A day
+    that only one of them holds is added to the other, so no count is 0 for lack of a snapshot.
     """
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
     if user_ids:
@@ -108,21 +120,17 @@ def web_user_purge(
     request = f"{users.count}_users_{(users.figures['digest'] or 0) % 2**64:016x}"
 
     tables = Warehouse(spark, warehouse)
+    by_browser = date_list_loader(tables, browser_activity(hits, devices))
+    by_user = lifecycle_loader(tables, user_activity(hits))
     lists = UserPurge(tables, USER_DEVICES_CUMULATED)
     lifecycle = UserPurge(tables, USERS_GROWTH_ACCOUNTING)
+    # A day that a stopped purge was replacing comes back from its staged rows, not from the hits.
+    run_together(spark, lists.finish, lifecycle.finish)
+    _bring_to_same_days(spark, [by_browser, by_user], last_day)
 
-    def purge(target: UserPurge, history: DataFrame) -> None:
-        if not target.table.is_begun():
-            target.table.load_once(lambda: history, regroup=False)
-        target.remove(users.rows, request)
-
-    by_browser = with_text_user(browser_activity(hits, devices))
-    by_user = with_text_user(user_activity(hits))
-    run_together(
-        spark,
-        partial(purge, lists, datelist_backfill(by_browser, BROWSER_DATES, last_day)),
-        partial(purge, lifecycle, lifecycle_backfill(by_user, HIT.user, last_day)),
-    )
+    digests = users.rows.select(id_digest(), F.lit(request).alias("request"))
+    tables.table(PURGED_USERS).publish(digests, request)
+    run_together(spark, *(partial(one.remove, users.rows, request) for one in (lists, lifecycle)))
 
     parts = union_all(
         [

@@ -14,7 +14,7 @@ from snapweave.operators.activity import ACTIVITY_DATE
 from snapweave.operators.dashboard import LEVEL, OVERALL, dashboard_grouping_sets, enrich_events
 from snapweave.operators.retention import (
     cohorts_from_activity,
-    cohorts_from_snapshots,
+    cohorts_from_latest,
     retention_by_cohort,
     retention_by_first_weekday,
 )
@@ -37,9 +37,9 @@ def _cohorts(
     if warehouse is None:
         activity = user_activity(read_hits(spark, source_dir))
         return cohorts_from_activity(activity, HIT.user, last_day)
-    table = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING)
-    table.require(last_day)
-    return cohorts_from_snapshots(table.read().where(F.col("date") <= last_day))
+    # A snapshot lists all earlier active days, whichever of those days the table holds.
+    snapshot = Warehouse(spark, warehouse).table(USERS_GROWTH_ACCOUNTING).read(last_day)
+    return cohorts_from_latest(snapshot, last_day)
 
 
 def cohort_retention_report(

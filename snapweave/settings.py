@@ -27,6 +27,9 @@ ROWS_PER_PART = Setting("spark.snapweave.rowsPerPart", 500_000)
 # Members of one group that a task pairs up before the group is cut into tiles.
 ROWS_PER_TILE = Setting("spark.snapweave.rowsPerTile", 256)
 
+# Bytes of one snapshot that go into one file, which is also a bucket.
+BYTES_PER_FILE = Setting("spark.snapweave.bytesPerFile", 128 * 2**20)
+
 # Bytes of new files that a stream takes into one micro-batch.
 BYTES_PER_BATCH = Setting("spark.snapweave.bytesPerBatch", 64 * 2**30)
 

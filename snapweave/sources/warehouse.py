@@ -24,6 +24,7 @@ from snapweave.operators.combine import union_all
 from snapweave.operators.constraints import enforce
 from snapweave.operators.graph import EDGE_KEY, VERTEX_KEY
 from snapweave.scratch import ScratchFolder
+from snapweave.sources.declarations import is_declared, refresh
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOADED = "loaded"
 _STARTED = "started"
 
+# The mark of a table that has a name in SQL begins with this, and goes on with that name.
+NAMED = "named_"
+
 
 class ConstraintViolation(ValueError):
     """Rows broke a rule of a table, such as its key or labels, so none were published."""
@@ -99,6 +103,9 @@ class Table:
             if name.startswith(prefix)
         }
 
+    def partition_folder(self, value: PartitionValue) -> Folder:
+        return self.folder / f"{self._partition_column}={value}"
+
     def is_empty(self) -> bool:
         return not self.partitions()
 
@@ -133,7 +140,10 @@ class Table:
         """Give an empty table its first partition. A table that has any is left alone."""
         if self.is_empty():
             self.publish(build(), value)
-            self.mark(_STARTED)
+            self.mark_started()
+
+    def mark_started(self) -> None:
+        self.mark(_STARTED)
 
     def is_begun(self) -> bool:
         """Whether a first load of any kind has ended."""
@@ -146,13 +156,15 @@ class Table:
     def is_marked(self, name: str) -> bool:
         return (self.folder / f"_{name}").exists()
 
-    def load_once(
-        self, build: Callable[[], DataFrame], *at_least: PartitionValue, regroup: bool = True
-    ) -> None:
+    def marks(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the marks that begin with it."""
+        start = f"_{prefix}"
+        return [name.removeprefix(start) for name in self.folder.names() if name.startswith(start)]
+
+    def load_once(self, build: Callable[[], DataFrame]) -> None:
         """Give the table its history, unless such a load has ended before.
 
-        Partitions that are stored stay as they are, so a load that was stopped is completed. Those
-        named by ``at_least`` are stored even without rows.
+        Partitions that are stored stay as they are, so a load that was stopped is completed.
         """
         if self.is_marked(_LOADED):
             return
@@ -160,26 +172,9 @@ class Table:
         if stored := list(self.partitions()):
             name = F.coalesce(F.col(self._partition_column).cast("string"), F.lit(_NULL_PARTITION))
             rows = rows.where(~name.isin(stored))
-        self.publish(rows, regroup=regroup)
-        for value in at_least:
-            if not self.has(value):
-                self._publish_empty(value)
+        self.publish(rows)
         self.mark(_LOADED)
 
-    def backfill(self, snapshots: DataFrame, *, from_the_start: bool) -> None:
-        """Publish snapshots of many periods where they were made, a file per task and period.
-
-        They are many times the size of the facts behind them, so they are not shuffled again.
-        """
-        self.publish(snapshots, regroup=False)
-        self.mark(_LOADED if from_the_start else _STARTED)
-
-    def history_through(self, period: int) -> DataFrame | None:
-        """The partitions of all periods from the very first, or None unless all are stored."""
-        stored = set(map(int, self.partitions()))
-        wanted = range(min(stored | {period}), period + 1)
-        return self.read(*wanted) if self.is_marked(_LOADED) and stored >= set(wanted) else None
-
     def publish_parts(self, parts: Iterable[DataFrame], *values: PartitionValue) -> None:
         """``publish`` frames that share no partition. Each one's key is checked where it lies."""
         unique = union_all(enforce(part, unique=self.spec.key) for part in parts)
@@ -191,6 +186,7 @@ class Table:
         *values: PartitionValue,
         regroup: bool = True,
         known_unique: bool = False,
+        write: Callable[[DataFrame], None] | None = None,
     ) -> list[PartitionValue]:
         """Check ``rows``, replace just the partitions that they fall in, and return those.
 
@@ -199,6 +195,7 @@ class Table:
 
         With ``regroup``, rows for many partitions are shuffled so that they make few files.
         ``known_unique`` skips the search for repeated keys in rows that have passed it before.
+        ``write`` stores the checked rows in some other way than as plain files.
         """
         rows = self._checked(rows, values, known_unique)
         many = not 0 < len(values) <= _FEW_PARTITIONS or len(self.spec.partition_by) > 1
@@ -207,9 +204,8 @@ class Table:
         written = Observation()
         partitions = F.collect_set(self._partition_column).alias("values")
         rows = rows.observe(written, partitions, F.count("*").alias("rows"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         try:
-            writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
+            (write or self._replace)(rows)
         except PySparkException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise
@@ -218,11 +214,31 @@ class Table:
         filled = sorted(written.get["values"])
         for value in set(values) - set(filled):
             self._publish_empty(value)
+        self.refresh_names()
         log.info(
             "%s: wrote %d rows to %d partitions", self.spec.name, written.get["rows"], len(filled)
         )
         return filled
 
+    def append(self, rows: DataFrame, known_unique: bool = False) -> list[PartitionValue]:
+        """``publish``, but beside the stored rows, whose keys are not looked at."""
+
+        def add(checked: DataFrame) -> None:
+            writer = checked.write.mode("append")
+            writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
+
+        return self.publish(rows, known_unique=known_unique, write=add)
+
+    def refresh_names(self) -> None:
+        """Show the stored partitions under the names that the table has in this catalog."""
+        for name in self.marks(NAMED):
+            if is_declared(name, self.folder):
+                refresh(name, self.folder)
+
+    def _replace(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
+
     def _checked(
         self, rows: DataFrame, values: tuple[PartitionValue, ...], known_unique: bool
     ) -> DataFrame:
@@ -242,7 +258,7 @@ class Table:
     def _publish_empty(self, value: PartitionValue) -> None:
         path = self.partitions().get(str(value))
         if path is None:
-            (self.folder / f"{self._partition_column}={value}").create()
+            self.partition_folder(value).create()
         else:
             no_rows = self._no_rows().drop(self._partition_column)
             writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import re
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -74,3 +75,17 @@ def plan_of(rows: DataFrame) -> str:
 
 def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
+
+
+def shuffled_plans(rows: DataFrame) -> list[str]:
+    """For each shuffle of the physical plan, the part of that plan which feeds it."""
+
+    def below_shuffles(node) -> Iterator[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            yield node.toString()
+        for number in range(node.children().size()):
+            yield from below_shuffles(node.children().apply(number))
+
+    return list(below_shuffles(rows._jdf.queryExecution().executedPlan()))

@@ -8,10 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from snapweave.operators.combine import literal_rows
 from snapweave.sources.raw import SCHEMAS
 
 _ARROW_TYPES = {
@@ -29,12 +27,7 @@ _URLS = ["/", "/", "/signup", "/signup", "/pricing", "/checkout"]
 _URLS += ["/Signup", "/signup ", *_NAMES[3:]]
 _LARGEST_ID = 2**63 - 1
 
-
-def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    """A DataFrame of literal rows. Going through Arrow spares the tests a Python worker."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+frame = literal_rows
 
 
 def write_file(path: Path, table: str, rows: list[tuple]) -> None:

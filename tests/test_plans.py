@@ -21,7 +21,7 @@ from snapweave.plans.web.activity import (
     flagged_bitmaps,
 )
 from snapweave.plans.web.inputs import with_text_user
-from snapweave.settings import ROWS_PER_PART, shuffle_width
+from snapweave.settings import ROWS_PER_PART
 from tests.compare import assert_matches_sql, expected_sql, plan_of, shuffles
 from tests.tables import file_stamps, frame
 
@@ -108,11 +108,11 @@ def test_the_hits_are_scanned_at_most_twice(spark, awkward_dir, written, name, r
 )
 def test_a_backfill_is_not_shuffled_after_it_fans_out(spark, awkward_dir, warehouse, written, name):
     JOBS[name](spark, awkward_dir, warehouse=warehouse)
-    ((path, snapshots),) = written.items()
+    ((path, snapshots),) = [entry for entry in written.items() if entry[0].startswith(warehouse)]
     after_fan_out, _ = plan_of(snapshots).split("Generate", 1)
     assert "Exchange" not in after_fan_out
     files = Counter(name.split("/")[0] for name in file_stamps(path))
-    assert max(files.values()) <= shuffle_width(spark)
+    assert max(files.values()) == 1
 
 
 def test_the_key_check_of_the_graph_adds_no_shuffle(spark, awkward_dir, warehouse, written):
