@@ -4,8 +4,8 @@ A run takes in whatever has arrived, in micro-batches, and returns the stored ta
 on the same warehouse resumes from the checkpoint. A batch is always written under its own
 number, so one that is replayed after a failure replaces itself.
 
-Results do not depend on the order or the batching of the rows. That rules out watermarks, which
-drop rows for being late. Where the state is small per key, it is kept in Spark's state store.
-Where it would be as large as the stream itself, it is kept in a table, from which a batch
-rebuilds only the days or entities that it touches.
+No result depends on the batching of the rows, and no row is dropped for being late. Only the
+closing of days depends on their order, and it sets late rows aside. Where the state is small per
+key, it is kept in Spark's state store. Where it would be as large as the stream itself, it is kept
+in a table, from which a batch rebuilds only the days or entities that it touches.
 """

@@ -7,12 +7,13 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from snapweave.folders import Folder
 from snapweave.functions import ColumnOrName
 from snapweave.settings import BYTES_PER_BATCH
 from snapweave.sources.raw import SCHEMAS, read_source, source_path
-from snapweave.sources.warehouse import ConstraintViolation, Table, Warehouse
+from snapweave.sources.warehouse import ConstraintViolation, Table, TableSpec, Warehouse
 
 # Into how many micro-batches a run divides the data that it finds, unless those would be too large.
 BATCHES = 3
@@ -20,6 +21,9 @@ BATCHES = 3
 _FILE_BYTES = 8 * 2**20
 _LANDED = "_landed"
 
+# Takes a micro-batch and its number.
+Sink = Callable[[DataFrame, int], None]
+
 
 class StreamRunner:
     """One named stream. Its checkpoint lies in the warehouse, beside the tables it feeds."""
@@ -45,6 +49,10 @@ class StreamRunner:
             landing = self._land_once(landing, rows.repartitionByRange(pieces, arrival))
         return self._files(landing, SCHEMAS[table], math.ceil(landing.size() / batches))
 
+    def own_table(self, spec: TableSpec) -> Table:
+        """A table that only this stream uses, beside its checkpoint."""
+        return Table(self._folder / spec.name, spec)
+
     def follow(self, table: Table) -> DataFrame:
         """A table that is only ever added to, as a stream."""
         table.folder.create()
@@ -76,10 +84,14 @@ class StreamRunner:
         (folder / stamp).create()
         return folder
 
-    def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, sink: Sink) -> None:
         """Pass each micro-batch of new or changed rows, and its number, to ``sink``."""
+        self.drain(stream, sink, "update")
+
+    def drain(self, stream: DataFrame, sink: Sink, mode: str) -> list[StreamingQueryProgress]:
+        """Take in what has arrived, in an output ``mode``; report on the latest micro-batches."""
         query = (
-            stream.writeStream.outputMode("update")
+            stream.writeStream.outputMode(mode)
             .foreachBatch(sink)
             .option("checkpointLocation", (self._folder / "checkpoint").path)
             .trigger(availableNow=True)
@@ -89,3 +101,4 @@ class StreamRunner:
             query.awaitTermination()
         finally:
             query.stop()
+        return [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
