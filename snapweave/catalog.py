@@ -1,4 +1,4 @@
-"""The jobs of the library, by name."""
+"""The jobs and stored tables of the library, by name."""
 
 from __future__ import annotations
 
@@ -6,22 +6,33 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from snapweave import plans, streaming
+from snapweave.sources.warehouse import TableSpec
 
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every function that a module of ``plans`` or ``streaming`` lists in its ``JOBS``."""
-    modules = (
+def _modules() -> list[ModuleType]:
+    return [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
-    return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
+    ]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every function that a module of ``plans`` or ``streaming`` lists in its ``JOBS``."""
+    return {job.__name__: job for module in _modules() for job in getattr(module, "JOBS", ())}
+
+
+def all_tables() -> dict[str, TableSpec]:
+    """Every table that one of those modules defines under a public name."""
+    found = (entry for module in _modules() for entry in vars(module).items())
+    return {one.name: one for name, one in found if isinstance(one, TableSpec) and name[0] != "_"}
 
 
 def summary(job: Job) -> str:
