@@ -16,7 +16,7 @@ from snapweave.plans.games import graph_model as model
 from snapweave.plans.games.pair_edges import PairEdges
 from snapweave.plans.players.careers import LATEST_SEASON
 from snapweave.sources.raw import read_source
-from snapweave.sources.warehouse import TableSpec, Warehouse
+from snapweave.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def _publish(tables: Warehouse, source_dir: str, spec: TableSpec, kinds: Sequence[str]) -> None:
@@ -29,6 +29,17 @@ def _publish(tables: Warehouse, source_dir: str, spec: TableSpec, kinds: Sequenc
         table.publish_parts(model.derive(table.spark, source_dir, spec, kinds), *kinds)
 
 
+def store_missing(
+    tables: Warehouse, source_dir: str, spec: TableSpec, kinds: Sequence[str], rebuild: bool = False
+) -> Table:
+    """Store those ``kinds`` that are absent or unfinished, or with ``rebuild`` all of them."""
+    table = tables.table(spec)
+    unfinished = model.PAIR_TYPES if PairEdges(tables).needs_load() else ()
+    if pending := [kind for kind in kinds if rebuild or kind in unfinished or not table.has(kind)]:
+        _publish(tables, source_dir, spec, pending)
+    return table
+
+
 def _load(
     spark: SparkSession,
     source_dir: str,
@@ -71,7 +82,7 @@ def graph_plays_for_load(
 ) -> DataFrame:
     """Store the player-to-team edges, and return them with typed properties."""
     edges = _load(spark, source_dir, warehouse, model.EDGES, [model.PLAYS_FOR])
-    return unpack_properties(edges, model.PLAYS_FOR_PROPERTIES).drop("total_seconds")
+    return unpack_properties(edges, model.PLAYS_FOR_PROPERTIES).drop("_total_seconds")
 
 
 def graph_build(
@@ -83,13 +94,9 @@ def graph_build(
     picks up where it left off.
     """
     tables = Warehouse(spark, warehouse)
-    unfinished = model.PAIR_TYPES if PairEdges(tables).needs_load() else ()
     counts = []
     for spec, kinds in [(model.VERTICES, model.VERTEX_TYPES), (model.EDGES, model.EDGE_TYPES)]:
-        table = tables.table(spec)
-        pending = [kind for kind in kinds if rebuild or kind in unfinished or not table.has(kind)]
-        if pending:
-            _publish(tables, source_dir, spec, pending)
+        table = store_missing(tables, source_dir, spec, kinds, rebuild)
         by_kind = table.read().groupBy(
             F.lit(spec.name).alias("table_name"), F.col(spec.partition_by[0]).alias("kind")
         )

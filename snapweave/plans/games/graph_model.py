@@ -45,7 +45,7 @@ PAIR_TOTALS = ("num_games", "subject_points", "object_points")
 PAIR_PROPERTIES = ", ".join(f"{name} bigint" for name in PAIR_TOTALS)
 PLAYS_FOR_PROPERTIES = """
     total_points bigint, total_assists bigint, games_played_for_team bigint,
-    total_min_played_for_team double, list_of_games string, total_seconds decimal(38,9)
+    total_min_played_for_team double, list_of_games string, _total_seconds decimal(38,9)
 """
 
 VERTICES, EDGES = graph_tables("", VERTEX_TYPES, EDGE_TYPES)
@@ -109,7 +109,7 @@ def pair_edges(details: DataFrame) -> DataFrame:
 
 
 def plays_for_edges(details: DataFrame, lists: bool = True) -> DataFrame:
-    """From a player to each team, with totals. The time is also kept exactly, in seconds."""
+    """From a player to each team, with totals. A private property has the time exactly."""
     seconds = F.sum(duration_seconds("min_played"))
     return edges_membership(
         details,
@@ -122,7 +122,7 @@ def plays_for_edges(details: DataFrame, lists: bool = True) -> DataFrame:
         total_assists=F.sum("ast"),
         list_of_games=F.when(F.lit(lists), comma_joined(F.sort_array(F.collect_list("game_id")))),
         total_min_played_for_team=seconds.cast("double") / 60,
-        total_seconds=seconds,
+        _total_seconds=seconds,
     )
 
 

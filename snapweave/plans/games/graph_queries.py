@@ -86,7 +86,7 @@ def graph_team_scoring_rates(
     """Give each player's whole points per game, and points per minute, with each listed team."""
     graph = Graph(spark, source_dir, warehouse)
     teams, spells = graph.vertices(TEAM.type), graph.edges(model.PLAYS_FOR)
-    totals = "total_points", "games_played_for_team", "total_seconds"
+    totals = "total_points", "games_played_for_team", "_total_seconds"
     spells = graph_edge_rates(teams, spells, "nickname", *totals)
     spells = with_vertex(spells, "subject", graph.vertices(PLAYER.type), "player_name string")
     return spells.select(
