@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with columnar branch and bound (de Vries et al., 2002).
 
 Queries and candidates are dealt into blocks of bounded size, and every two blocks meet in one task.
-There the vectors lie vertically, one row per dimension. Scores are accumulated a block of
-dimensions at a time. The rest of a score is at most the product of the two remaining norms, so a
-candidate that cannot reach a query's k-th best is dropped, and the survivors are compacted.
+There the vectors lie vertically, and scores are accumulated a block of dimensions at a time. After
+each block, the whole scores of the leaders give a *floor* for the k-th best. The rest of a score is
+at most the product of the two remaining norms, so a candidate that cannot reach the floor is
+dropped, and the survivors are compacted.
 """
 
 from __future__ import annotations
@@ -22,17 +23,11 @@ from snapweave.operators.skew import fan_out
 
 _DIMENSION_BLOCKS = 8
 
-# A matrix of partial scores has at most this many queries by this many candidates.
-_QUERIES_AT_ONCE = 128
-_WIDEST_STRIP = 1024
+# After each block, this many times k leading candidates are scored in full to raise the floor.
+_LEADERS_PER_RESULT = 3
 
-# A matrix product is cheaper than a list of pairs until fewer than this share of them survive.
-_COMPACT_BELOW = 1 / 32
-
-# Doubles add integers exactly below the first bound. Bigints leave room for a difference below the
-# second.
-_EXACT_IN_DOUBLES = 2**52
-_LARGEST_SCORE = 2**62
+# Below this, bigints leave room for a difference of scores. Beyond it Python's integers are used.
+_SAFE_IN_BIGINTS = 2**62
 
 # Norms are rounded up by far more than their error, so that a bound is never too low.
 _NORM_SLACK = 1 + 1e-9
@@ -46,11 +41,11 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-class _Columns(NamedTuple):
-    """Vectors in the order of their ``ids``.
+class Columns(NamedTuple):
+    """Vectors in vertical layout.
 
-    ``values[block, dimension]`` holds one component of every vector, and ``rest[block]`` their
-    norms over the dimensions from that block on.
+    ``values[block]`` holds one block of dimensions of every vector, and ``rest[block]`` their norms
+    over the dimensions from that block on.
     """
 
     ids: np.ndarray
@@ -58,83 +53,60 @@ class _Columns(NamedTuple):
     rest: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.Table, dimensions: int) -> _Columns:
+    def of(cls, vectors: pa.Table, dimensions: int) -> Columns:
         lists = vectors["vector"].combine_chunks()
         lengths = pc.list_value_length(lists).to_numpy()
         per_block = max(1, -(-dimensions // _DIMENSION_BLOCKS))
         rows = np.zeros((len(lists), _DIMENSION_BLOCKS * per_block), np.int64)
         rows[np.repeat(np.arange(len(lists)), lengths), places_in(lengths)] = lists.flatten()
-        ids = vectors["id"].to_numpy()
-        order = np.argsort(ids)
-        values = np.ascontiguousarray(rows[order].T).reshape(_DIMENSION_BLOCKS, per_block, -1)
-        mass = np.square(values, dtype=np.float64).sum(axis=1)
+        values = np.stack(np.hsplit(rows, _DIMENSION_BLOCKS))
+        mass = np.square(values, dtype=np.float64).sum(axis=2)
         rest = np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1]) * _NORM_SLACK
-        return cls(ids[order], values, np.vstack([rest, np.zeros(len(ids))]))
+        return cls(vectors["id"].to_numpy(), values, np.vstack([rest, np.zeros(len(lists))]))
+
+    def one(self, number: int) -> Columns:
+        return Columns(self.ids[number], self.values[:, number], self.rest[:, number])
+
+
+class Found(NamedTuple):
+    """A query's best ``ids`` with their ``scores``, and the ``survivors`` that met each block."""
 
-    def part(self, start: int, size: int, dtype: type) -> _Columns:
-        chosen = slice(start, start + size)
-        values = self.values[..., chosen].astype(dtype)
-        return _Columns(self.ids[chosen], values, self.rest[:, chosen])
+    ids: np.ndarray
+    scores: np.ndarray
+    survivors: list[int]
 
 
-def _better_than(
-    floor: np.ndarray, queries: _Columns, strip: _Columns
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query number, candidate id and score of each pair that beats its query's ``floor``."""
-    partial = np.zeros((len(queries.ids), len(strip.ids)), queries.values.dtype)
+def branch_and_bound(query: Columns, candidates: Columns, k: int) -> Found:
+    """The top ``k`` of one query. A candidate that can still tie with the floor is kept."""
+    alive = np.flatnonzero(candidates.ids != query.ids)
+    reach = query.rest[0] * candidates.rest[0][alive].max(initial=0)
+    own = query.values if reach < _SAFE_IN_BIGINTS else query.values.astype(object)
+    partial, floors, survivors = np.zeros(len(alive), own.dtype), [], []
     for done in range(1, _DIMENSION_BLOCKS + 1):
-        partial += queries.values[done - 1].T @ strip.values[done - 1]
-        alive = np.outer(queries.rest[done], strip.rest[done]) > floor[:, None] - partial
-        if np.count_nonzero(alive) < _COMPACT_BELOW * alive.size:
-            break
-    query, candidate = np.nonzero(alive)
-    score = partial[query, candidate]
-    for block in range(done, _DIMENSION_BLOCKS):
-        score += (queries.values[block][:, query] * strip.values[block][:, candidate]).sum(axis=0)
-        reach = queries.rest[block + 1][query] * strip.rest[block + 1][candidate]
-        alive = reach > floor[query] - score
-        query, candidate, score = query[alive], candidate[alive], score[alive]
-    others = queries.ids[query] != strip.ids[candidate]
-    return query[others], strip.ids[candidate[others]], score[others]
-
-
-def _best_of(queries: _Columns, candidates: _Columns, k: int) -> pa.RecordBatch:
-    """The top ``k`` of a few queries.
-
-    Strips of candidates start narrow, to find a floor quickly. They come in the order of their
-    ids, so a later one that only ties with the floor has lost, and equal vectors are pruned too.
-    """
-    dtype = queries.values.dtype
-    floor = np.full(len(queries.ids), -_LARGEST_SCORE, dtype)
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype)
-    start, width = 0, min(4 * k, _WIDEST_STRIP)
-    while start < len(candidates.ids):
-        found = _better_than(floor, queries, candidates.part(start, width, dtype))
-        query, ids, score = map(np.concatenate, zip(best, found))
-        order = np.lexsort((ids, -score, query))
-        rank = places_in(np.bincount(query))
-        kept, last = order[rank < k], order[rank == k - 1]
-        best = query[kept], ids[kept], score[kept]
-        floor[query[last]] = score[last]
-        start, width = start + width, min(2 * width, _WIDEST_STRIP)
-    query, ids, score = best
-    return pa.record_batch({"query_id": queries.ids[query], "id": ids, "score": score.astype("i8")})
+        survivors.append(len(alive))
+        partial += candidates.values[done - 1].take(alive, axis=0) @ own[done - 1]
+        if len(alive) > k:
+            count = min(len(alive), _LEADERS_PER_RESULT * k)
+            leaders = np.argpartition(partial, -count)[-count:]
+            products = candidates.values[done:, alive[leaders]] * own[done:, None]
+            floors.append(np.sort(partial[leaders] + products.sum(axis=(0, 2)))[-k])
+            hopeful = query.rest[done] * candidates.rest[done][alive] >= max(floors) - partial
+            alive, partial = alive[hopeful], partial[hopeful]
+    best = np.lexsort((candidates.ids[alive], -partial))[:k]
+    if any(not -(2**63) <= score < 2**63 for score in partial[best].tolist()):
+        raise OverflowError("the inner products of these vectors may not fit in a bigint")
+    return Found(candidates.ids[alive[best]], partial[best].astype(np.int64), survivors)
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
-    schema = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
-    sides = query_rows, candidate_rows
-    if not all(side.num_rows for side in sides):
-        return schema.empty_table()
-    dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in sides)
-    queries, candidates = (_Columns.of(side, dimensions) for side in sides)
-    reach = queries.rest[0].max() * candidates.rest[0].max()
-    if reach >= _LARGEST_SCORE:
-        raise OverflowError("the inner products of these vectors may not fit in a bigint")
-    dtype = np.float64 if reach < _EXACT_IN_DOUBLES else np.int64
-    starts = range(0, len(queries.ids), _QUERIES_AT_ONCE)
-    parts = (queries.part(start, _QUERIES_AT_ONCE, dtype) for start in starts)
-    return pa.Table.from_batches([_best_of(part, candidates, k) for part in parts], schema)
+    sides, rows = (query_rows, candidate_rows), [np.empty((3, 0), np.int64)]
+    if all(side.num_rows for side in sides):
+        dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in sides)
+        queries, candidates = (Columns.of(side, dimensions) for side in sides)
+        for query in map(queries.one, range(len(queries.ids))):
+            ids, scores, _ = branch_and_bound(query, candidates, k)
+            rows.append(np.stack([np.full(len(ids), query.ids), ids, scores]))
+    return pa.table(list(np.hstack(rows)), ["query_id", "id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -159,7 +131,7 @@ def _tiled(vectors: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 1 << 22
+    queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 1 << 20
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
@@ -168,14 +140,15 @@ def top_k(
     query never finds its own. A task holds about ``block_values`` components of each side.
 
     Rows with a null id, vector or component take no part. A repeated id counts once, with its
-    least vector. Shorter vectors are padded with zeros. Scores beyond a bigint fail the job.
+    least vector. Shorter vectors are padded with zeros. A result beyond a bigint fails the job.
     If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    query_blocks = _blocks_needed(queries, block_values)
-    to_fill_cluster = queries.sparkSession.sparkContext.defaultParallelism // query_blocks
-    candidate_blocks = max(_blocks_needed(candidates, block_values), to_fill_cluster)
+    # The more candidates a query meets at once, the higher its floor. So idle cores get queries.
+    candidate_blocks = _blocks_needed(candidates, block_values)
+    to_fill_cluster = queries.sparkSession.sparkContext.defaultParallelism // candidate_blocks
+    query_blocks = max(_blocks_needed(queries, block_values), to_fill_cluster)
     blocks = dict(zip(_TILE, (query_blocks, candidate_blocks)))
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from snapweave.llm import jobs, jobs_sql
-from snapweave.llm.vector_search import quantize, top_k
+from snapweave.llm.vector_search import Columns, branch_and_bound, quantize, top_k
 from tests.compare import assert_matches_sql, rows_of
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import sample_table, with_clashes
 from tests.tables import frame
 
 SCHEMA = "id bigint, vector array<bigint>"
@@ -63,6 +64,22 @@ def test_scores_beyond_a_bigint_are_refused(spark):
         top_k(vectors, vectors, 1).collect()
 
 
+def test_long_vectors_whose_best_scores_fit(spark):
+    rows = [(0, [256 * 10**7, 0]), (1, [255, 3]), (2, [-4, 1]), (3, [1, 2**50]), (4, [-(2**50), 0])]
+    found = top_k(frame(spark, SCHEMA, rows[:1]), frame(spark, SCHEMA, rows), 3)
+    assert rows_of(found) == every_pair(rows[:1], rows, 3)
+
+
+def test_candidates_of_the_sample_are_dropped_before_the_last_blocks(large_sample_dir):
+    rows = sample_table(large_sample_dir, "embeddings")
+    vectors = [[math.floor(256 * x) for x in row["embedding"]] for row in rows]
+    columns = Columns.of(pa.table({"id": range(len(rows)), "vector": vectors}), 64)
+    searches = [branch_and_bound(columns.one(n), columns, 5) for n in range(0, len(rows), 50)]
+    surviving = np.mean([found.survivors for found in searches], axis=0) / len(rows)
+    assert surviving[-2] < 0.3 and surviving[-1] < 0.05
+    assert surviving.mean() < 0.8
+
+
 def test_quantizing(spark):
     vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = frame(spark, "n int, vector array<float>", list(enumerate(vectors)))
