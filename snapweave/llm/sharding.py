@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import uniform, whole_text
-from snapweave.operators.skew import BROADCAST_ROWS, fan_out, heavy_keys, with_parts
+from snapweave.operators.skew import BROADCAST_ROWS, heavy_keys, with_parts
 from snapweave.scratch import save
-from snapweave.settings import ROWS_PER_PART, shuffle_width
+from snapweave.settings import BYTES_PER_FILE, ROWS_PER_PART, shuffle_width
 
 
 def rendezvous_shard(key: Column | str, weights: Sequence[float]) -> Column:
@@ -47,20 +48,23 @@ def _with_draws(rows: DataFrame) -> DataFrame:
 
 
 def _stripes_needed(placed: DataFrame, shards: int) -> list[int]:
-    """Into how many ranges of draws each shard is cut, for one to be short enough for a task."""
-    spark = placed.sparkSession
-    sizes = dict(placed.groupBy("shard").count().collect())
-    per_task = min(ROWS_PER_PART.get(spark), sum(sizes.values()) // shuffle_width(spark) + 1)
-    return [math.ceil(sizes.get(shard, 0) / per_task) for shard in range(shards)]
+    """Into how many ranges of draws each shard is cut, for a task's worth of rows and bytes."""
+    spark, stripes = placed.sparkSession, [0] * shards
+    sizes = placed.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("bytes")).collect()
+    even_share = sum(size["rows"] for size in sizes) // shuffle_width(spark) + 1
+    most_rows, most_bytes = min(ROWS_PER_PART.get(spark), even_share), BYTES_PER_FILE.get(spark)
+    for shard, rows, size in sizes:
+        stripes[shard] = math.ceil(max(rows / most_rows, size / most_bytes))
+    return stripes
 
 
 def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Add the ``shard`` of each row's ``key``, and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of the id, so a shard is read in a shuffled and repeatable order. Repeated
-    rows share a shard and have slots of their own. A shard is numbered in stripes, of which only
-    the sizes meet, so it may be of any size. Those are counted from the keys and ids alone, which
-    the input must give alike each time that it is read; whole rows are shuffled once.
+    rows share a shard and have slots of their own. A shard is numbered in stripes, one to a task,
+    of which only the sizes meet, so it may be of any size. Those are counted beforehand, so the
+    input must give the same keys and ids each time that it is read; whole rows are shuffled once.
 
     Every row is returned with its other columns, whatever its text; an empty table stays empty.
     """
@@ -68,21 +72,22 @@ def assign_shards(documents: DataFrame, weights: Sequence[float], key: str = "do
         F.struct("*").alias("row"),
         "doc_id",
         F.xxhash64(whole_text()).alias("digest"),
+        F.zeroifnull(F.octet_length("text")).alias("bytes"),
         rendezvous_shard(key, weights).alias("shard"),
     )
     drawn = _with_draws(rows)
     stripes = _stripes_needed(drawn, len(weights))
-    placed = drawn.withColumn("stripe", F.floor(F.col("draw") * F.lit(stripes)[F.col("shard")]))
+    within = F.floor(F.col("draw") * F.lit(stripes)[F.col("shard")]).cast("int")
+    placed = drawn.withColumn("stripe", F.lit([0, *accumulate(stripes)])[F.col("shard")] + within)
 
-    stripe, size = ["shard", "stripe"], F.col("count")
-    before = F.sum(size).over(Window.partitionBy("shard").orderBy("stripe")) - size
-    starts = placed.groupBy(*stripe).count().select(*stripe, before.alias("start"))
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
+    starts = placed.groupBy("shard", "stripe").count().select("stripe", before.alias("start"))
     if sum(stripes) <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
-    place = F.row_number().over(Window.partitionBy(*stripe).orderBy("draw", "doc_id", "digest"))
+    place = F.row_number().over(Window.partitionBy("stripe").orderBy("draw", "doc_id", "digest"))
     kept = [F.col("row")[name].alias(name) for name in documents.drop("shard", "slot").columns]
-    slot = (F.col("start") + place - 1).alias("slot")
-    return fan_out(placed, stripe).join(starts, stripe).select(*kept, "shard", slot)
+    in_tasks = placed.join(starts, "stripe").repartitionById(max(1, sum(stripes)), "stripe")
+    return in_tasks.select(*kept, "shard", (F.col("start") + place - 1).alias("slot"))
 
 
 def write_shards(

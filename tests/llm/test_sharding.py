@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from snapweave.llm import jobs, sharding
 from snapweave.llm.sharding import assign_shards, rendezvous_shard, write_shards
-from snapweave.settings import ROWS_PER_PART
+from snapweave.settings import BYTES_PER_FILE, ROWS_PER_PART
 from tests.compare import plan_of, rows_of
 from tests.llm import corpus
 
@@ -32,6 +34,31 @@ def _moves(spark, old: list[float], new: list[float]) -> dict[tuple, float]:
     return {(before, after): n / KEYS for before, after, n in rows_of(counts)}
 
 
+def _uniform(doc_id: int, *shard: int) -> float:
+    """As Spark hashes a bigint and then an int."""
+    digest = xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    for number in shard:
+        digest = xxh64_intdigest(number.to_bytes(4, "little"), digest)
+    return ((digest >> 12) + 0.5) / 2**52
+
+
+def test_shards_and_slots_equal_a_plain_auction(either_spark):
+    weights, members = [1, 2.5, 0, 1], defaultdict(list)
+    for doc_id in sorted(range(200), key=_uniform):
+        bids = [weight / -math.log(_uniform(doc_id, n)) for n, weight in enumerate(weights)]
+        members[bids.index(max(bids))].append(doc_id)
+    placed = assign_shards(corpus.of_texts(either_spark, ["text"] * 200), weights)
+    expected = [(shard, *place) for shard, ids in members.items() for place in enumerate(ids)]
+    assert rows_of(placed, "shard", "slot", "doc_id") == sorted(expected)
+
+
+def test_tasks_are_bounded_in_bytes(spark):
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_FILE.name, 20_000)
+    placed = assign_shards(corpus.of_texts(session, ["x" * 1000] * 600), [1, 1])
+    assert max(Counter(placed.select(F.spark_partition_id(), "slot").toArrow()[0]).values()) < 40
+
+
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
     expected = {(0, 0): 1 / 5, (1, 1): 3 / 5, (0, 2): 1 / 20, (1, 2): 3 / 20}
     assert _moves(spark, [1, 3], [1, 3, 1]) == pytest.approx(expected, abs=0.01)
