@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,6 +21,9 @@ CHUNK_BYTES = 1 << 20
 # Longer words are never put in a vocabulary that is sent to every task, which bounds its size.
 LONGEST_LISTED_WORD = 64
 
+# What lies before the next white space if that is near, and otherwise the rest of a character.
+_UP_TO_A_CUT = re.compile(rb"\S{0,4096}(?=\s)|[\x80-\xbf]*")
+
 
 class Words(NamedTuple):
     """The words of several texts in order, the text that each is from, and each text's number."""
@@ -63,6 +67,15 @@ def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()
 
 
+def pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``pair_codes`` in ascending order. Sorting takes a fraction of a hash table's memory."""
+    pairs = first.astype(np.int64) << 32 | second
+    order, ranks = np.argsort(pairs), np.zeros(len(pairs), np.int32)
+    pairs = pairs[order]
+    ranks[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
+    return ranks
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into stretches that hold at most ``limit`` in all beside their last item."""
     stretch = offsets_of(sizes)[:-1] // limit
@@ -75,6 +88,24 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return slices_of(pc.binary_length(texts).to_numpy(), limit)
 
 
+def sections(texts: pa.Array, limit: int = CHUNK_BYTES) -> tuple[list[pa.Array], np.ndarray]:
+    """Cut texts about every ``limit`` bytes, between words if possible. Nothing is left out.
+
+    Returns the sections in chunks of about that size, and the number of each text's first one.
+    """
+    data, offsets = utf8_bytes(texts)
+    cuts = [
+        cut
+        for long in np.flatnonzero(np.diff(offsets) > limit)
+        for near in range(offsets[long] + limit, offsets[long + 1], limit)
+        if (cut := _UP_TO_A_CUT.match(data.data, near, offsets[long + 1]).end()) < offsets[long + 1]
+    ]
+    bounds = np.sort(np.append(offsets, np.array(cuts, np.int64)))
+    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+    chunks = [parts[chunk].cast(pa.string()) for chunk in text_slices(parts, limit)]
+    return chunks, np.arange(len(texts)) + np.searchsorted(cuts, offsets[:-1])
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system.
 
