@@ -8,15 +8,17 @@ references.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from snapweave.functions.arrays import collect_in_order
@@ -27,7 +29,8 @@ from snapweave.llm.words import (
     count_words,
     map_texts,
     offsets_of,
-    pair_codes,
+    pair_ranks,
+    sections,
     split_words,
     struct_array,
     utf8_bytes,
@@ -121,6 +124,11 @@ def _histograms(owners: np.ndarray, bins: np.ndarray, rows: int, width: int) ->
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
+    chunks, first_sections = sections(texts)
+    return np.add.reduceat(np.vstack([_section_classes(chunk) for chunk in chunks]), first_sections)
+
+
+def _section_classes(texts: pa.Array) -> np.ndarray:
     joined = utf8_bytes(texts)[0].tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
     classes = np.bincount(points)
@@ -149,7 +157,8 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def _typical_classes(documents: DataFrame) -> DataFrame:
     """Per language, the median document's share of each class, which junk cannot drag along.
 
-    Shares are counted in thousandths, so an exact median needs little state.
+    Shares are counted in thousandths, so an exact median needs little state. ``n_texts`` estimates
+    the distinct texts, and matters only while they are few.
     """
     width = len(CHARACTER_CLASSES)
 
@@ -163,25 +172,44 @@ def _typical_classes(documents: DataFrame) -> DataFrame:
         .select(
             _lang(documents).alias("group"),
             map_texts(thousandths, "array<int>").alias("shares"),
+            F.xxhash64("text").alias("digest"),
         )
         .groupBy("group")
-        .agg(medians.alias("classes"))
+        .agg(medians.alias("classes"), F.approx_count_distinct("digest").alias("n_texts"))
     )
 
 
+def _reference(own: Row, largest: Row, major: bool, common_words: int) -> Reference:
+    """A language's figures, drawn toward those of the ``largest`` the fewer texts it has."""
+    doubt = 1 / own["n_texts"] ** 2
+    of_classes, of_words = 0, Counter()
+    for figures, weight in [(own, 1 - doubt), (largest, doubt)]:
+        of_classes += weight * _shares(np.array(figures["classes"]))
+        of_words += {word: weight * count / figures["total"] for word, count in figures["common"]}
+    words, shares = zip(*of_words.most_common(common_words))
+    others = max(0, 1 - sum(shares))
+    return Reference(own["group"], major, of_classes, words, np.array([*shares, others]))
+
+
 def fit_references(
     documents: DataFrame, common_words: int = 24, major_share: float = 0.01
 ) -> list[Reference]:
     """A reference for each ``lang``, from all of its documents, most of which must be sound.
 
-    They may be the corpus itself. A language with ``major_share`` of all words is major. Null
-    counts as a language only if no other has more words, as in a corpus without labels.
+    They may be the corpus itself. So that no document vouches for itself, a language with n
+    distinct texts takes 1/n² of its reference from the language with the most words, and thus all
+    of it if n is 1. That language is major, and so is any with ``major_share`` of all words. Null
+    counts as a language only if it is the largest, as in a corpus without labels.
+
+    Texts without words give no reference, and more than ``MAX_LANGUAGES`` values are refused.
     """
     counts = save(count_words(documents, _lang(documents)))
     languages = counts.rows.groupBy("group").agg(F.sum("count").alias("total"))
     ranking = Window.partitionBy("group").orderBy(F.desc("count"), "word")
+    is_long = F.octet_length("word") > LONGEST_LISTED_WORD
+    by_digest = F.concat(F.lit(" "), F.sha2("word", 256))
     common = (
-        counts.rows.where(F.octet_length("word") <= LONGEST_LISTED_WORD)
+        counts.rows.withColumn("word", F.when(is_long, by_digest).otherwise(F.col("word")))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= common_words)
         .groupBy("group")
@@ -194,14 +222,23 @@ def fit_references(
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    references, totals = [], [row["total"] for row in rows]
-    for lang, total, listed, classes in rows:
-        if lang is not None or total == max(totals):
-            tally, major = dict(listed or []), total >= major_share * sum(totals)
-            of_words = _shares(np.array([*tally.values(), total - sum(tally.values())]))
-            of_classes = _shares(np.array(classes))
-            references.append(Reference(lang, major, of_classes, tuple(tally), of_words))
-    return references
+    largest = max(rows, key=lambda row: row["total"], default=None)
+    major_words = major_share * sum(row["total"] for row in rows)
+    return [
+        _reference(row, largest, row is largest or row["total"] >= major_words, common_words)
+        for row in rows
+        if row["group"] is not None or row is largest
+    ]
+
+
+def _as_listed(words: pa.Array) -> pa.Array:
+    """Words as references list them: a long one by its digest after a space, which no word has."""
+    words = pc.ascii_lower(words)
+    is_long = pc.greater(pc.binary_length(words), LONGEST_LISTED_WORD)
+    if not (long := words.filter(is_long).cast("binary").to_pylist()):
+        return words
+    digests = [f" {hashlib.sha256(word).hexdigest()}" for word in long]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -215,9 +252,9 @@ def _words_in_repeats(words: Words) -> np.ndarray:
     Equal stretches share a code, and the codes of two adjoining ones give that of one twice as
     long.
     """
-    codes = pair_codes(words.owners, words.values.dictionary_encode().indices.to_numpy())
+    codes = pair_ranks(words.owners, words.values.dictionary_encode().indices.to_numpy())
     for doubling in range(int(math.log2(REPEAT_WINDOW))):
-        codes = pair_codes(codes[: -(1 << doubling)], codes[1 << doubling :])
+        codes = pair_ranks(codes[: -(1 << doubling)], codes[1 << doubling :])
     # Codes include the text, so a window that runs on into the next text occurs only once.
     starts = np.flatnonzero(np.bincount(codes)[codes] > 1)
     covered = np.zeros(len(words.owners), bool)
@@ -264,7 +301,7 @@ def _compared(
     references = [one for one in references if one.major or one.lang in present]
     listed = sorted({word for reference in references for word in reference.words})
     columns = {word: column for column, word in enumerate(listed)}
-    found = pc.index_in(pc.ascii_lower(words.values), pa.array(listed, pa.string()))
+    found = pc.index_in(_as_listed(words.values), pa.array(listed, pa.string()))
     owners, found = words.owners[np.asarray(found.is_valid())], found.drop_null().to_numpy()
     class_counts = _class_counts(texts)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +43,11 @@ def _in_greek(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def references(spark):
-    rows = [(n, prose(n), "xx", None) for n in range(40)]
+    rows = [(n, prose(n), "xx", None) for n in range(400)]
     rows += [(n, prose(n).upper().replace(" ", "!! "), "xx", None) for n in range(8)]
     rows += [(n, _in_greek(prose(n)), "yy", None) for n in range(20)]
-    rows += [(0, CASELESS, "zz", None), (0, prose(0).upper(), None, None)]
+    rows += [(n, CASELESS[n:], "zz", None) for n in range(6)]
+    rows += [(0, prose(0).upper(), None, None)]
     return fit_references(corpus.documents(spark, rows), common_words=8)
 
 
@@ -99,6 +102,71 @@ def test_a_rare_language_vouches_only_for_its_own_documents(spark, references):
     assert rows_of(judged, "doc_id", "kept") == [(1, True), (2, False), (3, True)]
 
 
+def test_junk_cannot_vouch_for_itself_under_a_language_of_its_own(spark, sample_dir):
+    verdicts = jobs.rule_verdicts(spark, sample_dir).where("NOT base_failed AND NOT kept")
+    junk = {doc_id for (doc_id,) in rows_of(verdicts, "doc_id")}
+    rows = [tuple(row.values())[:4] for row in corpus.sample_table(sample_dir, "documents")]
+    relabelled = [(n, text, f"own{n}", None) for n, text, *_ in rows if n in junk] * 3
+    references = fit_references(corpus.documents(spark, rows + relabelled))
+    judged = apply_quality_rules(corpus.documents(spark, relabelled), references)
+    assert len(junk) > 20
+    assert rows_of(judged.where("kept"), "doc_id") == []
+
+
+def test_very_long_words_can_be_common(spark):
+    texts = [prose(n).replace("the ", "the" * 30 + " ") for n in range(10)]
+    references = fit_references(corpus.of_texts(spark, texts), common_words=8)
+    plain = fit_references(corpus.of_texts(spark, [prose(n) for n in range(10)]), common_words=8)
+    assert sum(word.startswith(" ") for word in references[0].words) == 1
+    (long,), (short,) = (
+        apply_quality_rules(corpus.of_texts(spark, [text]), fitted).select("word_distance").first()
+        for text, fitted in [(texts[0], references), (prose(0), plain)]
+    )
+    assert long == pytest.approx(short, abs=0.03)
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2"):
+        fit_references(corpus.documents(spark, [(1, "a", lang, None) for lang in "xyz"]))
+
+
+def _distance(counts: list[int], shares: list[float]) -> float:
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, shares)]
+    terms = (side * math.log2(2 * side / sum(pair)) for pair in pairs for side in pair if side)
+    return math.sqrt(max(sum(terms), 0) / 2)
+
+
+def _is_near(text: str, reference: quality_rules.Reference) -> bool:
+    def widened(limit: float, counts: list[int]) -> float:
+        return math.sqrt(limit**2 + 1.5 * (len(counts) - 1) / (8 * math.log(2) * sum(counts)))
+
+    tally, words = Counter(map(quality_rules._class_of, text)), corpus.words(corpus.lower(text))
+    classes = [tally[number] for number in range(len(reference.class_shares))]
+    if len(text) >= 100 and _distance(classes, reference.class_shares) > widened(0.2, classes):
+        return False
+    common = [words.count(word) for word in reference.words]
+    common.append(len(words) - sum(common))
+    distance = _distance(common, reference.word_shares)
+    with_none = _distance([0] * len(reference.words) + [1], reference.word_shares)
+    as_bad_as_none = distance >= with_none > 0.25
+    return len(words) < 50 or (distance <= widened(0.25, common) and not as_bad_as_none)
+
+
+def test_verdicts_equal_plain_loops(spark, sample_dir):
+    documents = jobs.read_table(spark, sample_dir, "documents")
+    references = fit_references(documents)
+    for row in apply_quality_rules(documents, references).where("NOT base_failed").collect():
+        judges = (one for one in references if one.major or one.lang == row.lang)
+        assert row.kept == any(_is_near(row.text, one) for one in judges)
+
+
+def test_of_equally_near_languages_the_first_is_named(spark, references):
+    twins = [replace(references[0], lang=lang) for lang in ("b", "a")]
+    judged = apply_quality_rules(corpus.of_texts(spark, [prose(1)]), twins)
+    assert rows_of(judged, "nearest_lang") == [("b",)]
+
+
 def test_a_corpus_without_labels_is_one_language(spark):
     (only,) = fit_references(corpus.of_texts(spark, [prose(1)]).drop("lang"))
     assert (only.lang, only.major) == (None, True)
