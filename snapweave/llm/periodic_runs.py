@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from snapweave.llm.documents import with_fields
-from snapweave.llm.words import map_texts, offsets_of, pair_codes, split_words, struct_array
+from snapweave.llm.words import map_texts, offsets_of, pair_ranks, split_words, struct_array
 
 _FIELDS = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
 
@@ -63,7 +63,7 @@ class _Grams(NamedTuple):
             step = min(grams.k, k - grams.k)
             later = np.searchsorted(grams.places[:-1], grams.places + step)
             whole = grams.places[later] == grams.places + step
-            codes = pair_codes(grams.codes[whole], grams.codes[later[whole]])
+            codes = pair_ranks(grams.codes[whole], grams.codes[later[whole]])
             grams = _Grams.repeated(grams.k + step, grams.places[whole], codes)
         return grams
 
@@ -114,7 +114,7 @@ def _lists(owners: np.ndarray, items: pa.Array, texts: int) -> pa.ListArray:
 def _runs_of(texts: pa.Array, rule: RunRule) -> pa.StructArray:
     words = split_words(texts)
     # Symbols include the text, so neither seeds nor runs reach from one text into the next.
-    symbols = pair_codes(words.owners, words.values.dictionary_encode().indices.to_numpy())
+    symbols = pair_ranks(words.owners, words.values.dictionary_encode().indices.to_numpy())
     start, length, period = maximal_runs(symbols, rule).T
 
     depth = np.zeros(len(symbols) + 1, np.int32)
