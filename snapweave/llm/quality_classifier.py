@@ -10,6 +10,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,9 @@ from snapweave.llm.words import (
     offsets_of,
     pair_codes,
     places_in,
+    sections,
     split_words,
     struct_array,
-    text_slices,
     utf8_bytes,
 )
 from snapweave.scratch import save
@@ -107,6 +108,18 @@ def passage_features(texts: pa.Array) -> Bags:
     return Bags(np.sqrt(np.hstack(histograms)), sizes)
 
 
+def bags_of(texts: pa.Array, keep: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Bags:
+    """All passages of each text, with what to ``keep`` of their features.
+
+    Features are many times the size of their text, so they are made a section at a time. A pair of
+    words counts as repeated within its section, which is about a megabyte.
+    """
+    chunks, first_sections = sections(texts)
+    parts = [(keep(bags.features), bags.sizes) for bags in map(passage_features, chunks)]
+    kept, sizes = map(np.concatenate, zip(*parts))
+    return Bags(kept, np.add.reduceat(sizes, first_sections))
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
@@ -148,8 +161,15 @@ class AttentionModel(NamedTuple):
             output_bias=np.zeros(1, np.float32),
         )
 
+    def encode(self, features: np.ndarray) -> np.ndarray:
+        return np.tanh(features @ self.encoder + self.encoder_bias)
+
     def forward(self, bags: Bags) -> _Activations:
-        encoded = np.tanh(bags.features @ self.encoder + self.encoder_bias)
+        return self.attend(Bags(self.encode(bags.features), bags.sizes))
+
+    def attend(self, bags: Bags) -> _Activations:
+        """``forward`` for passages that are already encoded."""
+        encoded = bags.features
         content, gate = np.tanh(encoded @ self.content), _sigmoid(encoded @ self.gate)
         energy = (content * gate) @ self.attention
         weight = np.exp(energy - bags.spread(np.maximum.reduceat(energy, bags.starts)))
@@ -250,10 +270,7 @@ def fit_quality_model(
     model = AttentionModel.untrained(random)
     sample = _sample(documents, labels, max_documents, max_bytes, seed)
     if sample.num_rows:
-        texts = sample["text"].combine_chunks()
-        parts = [passage_features(texts[part]) for part in text_slices(texts)]
-        bags = Bags(*map(np.concatenate, zip(*parts)))
-        _train(model, bags, sample["label"].to_numpy(), random)
+        _train(model, bags_of(sample["text"].combine_chunks()), sample["label"].to_numpy(), random)
     return model
 
 
@@ -265,8 +282,8 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """
 
     def scored(texts: pa.Array) -> pa.Array:
-        bags = passage_features(texts)
-        result = model.forward(bags)
+        bags = bags_of(texts, model.encode)
+        result = model.attend(bags)
         attention = pa.ListArray.from_arrays(offsets_of(bags.sizes), result.attention)
         return struct_array(score=result.score, attention=attention)
 

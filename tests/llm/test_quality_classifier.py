@@ -6,16 +6,20 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh32_intdigest
 
 from snapweave.llm import jobs, quality_classifier
 from snapweave.llm.quality_classifier import (
     AttentionModel,
     Bags,
+    bags_of,
     fit_quality_model,
     passage_features,
     score_quality,
 )
+from snapweave.llm.words import sections
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import prose
@@ -61,6 +65,60 @@ def test_features_do_not_depend_on_neighbouring_texts():
     np.testing.assert_array_equal(together.features, alone)
 
 
+def _plain_features(text: str | None) -> np.ndarray:
+    words = corpus.words(text)
+    passages = max(1, -(-len(words) // 32))
+    counts, seen = [np.zeros((passages, bins)) for bins in (129, 16, 64, 4)], set()
+    for place, word in enumerate(words):
+        passage, folded = place * passages // len(words), corpus.lower(word)
+        single, pair = (passage, folded), (corpus.lower(words[place - 1]) if place else "", folded)
+        for byte in word.encode():
+            counts[0][passage, min(byte, 128)] += 1
+        counts[1][passage, min(len(word.encode()), 16) - 1] += 1
+        counts[2][passage, xxh32_intdigest(folded.encode()) % 64] += 1
+        counts[3][passage, (single in seen) + 2 * (pair in seen)] += 1
+        seen |= {single, pair}
+    return np.sqrt(np.hstack([one / np.maximum(one.sum(1, keepdims=True), 1) for one in counts]))
+
+
+def test_scores_and_attention_equal_plain_loops(spark, spam_model):
+    model = spam_model
+    for row in score_quality(corpus.documents(spark, corpus.odd_rows()), model).collect():
+        encodings, weights = [], []
+        for features in _plain_features(row.text):
+            encodings.append(code := np.tanh(features @ model.encoder + model.encoder_bias))
+            gated = np.tanh(code @ model.content) / (1 + np.exp(-code @ model.gate))
+            weights.append(np.exp(gated @ model.attention))
+        attention = np.array(weights) / sum(weights)
+        logit = attention @ encodings @ model.output + model.output_bias[0]
+        assert row.attention == pytest.approx(attention, rel=1e-3)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)
+
+
+def test_sections_cover_their_texts_and_split_no_character():
+    texts = ["", "one two\nthree " * 9, "", "語🙂" * 3000, "short", "x" * 41]
+    chunks, firsts = sections(pa.array(texts), limit=20)
+    parts = [part for chunk in chunks for part in chunk.to_pylist()]
+    assert ["".join(own) for own in np.split(np.array(parts, object), firsts[1:])] == texts
+    assert max(len(part.encode()) for part in parts) < 30
+    assert sum(len(part.split()) for part in parts[: firsts[2]]) == 27
+
+
+def test_a_text_of_many_sections_is_one_bag():
+    bags = bags_of(pa.array(["a", "word " * 700_000, ""]), lambda features: features[:, :1])
+    assert bags.sizes.tolist() == [1, pytest.approx(700_000 / 32, abs=4), 1]
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    labels = corpus.sample_table(sample_dir, "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    given, flipped = (jobs.quality_scores(spark, str(folder)) for folder in (sample_dir, tmp_path))
+    assert rows_of(given) == rows_of(flipped)
+
+
 def test_attention_finds_spam_at_the_very_end(spark, spam_model):
     unseen = corpus.of_texts(spark, [prose(500, 640), _with_spam(501, 576, 0)])
     clean, spoiled = score_quality(unseen, spam_model).orderBy("doc_id").collect()
