@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from snapweave.operators.skew import lookup_join, mark_heavy
+from snapweave.operators.skew import fan_out, heavy_groups, lookup_join, with_parts
 from snapweave.scratch import Saved
 from snapweave.settings import shuffle_width
 
@@ -19,6 +19,11 @@ WHITESPACE = " \t\n\v\f\r"
 # A group is seconds of work. A task takes no more than this many, so losing one costs minutes.
 GROUPS_PER_TASK = 32
 
+# Copies of a row are dealt in hands of this many, so that the few which a mix makes stay together.
+COPIES_PER_HAND = 4
+
+_COPIES_PER_RANGE = 4096
+
 
 def whole_text() -> Column:
     """The ``text``, empty if it is null. Bytes that are not UTF-8 become U+FFFD."""
@@ -52,18 +57,30 @@ def document_key() -> Column:
     return fields.cast("struct<no_id: boolean, doc_id: bigint, digest: bigint>")
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add each row's ``copy`` number from 0. Copies are counted and made anew, never gathered."""
+    first, last = F.col("first"), F.col("count") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RANGE)))
+    ranges = rows.groupBy(*rows.columns).count().withColumn("first", firsts)
+    copy = F.explode(F.sequence(first, F.least(first + (_COPIES_PER_RANGE - 1), last)))
+    return fan_out(ranges, ranges.columns).select(*rows.columns, copy.alias("copy"))
+
+
 def dealt_texts(documents: DataFrame, groups: int) -> DataFrame:
     """``doc_id`` and ``text``, dealt evenly by a hashed ``draw`` into a ``group`` from 0.
 
-    If one id is on very many rows, which may be exact copies, their partition joins in the hash.
+    Every further hand of a row's copies has its number in the hash. The result thus depends on the
+    rows alone, and only the ids with more rows than one hand need their copies numbered.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    origin = F.when(F.col("_heavy"), F.spark_partition_id())
-    return (
-        mark_heavy(texts, ["doc_id"])
-        .select("doc_id", "text", F.xxhash64("doc_id", "text", origin).alias("draw"))
-        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
-    )
+    numbered = texts.withColumn("copy", F.lit(0))
+    if (crowded := heavy_groups(texts, ["doc_id"], COPIES_PER_HAND)) is not None:
+        marked, is_crowded = with_parts(numbered, ["doc_id"], crowded), F.col("_parts") > 1
+        many = _with_copy_numbers(marked.where(is_crowded).select("doc_id", "text"))
+        numbered = many.unionByName(marked.where(~is_crowded).drop("_parts"))
+    hand = F.nullifzero(F.floor(F.col("copy") / COPIES_PER_HAND))
+    drawn = numbered.select("doc_id", "text", F.xxhash64("doc_id", "text", hand).alias("draw"))
+    return drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
 
 
 def by_group(rows: DataFrame, groups: int) -> GroupedData:

@@ -30,9 +30,6 @@ ID_TYPE = np.dtype("<u4")
 # What a document weighs in a pool beside its text, so that empty ones fill pools too.
 _ROW_BYTES = 64
 
-# Repeats of a row are equally long, so they would land side by side. This many are kept apart.
-_COPIES_APART = 4
-
 _IDS_PER_BATCH = 1 << 18
 
 _PIECE_COLUMNS = """
@@ -104,8 +101,9 @@ def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, window: int) -
     pieces = -(-sizes // window)
     owners, starts = np.repeat(np.arange(len(sizes)), pieces), places_in(pieces) * window
     lengths = np.minimum(sizes[owners] - starts, window)
+    # The copies in a hand are equally long, so they would land side by side unless kept apart.
     copies = places_in(np.unique(pool["draw"], return_counts=True)[1])
-    sequences, offsets = best_fit_decreasing(lengths, window, copies[owners] % _COPIES_APART > 0)
+    sequences, offsets = best_fit_decreasing(lengths, window, copies[owners] > 0)
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(owners),

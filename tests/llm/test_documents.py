@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from snapweave.llm.documents import GROUPS_PER_TASK, by_group
+from snapweave.llm.documents import GROUPS_PER_TASK, by_group, dealt_texts
 from snapweave.settings import shuffle_width
 
 
@@ -19,3 +19,16 @@ def test_groups_fill_the_cluster_and_no_task_grows_with_their_number(spark, grou
     assert loads.total() == groups
     assert len(loads) >= shuffle_width(spark)
     assert max(loads.values()) <= GROUPS_PER_TASK
+
+
+def test_copies_fill_all_groups_alike_in_any_session(spark, strained_spark):
+    def dealt(session, partitions: int) -> Counter:
+        rows = session.range(0, 10_000, numPartitions=partitions)
+        rows = rows.selectExpr("if(id < 100, id div 2, NULL) AS doc_id", "'the same' AS text")
+        return Counter(dealt_texts(rows, 16).select("group", "doc_id").collect())
+
+    plain = dealt(spark, 1)
+    assert plain == dealt(strained_spark, 7)
+    assert plain.total() == 10_000
+    assert all(400 < plain[group, None] < 850 for group in range(16))
+    assert {count for (_, doc_id), count in plain.items() if doc_id is not None} == {2}
