@@ -15,26 +15,28 @@ from pyspark.sql import functions as F
 from snapweave.functions import ColumnOrName
 from snapweave.functions.times import epoch_micros
 from snapweave.operators.combine import union_all
-from snapweave.sources.warehouse import TableSpec
+from snapweave.sources.warehouse import ConstraintViolation, TableSpec
 from snapweave.streaming.runner import Sink, StreamRunner
 
 CLOCK = "clock"
 
 _TICK = "_tick"
 _TICKS = TableSpec("ticks", "seconds bigint, tick int", partition_by=("tick",))
-
-# The last year that pandas can hold.
-_END_OF_TIME = datetime(2262, 1, 1, tzinfo=UTC)
+_WAIT = "wait_seconds_"
 
 
 class StreamClock:
     """The watermark of one stream, which stays ``wait`` behind the latest time seen."""
 
     def __init__(self, runner: StreamRunner, wait: timedelta = timedelta()):
+        """A ``wait`` other than the first run's is refused, so that a replay acts alike."""
         if wait < timedelta() or wait.microseconds:
             raise ValueError(f"the waiting time must be zero or more whole seconds, not {wait}")
         self._runner, self._wait_seconds = runner, int(wait.total_seconds())
         self._ticks = runner.own_table(_TICKS)
+        if earlier := set(self._ticks.marks(_WAIT)) - {str(self._wait_seconds)}:
+            raise ConstraintViolation(f"this stream waits {min(earlier)} seconds, not {wait}")
+        self._ticks.mark(f"{_WAIT}{self._wait_seconds}")
 
     def attach(self, rows: DataFrame, moment: ColumnOrName) -> DataFrame:
         """Add the zone-less ``moment`` as a watermarked ``clock``, read as UTC in any session."""
@@ -71,6 +73,8 @@ class StreamClock:
 
 
 def never_late(rows: DataFrame) -> DataFrame:
-    """Move the rows' ``clock`` out of the watermark's reach, which then only fires timers."""
-    far_ahead = F.greatest(CLOCK, F.timestamp_seconds(F.lit(int(_END_OF_TIME.timestamp()))))
-    return rows.withColumn(CLOCK, far_ahead).withMetadata(CLOCK, rows.schema[CLOCK].metadata)
+    """Move the rows' ``clock`` out of the watermark's reach, which then only fires timers.
+
+    It becomes the largest number of microseconds, which is also far cheaper for pandas than a time.
+    """
+    return rows.withColumn(CLOCK, F.lit(2**63 - 1)).withMetadata(CLOCK, rows.schema[CLOCK].metadata)

@@ -82,6 +82,8 @@ def test_days_close_in_order_across_stops_and_never_change(spark, tmp_path, ware
     stored = tables.table(day_close.CLOSED_LIFECYCLE).read()
     assert rows_of(stored) == rows_of(lifecycle_backfill(on_time, "user_id", LAST_DAY))
 
+    with pytest.raises(ConstraintViolation, match="waits 86400 seconds"):
+        run(wait_hours=1)
     write_tables(tmp_path, web_events=ON_TIME + LATE + [hit(6, "2023-01-27")])
     with pytest.raises(ConstraintViolation, match="out of order"):
         run()
