@@ -2,13 +2,14 @@
 
 Tokens are the words of a text, with A to Z in lower case, and then its end. The *base* model is the
 smoothed unigram distribution over every training word. A log-bilinear network adjusts it to the
-context. The network knows every word that training repeats, however many there are. Words seen once
-teach it what to do with unseen ones: both are one rare token, whose probability they share as in
-the base model. Scores are thus normalised over the whole vocabulary.
+context. Every word that training repeats has vectors of its own, however many such words there are.
+Those of the commonest are the *head*, whose size is bounded and which every task gets. All others
+are the *tail*, a table that is joined. To the head they are one rare token, whose probability they
+share with the unseen words. Scores are thus normalised over the whole vocabulary.
 
 Every training token is learned from. The corpus is dealt into shards, each trains a copy of the
-rows of the network that it needs, and each row is averaged over its copies. That is done in waves
-of growing size.
+rows of the head that it needs, and each row is averaged over its copies. That is done in waves of
+growing size. The tail is then fitted to the finished head.
 """
 
 from __future__ import annotations
@@ -16,16 +17,27 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import annotate, by_group, dealt_texts, document_key
 from snapweave.llm.log_bilinear import END, MAX_CONTEXT, STORED, LogBilinear, sum_rows
+from snapweave.llm.packed_ids import pack_ids, unpack_ids
+from snapweave.llm.tail_words import (
+    PACKETS,
+    RARE,
+    SMOOTHING,
+    Tail,
+    fit_tail,
+    packets_of,
+    tail_scores,
+)
 from snapweave.llm.words import (
     CHUNK_BYTES,
     LONGEST_LISTED_WORD,
@@ -33,20 +45,21 @@ from snapweave.llm.words import (
     count_words,
     map_texts,
     offsets_of,
-    places_in,
     release_memory,
     split_words,
     struct_array,
     utf8_bytes,
 )
-from snapweave.operators.skew import lookup_join
-from snapweave.scratch import save
+from snapweave.scratch import Saved, discard, save
+
+# With the default dimensions, a head of this many words takes at most 38 MB.
+NETWORK_WORDS = 1 << 18
 
-SMOOTHING = 0.1
+# The head's words have the ids from this one on, in order.
+_FIRST_WORD = RARE + 1
 
-# The network's ids after END: all rare words together, and then the others in order.
-_RARE = 1
-_FIRST_WORD = 2
+# An occurrence of a tail word is about as much work as this many tokens of a shard.
+_TAIL_COST = 4
 
 # A wave trains on this many times as many shards as all earlier waves together.
 _WAVE_GROWTH = 6
@@ -60,9 +73,7 @@ _LOOKUP_BYTES = 6 * CHUNK_BYTES
 
 _MEAN_COLUMNS = "rows binary, changes binary"
 _COPY_COLUMNS = f"block bigint, shard bigint, tokens bigint, {_MEAN_COLUMNS}"
-_HEAD_FIELDS = """
-    n_tokens bigint, n_known bigint, base_score double, lift double, unlisted array<string>
-"""
+_HEAD_FIELDS = f"n_tokens bigint, n_known bigint, base_score double, lift double, packets {PACKETS}"
 
 
 def _as_listed(words: pa.Array) -> pa.Array:
@@ -74,11 +85,10 @@ def _as_listed(words: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ModelHead:
-    """The part of a model that every task gets. It grows with the network's vocabulary.
+    """The part of a model that every task gets. Its size does not follow the corpus.
 
-    ``words`` are the commonest, in order, and ``counts`` theirs. The network knows the first
-    ``network_words`` of them. ``tokens`` and ``distinct`` count all of training, with the ends of
-    its ``texts``.
+    ``words`` are the commonest, in order, and ``counts`` theirs. ``tokens`` and ``distinct`` count
+    all of training, with the ends of its ``texts``.
     """
 
     words: pa.Array
@@ -86,7 +96,6 @@ class ModelHead:
     texts: int
     tokens: int
     distinct: int
-    network_words: int
     context: int
     dimensions: int
     weights: np.ndarray | None = None
@@ -96,9 +105,9 @@ class ModelHead:
         return (count + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1))
 
     def network(self) -> LogBilinear:
-        known = self.base_probability(np.append(self.texts, self.counts[: self.network_words]))
+        known = self.base_probability(np.append(self.texts, self.counts))
         rare = max(1 - known.sum(), self.base_probability(0))
-        unigram = np.insert(known, _RARE, rare)
+        unigram = np.insert(known, RARE, rare)
         return LogBilinear(unigram, self.context, self.dimensions, self.weights)
 
     def look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -110,7 +119,7 @@ class ModelHead:
         places = np.full(len(present.dictionary), -1, np.int32)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         places = places[present.indices.to_numpy()]
-        ids = np.where((places >= 0) & (places < self.network_words), places + _FIRST_WORD, _RARE)
+        ids = np.where(places < 0, RARE, places + _FIRST_WORD)
         return words, places, np.insert(ids, np.cumsum(words.counts), END)
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
@@ -120,30 +129,14 @@ class ModelHead:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A ``head``, and a table with the ``count`` of every training ``word``."""
+    """Every training word is in either the ``head`` or the ``tail``."""
 
     head: ModelHead
-    word_counts: DataFrame
-
+    tail: Tail
 
-def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Each text's ids at seven bits a byte. The eighth marks the last byte of an id."""
-    sizes = 1 + sum((ids >= 1 << bits).view(np.int8) for bits in (7, 14, 21, 28))
-    offsets = offsets_of(sizes)
-    digits = (np.repeat(ids, sizes) >> 7 * places_in(sizes)).astype(np.uint8) & 127
-    digits[offsets[1:] - 1] |= 128
-    parts = np.split(digits, offsets[np.cumsum(counts)[:-1]])
-    return pa.array([part.tobytes() for part in parts], pa.binary())
 
-
-def _unpacked(packed: pa.Array) -> np.ndarray:
-    digits = utf8_bytes(packed)[0]
-    lasts = np.flatnonzero(digits > 127)
-    ids, sizes = (digits[lasts] & 127).astype(np.int32), np.diff(lasts, prepend=-1)
-    for back in range(1, sizes.max()):
-        longer = np.flatnonzero(sizes > back)
-        ids[longer] = ids[longer] << 7 | digits[lasts[longer] - back]
-    return ids
+def _network(sent: Broadcast) -> LogBilinear:
+    return ModelHead(**sent.value).network()
 
 
 def _average(copies: pa.Table) -> pa.Table:
@@ -165,9 +158,8 @@ def _train_wave(head: ModelHead, encoded: DataFrame, shards: range) -> None:
 
     def train(shard: pa.Table) -> pa.Table:
         number = shard["group"][0].as_py()
-        ids = _unpacked(shard.sort_by("draw")["ids"].combine_chunks())
-        network = ModelHead(**sent.value).network()
-        rows, changes = network.changes(ids, np.random.default_rng(number))
+        ids = unpack_ids(shard.sort_by("draw")["ids"].combine_chunks())
+        rows, changes = _network(sent).changes(ids, np.random.default_rng(number))
         order = np.argsort(rows % blocks, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(rows[order] % blocks)) + 1)
         release_memory()
@@ -193,28 +185,47 @@ def _train_wave(head: ModelHead, encoded: DataFrame, shards: range) -> None:
     means.discard()
 
 
-def _trained(head: ModelHead, documents: DataFrame, shard_tokens: int) -> ModelHead:
+def _trained(
+    head: ModelHead, documents: DataFrame, shard_tokens: int, blocks: int
+) -> tuple[ModelHead, Saved]:
+    """The head with its weights, and a table with the ``packets`` for so many blocks of a tail."""
     sent = head.broadcast(documents.sparkSession)
 
     def encode(texts: pa.Array) -> pa.Array:
-        words, _, ids = ModelHead(**sent.value).look_up(texts)
-        return _packed(ids, words.counts + 1)
+        known = ModelHead(**sent.value)
+        words, places, ids = known.look_up(texts)
+        packets = packets_of(words, places < 0, ids, known.context, blocks)
+        return struct_array(ids=pack_ids(ids, words.counts + 1), packets=packets)
 
-    shards = math.ceil(head.tokens / shard_tokens)
+    shards = max(1, math.ceil(head.tokens / shard_tokens))
     waves = [range(1)]
     while (done := waves[-1].stop) < shards:
         waves.append(range(done, min(done * (1 + _WAVE_GROWTH), shards)))
     number = sum((F.col("group") >= later.start).cast("int") for later in waves) - 1
-    ids = map_texts(encode, "binary", chunk_bytes=_LOOKUP_BYTES).alias("ids")
-    dealt = dealt_texts(documents, shards)
-    encoded = save(dealt.select("group", "draw", ids, number.alias("wave")), ["wave"])
+    coded = map_texts(encode, f"ids binary, packets {PACKETS}", chunk_bytes=_LOOKUP_BYTES)
+    dealt = dealt_texts(documents, shards).withColumn("coded", coded)
+    encoded = save(dealt.select("group", "draw", "coded.*", number.alias("wave")), ["wave"])
     sent.destroy()
     head = replace(head, weights=head.network().weights)
     release_memory()
     for index, wave in enumerate(waves):
         _train_wave(head, encoded.rows.where(F.col("wave") == index), wave)
-    encoded.discard()
-    return head
+    return head, encoded
+
+
+def _commonest(counts: DataFrame, most: int, min_count: int) -> pa.Table:
+    """At ``most`` so many words, as listed. No word is sorted that is too rare to be among them."""
+    tally = counts.where(F.col("count") >= min_count).groupBy("count").agg(F.count("*").alias("n"))
+    levels = tally.orderBy(F.desc("count")).limit(most).toArrow()
+    needed = offsets_of(levels["n"].to_numpy())[:-1] < most
+    least = min(levels["count"].filter(needed).to_pylist(), default=min_count)
+    ranked = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(most)
+    return ranked.select(_listed_form().alias("word"), "count").toArrow()
+
+
+def _listed_form() -> Column:
+    long = F.octet_length("word") > LONGEST_LISTED_WORD
+    return F.when(long, F.concat(F.lit(" "), F.sha2("word", 256))).otherwise(F.col("word"))
 
 
 def fit_language_model(
@@ -223,36 +234,23 @@ def fit_language_model(
     context: int = 2,
     dimensions: int = 15,
     min_count: int = 2,
-    network_words: int | None = None,
-    listed_words: int = 1 << 18,
+    network_words: int = NETWORK_WORDS,
     shard_tokens: int = 1 << 21,
 ) -> LanguageModel:
     """Learn from every token of ``documents``; an empty text has its end, and repeats all count.
 
-    The network predicts from ``context`` tokens with vectors of ``dimensions`` numbers, and knows
-    every word that occurs ``min_count`` times. The network must fit in a task's memory; a caller
-    may confine it to the ``network_words`` commonest, with ties in code-point order. The counts of
-    its words, and of the ``listed_words`` commonest at least, are sent to every task, and all
-    others are joined. A task trains on about ``shard_tokens`` tokens. Without documents, every
-    token has probability 1.
+    The network predicts from ``context`` tokens with vectors of ``dimensions`` numbers, which every
+    word gets that occurs ``min_count`` times. The ``network_words`` commonest of those, with ties
+    in code-point order, are sent to every task, and all others are joined. A task trains on about
+    ``shard_tokens`` tokens. Without documents, every token has probability 1.
     """
     if dimensions < 1 or not 1 <= context <= MAX_CONTEXT:
         raise ValueError(f"need positive dimensions and a context from 1 to {MAX_CONTEXT}")
-    if network_words is not None and network_words < 0:
+    if network_words < 0:
         raise ValueError("network_words must not be negative")
-    every_word = count_words(documents, F.lit(None)).drop("group")
-    frequent = F.col("count") >= min_count
-    counts = save(every_word, words=F.sum("count"), frequent=F.count_if(frequent))
-    known = counts.figures["frequent"] or 0
-    ranked = counts.rows.orderBy(F.desc("count"), "word")
-    if network_words is None and known >= listed_words:
-        ranked = ranked.where(frequent)
-    else:
-        known = known if network_words is None else min(known, network_words)
-        ranked = ranked.limit(max(known, listed_words))
-    long = F.octet_length("word") > LONGEST_LISTED_WORD
-    as_listed = F.when(long, F.concat(F.lit(" "), F.sha2("word", 256))).otherwise(F.col("word"))
-    listed = ranked.select(as_listed.alias("word"), "count").toArrow()
+    spark, every_word = documents.sparkSession, count_words(documents, F.lit(None)).drop("group")
+    counts = save(every_word, words=F.sum("count"))
+    listed = _commonest(counts.rows, network_words, min_count)
     texts = documents.count()
     head = ModelHead(
         words=listed["word"].combine_chunks(),
@@ -260,30 +258,37 @@ def fit_language_model(
         texts=texts,
         tokens=(counts.figures["words"] or 0) + texts,
         distinct=counts.count + (texts > 0),
-        network_words=known,
         context=context,
         dimensions=dimensions,
     )
-    if texts:
-        head = _trained(head, documents, shard_tokens)
-    return LanguageModel(head, counts.rows)
+    block_tokens = math.ceil(shard_tokens / _TAIL_COST)
+    blocks = max(1, math.ceil((head.tokens - texts - head.counts.sum()) / block_tokens))
+    head, encoded = _trained(head, documents, shard_tokens, blocks)
+
+    in_head = F.broadcast(spark.createDataFrame(pa.table({"listed": head.words})))
+    others = counts.rows.join(in_head, _listed_form() == F.col("listed"), "left_anti")
+    sent = head.broadcast(spark)
+    counted = Tail(others, blocks, block_tokens)
+    tail = fit_tail(counted, encoded.rows, partial(_network, sent), min_count)
+    sent.destroy()
+    discard(counts, encoded)
+    return LanguageModel(head, tail)
 
 
-def _head_scores(texts: pa.Array, head: ModelHead) -> pa.Array:
-    """Scores in which the ``unlisted`` words are taken to be unseen."""
+def _head_scores(texts: pa.Array, serials: pa.Array, head: ModelHead, blocks: int) -> pa.Array:
+    """Scores in which the words of the tail are taken to be unseen, and their ``packets``."""
     words, places, ids = head.look_up(texts)
     counts = np.append(head.counts, 0)
     of_words = np.log10(head.base_probability(counts))[places]
     of_end = math.log10(head.base_probability(head.texts))
     lifts = np.add.reduceat(head.network().log_lifts(ids), offsets_of(words.counts + 1)[:-1])
     n_unlisted = np.bincount(words.owners[places < 0], minlength=len(texts))
-    unlisted = words.values.filter(places < 0).cast(pa.string())
     return struct_array(
         n_tokens=words.counts + 1,
         n_known=words.counts - n_unlisted + (head.texts > 0),
         base_score=np.bincount(words.owners, of_words, len(texts)) + of_end,
         lift=lifts / math.log(10),
-        unlisted=pa.ListArray.from_arrays(offsets_of(n_unlisted), unlisted),
+        packets=packets_of(words, places < 0, ids, head.context, blocks, serials),
     )
 
 
@@ -294,32 +299,27 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as its end, and a long one by all of its tokens. Every row is
     returned, repeats included, with its other columns.
 
-    Common words are scored where the text lies; only the long tail is shuffled, to meet its counts.
+    Common words are scored where the text lies; only the tail is shuffled, to meet its table.
     """
-    sent = model.head.broadcast(documents.sparkSession)
+    sent, blocks = model.head.broadcast(documents.sparkSession), model.tail.blocks
 
-    def head_scores(texts: pa.Array) -> pa.Array:
-        return _head_scores(texts, ModelHead(**sent.value))
+    def head_scores(texts: pa.Array, serials: pa.Array) -> pa.Array:
+        return _head_scores(texts, serials, ModelHead(**sent.value), blocks)
 
-    scores = map_texts(head_scores, _HEAD_FIELDS, chunk_bytes=_LOOKUP_BYTES)
-    keyed = documents.select(document_key().alias("key"), scores.alias("scores"))
-    # The tail has many rows, so it carries a short serial number and not the whole key.
-    scored = save(keyed.select("key", "scores.*", F.monotonically_increasing_id().alias("serial")))
+    # The tail has many occurrences, so they carry a short serial number and not the whole key.
+    serial = F.monotonically_increasing_id().alias("serial")
+    scores = map_texts(head_scores, _HEAD_FIELDS, F.col("serial"), chunk_bytes=_LOOKUP_BYTES)
+    keyed = documents.select(document_key().alias("key"), serial, "text")
+    scored = save(keyed.withColumn("scores", scores).select("key", "serial", "scores.*"))
+    corrections = save(tail_scores(model.tail, scored.rows, partial(_network, sent)))
     sent.destroy()
 
-    unlisted = scored.rows.select("serial", F.explode("unlisted").alias("word"))
-    gain_over_unseen = F.log10(F.col("count") / SMOOTHING + 1)
-    corrections = (
-        lookup_join(unlisted, model.word_counts, ["word"])
-        .groupBy("serial")
-        .agg(F.count("*").alias("found"), F.sum(gain_over_unseen).alias("gain"))
-    )
     base_score = F.col("base_score") + F.zeroifnull("gain")
-    totals = scored.rows.join(corrections, "serial", "left").select(
+    totals = scored.rows.join(corrections.rows, "serial", "left").select(
         "key",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("found")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + F.col("lift") + F.zeroifnull("tail_lift")).alias("score"),
     )
     return annotate(documents, document_key(), totals.dropDuplicates(["key"]), sized_by=scored)

@@ -10,6 +10,7 @@ every factor (Mnih and Teh, 2012).
 from __future__ import annotations
 
 import math
+from copy import copy as shallow_copy
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ STORED = np.float16
 # Another level of classes is added before the typical choice within a class gets wider than this.
 _WIDEST_CHOICE = 96
 
+# The words that share one id of a network are told apart in classes of this many.
+TAIL_CLASS = 32
+
 # A step learns from bundles of n-grams. Those of a bundle end in one class and share their noise.
 _BUNDLES_PER_STEP = 64
 _BUNDLE_SIZE = 32
@@ -48,16 +52,23 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class _Adagrad:
-    """Updates the rows of a matrix, each at a rate that falls with its gradients so far."""
+    """Updates the rows of a matrix, each at a rate that falls with its gradients so far.
+
+    So many of the first rows are ``frozen``.
+    """
 
-    def __init__(self, matrix: np.ndarray):
-        self.matrix = matrix
+    def __init__(self, matrix: np.ndarray, frozen: int = 0):
+        self.matrix, self._frozen = matrix, frozen
         self._seen = np.full(len(matrix), _CAUTION, np.float32)
         self._slots = np.empty(len(matrix), np.int32)
 
     def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Descend along ``gradients``, which add up where ``rows`` repeats."""
         listed, width = rows.ravel().astype(np.intp), self.matrix.shape[1]
+        if self._frozen:
+            if not (free := listed >= self._frozen).any():
+                return
+            listed, gradients = listed[free], gradients.reshape(-1, width)[free]
         numbers = np.arange(len(listed), dtype=np.int32)
         self._slots[listed] = numbers
         rows = listed[self._slots[listed] == numbers]
@@ -88,6 +99,12 @@ class _Level(NamedTuple):
     shares: np.ndarray
     ladder: np.ndarray
 
+    @classmethod
+    def of(cls, starts: np.ndarray, shares: np.ndarray) -> _Level:
+        bounds = np.union1d(starts, len(shares))
+        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+        return cls(classes, bounds, shares.astype(np.float32), np.append(0, np.cumsum(shares)))
+
     def noise(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Members of each of ``classes``, drawn by their shares."""
         first, stop = self.bounds[classes], self.bounds[classes + 1]
@@ -109,11 +126,9 @@ def _levels(unigram: np.ndarray) -> list[_Level]:
     levels, shares, places = [], unigram, (np.cumsum(roots) - roots) / roots.sum()
     for above in reversed(range(depth)):
         starts = np.searchsorted(places, np.arange(choices**above) / choices**above)
-        bounds = np.union1d(starts, len(shares))
-        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-        ladder = np.append(0, np.cumsum(shares))
-        levels.append(_Level(classes, bounds, shares.astype(np.float32), ladder))
-        shares, places = np.add.reduceat(shares, bounds[:-1]), places[bounds[:-1]]
+        levels.append(_Level.of(starts, shares))
+        firsts = levels[-1].bounds[:-1]
+        shares, places = np.add.reduceat(shares, firsts), places[firsts]
     return levels
 
 
@@ -143,6 +158,15 @@ class LogBilinear:
     def _read(self, rows: np.ndarray) -> np.ndarray:
         return self._rows.take(rows, axis=0).astype(np.float32)
 
+    def _predicted(self, contexts: np.ndarray) -> np.ndarray:
+        vectors = self._read(contexts).reshape(len(contexts), -1)
+        return _predictions(vectors, self._read(self._positions))
+
+    def _with_inputs(self, inputs: np.ndarray) -> LogBilinear:
+        wider = shallow_copy(self)
+        wider._rows = np.vstack([self._rows, inputs])
+        return wider
+
     def _ngrams(self, ids: np.ndarray) -> np.ndarray:
         """Each token of a stream of whole texts, and then those before it, nearest first."""
         columns = np.full((len(ids), self.context + 1), END, np.int32)
@@ -155,16 +179,7 @@ class LogBilinear:
 
     def _bundles(self, ids: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Shuffled bundles of n-grams, and the number of tokens that each n-gram stands for."""
-        ngrams, weights = _portions(self._ngrams(ids))
-        classes = self._levels[0].classes[ngrams[:, 0]]
-        sizes = np.bincount(classes)
-        order = np.argsort(classes + random.random(len(classes)) / 2)
-        # The last bundle of a class is filled up with one of its n-grams, at no weight.
-        gaps = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE_SIZE)
-        weights = np.insert(weights[order], gaps, 0).reshape(-1, _BUNDLE_SIZE)
-        order = np.insert(order, gaps, gaps - 1).reshape(-1, _BUNDLE_SIZE)
-        shuffled = random.permutation(len(order))
-        return ngrams.take(order[shuffled], axis=0), weights[shuffled]
+        return _bundled(self._ngrams(ids), self._levels[0], random)
 
     def _choices(
         self, members: np.ndarray, random: np.random.Generator
@@ -184,14 +199,23 @@ class LogBilinear:
 
         The pass is in random order, and works on a copy of just these rows.
         """
-        bundles, all_weights = self._bundles(ids, random)
+        return self._changes(*self._bundles(ids, random), random)
+
+    def _changes(
+        self,
+        bundles: np.ndarray,
+        all_weights: np.ndarray,
+        random: np.random.Generator,
+        frozen: int = 0,
+    ) -> tuple[np.ndarray, np.ndarray]:
         all_tokens, all_classes = self._choices(bundles[..., 0], random)
         parts = bundles[..., 1:], all_tokens, all_classes
         used = np.zeros(len(self._rows), bool)
         for part in (*parts, self._positions):
             used[part] = True
         rows, in_copy = np.flatnonzero(used), np.cumsum(used, dtype=np.int32) - 1
-        copy, position_rows = _Adagrad(self._read(rows)), in_copy[self._positions]
+        copy = _Adagrad(self._read(rows), np.searchsorted(rows, frozen))
+        position_rows = in_copy[self._positions]
         for start in range(0, len(bundles), _BUNDLES_PER_STEP):
             step = slice(start, start + _BUNDLES_PER_STEP)
             contexts, tokens, classes = (in_copy.take(part[step]) for part in parts)
@@ -214,13 +238,15 @@ class LogBilinear:
 
         Each distinct n-gram is normalised once, together with others whose tokens are of its class.
         """
-        ngrams, codes = _distinct(self._ngrams(ids))
-        all_lifts, positions = np.zeros(len(ngrams)), self._read(self._positions)
+        return self._lifts(self._ngrams(ids))
+
+    def _lifts(self, all_ngrams: np.ndarray) -> np.ndarray:
+        ngrams, codes = _distinct(all_ngrams)
+        all_lifts = np.zeros(len(ngrams))
         for start in range(0, len(ngrams), _ROWS_AT_ONCE):
             batch = slice(start, start + _ROWS_AT_ONCE)
             members, lifts = ngrams[batch, 0], all_lifts[batch]
-            vectors = self._read(ngrams[batch, 1:]).reshape(len(members), -1)
-            predicted = _predictions(vectors, positions)
+            predicted = self._predicted(ngrams[batch, 1:])
             for level, first in zip(self._levels, self._first_outputs, strict=True):
                 classes = level.classes[members]
                 cuts = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
@@ -234,6 +260,75 @@ class LogBilinear:
         return all_lifts[codes]
 
 
+class TailBlock:
+    """Words with these unigram ``shares``, to which a trained ``network`` gives a ``shared`` id.
+
+    Each has an input and an output vector of its own. Output vectors divide the chance of a class
+    of ``TAIL_CLASS`` neighbours among them. An input vector stands in for that of the shared id at
+    its nearest place in a context, so no prediction needs the vectors of two blocks.
+
+    Occurrences are their words' numbers, the ``members``, and the ids ``around``, latest first.
+    """
+
+    def __init__(self, network: LogBilinear, shared: int, shares: np.ndarray):
+        self._network, self._shared = network, shared
+        self._level = _Level.of(np.arange(0, len(shares), TAIL_CLASS), shares)
+        self._first_input, self._width = network._rows.shape
+
+    def _following(self, ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that use the input vectors of occurrences with these ``ids``, and whose."""
+        context = self._network.context
+        windows, ngrams, owners = np.insert(around, context, ids, axis=1), [], []
+        for start in range(context):
+            between = windows[:, start + 1 : context]
+            owners.append(np.flatnonzero(((between != END) & (between != self._shared)).all(1)))
+            ngrams.append(windows[owners[-1], start : start + context + 1])
+        return np.vstack(ngrams), np.concatenate(owners)
+
+    def learn(
+        self, members: np.ndarray, around: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Each word's input and then its output vector, after one pass over the occurrences."""
+        network, level, first = self._network, self._level, self._first_input
+        inputs = np.repeat(network._rows[[self._shared]], len(level.shares), axis=0)
+        bundles = _bundled(self._following(first + members, around)[0], network._levels[0], random)
+        rows, changes = network._with_inputs(inputs)._changes(*bundles, random, frozen=first)
+        inputs[rows[rows >= first] - first] += changes[rows >= first]
+
+        ngrams = np.insert(around[:, network.context :], 0, members, axis=1)
+        bundles, weights = _bundled(ngrams, level, random)
+        noise = level.noise(level.classes[bundles[:, :1, 0]], random)
+        tokens = np.hstack([bundles[..., 0], noise])
+        outputs = _Adagrad(np.zeros(inputs.shape, np.float32))
+        for start in range(0, len(bundles), _BUNDLES_PER_STEP):
+            step = slice(start, start + _BUNDLES_PER_STEP)
+            predicted = network._predicted(bundles[step, :, 1:].reshape(-1, network.context))
+            predicted = predicted.reshape(-1, _BUNDLE_SIZE, self._width)
+            _contrast_tokens(outputs, predicted, tokens[step], weights[step])
+        return np.hstack([inputs, outputs.matrix]).astype(STORED)
+
+    def log_lifts(self, vectors: np.ndarray, members: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """What each occurrence adds to the network's own ``log_lifts`` of its text."""
+        network = self._network._with_inputs(vectors[:, : self._width])
+        own, owners = self._following(self._first_input + members, around)
+        gains = network._lifts(own)
+        gains -= network._lifts(np.where(own < self._first_input, own, self._shared))
+        lifts = np.bincount(owners, gains, len(members))
+
+        filling = 0, -len(vectors) % TAIL_CLASS
+        shares = np.pad(self._level.shares, filling).reshape(-1, TAIL_CLASS)
+        outputs = np.pad(vectors[:, self._width :].astype(np.float32), [filling, (0, 0)], "edge")
+        outputs = outputs.reshape(-1, TAIL_CLASS, self._width)
+        for start in range(0, len(members), _ROWS_AT_ONCE):
+            batch = slice(start, start + _ROWS_AT_ONCE)
+            classes, chosen = np.divmod(members[batch], TAIL_CLASS)
+            predicted = network._predicted(around[batch, network.context :])
+            logits = (outputs.take(classes, axis=0) @ predicted[..., None])[..., 0]
+            logits -= logits[np.arange(len(chosen)), chosen][:, None]
+            lifts[batch] -= np.log(np.average(np.exp(logits), axis=1, weights=shares[classes]))
+        return lifts
+
+
 def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in the order of their tokens, and which of them each n-gram is."""
     keys, size = ngrams[:, 0].astype(np.int64), int(ngrams.max()) + 1
@@ -258,6 +353,22 @@ def _portions(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(distinct, portions, axis=0), weights
 
 
+def _bundled(
+    all_ngrams: np.ndarray, level: _Level, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_portions`` and their weights, in shuffled bundles whose tokens are of one class."""
+    ngrams, weights = _portions(all_ngrams)
+    classes = level.classes[ngrams[:, 0]]
+    sizes = np.bincount(classes)
+    order = np.argsort(classes + random.random(len(classes)) / 2)
+    # The last bundle of a class is filled up with one of its n-grams, at no weight.
+    gaps = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE_SIZE)
+    weights = np.insert(weights[order], gaps, 0).reshape(-1, _BUNDLE_SIZE)
+    order = np.insert(order, gaps, gaps - 1).reshape(-1, _BUNDLE_SIZE)
+    shuffled = random.permutation(len(order))
+    return ngrams.take(order[shuffled], axis=0), weights[shuffled]
+
+
 def _predictions(vectors: np.ndarray, positions: np.ndarray) -> np.ndarray:
     predicted = vectors @ positions
     predicted[:, -1] = 1

@@ -6,13 +6,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from snapweave.llm import jobs, language_model, log_bilinear
 from snapweave.llm.language_model import fit_language_model, score_texts
-from snapweave.llm.log_bilinear import END, LogBilinear
+from snapweave.llm.log_bilinear import END, STORED, TAIL_CLASS, LogBilinear
+from snapweave.llm.packed_ids import pack_ids, unpack_ids
+from snapweave.llm.tail_words import RARE
 from tests.compare import rows_of
 from tests.llm import corpus
 
@@ -95,7 +98,7 @@ def test_word_order_is_learned_far_down_a_large_vocabulary(spark):
     for learned, exchanged in (scored[:2], scored[2:]):
         assert learned.base_score == pytest.approx(exchanged.base_score)
         assert learned.score > exchanged.score + 1e-3
-    assert model.head.network_words == 70_005
+    assert len(model.head.words) == 70_005
 
 
 def test_probabilities_add_up_to_one_with_classes_of_classes(monkeypatch):
@@ -111,9 +114,9 @@ def test_probabilities_add_up_to_one_with_classes_of_classes(monkeypatch):
 
 def test_wide_ids_stay_apart():
     ids = np.array([0, 127, 128, 2**14, 2**16, 2**21 - 1, 2**21, 2**28, 2**31 - 1], np.int32)
-    packed = language_model._packed(ids, np.array([4, 5]))
-    np.testing.assert_array_equal(language_model._unpacked(packed), ids)
-    np.testing.assert_array_equal(language_model._unpacked(packed[1:]), ids[4:])
+    packed = pack_ids(ids, np.array([4, 5]))
+    np.testing.assert_array_equal(unpack_ids(packed), ids)
+    np.testing.assert_array_equal(unpack_ids(packed[1:]), ids[4:])
     ngrams = np.random.default_rng(3).choice(ids, (5000, 4))
     distinct, codes = log_bilinear._distinct(ngrams)
     np.testing.assert_array_equal(distinct, np.unique(ngrams, axis=0))
@@ -126,7 +129,6 @@ def test_odd_rows_with_most_words_in_the_joined_tail(either_spark):
     model = fit_language_model(
         corpus.with_clashes(corpus.documents(either_spark, training), "word"),
         network_words=5,
-        listed_words=20,
     )
     odd = corpus.with_clashes(corpus.documents(either_spark, rows), "score", "word")
     scored = corpus.records(score_texts(odd, model))
@@ -138,6 +140,98 @@ def test_odd_rows_with_most_words_in_the_joined_tail(either_spark):
         assert -math.inf < row["score"] < 0
 
 
+class PlainModel:
+    """A fitted model that is evaluated a token at a time, straight from its weights."""
+
+    def __init__(self, model: language_model.LanguageModel):
+        self.head, self.network = model.head, model.head.network()
+        self.rows = self.network._rows.astype(float)
+        self.ids = {word: n for n, word in enumerate([None, " ", *model.head.words.to_pylist()])}
+        tail = model.tail.words.collect()
+        self.counts = Counter({row.word: row["count"] for row in tail} | {None: model.head.texts})
+        self.counts.update(dict(zip(model.head.words.to_pylist(), model.head.counts)))
+        self.vectors = {
+            row.word: np.frombuffer(row.vectors, STORED).astype(float).reshape(2, -1)
+            for row in sorted(tail, key=lambda row: (-row["count"], row.word))
+            if row.vectors
+        }
+        self.blocks = {word: zlib.crc32(word.encode()) % model.tail.blocks for word in self.vectors}
+
+    def _prediction(self, inputs: list[np.ndarray]) -> np.ndarray:
+        return np.append((np.concatenate(inputs) @ self.rows[self.network._positions])[:-1], 1)
+
+    def class_of(self, word: str) -> list[str]:
+        block = [other for other in self.vectors if self.blocks[other] == self.blocks[word]]
+        return block[block.index(word) // TAIL_CLASS * TAIL_CLASS :][:TAIL_CLASS]
+
+    def probability(self, token: str | None, before: list[str]) -> float:
+        context = [*reversed(before), None, None][:2]
+        inputs = [self.rows[self.ids.get(word, RARE)] for word in context]
+        chance = self.head.base_probability(self.counts[token])
+        if token in self.vectors:
+            rivals = self.class_of(token)
+            odds = [math.exp(self.vectors[word][1] @ self._prediction(inputs)) for word in rivals]
+            counts = [self.counts[word] + 0.1 for word in rivals]
+            chance *= odds[rivals.index(token)] / np.average(odds, weights=counts)
+        nearest = next((word for word in context if word not in self.ids), None)
+        if nearest in self.vectors:
+            inputs[context.index(nearest)] = self.vectors[nearest][0]
+        member = self.ids.get(token, RARE)
+        for level, first in zip(self.network._levels, self.network._first_outputs):
+            odds = np.exp(self.rows[first : first + len(level.shares)] @ self._prediction(inputs))
+            rivals = level.classes == level.classes[member]
+            chance *= odds[member] / np.average(odds[rivals], weights=level.shares[rivals])
+            member = level.classes[member]
+        return chance
+
+    def score(self, text: str | None) -> float:
+        stream = tokens(text)
+        return sum(math.log10(self.probability(one, stream[:n])) for n, one in enumerate(stream))
+
+
+@pytest.fixture(scope="module")
+def small_head(spark) -> language_model.LanguageModel:
+    """Most words are in the tail. Its blocks are uneven, and the largest are split."""
+    texts = [_counting_on(seed) for seed in range(600)] + [corpus.prose(n) for n in range(40)]
+    training = corpus.of_texts(spark, [*texts, "once"]).repartition(4)
+    return fit_language_model(training, network_words=8, shard_tokens=30_000)
+
+
+def test_every_repeated_word_outside_the_head_has_vectors(small_head):
+    plain = PlainModel(small_head)
+    repeated = {word for word, count in plain.counts.items() if count > 1}
+    assert len(small_head.head.words) == 8
+    assert plain.vectors.keys() == repeated - plain.ids.keys()
+    for word, (own_input, own_output) in plain.vectors.items():
+        assert (own_input != plain.rows[RARE]).any()
+        assert own_output.any() or plain.class_of(word) == [word]
+
+
+@pytest.mark.parametrize("before", ["", "w30 w31", "w30 w1", "w30 unseen", "once w30"])
+def test_probabilities_add_up_to_one_over_head_and_tail(small_head, before):
+    plain = PlainModel(small_head)
+    chances = [plain.probability(token, before.split()) for token in [*plain.counts, "unseen"]]
+    assert sum(chances) == pytest.approx(1, abs=1e-5)
+
+
+def test_tail_words_learn_which_words_of_the_head_follow_them(small_head):
+    plain = PlainModel(small_head)
+    successors = {f"w{n}": f"w{(n + 1) % 40}" for n in range(40) if f"w{n}" in plain.vectors}
+    leading = {word: after for word, after in successors.items() if after in plain.ids}
+    assert leading
+    for word, after in leading.items():
+        assert max(successors, key=lambda other: plain.probability(after, [other])) == word
+
+
+def test_scores_equal_a_plain_loop(spark, small_head):
+    texts = [_counting_on(-1), corpus.prose(99, 40)]
+    texts += [None, "w30", "w31 unseen w1 once W32 w1 w2", "w30 " * 300, "w30 " * 300]
+    split = replace(small_head, tail=small_head.tail._replace(block_tokens=50))
+    scored = score_texts(corpus.of_texts(spark, texts).repartition(3), split)
+    scores, plain = [row[1] for row in rows_of(scored, "doc_id", "score")], PlainModel(small_head)
+    assert scores == pytest.approx([plain.score(text) for text in texts], rel=1e-5)
+
+
 def test_without_training_texts(spark):
     nothing = corpus.documents(spark, [])
     model = fit_language_model(nothing)
