@@ -5,7 +5,10 @@ Following walks would take as many passes as a robot makes moves. GMRES (Saad an
 spends about one pass on each place where walks linger, however long they do. Its vectors are
 columns of a table of steps, and only their inner products leave the cluster.
 
-All of those vectors are exactly 0 on steps from which no walk arrives, and so is the result.
+GMRES would also spend a pass on each step of a trail, such as the pages of a long list. When it
+makes little headway, the trails are therefore eliminated, and it solves the core that is left.
+
+All of its vectors are exactly 0 on steps from which no walk arrives, and so is the result.
 """
 
 from __future__ import annotations
@@ -16,14 +19,13 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.arrays import dot, last_item
 from snapweave.functions.numbers import sum_where
+from snapweave.operators.network.elimination import reduce_chain, with_retired_steps
 from snapweave.operators.skew import RepeatedJoin, lookup_join
-from snapweave.scratch import Saved, save
-
-# A trail is a chain of steps with no more ways onward than this, such as "next" and "previous".
-_TRAIL_WAYS = 2
+from snapweave.scratch import Saved, discard, save
 
-# Shortcuts only save passes, so they stop once they have multiplied the moves by this much.
-_MOST_GROWTH = 4
+# Headway is a residual that falls to this share within so many passes.
+_HEADWAY = 0.5
+_HEADWAY_PASSES = 10
 
 # The vectors that the first cycle of GMRES may keep. A cycle that fills them doubles the number.
 _FIRST_BASIS = 40
@@ -36,42 +38,17 @@ _NOISE = 1e-12
 _UNDERFLOW = 1e-290
 
 
+class _Stalled(Exception):
+    """A first attempt has made too little headway."""
+
+
 def _as_chances(moves: DataFrame, sized_by: Saved) -> Saved:
     """Scale each step's ``chance`` to a total of 1. Staying changes no outcome, and is left out."""
     leaving = moves.where(~F.col("step").eqNullSafe(F.col("next_step")) & (F.col("chance") > 0))
-    totals = leaving.groupBy("step").agg(
-        F.sum("chance").alias("total"), F.count("next_step").alias("ways")
-    )
+    totals = leaving.groupBy("step").agg(F.sum("chance").alias("total"))
     chance = (F.col("chance") / F.col("total")).alias("chance")
     scaled = lookup_join(leaving, totals, ["step"], sized_by=sized_by)
-    return save(scaled.select("step", "next_step", chance, "ways"))
-
-
-def _with_shortcuts(chain: Saved) -> Saved:
-    """Let moves into a trail continue along it, twice as far in each pass.
-
-    No outcome changes. Without this, the solver would take a pass for every step of a trail.
-    """
-    most_moves = _MOST_GROWTH * chain.count
-    for _ in range(chain.count.bit_length()):
-        on_trail = chain.rows.where(F.col("ways") <= _TRAIL_WAYS)
-        onward = on_trail.groupBy(F.col("step").alias("next_step")).agg(
-            F.collect_list(F.struct("next_step", "chance")).alias("onward")
-        )
-        along = lookup_join(on_trail, onward, ["next_step"], "left_semi", sized_by=chain)
-        if chain.count > most_moves or along.isEmpty():
-            break
-        way = F.col("way")
-        end = F.when(way.isNull(), F.col("next_step")).otherwise(way["next_step"])
-        extended = (
-            lookup_join(chain.rows, onward, ["next_step"], "left", sized_by=chain)
-            .withColumn("way", F.explode_outer("onward"))
-            .groupBy("step", end.alias("next_step"))
-            .agg(F.sum(F.col("chance") * F.coalesce(way["chance"], F.lit(1.0))).alias("chance"))
-        )
-        finished, chain = chain, _as_chances(extended, sized_by=chain)
-        finished.discard()
-    return chain
+    return save(scaled.select("step", "next_step", chance))
 
 
 def _with_image(steps: DataFrame, vector: Column, by_next: RepeatedJoin) -> DataFrame:
@@ -99,7 +76,12 @@ def _least_residual(hessenberg: np.ndarray, norms: np.ndarray) -> tuple[np.ndarr
 
 
 def _improved(
-    estimate: Saved, scale: Column, by_next: RepeatedJoin, allowed: float, basis_size: int
+    estimate: Saved,
+    scale: Column,
+    by_next: RepeatedJoin,
+    allowed: float,
+    basis_size: int,
+    patient: bool,
 ) -> tuple[Saved, int]:
     """One cycle of GMRES, with each step's error measured in its ``scale``; also its passes.
 
@@ -109,7 +91,7 @@ def _improved(
     first = F.array(F.col("residual") / scale).alias("basis")
     steps = estimate.rows.select("step", "direct", "value", scale.alias("scale"), first)
     gram, hessenberg = np.zeros((2, basis_size + 1, basis_size + 1))
-    stored = estimate
+    stored, residuals = estimate, [np.inf] * _HEADWAY_PASSES
     for size in range(1, basis_size + 1):
         steps = _with_image(steps, last_item("basis") * F.col("scale"), by_next)
         products = {
@@ -125,6 +107,10 @@ def _improved(
         exhausted = norms[-1] < _NOISE or size == basis_size
         if size > 1 and (exhausted or left < max(allowed / 100, _NOISE * norms[0])):
             break
+        if not patient and left > _HEADWAY * residuals[-_HEADWAY_PASSES]:
+            stored.discard()
+            raise _Stalled
+        residuals.append(left)
         cosines = gram[:size, :size] / np.outer(norms, norms)
         known = np.linalg.lstsq(cosines, stored.figures["image"] / norms)[0] / norms
         hessenberg[: size + 1, size - 1] = [*known, norms[-1]]
@@ -138,18 +124,25 @@ def _improved(
     return improved, size
 
 
-def _solved(chain: Saved, target: str, allowed: float) -> DataFrame:
-    """Each step's ``value``, with a residual of at most the share ``allowed`` of it."""
+def _solved(chain: Saved, target: str, allowed: float, patient: bool) -> DataFrame:
+    """Each step's ``value``, with a residual of at most the share ``allowed`` of it.
+
+    Unless ``patient``, it gives up without headway, or after the passes of one full cycle.
+    """
     direct = sum_where(F.col("next_step") == target, "chance").alias("direct")
     nothing = {"value": F.lit(0.0), "image": F.lit(0.0)}
     estimate = _checked(chain.rows.groupBy("step").agg(direct).withColumns(nothing), allowed)
-    finest, basis_size = 1.0, _FIRST_BASIS
+    finest, basis_size, spent = 1.0, _FIRST_BASIS, 0
     with RepeatedJoin(chain, ["next_step"]) as by_next:
         while estimate.figures["unsure"]:
             if finest < _UNDERFLOW * _NOISE:
                 raise ArithmeticError("rounding errors are larger than the tolerance")
+            if not patient and spent >= _FIRST_BASIS:
+                estimate.discard()
+                raise _Stalled
             scale = F.greatest(F.abs("value") + F.abs("residual"), F.lit(finest))
-            estimate, passes = _improved(estimate, scale, by_next, allowed, basis_size)
+            estimate, passes = _improved(estimate, scale, by_next, allowed, basis_size, patient)
+            spent += passes
             if passes == basis_size:
                 basis_size *= 2
             else:
@@ -157,6 +150,16 @@ def _solved(chain: Saved, target: str, allowed: float) -> DataFrame:
     return estimate.rows.select("step", "value")
 
 
+def _values(chain: Saved, target: str, allowed: float) -> DataFrame:
+    try:
+        return _solved(chain, target, allowed, patient=False)
+    except _Stalled:
+        core, retired = reduce_chain(chain)
+    values = with_retired_steps(_solved(core, target, allowed, patient=True), retired, target)
+    discard(core, *retired)
+    return values
+
+
 def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-3) -> DataFrame:
     """Per ``step``: ``n_moves``, ``exit_share`` and the ``probability`` of reaching ``target``.
 
@@ -168,8 +171,7 @@ def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-3)
     counted = save(moves, total=F.sum("n_moves"))
     before_target = counted.rows.where(F.col("step") != target)
     chain = _as_chances(before_target.withColumn("chance", F.col("n_moves")), sized_by=counted)
-    chain = _with_shortcuts(chain)
-    values = _solved(chain, target, max(tolerance / (counted.figures["total"] or 1), _NOISE))
+    values = _values(chain, target, max(tolerance / (counted.figures["total"] or 1), _NOISE))
     chain.discard()
     exits = sum_where(F.col("next_step").isNull(), "n_moves")
     estimate = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
