@@ -19,11 +19,13 @@ from snapweave.sources.warehouse import TableSpec, Warehouse
 
 BITMAPS = Recipe(history_snapshot, history_step)
 
+_TABLE_PREFIX = "activity_history_"
+
 
 def history_table(width: int) -> TableSpec:
     """The table of bitmaps with this width. Each width has its own."""
     return TableSpec(
-        f"activity_history_{width}",
+        f"{_TABLE_PREFIX}{width}",
         "user_id string, browser_type string, as_of date, bitmap array<bigint>",
         partition_by=("as_of",),
         key=("user_id", "browser_type", "as_of"),
@@ -31,6 +33,12 @@ def history_table(width: int) -> TableSpec:
     )
 
 
+def history_tables(warehouse: Warehouse) -> list[TableSpec]:
+    """The tables of all widths that a warehouse holds."""
+    found = (re.fullmatch(rf"{_TABLE_PREFIX}(\d+)", name) for name in warehouse.folder.names())
+    return [history_table(int(match[1])) for match in found if match]
+
+
 def _flags(layout: WideBitmap, **ranges: tuple[str, ...]) -> list[Column]:
     tests, flags = {"any": layout.any_active, "all": layout.all_active}, []
     for kind, texts in ranges.items():

@@ -34,14 +34,17 @@ from snapweave.plans.web.inputs import (
     user_activity,
     with_text_user,
 )
+from snapweave.plans.web.long_history import history_tables
+from snapweave.plans.web.monthly import USER_MONTHLY_METRICS
 from snapweave.scratch import save
 from snapweave.sources.warehouse import TableSpec, Warehouse
+from snapweave.streaming.day_close import CLOSED_DATE_LISTS, CLOSED_LIFECYCLE
 
 _STAGED = 0
 
 
 class UserPurge:
-    """Purges of one table that is partitioned by day."""
+    """Purges of one table that is partitioned by a date."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.table, self._day = warehouse.table(spec), spec.partition_by[0]
@@ -87,6 +90,12 @@ def _users_of(hits: DataFrame, devices: DataFrame, device_type: str) -> DataFram
     return lookup_join(hits, of_type, ["device_id"], "left_semi").select(HIT.user).dropna()
 
 
+def _further_purges(tables: Warehouse) -> list[UserPurge]:
+    """Purges for those of the other tables with users' histories that the warehouse holds."""
+    specs = [*history_tables(tables), USER_MONTHLY_METRICS, CLOSED_DATE_LISTS, CLOSED_LIFECYCLE]
+    return [UserPurge(tables, spec) for spec in specs if tables.table(spec).folder.exists()]
+
+
 def _bring_to_same_days(spark: SparkSession, loaders: list[Loader], last_day: date) -> None:
     """Give each table the days of the others, and all history unless every one has been begun."""
     if not all(loader.table.is_begun() for loader in loaders):
@@ -109,6 +118,8 @@ def web_user_purge(
     These are the ``user_ids``, or without any, everyone who has used a device of ``device_type``.
     If either table has not been loaded yet, both are first completed through ``last_day``. A day
     that only one of them holds is added to the other, so no count is 0 for lack of a snapshot.
+
+    The users also leave any stored long bitmaps, monthly metrics and snapshots of closed days.
     """
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
     if user_ids:
@@ -124,13 +135,14 @@ def web_user_purge(
     by_user = lifecycle_loader(tables, user_activity(hits))
     lists = UserPurge(tables, USER_DEVICES_CUMULATED)
     lifecycle = UserPurge(tables, USERS_GROWTH_ACCOUNTING)
+    purges = [lists, lifecycle, *_further_purges(tables)]
     # A day that a stopped purge was replacing comes back from its staged rows, not from the hits.
-    run_together(spark, lists.finish, lifecycle.finish)
+    run_together(spark, *(one.finish for one in purges))
     _bring_to_same_days(spark, [by_browser, by_user], last_day)
 
     digests = users.rows.select(id_digest(), F.lit(request).alias("request"))
     tables.table(PURGED_USERS).publish(digests, request)
-    run_together(spark, *(partial(one.remove, users.rows, request) for one in (lists, lifecycle)))
+    run_together(spark, *(partial(one.remove, users.rows, request) for one in purges))
 
     parts = union_all(
         [
