@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 from urllib.parse import urlsplit
 
@@ -69,6 +70,25 @@ def test_blocks_spread_along_chains_unless_an_alias_is_allowed(strained_spark):
     assert {row["url"]: (row["verdict"], row["blocked_by"]) for row in judged} == expected
 
 
+def test_blocks_spread_over_a_random_graph_as_in_a_plain_search(spark):
+    pick = random.Random(0)
+    folders = pick.choices(["de", "fr", "xx"], [3, 1, 16], k=400)
+    urls = [f"http://site{number}.com/{folder}/" for number, folder in enumerate(folders)]
+    ruled = dict(zip(urls, map({"de": "block", "fr": "allow"}.get, folders)))
+    aliases = [tuple(pick.sample(urls, 2)) for _ in range(180)]
+    classes = {url: {url} for url in urls}
+    for url, target in aliases:
+        joined = classes[url] | classes[target]
+        classes.update(dict.fromkeys(joined, joined))
+    expected = {url: (ruled[url] or "allow", None) for url in urls}
+    for url in urls:
+        if not ruled[url] and {ruled[alias] for alias in classes[url]} == {None, "block"}:
+            expected[url] = "block", min(filter(ruled.get, classes[url]))
+    assert sum(by is not None for _, by in expected.values()) > 20
+    judged = _judged(spark, urls, aliases)
+    assert {row["url"]: (row["verdict"], row["blocked_by"]) for row in judged} == expected
+
+
 def test_aliases_are_read_from_pages(spark):
     url = "http://site.test/dir/page"
     pages = [
