@@ -68,7 +68,7 @@ _WAVE_GROWTH = 6
 _BLOCKS = 64
 _COPIES_PER_AVERAGE = 32
 
-# Looking words up goes through the whole list of them, so it pays to take more text at once.
+# Each lookup hashes the head's words anew, so it pays to take more text at once.
 _LOOKUP_BYTES = 6 * CHUNK_BYTES
 
 _MEAN_COLUMNS = "rows binary, changes binary"
@@ -79,6 +79,8 @@ _HEAD_FIELDS = f"n_tokens bigint, n_known bigint, base_score double, lift double
 def _as_listed(words: pa.Array) -> pa.Array:
     """A long word is listed as its digest after a space, which no word has."""
     long = pc.greater(pc.binary_length(words), LONGEST_LISTED_WORD)
+    if not long.true_count:
+        return words
     digests = [hashlib.sha256(word.encode()).hexdigest() for word in words.filter(long).to_pylist()]
     return pc.replace_with_mask(words, long, pa.array([f" {one}" for one in digests], words.type))
 
@@ -113,12 +115,7 @@ class ModelHead:
     def look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, their places among ``words`` or -1, and the network's ids of all tokens."""
         words = split_words(pc.ascii_lower(texts))
-        present = words.values.dictionary_encode()
-        # The texts' own words are hashed, so the table does not grow with the vocabulary.
-        found = pc.index_in(self.words, _as_listed(present.dictionary))
-        places = np.full(len(present.dictionary), -1, np.int32)
-        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        places = places[present.indices.to_numpy()]
+        places = pc.index_in(_as_listed(words.values), self.words).fill_null(-1).to_numpy()
         ids = np.where(places < 0, RARE, places + _FIRST_WORD)
         return words, places, np.insert(ids, np.cumsum(words.counts), END)
 

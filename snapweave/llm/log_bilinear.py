@@ -10,13 +10,14 @@ every factor (Mnih and Teh, 2012).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from copy import copy as shallow_copy
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from snapweave.llm.words import offsets_of, places_in
+from snapweave.llm.words import offsets_of
 
 # Ends every text, and stands for the positions before its start.
 END = 0
@@ -44,11 +45,10 @@ _CAUTION = 10.0
 # Equal n-grams are learned together, but no more than this, so that none dominates a step.
 _MOST_TOGETHER = 16
 
-_ROWS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 2048
 
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+# Between these, a sum of exponentials has all the digits of single precision.
+_SMALLEST_SUM, _LARGEST_SUM = 1e-30, 1e30
 
 
 class _Adagrad:
@@ -63,28 +63,45 @@ class _Adagrad:
         self._slots = np.empty(len(matrix), np.int32)
 
     def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Descend along ``gradients``, which add up where ``rows`` repeats."""
+        """Descend along ``gradients``, which add up where ``rows`` repeats and are used up."""
         listed, width = rows.ravel().astype(np.intp), self.matrix.shape[1]
+        gradients = gradients.reshape(-1, width)
         if self._frozen:
-            if not (free := listed >= self._frozen).any():
+            if not len(free := np.flatnonzero(listed >= self._frozen)):
                 return
-            listed, gradients = listed[free], gradients.reshape(-1, width)[free]
+            listed, gradients = listed[free], gradients.take(free, axis=0)
+        # One mention of each row stands for it, and only the others have to be added.
         numbers = np.arange(len(listed), dtype=np.int32)
         self._slots[listed] = numbers
-        rows = listed[self._slots[listed] == numbers]
-        self._slots[rows] = numbers[: len(rows)]
-        total = sum_rows(self._slots[listed], gradients.reshape(-1, width), len(rows))
+        standing = self._slots[listed]
+        kept, others = (standing == numbers).nonzero()[0], (standing != numbers).nonzero()[0]
+        _add_rows(gradients, standing[others], gradients.take(others, axis=0))
+        rows, total = listed[kept], gradients.take(kept, axis=0)
         self._seen[rows] = seen = self._seen[rows] + np.einsum("ij,ij->i", total, total) / width
-        total *= (_LEARNING_RATE / np.sqrt(seen))[:, None]
-        self.matrix[rows] = self.matrix.take(rows, axis=0) - total
+        moved = self.matrix.take(rows, axis=0)
+        moved -= np.einsum("ij,i->ij", total, _LEARNING_RATE / np.sqrt(seen))
+        _as_items(self.matrix).put(rows, _as_items(moved))
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, and is thus copied at once."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
+
+
+def _add_rows(total: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add single-precision rows at their places. As complex numbers, they take half the steps."""
+    if total.shape[1] % 2 == 0:
+        total, rows = total.view(np.complex64), rows.view(np.complex64)
+    cells, firsts = total.reshape(-1), places * np.intp(total.shape[1])
+    for offset, column in enumerate(rows.T):
+        np.add.at(cells[offset:], firsts, column)
 
 
 def sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """A matrix of ``size`` rows, to which each of ``rows`` was added at its place."""
-    width = rows.shape[1]
-    total = np.zeros(size * width, rows.dtype)
-    np.add.at(total, (places[:, None] * np.intp(width) + np.arange(width)).ravel(), rows.ravel())
-    return total.reshape(size, width)
+    total = np.zeros((size, rows.shape[1]), np.float32)
+    _add_rows(total, places, np.ascontiguousarray(rows, np.float32))
+    return total
 
 
 class _Level(NamedTuple):
@@ -105,6 +122,14 @@ class _Level(NamedTuple):
         classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         return cls(classes, bounds, shares.astype(np.float32), np.append(0, np.cumsum(shares)))
 
+    def runs(self, members: np.ndarray) -> Iterator[tuple[int, int, slice]]:
+        """The bounds of each class with a choice, and the run of sorted ``members`` in it."""
+        bounds = self.bounds[self.classes[members[0]] : self.classes[members[-1]] + 2]
+        cuts = members.searchsorted(bounds).tolist()
+        for (low, high), (begin, end) in zip(pairwise(bounds.tolist()), pairwise(cuts)):
+            if high - low > 1 and begin < end:
+                yield low, high, slice(begin, end)
+
     def noise(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Members of each of ``classes``, drawn by their shares."""
         first, stop = self.bounds[classes], self.bounds[classes + 1]
@@ -236,28 +261,28 @@ class LogBilinear:
     def log_lifts(self, ids: np.ndarray) -> np.ndarray:
         """ln(normalised probability / unigram probability) of each of a stream of whole texts.
 
-        Each distinct n-gram is normalised once, together with others whose tokens are of its class.
+        Tokens are normalised together with the others of their class.
         """
         return self._lifts(self._ngrams(ids))
 
-    def _lifts(self, all_ngrams: np.ndarray) -> np.ndarray:
-        ngrams, codes = _distinct(all_ngrams)
+    def _lifts(self, ngrams: np.ndarray) -> np.ndarray:
+        rows, order = self._rows.astype(np.float32), stable_order(ngrams[:, 0])
+        ngrams, positions = ngrams.take(order, axis=0), rows[self._positions]
         all_lifts = np.zeros(len(ngrams))
         for start in range(0, len(ngrams), _ROWS_AT_ONCE):
             batch = slice(start, start + _ROWS_AT_ONCE)
-            members, lifts = ngrams[batch, 0], all_lifts[batch]
-            predicted = self._predicted(ngrams[batch, 1:])
+            members, lifts = ngrams[batch, 0].astype(np.intp), all_lifts[batch]
+            vectors = rows.take(ngrams[batch, 1:], axis=0).reshape(len(members), -1)
+            predicted = positions.T @ vectors.T
+            predicted[-1] = 1
             for level, first in zip(self._levels, self._first_outputs, strict=True):
-                classes = level.classes[members]
-                cuts = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
-                for begin, end in pairwise(cuts.tolist()):
-                    low, high = level.bounds[classes[begin] : classes[begin] + 2].tolist()
-                    if high - low > 1:
-                        outputs = self._rows[first + low : first + high].astype(np.float32)
-                        logits, chosen = outputs @ predicted[begin:end].T, members[begin:end] - low
-                        lifts[begin:end] += _normalised(logits, level.shares[low:high], chosen)
-                members = classes
-        return all_lifts[codes]
+                for low, high, run in level.runs(members):
+                    rivals = rows[first + low : first + high], level.shares[low:high]
+                    lifts[run] += _normalised(*rivals, predicted[:, run], members[run] - low)
+                members = level.classes.take(members)
+        in_place = np.empty_like(all_lifts)
+        in_place[order] = all_lifts
+        return in_place
 
 
 class TailBlock:
@@ -311,9 +336,9 @@ class TailBlock:
         """What each occurrence adds to the network's own ``log_lifts`` of its text."""
         network = self._network._with_inputs(vectors[:, : self._width])
         own, owners = self._following(self._first_input + members, around)
-        gains = network._lifts(own)
-        gains -= network._lifts(np.where(own < self._first_input, own, self._shared))
-        lifts = np.bincount(owners, gains, len(members))
+        shared = np.where(own < self._first_input, own, self._shared)
+        with_own, with_shared = np.split(network._lifts(np.vstack([own, shared])), 2)
+        lifts = np.bincount(owners, with_own - with_shared, len(members))
 
         filling = 0, -len(vectors) % TAIL_CLASS
         shares = np.pad(self._level.shares, filling).reshape(-1, TAIL_CLASS)
@@ -329,27 +354,44 @@ class TailBlock:
         return lifts
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 31-bit numbers. Sorting them with their places is much faster."""
+    both = keys.astype(np.int64) << 32 | np.arange(len(keys))
+    both.sort()
+    return both & 0xFFFFFFFF
+
+
 def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in the order of their tokens, and which of them each n-gram is."""
-    keys, size = ngrams[:, 0].astype(np.int64), int(ngrams.max()) + 1
-    for column in ngrams.T[1:]:
-        if (int(keys.max()) + 1) * size >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * size + column
-    order = np.argsort(keys)
-    keys = keys[order]
-    new, codes = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int32)
-    codes[order] = np.cumsum(new, dtype=np.int32) - 1
-    return ngrams.take(order[new], axis=0), codes
+    """The distinct n-grams in the order of their tokens, and how often each occurs.
+
+    An n-gram is sorted as one number. Leading tokens that leave no room for the next are replaced
+    by their rank.
+    """
+    bits, keys, ranked = int(ngrams.max()).bit_length(), ngrams[:, 0].astype(np.int64), {}
+    for place in range(1, ngrams.shape[1]):
+        if int(keys.max()).bit_length() + bits > 63:
+            ranked[place], keys = np.unique(keys, return_inverse=True)
+        keys <<= bits
+        keys |= ngrams[:, place]
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, distinct = keys[firsts], np.empty((len(firsts), ngrams.shape[1]), np.int32)
+    for place in reversed(range(1, ngrams.shape[1])):
+        distinct[:, place] = keys & (1 << bits) - 1
+        keys >>= bits
+        if place in ranked:
+            keys = ranked[place][keys]
+    distinct[:, 0] = keys
+    return distinct, np.diff(firsts, append=len(ngrams))
 
 
 def _portions(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with equal ones taken together, and how many each stands for."""
-    distinct, codes = _distinct(ngrams)
-    counts = np.bincount(codes)
+    distinct, counts = _distinct(ngrams)
     portions = -(-counts // _MOST_TOGETHER)
-    left = np.repeat(counts, portions) - _MOST_TOGETHER * places_in(portions)
-    weights = np.minimum(left, _MOST_TOGETHER).astype(np.float32)
+    lasts = np.cumsum(portions) - 1
+    weights = np.full(lasts[-1] + 1, _MOST_TOGETHER, np.float32)
+    weights[lasts] = counts - _MOST_TOGETHER * (portions - 1)
     return np.repeat(distinct, portions, axis=0), weights
 
 
@@ -360,7 +402,8 @@ def _bundled(
     ngrams, weights = _portions(all_ngrams)
     classes = level.classes[ngrams[:, 0]]
     sizes = np.bincount(classes)
-    order = np.argsort(classes + random.random(len(classes)) / 2)
+    room = (2**31 - 1) // len(sizes)
+    order = stable_order(classes * room + (random.random(len(classes)) * room).astype(np.int32))
     # The last bundle of a class is filled up with one of its n-grams, at no weight.
     gaps = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE_SIZE)
     weights = np.insert(weights[order], gaps, 0).reshape(-1, _BUNDLE_SIZE)
@@ -376,8 +419,13 @@ def _predictions(vectors: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _taken_for_real(scores: np.ndarray) -> np.ndarray:
-    """The noise is the model's own base distribution, which therefore cancels out of the odds."""
-    return _sigmoid(scores - math.log(_NOISE_SAMPLES))
+    """Turn ``scores`` into chances. The noise is the base model, so it cancels out of the odds."""
+    scores -= math.log(_NOISE_SAMPLES)
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5
+    return scores
 
 
 def _contrast_tokens(
@@ -390,10 +438,10 @@ def _contrast_tokens(
     real = outputs.matrix.take(rows[:, :_BUNDLE_SIZE], axis=0)
     fake = outputs.matrix.take(rows[:, _BUNDLE_SIZE:], axis=0)
     real_score = np.einsum("bnd,bnd->bn", real, predicted)
-    missed = (weights * (_taken_for_real(real_score) - 1))[..., None]
-    fooled = weights[..., None] * _taken_for_real(predicted @ fake.mT)
-    outputs.step(rows, np.hstack([missed * predicted, fooled.mT @ predicted]))
-    return missed * real + fooled @ fake
+    missed = weights * (_taken_for_real(real_score) - 1)
+    fooled = weights[:, None] * _taken_for_real(fake @ predicted.mT)
+    outputs.step(rows, np.hstack([np.einsum("bnd,bn->bnd", predicted, missed), fooled @ predicted]))
+    return np.einsum("bnd,bn->bnd", real, missed) + fooled.mT @ fake
 
 
 def _contrast_classes(
@@ -408,8 +456,14 @@ def _contrast_classes(
     return errors.mT @ vectors
 
 
-def _normalised(logits: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _normalised(
+    outputs: np.ndarray, shares: np.ndarray, predicted: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
     """For each column, ln of what a softmax weighted by ``shares`` makes of a ``chosen`` share."""
-    logits -= logits.max(axis=0)
-    own = logits[chosen, np.arange(len(chosen))]
-    return own - np.log(shares @ np.exp(logits, out=logits) / shares.sum())
+    logits, shares = outputs @ predicted, shares / shares.sum()
+    own = logits.take(chosen * len(chosen) + np.arange(len(chosen)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = shares @ np.exp(logits, out=logits)
+    if _SMALLEST_SUM < sums.min() and sums.max() < _LARGEST_SUM:
+        return own - np.log(sums)
+    return own - np.logaddexp.reduce(outputs @ predicted + np.log(shares)[:, None])

@@ -5,16 +5,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from snapweave.llm.words import offsets_of, places_in, utf8_bytes
+from snapweave.llm.words import offsets_of, utf8_bytes
 
 
 def pack_ids(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Stretches of so many ids, at seven bits a byte. The eighth marks the last byte of an id."""
     sizes = 1 + sum((ids >= 1 << bits).view(np.int8) for bits in (7, 14, 21, 28))
     offsets = offsets_of(sizes)
-    digits = (np.repeat(ids, sizes) >> 7 * places_in(sizes)).astype(np.uint8) & 127
+    longest = int(sizes.max(initial=0))
+    digits = np.empty(offsets[-1] + longest, np.uint8)
+    # High digits go first, so the zeros past a short id are overwritten by the ids after it.
+    for place in reversed(range(longest)):
+        digits[place:][offsets[:-1]] = (ids >> 7 * place).astype(np.uint8) & 127
     digits[offsets[1:] - 1] |= 128
-    parts = np.split(digits, offsets[np.cumsum(counts)[:-1]])
+    parts = np.split(digits[: offsets[-1]], offsets[np.cumsum(counts)[:-1]])
     return pa.array([part.tobytes() for part in parts], pa.binary())
 
 

@@ -118,9 +118,29 @@ def test_wide_ids_stay_apart():
     np.testing.assert_array_equal(unpack_ids(packed), ids)
     np.testing.assert_array_equal(unpack_ids(packed[1:]), ids[4:])
     ngrams = np.random.default_rng(3).choice(ids, (5000, 4))
-    distinct, codes = log_bilinear._distinct(ngrams)
-    np.testing.assert_array_equal(distinct, np.unique(ngrams, axis=0))
-    np.testing.assert_array_equal(distinct[codes], ngrams)
+    expected = np.unique(ngrams, axis=0, return_counts=True)
+    np.testing.assert_equal(log_bilinear._distinct(ngrams), expected)
+
+
+@pytest.mark.parametrize("bias", [0, 300, -300])
+def test_normalising_survives_extreme_logits(bias):
+    logits, shares = np.float32([0, 1, -2]), np.float32([5, 3, 2])
+    outputs = np.column_stack([logits, np.float32([bias] * 3)])
+    lifts = log_bilinear._normalised(outputs, shares, np.ones((2, 3), np.float32), np.arange(3))
+    expected = logits - math.log(np.average(np.exp(logits), weights=shares))
+    assert lifts == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("width", [5, 16])
+def test_a_step_adds_up_the_gradients_of_a_row(width):
+    pick = np.random.default_rng(4)
+    rows, gradients = pick.integers(8, size=200), pick.normal(size=(200, width))
+    learner = log_bilinear._Adagrad(np.zeros((9, width), np.float32), frozen=2)
+    learner.step(rows, gradients.astype(np.float32))
+    for row, moved in enumerate(learner.matrix):
+        total = gradients[rows == row].sum(axis=0) * (row >= 2)
+        rate = log_bilinear._LEARNING_RATE / math.sqrt(log_bilinear._CAUTION + np.mean(total**2))
+        assert moved == pytest.approx(-rate * total, abs=1e-6)
 
 
 def test_odd_rows_with_most_words_in_the_joined_tail(either_spark):
