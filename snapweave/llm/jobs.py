@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapweave.llm.documents import ascii_lower, held_out, whole_text, word_count
 from snapweave.llm.exact_dedup import exact_duplicate_groups
-from snapweave.llm.language_model import fit_language_model, score_texts
+from snapweave.llm.language_model import fit_and_score
 from snapweave.llm.lexical_index import build_index
 from snapweave.llm.lexical_search import search
 from snapweave.llm.line_dedup import dedup_lines
@@ -173,8 +173,8 @@ def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document with a language model learned from those that are not held out."""
     documents = read_table(spark, source_dir, "documents")
-    model = fit_language_model(documents.where(~held_out(LANGUAGE_MODEL_FOLDS)))
-    return score_texts(documents, model).select(
+    model, scored = fit_and_score(documents, held_out(LANGUAGE_MODEL_FOLDS))
+    return scored.select(
         "doc_id",
         held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
         "n_tokens",

@@ -10,6 +10,8 @@ share with the unseen words. Scores are thus normalised over the whole vocabular
 Every training token is learned from. The corpus is dealt into shards, each trains a copy of the
 rows of the head that it needs, and each row is averaged over its copies. That is done in waves of
 growing size. The tail is then fitted to the finished head.
+
+Both learning and scoring work on *encoded* texts: the head's ids, and packets for the tail.
 """
 
 from __future__ import annotations
@@ -48,8 +50,10 @@ from snapweave.llm.words import (
     release_memory,
     split_words,
     struct_array,
+    text_slices,
     utf8_bytes,
 )
+from snapweave.operators.combine import union_all
 from snapweave.scratch import Saved, discard, save
 
 # With the default dimensions, a head of this many words takes at most 38 MB.
@@ -71,9 +75,15 @@ _COPIES_PER_AVERAGE = 32
 # Each lookup hashes the head's words anew, so it pays to take more text at once.
 _LOOKUP_BYTES = 6 * CHUNK_BYTES
 
+# The packed ids of about that much text.
+_SCORING_BYTES = 3 * CHUNK_BYTES
+
+# Training texts have serial numbers from 0, and others from here.
+_FIRST_OTHER_SERIAL = -(2**62)
+
 _MEAN_COLUMNS = "rows binary, changes binary"
 _COPY_COLUMNS = f"block bigint, shard bigint, tokens bigint, {_MEAN_COLUMNS}"
-_HEAD_FIELDS = f"n_tokens bigint, n_known bigint, base_score double, lift double, packets {PACKETS}"
+_HEAD_FIELDS = "n_tokens bigint, n_known bigint, base_score double, lift double"
 
 
 def _as_listed(words: pa.Array) -> pa.Array:
@@ -182,26 +192,38 @@ def _train_wave(head: ModelHead, encoded: DataFrame, shards: range) -> None:
     means.discard()
 
 
+def _encoded(texts: DataFrame, sent: Broadcast, blocks: int, first_serial: int = 0) -> DataFrame:
+    """Turn ``doc_id`` and ``text`` into a ``key``, the ``ids`` of a head, and ``packets``.
+
+    The tail has many occurrences, so they carry a short ``serial`` number and not the whole key.
+    """
+
+    def encode(chunk: pa.Array, serials: pa.Array) -> pa.Array:
+        head = ModelHead(**sent.value)
+        words, places, ids = head.look_up(chunk)
+        packets = packets_of(words, places < 0, ids, head.context, blocks, serials.to_numpy())
+        return struct_array(ids=pack_ids(ids, words.counts + 1), packets=packets)
+
+    fields = f"ids binary, packets {PACKETS}"
+    coded = map_texts(encode, fields, F.col("serial"), chunk_bytes=_LOOKUP_BYTES)
+    serial = F.monotonically_increasing_id() + first_serial
+    numbered = texts.withColumns({"key": document_key(), "serial": serial})
+    kept = numbered.drop("doc_id", "text").columns
+    return numbered.withColumn("coded", coded).select(*kept, "coded.*")
+
+
 def _trained(
     head: ModelHead, documents: DataFrame, shard_tokens: int, blocks: int
 ) -> tuple[ModelHead, Saved]:
-    """The head with its weights, and a table with the ``packets`` for so many blocks of a tail."""
+    """The head with its weights, and the documents encoded for so many blocks of a tail."""
     sent = head.broadcast(documents.sparkSession)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        known = ModelHead(**sent.value)
-        words, places, ids = known.look_up(texts)
-        packets = packets_of(words, places < 0, ids, known.context, blocks)
-        return struct_array(ids=pack_ids(ids, words.counts + 1), packets=packets)
-
     shards = max(1, math.ceil(head.tokens / shard_tokens))
     waves = [range(1)]
     while (done := waves[-1].stop) < shards:
         waves.append(range(done, min(done * (1 + _WAVE_GROWTH), shards)))
     number = sum((F.col("group") >= later.start).cast("int") for later in waves) - 1
-    coded = map_texts(encode, f"ids binary, packets {PACKETS}", chunk_bytes=_LOOKUP_BYTES)
-    dealt = dealt_texts(documents, shards).withColumn("coded", coded)
-    encoded = save(dealt.select("group", "draw", "coded.*", number.alias("wave")), ["wave"])
+    dealt = dealt_texts(documents, shards)
+    encoded = save(_encoded(dealt, sent, blocks).withColumn("wave", number), ["wave"])
     sent.destroy()
     head = replace(head, weights=head.network().weights)
     release_memory()
@@ -225,7 +247,7 @@ def _listed_form() -> Column:
     return F.when(long, F.concat(F.lit(" "), F.sha2("word", 256))).otherwise(F.col("word"))
 
 
-def fit_language_model(
+def _fitted(
     documents: DataFrame,
     *,
     context: int = 2,
@@ -233,14 +255,8 @@ def fit_language_model(
     min_count: int = 2,
     network_words: int = NETWORK_WORDS,
     shard_tokens: int = 1 << 21,
-) -> LanguageModel:
-    """Learn from every token of ``documents``; an empty text has its end, and repeats all count.
-
-    The network predicts from ``context`` tokens with vectors of ``dimensions`` numbers, which every
-    word gets that occurs ``min_count`` times. The ``network_words`` commonest of those, with ties
-    in code-point order, are sent to every task, and all others are joined. A task trains on about
-    ``shard_tokens`` tokens. Without documents, every token has probability 1.
-    """
+) -> tuple[LanguageModel, Saved]:
+    """The model, and the encoded documents that it has learned from."""
     if dimensions < 1 or not 1 <= context <= MAX_CONTEXT:
         raise ValueError(f"need positive dimensions and a context from 1 to {MAX_CONTEXT}")
     if network_words < 0:
@@ -268,48 +284,45 @@ def fit_language_model(
     counted = Tail(others, blocks, block_tokens)
     tail = fit_tail(counted, encoded.rows, partial(_network, sent), min_count)
     sent.destroy()
-    discard(counts, encoded)
-    return LanguageModel(head, tail)
-
-
-def _head_scores(texts: pa.Array, serials: pa.Array, head: ModelHead, blocks: int) -> pa.Array:
-    """Scores in which the words of the tail are taken to be unseen, and their ``packets``."""
-    words, places, ids = head.look_up(texts)
-    counts = np.append(head.counts, 0)
-    of_words = np.log10(head.base_probability(counts))[places]
-    of_end = math.log10(head.base_probability(head.texts))
-    lifts = np.add.reduceat(head.network().log_lifts(ids), offsets_of(words.counts + 1)[:-1])
-    n_unlisted = np.bincount(words.owners[places < 0], minlength=len(texts))
-    return struct_array(
-        n_tokens=words.counts + 1,
-        n_known=words.counts - n_unlisted + (head.texts > 0),
-        base_score=np.bincount(words.owners, of_words, len(texts)) + of_end,
-        lift=lifts / math.log(10),
-        packets=packets_of(words, places < 0, ids, head.context, blocks, serials),
-    )
-
+    counts.discard()
+    return LanguageModel(head, tail), encoded
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and ``score``.
 
-    The scores are the log10 probabilities of the whole text under the base model and the full one.
-    A null or empty text is scored as its end, and a long one by all of its tokens. Every row is
-    returned, repeats included, with its other columns.
+def _head_scores(packed: pa.Array, head: ModelHead) -> pa.Array:
+    """Scores of texts' ids, with the words of the tail as unseen and no lift just after them."""
+    ids = unpack_ids(packed)
+    bounds = np.append(0, np.flatnonzero(ids == END) + 1)
+    counts = np.insert(np.append(head.texts, head.counts), RARE, 0)
+    per_text = partial(np.add.reduceat, indices=bounds[:-1])
+    return struct_array(
+        n_tokens=np.diff(bounds),
+        n_known=per_text((counts > 0).take(ids), dtype=np.int64),
+        base_score=per_text(np.log10(head.base_probability(counts)).take(ids)),
+        lift=per_text(head.network().log_lifts(ids, RARE)) / math.log(10),
+    )
 
-    Common words are scored where the text lies; only the tail is shuffled, to meet its table.
-    """
-    sent, blocks = model.head.broadcast(documents.sparkSession), model.tail.blocks
 
-    def head_scores(texts: pa.Array, serials: pa.Array) -> pa.Array:
-        return _head_scores(texts, serials, ModelHead(**sent.value), blocks)
+def _scored(
+    documents: DataFrame, model: LanguageModel, not_encoded: DataFrame, *known: Saved
+) -> DataFrame:
+    """Score ``documents``, each of which is either ``not_encoded`` or in a ``known`` table."""
+    sent = model.head.broadcast(documents.sparkSession)
 
-    # The tail has many occurrences, so they carry a short serial number and not the whole key.
-    serial = F.monotonically_increasing_id().alias("serial")
-    scores = map_texts(head_scores, _HEAD_FIELDS, F.col("serial"), chunk_bytes=_LOOKUP_BYTES)
-    keyed = documents.select(document_key().alias("key"), serial, "text")
-    scored = save(keyed.withColumn("scores", scores).select("key", "serial", "scores.*"))
-    corrections = save(tail_scores(model.tail, scored.rows, partial(_network, sent)))
+    @F.arrow_udf(_HEAD_FIELDS)
+    def head_scores(packed: pa.Array) -> pa.Array:
+        head = ModelHead(**sent.value)
+        scores = [_head_scores(packed[part], head) for part in text_slices(packed, _SCORING_BYTES)]
+        release_memory()
+        return pa.concat_arrays(scores)
+
+    texts = not_encoded.select("doc_id", "text")
+    others = save(_encoded(texts, sent, model.tail.blocks, _FIRST_OTHER_SERIAL))
+    encoded = union_all(table.rows.select(*others.rows.columns) for table in (*known, others))
+    with_scores = encoded.withColumn("scores", head_scores("ids"))
+    scored = save(with_scores.select("key", "serial", "scores.*"))
+    corrections = save(tail_scores(model.tail, encoded, partial(_network, sent)))
     sent.destroy()
+    discard(others, *known)
 
     base_score = F.col("base_score") + F.zeroifnull("gain")
     totals = scored.rows.join(corrections.rows, "serial", "left").select(
@@ -320,3 +333,40 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         (base_score + F.col("lift") + F.zeroifnull("tail_lift")).alias("score"),
     )
     return annotate(documents, document_key(), totals.dropDuplicates(["key"]), sized_by=scored)
+
+
+def fit_language_model(documents: DataFrame, **options: int) -> LanguageModel:
+    """Learn from every token of ``documents``; an empty text has its end, and repeats all count.
+
+    The network predicts from ``context`` (2) tokens with vectors of ``dimensions`` (15) numbers,
+    which every word gets that occurs ``min_count`` (2) times. The ``network_words`` commonest of
+    those, with ties in code-point order, are sent to every task, and all others are joined. A task
+    trains on about ``shard_tokens`` tokens. Without documents, every token has probability 1.
+    """
+    model, encoded = _fitted(documents, **options)
+    encoded.discard()
+    return model
+
+
+def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and ``score``.
+
+    The scores are the log10 probabilities of the whole text under the base model and the full one.
+    A null or empty text is scored as its end, and a long one by all of its tokens. Every row is
+    returned, repeats included, with its other columns.
+
+    Common words are scored where the text lies; only the tail is shuffled, to meet its table.
+    """
+    return _scored(documents, model, documents)
+
+
+def fit_and_score(
+    documents: DataFrame, held_out: Column, **options: int
+) -> tuple[LanguageModel, DataFrame]:
+    """``fit_language_model`` where ``held_out`` is false or null, and ``score_texts`` of all rows.
+
+    The training texts are scored from their encoding, so each text is looked up only once.
+    """
+    held_out = held_out.eqNullSafe(True)
+    model, encoded = _fitted(documents.where(~held_out), **options)
+    return model, _scored(documents, model, documents.where(held_out), encoded)

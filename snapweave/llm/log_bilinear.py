@@ -192,6 +192,12 @@ class LogBilinear:
         wider._rows = np.vstack([self._rows, inputs])
         return wider
 
+    def _with_outputs(self, outputs: np.ndarray, level: _Level) -> LogBilinear:
+        """A network with the same predictions, which chooses among other members."""
+        other = self._with_inputs(outputs)
+        other._levels, other._first_outputs = [level], [len(self._rows)]
+        return other
+
     def _ngrams(self, ids: np.ndarray) -> np.ndarray:
         """Each token of a stream of whole texts, and then those before it, nearest first."""
         columns = np.full((len(ids), self.context + 1), END, np.int32)
@@ -258,14 +264,18 @@ class LogBilinear:
         copy.matrix -= self._rows.take(rows, axis=0)
         return rows, copy.matrix
 
-    def log_lifts(self, ids: np.ndarray) -> np.ndarray:
+    def log_lifts(self, ids: np.ndarray, shared: int = -1) -> np.ndarray:
         """ln(normalised probability / unigram probability) of each of a stream of whole texts.
 
-        Tokens are normalised together with the others of their class.
+        Tokens with the ``shared`` id in their context get 0; a ``TailBlock`` scores those.
         """
-        return self._lifts(self._ngrams(ids))
+        ngrams, lifts = self._ngrams(ids), np.zeros(len(ids))
+        own = np.flatnonzero(np.all([before != shared for before in ngrams.T[1:]], axis=0))
+        lifts[own] = self._lifts(ngrams.take(own, axis=0))
+        return lifts
 
     def _lifts(self, ngrams: np.ndarray) -> np.ndarray:
+        """Each token is normalised together with the others of its class."""
         rows, order = self._rows.astype(np.float32), stable_order(ngrams[:, 0])
         ngrams, positions = ngrams.take(order, axis=0), rows[self._positions]
         all_lifts = np.zeros(len(ngrams))
@@ -333,24 +343,18 @@ class TailBlock:
         return np.hstack([inputs, outputs.matrix]).astype(STORED)
 
     def log_lifts(self, vectors: np.ndarray, members: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """What each occurrence adds to the network's own ``log_lifts`` of its text."""
-        network = self._network._with_inputs(vectors[:, : self._width])
-        own, owners = self._following(self._first_input + members, around)
-        shared = np.where(own < self._first_input, own, self._shared)
-        with_own, with_shared = np.split(network._lifts(np.vstack([own, shared])), 2)
-        lifts = np.bincount(owners, with_own - with_shared, len(members))
-
-        filling = 0, -len(vectors) % TAIL_CLASS
-        shares = np.pad(self._level.shares, filling).reshape(-1, TAIL_CLASS)
-        outputs = np.pad(vectors[:, self._width :].astype(np.float32), [filling, (0, 0)], "edge")
-        outputs = outputs.reshape(-1, TAIL_CLASS, self._width)
-        for start in range(0, len(members), _ROWS_AT_ONCE):
-            batch = slice(start, start + _ROWS_AT_ONCE)
-            classes, chosen = np.divmod(members[batch], TAIL_CLASS)
-            predicted = network._predicted(around[batch, network.context :])
-            logits = (outputs.take(classes, axis=0) @ predicted[..., None])[..., 0]
-            logits -= logits[np.arange(len(chosen)), chosen][:, None]
-            lifts[batch] -= np.log(np.average(np.exp(logits), axis=1, weights=shares[classes]))
+        """What each occurrence adds to the network's own ``log_lifts`` of its text.
+
+        That is the choice of its word, and the tokens that it helps to predict. A word without
+        vectors is member -1, and acts as the shared id.
+        """
+        inputs, outputs = np.hsplit(vectors.reshape(-1, 2 * self._width), 2)
+        network, known = self._network, members >= 0
+        ids = np.where(known, self._first_input + members, self._shared)
+        following, owners = self._following(ids, around)
+        lifts = np.bincount(owners, network._with_inputs(inputs)._lifts(following), len(members))
+        chosen = np.insert(around[known, network.context :], 0, members[known], axis=1)
+        lifts[known] += network._with_outputs(outputs, self._level)._lifts(chosen)
         return lifts
 
 

@@ -2,7 +2,8 @@
 
 Words are hashed into *blocks* of bounded size. Their vectors never travel to the texts. Instead,
 each occurrence goes to its word's block with the ids around it, which is all that learning from it
-or scoring it takes. What a chunk of texts sends to one block is one row, a *packet*.
+or scoring it takes. What a chunk of texts sends to one block is one row, a *packet*. In scoring,
+each packet gets one *reply*, and the replies to a chunk are added up in one place.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapweave.llm.documents import by_group
-from snapweave.llm.log_bilinear import END, STORED, LogBilinear, TailBlock, sum_rows
+from snapweave.llm.log_bilinear import END, STORED, LogBilinear, TailBlock, stable_order, sum_rows
 from snapweave.llm.packed_ids import pack_ids, unpack_ids
 from snapweave.llm.words import Words, offsets_of, release_memory, struct_array, utf8_bytes
 from snapweave.operators.combine import union_all
@@ -32,11 +33,17 @@ RARE = 1
 # What the base model adds to every count.
 SMOOTHING = 0.1
 
-PACKETS = "array<struct<block: int, n: int, words: string, around: binary, serials: array<bigint>>>"
+PACKETS = """array<struct<
+    block: int, chunk: bigint, n: int, words: string, around: binary, owners: binary
+>>"""
 
 _LEARNED = "block int, word string, count bigint, uses bigint, vectors binary"
+_REPLIES = "chunk bigint, block int, sums binary"
 _SCORED = "serial bigint, found bigint, gain double, tail_lift double"
 
+# What a reply holds for each text of its packet. The owner counts from the chunk's first serial.
+_SUMS = np.dtype([("owner", "<i4"), ("found", "<i4"), ("gain", "<f8"), ("tail_lift", "<f8")])
+
 
 class Tail(NamedTuple):
     """The ``count`` of each ``word`` and, once fitted, its ``vectors``: null if it is too rare.
@@ -50,35 +57,31 @@ class Tail(NamedTuple):
 
 
 def packets_of(
-    words: Words,
-    rare: np.ndarray,
-    ids: np.ndarray,
-    context: int,
-    blocks: int,
-    serials: pa.Array | None = None,
+    words: Words, rare: np.ndarray, ids: np.ndarray, context: int, blocks: int, serials: np.ndarray
 ) -> pa.ListArray:
-    """Packets for the ``rare`` ones of the words of some texts, all listed with the first text."""
+    """Packets for the ``rare`` ones of the words of some texts, all listed with the first text.
+
+    The texts have ascending ``serials``, of which the first names their ``chunk``. The ``owners``
+    of a packet's words are the steps from each one's serial to the next.
+    """
     chosen = words.values.filter(rare).cast(pa.string())
     hashes = np.fromiter(map(zlib.crc32, chosen.cast(pa.binary()).to_numpy(False)), np.uint32)
-    order = np.argsort(hashes % blocks, kind="stable")
+    order = stable_order(hashes % blocks)
     block, sizes = np.unique(hashes % blocks, return_counts=True)
-
-    def lists(items: pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays(offsets_of(sizes), items.take(order))
-
+    bounds = offsets_of(sizes)
     places = np.flatnonzero(ids == RARE)[order, None]
     around = np.pad(ids, context)[places + np.delete(np.arange(2 * context, -1, -1), context)]
     around[:, context:] *= np.minimum.accumulate(around[:, context:] != END, axis=1)
-    if serials is None:
-        owners = pa.nulls(len(block), pa.list_(pa.int64()))
-    else:
-        owners = lists(serials.take(words.owners[rare]))
+    owners = (serials - serials[0])[words.owners[rare][order]]
+    steps = np.diff(owners, prepend=0)
+    steps[bounds[:-1]] = owners[bounds[:-1]]
     packets = struct_array(
         block=block.astype(np.int32),
+        chunk=np.full(len(block), serials[0]),
         n=sizes.astype(np.int32),
-        words=pc.binary_join(lists(chosen), " "),
+        words=pc.binary_join(pa.ListArray.from_arrays(bounds, chosen.take(order)), " "),
         around=pack_ids(around.ravel(), 2 * context * sizes)[: len(block)],
-        serials=owners,
+        owners=pack_ids(steps, sizes)[: len(block)],
     )
     return pa.ListArray.from_arrays([0] + [len(block)] * len(words.counts), packets)
 
@@ -88,7 +91,7 @@ def _meetings(tail: Tail, texts: DataFrame) -> tuple[GroupedData, bool]:
     packets = texts.select(F.inline("packets"))
     heavy = heavy_groups(packets, ["block"], 2 * tail.block_tokens, F.sum("n"))
     words = tail.words.withColumn("block", (F.crc32("word") % tail.blocks).cast("int"))
-    own = own_part(["words", "around", F.spark_partition_id()])
+    own = own_part(["chunk"])
     both = union_all(
         [
             with_parts(words, ["block"], heavy).withColumn("part", every_part()),
@@ -110,19 +113,19 @@ class _Meeting(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Meeting | None:
-        """None unless there are both words and occurrences."""
+        """None if there are no occurrences."""
         words, packets = (rows.filter(rows[name].is_valid()) for name in ("word", "words"))
-        if not len(words) or not len(packets):
+        if not len(packets):
             return None
         words = words.sort_by([("count", "descending"), ("word", "ascending")])
         used = pc.list_flatten(pc.split_pattern(packets["words"], " "))
-        members = pc.index_in(used, words["word"]).fill_null(-1).to_numpy()
+        members = pc.index_in(used, words["word"].combine_chunks()).fill_null(-1).to_numpy()
         around = unpack_ids(packets["around"].combine_chunks()).reshape(len(members), -1)
         return cls(words, packets, members, around)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return utf8_bytes(vectors.combine_chunks())[0].view(STORED).reshape(len(vectors), -1)
+def _numbers(vectors: pa.ChunkedArray) -> np.ndarray:
+    return utf8_bytes(vectors.combine_chunks())[0].view(STORED)
 
 
 def _with_vectors(words: pa.Table, matrix: np.ndarray) -> pa.Table:
@@ -136,7 +139,8 @@ def _averaged(copies: pa.Table) -> pa.Table:
     places = copies["word"].combine_chunks().dictionary_encode().indices.to_numpy()
     firsts, uses = np.unique(places, return_index=True)[1], copies["uses"].to_numpy()
     shares = (uses / np.bincount(places, uses)[places]).astype(np.float32)
-    mean = sum_rows(places, _matrix(copies["vectors"]) * shares[:, None], len(firsts))
+    vectors = _numbers(copies["vectors"]).reshape(len(copies), -1)
+    mean = sum_rows(places, vectors * shares[:, None], len(firsts))
     return _with_vectors(copies.drop_columns("vectors").take(firsts), mean)
 
 
@@ -169,28 +173,50 @@ def fit_tail(
     return tail._replace(words=save(words).rows)
 
 
+def _replies(packets: pa.Table, block: int, **figures: np.ndarray) -> pa.Table:
+    """For each packet, the ``figures`` of its occurrences summed by text."""
+    steps = unpack_ids(packets["owners"].combine_chunks())
+    sizes = pc.count_substring(packets["words"], " ").to_numpy() + 1
+    bounds, walked = offsets_of(sizes), offsets_of(steps)
+    firsts = np.union1d(np.flatnonzero(steps), bounds[:-1])
+    sums = np.empty(len(firsts), _SUMS)
+    sums["owner"] = (walked[1:] - np.repeat(walked[bounds[:-1]], sizes))[firsts]
+    for name, figure in figures.items():
+        sums[name] = np.add.reduceat(figure, firsts, dtype=_SUMS[name])
+    parts = [part.tobytes() for part in np.split(sums, np.searchsorted(firsts, bounds[1:-1]))]
+    blocks = np.full(len(parts), block, np.int32)
+    return pa.table({"chunk": packets["chunk"], "block": blocks, "sums": parts})
+
+
+def _totals(replies: pa.Table) -> pa.Table:
+    """Add up the replies to one chunk, which have at most one entry for each of its words."""
+    sums = utf8_bytes(replies.sort_by("block")["sums"].combine_chunks())[0].view(_SUMS)
+    owners = np.flatnonzero(np.bincount(sums["owner"]))
+    totals = {name: np.bincount(sums["owner"], sums[name])[owners] for name in _SUMS.names[1:]}
+    totals["found"] = totals["found"].astype(np.int64)
+    return pa.table({"serial": owners + replies["chunk"][0].as_py(), **totals})
+
+
 def tail_scores(tail: Tail, texts: DataFrame, network: Callable[[], LogBilinear]) -> DataFrame:
     """What the tail adds to each ``serial`` of the ``packets``, over taking its words as unseen.
 
-    So many were ``found``. In log10, their counts add a ``gain`` and their vectors a ``tail_lift``.
+    So many were ``found``. In log10, their counts add a ``gain``. The ``tail_lift`` is that of
+    these words and of the tokens that have one in their context.
     """
-    figures = "found", "gain", "tail_lift"
+    blocks = tail.blocks
 
     def score(rows: pa.Table) -> pa.Table:
         if (meeting := _Meeting.of(rows)) is None:
             return pa.table({})
         words, packets, members, around = meeting
         counts, vectors = words["count"].to_numpy(), words["vectors"].drop_null()
-        lifts = np.zeros(len(members))
-        if (known := (0 <= members) & (members < len(vectors))).any():
-            block = TailBlock(network(), RARE, counts[: len(vectors)] + SMOOTHING)
-            lifts[known] = block.log_lifts(_matrix(vectors), members[known], around[known])
+        block = TailBlock(network(), RARE, counts[: len(vectors)] + SMOOTHING)
+        with_vectors = np.where(members < len(vectors), members, -1)
+        lifts = block.log_lifts(_numbers(vectors), with_vectors, around) / math.log(10)
         gains = np.log10(np.append(counts, 0) / SMOOTHING + 1)[members]
-        owners = pc.list_flatten(packets["serials"]).combine_chunks().dictionary_encode()
-        each = members >= 0, gains, lifts / math.log(10)
-        found, *sums = (np.bincount(owners.indices.to_numpy(), figure) for figure in each)
         release_memory()
-        return pa.table([owners.dictionary, found.astype(np.int64), *sums], ["serial", *figures])
+        number = rows["group"][0].as_py() % blocks
+        return _replies(packets, number, found=members >= 0, gain=gains, tail_lift=lifts)
 
-    per_block = _meetings(tail, texts)[0].applyInArrow(score, _SCORED)
-    return per_block.groupBy("serial").agg(*(F.sum(name).alias(name) for name in figures))
+    replies = _meetings(tail, texts)[0].applyInArrow(score, _REPLIES)
+    return replies.groupBy("chunk").applyInArrow(_totals, _SCORED)

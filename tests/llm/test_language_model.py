@@ -10,9 +10,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snapweave.llm import jobs, language_model, log_bilinear
-from snapweave.llm.language_model import fit_language_model, score_texts
+from snapweave.llm.language_model import fit_and_score, fit_language_model, score_texts
 from snapweave.llm.log_bilinear import END, STORED, TAIL_CLASS, LogBilinear
 from snapweave.llm.packed_ids import pack_ids, unpack_ids
 from snapweave.llm.tail_words import RARE
@@ -252,6 +253,20 @@ def test_scores_equal_a_plain_loop(spark, small_head):
     assert scores == pytest.approx([plain.score(text) for text in texts], rel=1e-5)
 
 
+def test_training_and_held_out_texts_are_scored_alike_in_one_go(spark):
+    texts = [*(corpus.prose(seed, 30) for seed in range(30)), None, "", "only held out"]
+    documents = corpus.of_texts(spark, texts).repartition(3)
+    held_out = F.col("text").startswith("only") | (F.col("doc_id") % 7 == 6)
+    model, scored = fit_and_score(documents, held_out, network_words=6, shard_tokens=400)
+    plain, training = PlainModel(model), documents.where(~held_out.eqNullSafe(True)).collect()
+    assert plain.counts == Counter(token for row in training for token in tokens(row.text))
+    assert (scored.count(), model.tail.blocks > 1) == (len(texts), True)
+    for row in scored.collect():
+        base = row.n_tokens, row.n_known, row.base_score
+        assert base == expected_base(row.text, plain.counts, plain.counts.total())
+        assert row.score == pytest.approx(plain.score(row.text), rel=1e-5)
+
+
 def test_without_training_texts(spark):
     nothing = corpus.documents(spark, [])
     model = fit_language_model(nothing)
