@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapweave.functions.times import MICROS_PER_SECOND, micros_of_day
-from snapweave.operators.activity import daily_activity
+from snapweave.operators.activity import ACTIVITY_DATE
 from snapweave.operators.graph import (
     Endpoint,
     edges_from_facts,
@@ -18,7 +18,8 @@ from snapweave.operators.graph import (
 )
 from snapweave.operators.skew import lookup_join
 from snapweave.parallel import run_together
-from snapweave.plans.web.inputs import HIT, dated, read_devices, read_hits, user_activity
+from snapweave.plans.web.inputs import HIT, dated, read_devices, read_hits
+from snapweave.scratch import Saved, save
 from snapweave.sources.warehouse import Warehouse, graph_tables
 
 USER = Endpoint("user", "user_id")
@@ -30,22 +31,37 @@ EDGE_TYPES = USES, VISITS = ("uses", "visits")
 WEB_VERTICES, WEB_EDGES = graph_tables("web_", VERTEX_TYPES, EDGE_TYPES)
 
 
-def _vertices(hits: DataFrame, devices: DataFrame) -> list[DataFrame]:
-    totals = {"n_hits": F.sum("n_events"), "active_days": F.count("*")}
-    profile = F.concat("os_type", F.lit(" "), "browser_type")
-    pages = dated(hits).where(F.col("url").isNotNull())
+def _daily_links(hits: DataFrame) -> Saved:
+    """The only scan of the hits: each user's day by device and by page, as two ``edge_type``s.
+
+    ``micros`` is the time from the first of the ``n_events`` to the last.
+    """
+    user_day, moment = [HIT.user, ACTIVITY_DATE], micros_of_day(HIT.time)
+    grains = [[*user_day, DEVICE.id], [*user_day, PAGE.id]]
+    links = dated(hits).groupingSets(grains, *user_day, DEVICE.id, PAGE.id)
+    figures = (
+        F.when(F.grouping(PAGE.id) == 0, VISITS).otherwise(USES).alias("edge_type"),
+        F.count("*").alias("n_events"),
+        (F.max(moment) - F.min(moment)).alias("micros"),
+    )
+    return save(links.agg(*figures), ["edge_type"])
+
+
+def _vertices(uses: DataFrame, visits: DataFrame, devices: DataFrame) -> list[DataFrame]:
+    n_hits, profile = F.sum("n_events"), F.concat("os_type", F.lit(" "), "browser_type")
+    days = uses.groupBy(HIT.user, ACTIVITY_DATE).agg(n_hits.alias("n_events"))
+    totals = {"n_hits": n_hits, "active_days": F.count("*")}
     return [
-        vertices_from_facts(user_activity(hits), USER, label=F.max(HIT.user), **totals),
+        vertices_from_facts(days, USER, label=F.max(HIT.user), **totals),
         vertices_from_dimension(devices, DEVICE, label=profile),
-        vertices_from_facts(pages, PAGE, label=F.col("url").cast("string"), n_hits=F.count("*")),
+        vertices_from_facts(visits, PAGE, label=F.col("url").cast("string"), n_hits=n_hits),
     ]
 
 
-def _edges(hits: DataFrame, edge_type: str, target: Endpoint) -> DataFrame:
+def _edges(daily_links: DataFrame, edge_type: str, target: Endpoint) -> DataFrame:
     """From users to ``target``, with the exact seconds from each day's first hit to its last."""
-    span = F.max(micros_of_day(HIT.time)) - F.min(micros_of_day(HIT.time))
     return edges_from_facts(
-        daily_activity(hits, HIT.user, HIT.time, by=[target.id], micros=span),
+        daily_links,
         USER,
         edge_type,
         target,
@@ -65,14 +81,17 @@ def web_graph_profile(
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
     tables = Warehouse(spark, warehouse)
     vertices, edges = tables.table(WEB_VERTICES), tables.table(WEB_EDGES)
-    on_devices = lookup_join(hits, devices.select("device_id"), ["device_id"], "left_semi")
-    on_pages = hits.where(F.col("url").isNotNull())
+    daily = _daily_links(hits)
+    uses, visits = (daily.rows.where(F.col("edge_type") == kind) for kind in EDGE_TYPES)
+    on_devices = lookup_join(uses, devices.select("device_id"), ["device_id"], "left_semi")
+    on_pages = visits.where(F.col("url").isNotNull())
     links = [_edges(on_devices, USES, DEVICE), _edges(on_pages, VISITS, PAGE)]
     run_together(
         spark,
-        lambda: vertices.publish_parts(_vertices(hits, devices), *VERTEX_TYPES),
+        lambda: vertices.publish_parts(_vertices(uses, on_pages, devices), *VERTEX_TYPES),
         lambda: edges.publish_parts(links, *EDGE_TYPES),
     )
+    daily.discard()
 
     names = "label", "n_hits", "active_days"
     rates = graph_edge_rates(vertices.read(DEVICE.type, PAGE.type), edges.read(), *names, "seconds")

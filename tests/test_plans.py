@@ -185,3 +185,9 @@ def test_order_counts_null_as_the_greatest(spark, awkward_dir, name, columns, de
     keys = [[(row[column] is None, row[column]) for column in columns] for row in rows]
     assert len(keys) > 1
     assert keys == sorted(keys, reverse=descending)
+
+
+def test_the_web_graph_scans_the_hits_once(spark, awkward_dir, written):
+    JOBS["web_graph_profile"](spark, awkward_dir)
+    readers = [rows for rows in written.values() if "web_events" in " ".join(rows.inputFiles())]
+    assert [plan_of(rows).count("ReadSchema") for rows in readers] == [1]
