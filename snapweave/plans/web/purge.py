@@ -39,6 +39,7 @@ from snapweave.plans.web.monthly import USER_MONTHLY_METRICS
 from snapweave.scratch import save
 from snapweave.sources.warehouse import TableSpec, Warehouse
 from snapweave.streaming.day_close import CLOSED_DATE_LISTS, CLOSED_LIFECYCLE
+from snapweave.streaming.day_repair import DATE_LIST_REVISIONS, LIFECYCLE_REVISIONS
 
 _STAGED = 0
 
@@ -92,7 +93,8 @@ def _users_of(hits: DataFrame, devices: DataFrame, device_type: str) -> DataFram
 
 def _further_purges(tables: Warehouse) -> list[UserPurge]:
     """Purges for those of the other tables with users' histories that the warehouse holds."""
-    specs = [*history_tables(tables), USER_MONTHLY_METRICS, CLOSED_DATE_LISTS, CLOSED_LIFECYCLE]
+    closed = CLOSED_DATE_LISTS, CLOSED_LIFECYCLE, DATE_LIST_REVISIONS, LIFECYCLE_REVISIONS
+    specs = [*history_tables(tables), USER_MONTHLY_METRICS, *closed]
     return [UserPurge(tables, spec) for spec in specs if tables.table(spec).folder.exists()]
 
 
@@ -119,7 +121,7 @@ def web_user_purge(
     If either table has not been loaded yet, both are first completed through ``last_day``. A day
     that only one of them holds is added to the other, so no count is 0 for lack of a snapshot.
 
-    The users also leave any stored long bitmaps, monthly metrics and snapshots of closed days.
+    The users also leave any stored long bitmaps, monthly metrics, closed days and their revisions.
     """
     hits, devices = read_hits(spark, source_dir), read_devices(spark, source_dir)
     if user_ids:

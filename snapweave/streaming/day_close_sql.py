@@ -2,8 +2,9 @@
 
 from snapweave.plans.web.inputs_sql import HITS, days_from, lifecycle
 
-STREAM_DAY_CLOSE_RUN = f"""
-WITH {HITS},
+# Each hit with whether it came after its day had closed, and those that did not.
+JUDGED = f"""
+{HITS},
 delivered AS (SELECT *, greatest(received_at::DATE, DATE '2023-01-24') AS delivery FROM hits),
 clock AS (SELECT delivery, max(event_time) AS latest FROM delivered GROUP BY delivery),
 closings AS (
@@ -18,7 +19,11 @@ judged AS (
     FROM delivered JOIN closings ON date = day
     LEFT JOIN (SELECT DISTINCT * FROM devices) USING (device_id)
 ),
-on_time AS (FROM judged WHERE NOT late),
+on_time AS (FROM judged WHERE NOT late)
+"""
+
+STREAM_DAY_CLOSE_RUN = f"""
+WITH {JUDGED},
 browsers AS (SELECT min(day) AS first FROM on_time GROUP BY user_id, browser_type),
 states AS {lifecycle("on_time")}
 SELECT c.date, closed_on,

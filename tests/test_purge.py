@@ -10,15 +10,22 @@ from snapweave.plans.web.long_history import activity_long_history_load, history
 from snapweave.plans.web.monthly import USER_MONTHLY_METRICS, user_monthly_metrics_load
 from snapweave.plans.web.purge import web_user_purge
 from snapweave.sources.warehouse import Warehouse
-from snapweave.streaming.day_close import CLOSED_DATE_LISTS, CLOSED_LIFECYCLE, stream_day_close_run
+from snapweave.streaming.day_close import CLOSED_DATE_LISTS, CLOSED_LIFECYCLE
+from snapweave.streaming.day_repair import (
+    DATE_LIST_REVISIONS,
+    LIFECYCLE_REVISIONS,
+    closed_days_late_repair,
+)
 from tests.compare import rows_of
 from tests.tables import hit, write_tables
 
 
 def test_purged_users_leave_bitmaps_metrics_and_closed_days(spark, tmp_path, warehouse):
     events = [hit(user, f"2023-01-{day}") for user in (1, 2) for day in (29, 31)]
+    events += [hit(user, "2023-01-27", late=4) for user in (1, 2)]
     source_dir, last = write_tables(tmp_path, web_events=events), date(2023, 1, 31)
     specs = history_table(90), USER_MONTHLY_METRICS, CLOSED_DATE_LISTS, CLOSED_LIFECYCLE
+    specs += DATE_LIST_REVISIONS, LIFECYCLE_REVISIONS
 
     def job(function, **options):
         return partial(function, spark, source_dir, warehouse=warehouse, **options)
@@ -30,10 +37,10 @@ def test_purged_users_leave_bitmaps_metrics_and_closed_days(spark, tmp_path, war
         spark,
         job(activity_long_history_load, first_day=last, as_of=last),
         job(user_monthly_metrics_load, first_day=last),
-        job(stream_day_close_run, batches=1),
+        job(closed_days_late_repair),
     )
     before = stored()
     assert all({row[0] for row in rows} == {"1", "2"} for rows in before)
     job(web_user_purge, user_ids=(1,))()
     assert stored() == [[row for row in rows if row[0] == "2"] for rows in before]
-    assert rows_of(job(activity_long_history_load)(), "user_id", "active_days") == [(2, 2)]
+    assert rows_of(job(activity_long_history_load)(), "user_id", "active_days") == [(2, 3)]
