@@ -18,8 +18,15 @@ from snapweave.functions.numbers import pairs_among, percent
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import MICROS_PER_SECOND, micros_of_day
 from snapweave.operators.combine import union_all
+from snapweave.operators.sizing import by_size
 from snapweave.operators.skew import lookup_join
-from snapweave.operators.timeline import EventModel, look_ahead, timed_events
+from snapweave.operators.timeline import (
+    EventModel,
+    look_ahead,
+    look_ahead_in,
+    slice_busy_days,
+    timed_events,
+)
 from snapweave.scratch import save
 
 
@@ -52,20 +59,28 @@ def funnel_variants(
         f"_{name}": (F.sum, kept.admits(step, kept.ends).cast("int"))
         for name, kept in variants.items()
     }
-    visits = look_ahead(events, model, converted=(F.max, step == target), **later)
+    days = slice_busy_days(events, model)
+    totals = {"_visits": F.count("*"), "converted": F.bool_or("converted")}
+    per_slice = (
+        look_ahead_in(days, model, converted=(F.max, step == target), **later)
+        .groupBy(*days.keys, step)
+        .agg(*named(totals | {name: F.sum(name) for name in later}))
+    )
 
     def of_day(name: str, kept: PairFilter) -> Column:
         pairs = F.sum(f"_{name}")
         converted = F.bool_or("converted") & F.lit(kept.ends is None or target in kept.ends)
         if kept.distinct_steps:
             # A day's events of one step all have different times, so any two of them are a pair.
-            pairs -= F.when(kept.admits(step, kept.ends), pairs_among(F.count("*"))).otherwise(0)
+            own_pairs = pairs_among(F.sum("_visits"))
+            pairs -= F.when(kept.admits(step, kept.ends), own_pairs).otherwise(0)
             converted &= step != target
         figures = named({"variant": F.lit(name), "pairs": pairs, "converted": converted})
         return F.when(kept.admits(step, kept.starts), F.struct(*figures))
 
     return (
-        visits.groupBy(*model.user_day, step)
+        by_size(per_slice, [model.user, model.step], days.n_events)
+        .groupBy(*model.user_day, step)
         .agg(F.array(*(of_day(*variant) for variant in variants.items())).alias("variants"))
         .select(model.user, step, F.inline("variants"))
         .where(F.col("pairs") > 0)
