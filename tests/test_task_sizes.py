@@ -68,6 +68,7 @@ def written(monkeypatch) -> list[tuple[str, DataFrame]]:
     ("name", "n_shuffles"),
     [
         ("signup_funnel_narrowed", 2),
+        ("signup_funnel_report", 2),
     ],
 )
 def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, name, n_shuffles):
