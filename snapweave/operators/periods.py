@@ -10,15 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from snapweave.operators.sizing import STORED_ROW_BYTES, tasks_for
 from snapweave.operators.skew import fan_out
 from snapweave.scratch import save
-from snapweave.settings import BYTES_PER_FILE
+from snapweave.settings import BYTES_PER_FILE, ROWS_PER_TASK
 
 Period = int | date
 
 # A task of a backfill writes a file for each of at most this many periods.
 _LONGEST_STRETCH = 32
 
+# It sorts all of its snapshots before it writes them, so with a full load of facts it takes fewer.
+_LOADED_STRETCH = 4
+
 
 def shifted(period: Period, steps: int) -> Period:
     """The period so many days, or integers, later."""
@@ -65,16 +69,20 @@ def in_tiles(
 
     A snapshot is about as large as the facts behind it, so those are measured, and they alone
     decide the files per period. More stretches keep a cluster busy and add no file. A fact is
-    copied to its own stretch and all later ones.
+    copied to its own stretch and all later ones. Both the facts of a task and the snapshots that
+    it makes of them are bounded.
     """
     spark, facts = rows.sparkSession, save(rows, first=F.min(period))
-    parts = math.ceil(facts.folder.size() / BYTES_PER_FILE.get(spark))
+    size = facts.folder.size()
+    load = max(facts.count, size // STORED_ROW_BYTES, 1)
+    parts = max(math.ceil(size / BYTES_PER_FILE.get(spark)), tasks_for(spark, load))
     first = end if facts.figures["first"] is None else facts.figures["first"]
     first = first if start is None else max(first, start)
     n_periods = max(1, len(period_range(first, end)))
     # Late stretches are the largest. They come first, and in two waves the tasks even out.
     wanted = math.ceil(2 * spark.sparkContext.defaultParallelism / parts)
-    length = min(math.ceil(n_periods / wanted), _LONGEST_STRETCH)
+    fitting = _LOADED_STRETCH * ROWS_PER_TASK.get(spark) * parts // load
+    length = min(math.ceil(n_periods / wanted), fitting, _LONGEST_STRETCH)
     stretches = math.ceil(n_periods / length)
 
     since = F.greatest(period, F.lit(first))

@@ -23,6 +23,7 @@ from snapweave.folders import Folder
 from snapweave.operators.combine import union_all
 from snapweave.operators.constraints import enforce
 from snapweave.operators.graph import EDGE_KEY, VERTEX_KEY
+from snapweave.operators.sizing import TASK, by_value
 from snapweave.scratch import ScratchFolder
 from snapweave.sources.declarations import is_declared, refresh
 
@@ -180,6 +181,20 @@ class Table:
         unique = union_all(enforce(part, unique=self.spec.key) for part in parts)
         self.publish(unique, *values, known_unique=True)
 
+    def publish_sized(
+        self, rows: DataFrame, sizes: Mapping[PartitionValue, int], known_unique: bool = False
+    ) -> None:
+        """``publish`` the partitions in ``sizes``, which gives the rows to expect in each.
+
+        A task sorts all rows that it writes, so a large partition is dealt to several.
+        """
+        # Without a key there may be many exact copies, which differ only in where they come from.
+        salt = F.xxhash64(*(self.spec.key or (*self.schema.names, F.spark_partition_id())))
+        placed = by_value(rows, self._partition_column, sizes, salt)
+        if self.spec.key and not known_unique:
+            placed = enforce(placed, unique=[*self.spec.key, TASK])
+        self.publish(placed, *sizes, regroup=False, known_unique=True)
+
     def publish(
         self,
         rows: DataFrame,

@@ -145,7 +145,8 @@ class DayCloser:
 
     def _admit(self, hits: DataFrame, closings: Sequence[Closing]) -> None:
         days = [closing.delivery for closing in closings]
-        self._deliveries.publish(hits.where(F.col(DELIVERY).isin(days)), *days, regroup=False)
+        sizes = {closing.delivery: closing.n_rows for closing in closings}
+        self._deliveries.publish_sized(hits.where(F.col(DELIVERY).isin(days)), sizes)
         self._late.publish(self._judged(self._deliveries.read(*days), closings, late=True), *days)
         self._record(closings)
 

@@ -75,3 +75,15 @@ def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, na
     result = _checked(name, _session(spark, 30), awkward_dir)
     widths = _widths("user_id", result, *(rows for _, rows in written))
     assert sum(width > spark.sparkContext.defaultParallelism for width in widths) == n_shuffles
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_day_close_run", "hit_deliveries"),
+    ],
+)
+def test_a_large_partition_is_written_by_several_tasks(spark, awkward_dir, warehouse, name, table):
+    _checked(name, _session(spark, 20), awkward_dir, warehouse=warehouse)
+    assert _most_files(warehouse, table) > 1
+    assert _most_rows(warehouse, table) <= 2 * 20
