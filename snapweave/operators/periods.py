@@ -134,3 +134,8 @@ def carry_forward(
 def days_in(rows: DataFrame, column: str) -> list[date]:
     """The non-null days that occur in ``column``, in order. Runs a job; the calendar bounds it."""
     return sorted(rows.select(column).distinct().agg(F.collect_list(column)).first()[0])
+
+
+def rows_per_day(rows: DataFrame, column: str) -> dict[date, int]:
+    """``days_in``, each with its number of rows."""
+    return dict(sorted(rows.where(F.col(column).isNotNull()).groupBy(column).count().collect()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapweave.functions import named
 from snapweave.operators.combine import union_all
-from snapweave.operators.periods import days_in
+from snapweave.operators.periods import rows_per_day
 from snapweave.operators.skew import lookup_join
 from snapweave.parallel import run_together
 from snapweave.plans.cumulative_tables import Loader
@@ -77,8 +77,9 @@ class UserPurge:
     def finish(self) -> None:
         """Publish the staged days, if there are any, and empty the staging table."""
         staged = self._staging.read()
-        if self._staging.has(_STAGED) and (days := days_in(staged, self._day)):
-            self.table.publish(staged.where(F.col(HIT.user).isNotNull()), *days, known_unique=True)
+        if self._staging.has(_STAGED) and (sizes := rows_per_day(staged, self._day)):
+            kept = staged.where(F.col(HIT.user).isNotNull())
+            self.table.publish_sized(kept, sizes, known_unique=True)
             self._staging.publish(self._staging.read_any([]), _STAGED)
 
     def removed(self, request: str) -> DataFrame:

@@ -89,3 +89,11 @@ def test_a_large_partition_is_written_by_several_tasks(spark, awkward_dir, wareh
     _checked(name, _session(spark, 20), awkward_dir, warehouse=warehouse)
     assert _most_files(warehouse, table) > 1
     assert _most_rows(warehouse, table) <= 2 * 20
+
+
+def test_a_purge_rewrites_a_large_day_in_several_tasks(spark, tmp_path, warehouse):
+    source_dir = write_tables(tmp_path, web_events=[hit(user, "2023-01-30") for user in range(200)])
+    purge = JOBS["web_user_purge"]
+    report = purge(_session(spark, 40), source_dir, user_ids=(7,), warehouse=warehouse)
+    assert rows_of(report, "growth_removed", "growth_kept") == [(1, 199)] * 2
+    assert _most_rows(warehouse, "users_growth_accounting") <= 2 * 40
