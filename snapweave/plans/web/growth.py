@@ -17,6 +17,8 @@ from snapweave.operators.growth import (
     rolling_distinct_users,
     weekly_state_runs,
 )
+from snapweave.operators.periods import rows_per_day
+from snapweave.operators.sizing import by_size
 from snapweave.plans.cumulative_tables import LIFECYCLES, Loader
 from snapweave.plans.web.inputs import (
     HIT,
@@ -93,9 +95,11 @@ def repair_lifecycle(table: Table, late_activity: DataFrame, last_day: date) ->
         days=F.collect_set("date"),
     )
     if days := corrections.figures["days"]:
-        key = list(table.spec.key)
-        unaffected = table.read_any(days).join(corrections.rows, key, "left_anti")
-        table.publish(union_all([unaffected, corrections.rows.select(*key, "new.*")]), *days)
+        key, stored = list(table.spec.key), table.read_any(days)
+        corrected = corrections.rows.select(*key, "new.*")
+        sizes = rows_per_day(union_all([stored, corrected]), "date")
+        unaffected = by_size(stored, key, sum(sizes.values())).join(corrected, key, "left_anti")
+        table.publish_sized(union_all([unaffected, corrected]), sizes)
     return corrections.rows
 
 

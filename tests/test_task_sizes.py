@@ -98,3 +98,12 @@ def test_a_purge_rewrites_a_large_day_in_several_tasks(spark, tmp_path, warehous
     report = purge(_session(spark, 40), source_dir, user_ids=(7,), warehouse=warehouse)
     assert rows_of(report, "growth_removed", "growth_kept") == [(1, 199)] * 2
     assert _most_rows(warehouse, "users_growth_accounting") <= 2 * 40
+
+
+def test_a_repair_rewrites_a_large_day_in_several_tasks(spark, tmp_path, warehouse):
+    on_time = [hit(user, "2023-01-30") for user in range(200)]
+    late = [hit(user, "2023-01-29", late=2) for user in (7, 300)]
+    source_dir = write_tables(tmp_path, web_events=on_time + late)
+    _checked("growth_late_repair", _session(spark, 40), source_dir, warehouse=warehouse)
+    assert spark.read.parquet(f"{warehouse}/users_growth_accounting").count() == 2 + 2 * 201
+    assert _most_rows(warehouse, "users_growth_accounting") <= 2 * 40
