@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapweave.functions.ordering import nulls_last
 from snapweave.functions.times import epoch_micros
+from snapweave.operators.sizing import by_size
 from snapweave.operators.timeline import EventModel, slice_busy_days
 
 
@@ -52,7 +53,8 @@ def sessionize(events: DataFrame, model: EventModel, idle: timedelta, goal: str)
     in_order = Window.partitionBy(model.user).orderBy(start)
     pause = epoch_micros(start) - F.lag(epoch_micros(end)).over(in_order)
     return (
-        intervals.withColumn("opens", F.when(pause > limit, 1).otherwise(0))
+        by_size(intervals, [model.user], days.n_events)
+        .withColumn("opens", F.when(pause > limit, 1).otherwise(0))
         .withColumn("session_number", F.sum("opens").over(in_order))
         .groupBy(model.user, "session_number")
         .agg(*extent)

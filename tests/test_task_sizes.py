@@ -69,6 +69,7 @@ def written(monkeypatch) -> list[tuple[str, DataFrame]]:
     [
         ("signup_funnel_narrowed", 2),
         ("signup_funnel_report", 2),
+        ("web_sessions", 2),
     ],
 )
 def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, name, n_shuffles):
