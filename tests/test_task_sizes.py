@@ -71,6 +71,7 @@ def written(monkeypatch) -> list[tuple[str, DataFrame]]:
         ("signup_funnel_report", 2),
         ("web_sessions", 2),
         ("approx_time_to_signup", 1),
+        ("event_sequence_pairs", 2),
     ],
 )
 def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, name, n_shuffles):
