@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from snapweave.functions import named
 from snapweave.operators.combine import union_all
 from snapweave.operators.scd import scd2_backfill, scd2_incremental
+from snapweave.operators.sizing import by_size
 from snapweave.parallel import run_together
 from snapweave.plans.players import careers
 from snapweave.plans.players.careers import CAREER, LATEST_SEASON, PLAYERS, read_seasons
@@ -58,7 +59,8 @@ class SeasonRun:
         self._players.complete(eve)
         if not self._history.has(eve):
             snapshots = self._players.table.history_through(eve)
-            self._history.publish(scd2_backfill(snapshots, CLASS_HISTORY, eve), eve)
+            placed = by_size(snapshots, CLASS_HISTORY.keys, snapshots.count())
+            self._history.publish(scd2_backfill(placed, CLASS_HISTORY, eve), eve)
 
     def pending(self) -> list[int]:
         """The first season that one of the tables lacks, and all seasons after it."""

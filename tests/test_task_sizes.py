@@ -112,3 +112,9 @@ def test_a_repair_rewrites_a_large_day_in_several_tasks(spark, tmp_path, warehou
     _checked("growth_late_repair", _session(spark, 40), source_dir, warehouse=warehouse)
     assert spark.read.parquet(f"{warehouse}/users_growth_accounting").count() == 2 + 2 * 201
     assert _most_rows(warehouse, "users_growth_accounting") <= 2 * 40
+
+
+def test_the_first_history_follows_the_snapshots(spark, awkward_dir, written):
+    _checked("players_season_run", _session(spark, 20), awkward_dir)
+    first = next(rows for table, rows in written if table == "players_scd")
+    assert min(_widths("player_name", first)) > 1
