@@ -72,6 +72,7 @@ def written(monkeypatch) -> list[tuple[str, DataFrame]]:
         ("web_sessions", 2),
         ("approx_time_to_signup", 1),
         ("event_sequence_pairs", 2),
+        ("page_signup_probability", 1),
     ],
 )
 def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, name, n_shuffles):
