@@ -23,6 +23,10 @@ WEEKLY_GAP = 8
 # After these numbers of idle days, and no others, silence changes a state.
 SILENT_CHANGES = (1, 2, WEEKLY_GAP + 1)
 
+# A *standing* is all that the states of a day depend on: twice the gap, plus one if active. Having
+# no gap counts as 0, and all gaps past the weekly one are alike.
+N_STANDINGS = 2 * (WEEKLY_GAP + 2)
+
 
 def daily_state(active: Column, gap: Column) -> Column:
     """The state by activity on this day and the day before."""
@@ -42,40 +46,7 @@ def weekly_state(active: Column, gap: Column) -> Column:
     )
 
 
-def state_changes(dates: Column, through: Column) -> Column:
-    """The days up to ``through`` on which either state changes, from active ``dates`` in order.
-
-    Each is a struct of ``date``, both states, and ``previous_daily_state`` and
-    ``previous_weekly_state``, which are null on the first day. Only the active days and the few
-    after them that can bring a change are looked at, however long the silences.
-    """
-
-    def states(place: Column, idle: Column) -> tuple[Column, Column]:
-        """Both states ``idle`` days after the active day at ``place``."""
-        own_gap = F.datediff(F.get(dates, place), F.get(dates, place - 1))
-        gap = F.when(idle == 0, own_gap).otherwise(idle)
-        rules = daily_state, weekly_state
-        return tuple(F.when(place >= 0, rule(idle == 0, gap)) for rule in rules)
-
-    def from_active_day(day: Column, place: Column) -> Column:
-        def candidate(idle: Column) -> Column:
-            before = F.when(idle == 0, place - 1).otherwise(place)
-            was_daily, was_weekly = states(before, F.datediff(day + idle - 1, F.get(dates, before)))
-            daily, weekly = states(place, idle)
-            return F.struct(
-                (day + idle).alias("date"),
-                was_daily.alias("previous_daily_state"),
-                daily.alias("daily_active_state"),
-                was_weekly.alias("previous_weekly_state"),
-                weekly.alias("weekly_active_state"),
-            )
-
-        def happens(change: Column) -> Column:
-            same_daily = change["previous_daily_state"].eqNullSafe(change["daily_active_state"])
-            same_weekly = change["previous_weekly_state"].eqNullSafe(change["weekly_active_state"])
-            in_time = change["date"] <= F.least(through, F.get(dates, place + 1) - 1)
-            return in_time & ~(same_daily & same_weekly)
-
-        return F.filter(F.transform(F.lit([0, *SILENT_CHANGES]), candidate), happens)
-
-    return F.flatten(F.transform(dates, from_active_day))
+def states_of(standing: Column) -> list[Column]:
+    """The daily and weekly state of a standing. Both are null before the first active day."""
+    active, gap = standing % 2 == 1, F.nullifzero(F.shiftright(standing, 1))
+    return [F.when(standing > 0, rule(active, gap)) for rule in (daily_state, weekly_state)]

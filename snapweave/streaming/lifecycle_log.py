@@ -1,8 +1,9 @@
 """A log of changes in users' lifecycle states, including those that silence alone causes.
 
-Each user's state holds their active days and how far their changes are logged, and an event-time
-timer wakes it when the next silent change is due. A user without new hits or a due timer costs a
-batch nothing.
+The state holds each user's active days and how far their changes are logged. Calling Python for a
+key costs far more than the work on one user, so users share their key with others of a hashed
+*shard*. An event-time timer wakes a shard when its next silent change is due, and only the users
+who are due or have new active days are worked on.
 
 The stream's time is that at which hits were received, since one client's wrong clock must not move
 it for everyone. A silent change is logged when its day has ended. A hit that comes later than that
@@ -11,17 +12,22 @@ still counts: it revises or withdraws the changes that it proves wrong.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from snapweave.functions.lifecycle import SILENT_CHANGES, STATES, state_changes
+from snapweave.functions.lifecycle import N_STANDINGS, SILENT_CHANGES, STATES, WEEKLY_GAP, states_of
 from snapweave.operators.activity import ACTIVITY_DATE
+from snapweave.operators.sizing import by_size
 from snapweave.plans.web.inputs import HIT, LATEST_DAY, dated
 from snapweave.sources.warehouse import TableSpec
 from snapweave.streaming.clock import CLOCK, StreamClock, never_late
@@ -52,6 +58,12 @@ LIFECYCLE_LOG = TableSpec(
 
 _MILLIS_PER_DAY = 86_400_000
 
+# The keys of the state. A checkpoint depends on their number.
+_SHARDS = 1024
+
+_STATE = "users array<bigint>, days array<array<int>>, through array<int>"
+_ENTRY = {"user_id": "bigint", "day": "int", "before": "int", "now": "int", "action": "int"}
+
 _Frames = Iterator[pd.DataFrame]
 
 
@@ -71,48 +83,84 @@ def _user_days(hits: DataFrame) -> DataFrame:
     return days.mapInArrow(reduced, days.schema)
 
 
-def _moved_histories(user_days: DataFrame) -> DataFrame:
-    """Each user who has hits or is due: their ``days`` and last logged day, and the old ones."""
-
-    def track(key: tuple, hits: _Frames, state: GroupState) -> _Frames:
-        old_days, old_through = state.get if state.exists else ([], 0)
-        days = sorted(set(old_days).union(*(rows["day"].tolist() for rows in hits)))
-        through = max(state.getCurrentWatermarkMs() // _MILLIS_PER_DAY - 1, days[-1])
-        state.update((days, through))
-        if due := [days[-1] + idle for idle in SILENT_CHANGES if days[-1] + idle > through]:
-            state.setTimeoutTimestamp((due[0] + 1) * _MILLIS_PER_DAY - 1)
-        moved = {"old_days": old_days, "old_through": old_through, "days": days, "through": through}
-        yield pd.DataFrame([{"user_id": key[0], **moved}])
-
-    kept = "days array<int>, through int"
-    emitted = f"user_id bigint, old_days array<int>, old_through int, {kept}"
-    return user_days.groupBy(HIT.user).applyInPandasWithState(
-        track, emitted, kept, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
+def _log_entries(user_days: DataFrame) -> DataFrame:
+    """The differences between the changes that were logged and those that hold now.
 
-def _log_entries(histories: DataFrame) -> DataFrame:
-    """The differences between the changes that were logged and those that hold now."""
-
-    def as_dates(days: str) -> Column:
-        return F.transform(days, lambda day: F.date_from_unix_date(day))
-
-    def is_among(changes: str, change: Column) -> Column:
-        return F.array_contains(F.col(changes)["date"], change["date"])
-
-    def entered(change: Column) -> Column:
-        return change.withField("action", F.when(is_among("old", change), REVISED).otherwise(ADDED))
-
-    gone = F.filter(F.array_except("old", "new"), lambda change: ~is_among("new", change))
-    entries = F.concat(
-        F.transform(F.array_except("new", "old"), entered),
-        F.transform(gone, lambda change: change.withField("action", F.lit(WITHDRAWN))),
+    The rules are applied once to every possible standing, so a day's states are only looked up.
+    """
+    standings = user_days.sparkSession.range(N_STANDINGS, numPartitions=1)
+    states = [tuple(row) for row in standings.select(*states_of(F.col("id"))).collect()]
+    added, revised, withdrawn = range(len(ACTIONS))
+
+    def standing(days: list[int], day: int) -> int:
+        place = bisect_left(days, day)
+        gap = min(day - days[place - 1], WEEKLY_GAP + 1) if place else 0
+        return 2 * gap + (place < len(days) and days[place] == day)
+
+    def changes(days: list[int], since: int, through: int) -> dict[int, tuple[int, int]]:
+        """The standing before and on each day of a range that changes a state."""
+        recent = days[bisect_left(days, since - SILENT_CHANGES[-1]) :]
+        found = {}
+        for day in {day + idle for day in recent for idle in (0, *SILENT_CHANGES)}:
+            if since <= day <= through:
+                before, now = standing(days, day - 1), standing(days, day)
+                if states[before] != states[now]:
+                    found[day] = before, now
+        return found
+
+    def differences(user: int, old: dict, new: dict) -> Iterator[tuple[int, ...]]:
+        for day, change in (old | new).items():
+            if day not in old:
+                yield user, day, *change, added
+            elif day not in new:
+                yield user, day, *change, withdrawn
+            elif [states[n] for n in change] != [states[n] for n in old[day]]:
+                yield user, day, *change, revised
+
+    def next_silent_change(days: list[int], through: int) -> float:
+        for idle in SILENT_CHANGES:
+            if days[-1] + idle > through:
+                return days[-1] + idle
+        return math.inf
+
+    def track(shard: tuple, hits: _Frames, state: GroupState) -> _Frames:
+        known = {user: past for user, *past in zip(*state.get)} if state.exists else {}
+        ended = state.getCurrentWatermarkMs() // _MILLIS_PER_DAY - 1
+        arrived = defaultdict(set)
+        for rows in hits:
+            for user, day in zip(rows["user_id"].tolist(), rows["day"].tolist()):
+                arrived[user].add(day)
+
+        kept, entries = [], []
+        for user in known.keys() | arrived.keys():
+            days, through = known.get(user, ([], math.inf))
+            fresh = arrived[user].difference(days) if user in arrived else ()
+            if fresh or next_silent_change(days, through) <= ended:
+                since = min([through + 1, *fresh])
+                logged = changes(days, since, through) if since <= through else {}
+                days = sorted([*days, *fresh])
+                through = max(ended, days[-1])
+                entries += differences(user, logged, changes(days, since, through))
+            kept.append((user, days, through))
+
+        state.update(tuple(map(list, zip(*kept))))
+        if (due := min(next_silent_change(days, through) for _, days, through in kept)) < math.inf:
+            state.setTimeoutTimestamp((due + 1) * _MILLIS_PER_DAY - 1)
+        if entries:
+            yield pd.DataFrame(np.array(entries, dtype=np.int64), columns=list(_ENTRY))
+
+    emitted = ", ".join(f"{name} {kind}" for name, kind in _ENTRY.items())
+    sharded = user_days.withColumn("shard", F.pmod(F.xxhash64(HIT.user), F.lit(_SHARDS)))
+    entries = sharded.groupBy("shard").applyInPandasWithState(
+        track, emitted, _STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
-    return (
-        histories.withColumns({"old_days": as_dates("old_days"), "days": as_dates("days")})
-        .withColumn("old", state_changes(F.col("old_days"), F.date_from_unix_date("old_through")))
-        .withColumn("new", state_changes(F.col("days"), F.date_from_unix_date("through")))
-        .select(HIT.user, F.inline(entries))
+    daily_and_weekly = (F.lit(list(labels)) for labels in zip(*states))
+    labels = (F.get(table, side) for table in daily_and_weekly for side in ("before", "now"))
+    return entries.select(
+        HIT.user,
+        F.date_from_unix_date("day").alias("date"),
+        *(label.alias(name) for name, label in zip(_STATE_COLUMNS, labels)),
+        F.get(F.lit(list(ACTIONS)), "action").alias("action"),
     )
 
 
@@ -143,9 +191,10 @@ def stream_lifecycle_changes(
         log.publish(entries.withColumn(BATCH, F.lit(batch)), batch, known_unique=True)
 
     timed = clock.attach(_user_days(stream_hits(runner, source_dir, batches)), "received_at")
-    histories = _moved_histories(never_late(timed.select(HIT.user, "day", CLOCK)))
-    clock.run(_log_entries(histories), append, "update", last_day)
-    return current_changes(log.read().where(F.col("date") <= last_day))
+    user_days = never_late(timed.select(HIT.user, "day", CLOCK))
+    clock.run(_log_entries(user_days), append, "update", last_day)
+    entries = log.read().where(F.col("date") <= last_day)
+    return current_changes(by_size(entries, [HIT.user], entries.count()))
 
 
 JOBS = (stream_lifecycle_changes,)
