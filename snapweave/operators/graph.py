@@ -20,9 +20,14 @@ from snapweave.functions.numbers import ratio_zero_as_one, rounded_quotient, who
 from snapweave.operators.combine import union_all
 from snapweave.operators.dedupe import dedupe_by_key
 from snapweave.operators.pairs import tiled_pairs
+from snapweave.operators.sizing import by_size, estimated_rows
 
 VERTEX_KEY = ("identifier", "type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
+_IDENTIFIERS = ("subject_identifier", "object_identifier")
+
+# The pairs that a fact is expected to be in. This decides only the number of tasks.
+_PAIRS_PER_FACT = 16
 
 
 class Endpoint(NamedTuple):
@@ -127,19 +132,23 @@ def edges_cooccurrence(
     """
     members = dedupe_by_key(facts, [context, vertex.id]).select(context, vertex.id, *fields)
     subject, object_ = (Endpoint(vertex.type, f"{side}.{vertex.id}") for side in "ab")
+    pairs = tiled_pairs(members, [context], vertex.id, sized_by=facts).where(where)
+    keyed = pairs.select("*", *_ends(subject, object_), edge_type.alias("edge_type"))
     totals = (
-        tiled_pairs(members, [context], vertex.id, sized_by=facts)
-        .where(where)
-        .groupBy(*_ends(subject, object_), edge_type.alias("edge_type"))
+        by_size(keyed, _IDENTIFIERS, _PAIRS_PER_FACT * estimated_rows(facts))
+        .groupBy(*_IDENTIFIERS, "edge_type")
         .agg(_packed(aggregates))
     )
     return _edges(totals, subject, F.col("edge_type"), object_)
 
 
-def merge_additive_edges(stored: DataFrame, added: DataFrame, totals: Sequence[str]) -> DataFrame:
+def merge_additive_edges(
+    stored: DataFrame, added: DataFrame, totals: Sequence[str], n_edges: int = 0
+) -> DataFrame:
     """Upsert edges whose properties are integer ``totals`` that add up across loads.
 
     ``action`` says whether an edge was ``inserted``, ``updated`` or left ``unchanged``.
+    ``n_edges``, the rows of both sides together, decides only the number of tasks.
     """
     both = union_all([stored.withColumn("_new", F.lit(0)), added.withColumn("_new", F.lit(1))])
     action = (
@@ -147,8 +156,10 @@ def merge_additive_edges(stored: DataFrame, added: DataFrame, totals: Sequence[s
         .when(F.max("_new") == 1, "updated")
         .otherwise("unchanged")
     )
+    # An edge comes once per side, so aggregating ahead of the shuffle would only fill memory.
+    placed = by_size(both, EDGE_KEY, n_edges)
     return (
-        unpack_properties(both, ", ".join(f"{name} bigint" for name in totals))
+        unpack_properties(placed, ", ".join(f"{name} bigint" for name in totals))
         .groupBy(*EDGE_KEY)
         .agg(_packed({name: F.sum(name) for name in totals}), action.alias("action"))
     )

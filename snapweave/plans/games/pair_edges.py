@@ -68,8 +68,11 @@ class PairEdges:
         stored = self._edges.read(*model.PAIR_TYPES)
         if new.count:
             last = self._begin(counted.union(new.rows.select("game_id")), kind)
-            merged = merge_additive_edges(stored, model.pair_edges(new.rows), model.PAIR_TOTALS)
+            added = save(model.pair_edges(new.rows))
+            n_edges = stored.count() + added.count
+            merged = merge_additive_edges(stored, added.rows, model.PAIR_TOTALS, n_edges)
             self._merges.publish(merged.withColumn("step", F.lit(last)), last)
+            added.discard()
             self._serve(last)
         new.discard()
         if last in self._steps(kind):

@@ -119,3 +119,10 @@ def test_the_first_history_follows_the_snapshots(spark, awkward_dir, written):
     _checked("players_season_run", _session(spark, 20), awkward_dir)
     first = next(rows for table, rows in written if table == "players_scd")
     assert min(_widths("player_name", first)) > 1
+
+
+def test_pair_edges_are_summed_and_merged_in_several_tasks(spark, awkward_dir, written):
+    _checked("graph_pairs_season_merge", _session(spark, 60), awkward_dir)
+    for name in ("edges", "pair_edge_merges"):
+        first = next(rows for table, rows in written if table == name)
+        assert min(_widths("subject_identifier", first)) > 1
