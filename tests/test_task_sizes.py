@@ -90,6 +90,7 @@ def test_every_shuffle_of_users_follows_the_hits(spark, awkward_dir, written, na
         ("closed_days_late_repair", "closed_user_devices_cumulated"),
         ("players_cumulative_backfill", "players"),
         ("growth_accounting_backfill", "users_growth_accounting"),
+        ("actors_cumulative_backfill", "actors"),
     ],
 )
 def test_a_large_partition_is_written_by_several_tasks(spark, awkward_dir, warehouse, name, table):
