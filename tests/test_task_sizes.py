@@ -127,3 +127,11 @@ def test_pair_edges_are_summed_and_merged_in_several_tasks(spark, awkward_dir, w
     for name in ("edges", "pair_edge_merges"):
         first = next(rows for table, rows in written if table == name)
         assert min(_widths("subject_identifier", first)) > 1
+
+
+def test_a_busy_day_does_not_make_the_scan_sort_its_hits(spark, awkward_dir):
+    session = _session(spark, 200)
+    session.conf.set("spark.snapweave.rowsPerPart", 50)
+    sliced = _checked("signup_funnel_report", session, awkward_dir).inputFiles()
+    (folder,) = {Path(file).parent.name for file in sliced}
+    assert folder.startswith("snapweave-")
