@@ -69,8 +69,8 @@ def in_tiles(
 
     A snapshot is about as large as the facts behind it, so those are measured, and they alone
     decide the files per period. More stretches keep a cluster busy and add no file. A fact is
-    copied to its own stretch and all later ones. Both the facts of a task and the snapshots that
-    it makes of them are bounded.
+    copied to its own stretch and all later ones. The facts of a task are bounded, and so are the
+    copies or the snapshots that it makes of them.
     """
     spark, facts = rows.sparkSession, save(rows, first=F.min(period))
     size = facts.folder.size()
@@ -85,11 +85,14 @@ def in_tiles(
     length = min(math.ceil(n_periods / wanted), fitting, _LONGEST_STRETCH)
     stretches = math.ceil(n_periods / length)
 
+    # A task also holds all copies that it sends. With keys of one part only, it feeds few tiles.
+    senders = parts * math.ceil(stretches / fitting)
+    originals = facts.rows if senders == 1 else facts.rows.repartition(senders, *keys)
     since = F.greatest(period, F.lit(first))
     age = F.datediff(F.lit(end), since) if isinstance(end, date) else end - since
     reached = F.explode(F.sequence(F.lit(0), F.floor(age / length).cast("int")))
     tile = F.col("_tile") * parts + F.pmod(F.hash(*keys), F.lit(parts))
-    tiled = facts.rows.withColumn("_tile", reached).withColumn("_tile", tile)
+    tiled = originals.withColumn("_tile", reached).withColumn("_tile", tile)
     last = F.lit(end) - F.floor(F.col("_tile") / parts).cast("int") * length
     return Spread(
         tiled.repartitionById(stretches * parts, "_tile"),

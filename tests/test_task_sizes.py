@@ -135,3 +135,17 @@ def test_a_busy_day_does_not_make_the_scan_sort_its_hits(spark, awkward_dir):
     sliced = _checked("signup_funnel_report", session, awkward_dir).inputFiles()
     (folder,) = {Path(file).parent.name for file in sliced}
     assert folder.startswith("snapweave-")
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("user_datelist_backfill", "user_devices_cumulated", "user_id"),
+    ],
+)
+def test_facts_are_copied_in_bounded_tasks(
+    spark, awkward_dir, warehouse, written, name, table, key
+):
+    _checked(name, _session(spark, 40), awkward_dir, warehouse=warehouse)
+    (senders,) = _widths(key, dict(written)[table])
+    assert senders > _most_files(warehouse, table)
