@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from snapweave.catalog import all_tables
+from snapweave.operators.sizing import tasks_for
 from snapweave.parallel import run_together
 from snapweave.plans.web.activity import daily_user_activity, date_list_loader
 from snapweave.plans.web.growth import lifecycle_loader
 from snapweave.plans.web.inputs import LATEST_DAY, read_hits, user_activity
+from snapweave.settings import shuffle_width
 from snapweave.sources.sql_catalog import SqlCatalog
 from snapweave.sources.warehouse import Warehouse
 
@@ -19,15 +21,19 @@ CALENDAR = """
 SELECT date, dayofweek(date) - 1 AS weekday FROM explode(sequence(:first, :last)) AS days(date)
 """
 
+REPORTED_ROWS = """
+SELECT count(*) FROM {database}.user_devices_cumulated WHERE dayofweek(active_dt) - 1 = :weekday
+"""
+
 # Each table is joined to the calendar itself, whose chosen days then prune its partitions.
 WEEKLY_BROWSER_STATES = """
 WITH browsers AS (
-    SELECT /*+ BROADCAST(calendar) */
+    SELECT /*+ BROADCAST(calendar), REPARTITION(date, user_id) */
         date, user_id, browser_type, size(dates_active) AS days, array_max(dates_active) AS latest
     FROM {database}.user_devices_cumulated JOIN {database}.calendar ON active_dt = date
     WHERE weekday = :weekday
 ), states AS (
-    SELECT /*+ BROADCAST(calendar) */ date, user_id, weekly_active_state
+    SELECT /*+ BROADCAST(calendar), REPARTITION(date, user_id) */ date, user_id, weekly_active_state
     FROM {database}.users_growth_accounting JOIN {database}.calendar USING (date)
     WHERE weekday = :weekday
 )
@@ -40,6 +46,14 @@ GROUP BY date, browser_type, weekly_active_state
 """
 
 
+def _sized_report(spark: SparkSession, n_rows: int) -> str:
+    """``WEEKLY_BROWSER_STATES``, with enough tasks to join ``n_rows`` date lists."""
+    if (tasks := tasks_for(spark, n_rows)) == 1:
+        return WEEKLY_BROWSER_STATES
+    width = max(tasks, shuffle_width(spark))
+    return WEEKLY_BROWSER_STATES.replace("REPARTITION(", f"REPARTITION({width}, ")
+
+
 def warehouse_sql_report(
     spark: SparkSession,
     source_dir: str,
@@ -70,7 +84,8 @@ def warehouse_sql_report(
     catalog.register(*(loader.table.spec for loader in loaders), *map(known.get, more_tables))
     first_day = min(last_day, *(loader.table.origin() for loader in loaders))
     catalog.store("calendar", catalog.sql(CALENDAR, first=first_day, last=last_day))
-    report = catalog.sql(WEEKLY_BROWSER_STATES, weekday=weekday)
+    n_rows = catalog.sql(REPORTED_ROWS, weekday=weekday).first()[0]
+    report = catalog.sql(_sized_report(spark, n_rows), weekday=weekday)
     return catalog.store("weekly_browser_states", report)
 
 

@@ -39,6 +39,13 @@ def _widths(key: str, *frames: DataFrame) -> list[int]:
     return [int(n) for n in re.findall(rf"hashpartitioning\(.*\b{key}#.*, (\d+)\)", plans)]
 
 
+def _join_widths(rows: DataFrame) -> list[int]:
+    """The number of tasks after each shuffle that a merge join sorts."""
+    plan = rows.select("*")._jdf.queryExecution().executedPlan().toString()
+    _, below = plan.split("SortMergeJoin", 1)
+    return [int(n) for n in re.findall(r"Sort .*\n.*Exchange hashpartitioning\(.*, (\d+)\)", below)]
+
+
 def _files(warehouse: str, table: str) -> list[Path]:
     return list(Path(warehouse, table).glob("*/*.parquet"))
 
@@ -149,3 +156,11 @@ def test_facts_are_copied_in_bounded_tasks(
     _checked(name, _session(spark, 40), awkward_dir, warehouse=warehouse)
     (senders,) = _widths(key, dict(written)[table])
     assert senders > _most_files(warehouse, table)
+
+
+def test_the_weekly_report_joins_in_several_tasks(spark, awkward_dir, written):
+    session = _session(spark, 60)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    _checked("warehouse_sql_report", session, awkward_dir)
+    browsers, states = _join_widths(written[-1][1])
+    assert browsers == states > 1
