@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from snapweave.operators.activity import ACTIVITY_DATE, DATES_ACTIVE, DateListModel, up_to
 from snapweave.operators.bloom import BloomFilter
 from snapweave.operators.combine import join_on, union_all
+from snapweave.operators.sizing import by_size
 from snapweave.operators.skew import fan_out
 from snapweave.scratch import Saved, save
 
@@ -33,6 +34,18 @@ def _arrivals(late: DataFrame, keys: Sequence[str]) -> Saved:
     return save(first_heard.groupBy(*keys).agg(days))
 
 
+def _sized_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, n_rows: int
+) -> DataFrame:
+    """Join about ``n_rows`` a side in tasks of bounded size. Null keys match, as struct fields do.
+
+    Spark shuffles the left side to meet the right one. For a null-safe equality it would shuffle
+    both anew, into the session's partitions.
+    """
+    left, right = (side.withColumn("_key", F.struct(*key)) for side in (left, right))
+    return join_on(left, by_size(right.drop(*key), ["_key"], n_rows), ["_key"], how).drop("_key")
+
+
 def datelist_revisions(
     snapshots: DataFrame, late: DataFrame, model: DateListModel, start: date, end: date
 ) -> DataFrame:
@@ -51,7 +64,8 @@ def datelist_revisions(
 
     since = F.greatest(F.array_min("_late")[ACTIVITY_DATE], F.lit(start))
     each_day = F.explode(F.sequence(since, F.lit(end)))
-    reached = fan_out(arrivals.rows, model.keys).withColumn(model.day, each_day)
+    most_rows = arrivals.count * ((end - start).days + 1)
+    reached = fan_out(arrivals.rows, model.keys, most_rows).withColumn(model.day, each_day)
     listed = F.coalesce(DATES_ACTIVE, F.array().cast("array<date>"))
 
     def is_news(arrival: Column) -> Column:
@@ -61,7 +75,7 @@ def datelist_revisions(
     dates = F.sort_array(F.concat(listed, heard[ACTIVITY_DATE]), asc=not model.newest_first)
     replaced = F.get("_moments", F.col("_number") + 1)
     return (
-        join_on(reached, stored, key, "left", match_nulls=True)
+        _sized_join(reached, stored, key, "left", most_rows)
         .withColumn("_late", F.filter("_late", is_news))
         .withColumn("_moments", F.sort_array(F.array_distinct(F.col("_late")[KNOWN_FROM])))
         .select("*", F.posexplode("_moments").alias("_number", KNOWN_FROM))
@@ -86,5 +100,5 @@ def as_known(
         return snapshots
     revised = BloomFilter.of(holding, key, count)
     doubtful = revised.candidates(snapshots)
-    spared = join_on(doubtful, holding.select(*key), key, "left_anti", match_nulls=True)
+    spared = _sized_join(doubtful, holding.select(*key), key, "left_anti", count)
     return union_all([revised.strangers(snapshots), spared, holding])

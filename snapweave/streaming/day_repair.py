@@ -58,14 +58,16 @@ class RevisedTable:
     def revise(self, late: DataFrame, hits_by_day: Mapping[date, int], last: date) -> None:
         """Rewrite the revisions from the first day that is out of date through ``last``."""
         days = period_range(min([self.closed.origin(), *hits_by_day]), last)
-        behind = zip(days, accumulate(hits_by_day.get(day, 0) for day in days))
-        marks = {day: self.revisions.partition_folder(day) / f"_late_{n}" for day, n in behind}
+        behind = dict(zip(days, accumulate(hits_by_day.get(day, 0) for day in days)))
+        marks = {day: self.revisions.partition_folder(day) / f"_late_{behind[day]}" for day in days}
         if (first := next((day for day in days if not marks[day].exists()), None)) is None:
             return
         stale = period_range(first, last)
         snapshots = self.closed.read(*period_range(max(first, self.closed.origin()), last))
         rows = datelist_revisions(snapshots, late, self.model, first, last)
-        self.revisions.publish(self.derive(rows), *stale, known_unique=True)
+        # Each revision of a day takes a late hit of its own, so the hits bound the rows.
+        sizes = {day: behind[day] for day in stale}
+        self.revisions.publish_sized(self.derive(rows), sizes, known_unique=True)
         for day in stale:
             marks[day].create()
 

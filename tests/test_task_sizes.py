@@ -164,3 +164,16 @@ def test_the_weekly_report_joins_in_several_tasks(spark, awkward_dir, written):
     _checked("warehouse_sql_report", session, awkward_dir)
     browsers, states = _join_widths(written[-1][1])
     assert browsers == states > 1
+
+
+def test_revisions_are_made_written_and_read_in_several_tasks(spark, tmp_path, warehouse, written):
+    on_time = [hit(user, "2023-01-27", device=None) for user in range(200)] + [hit(1, "2023-01-30")]
+    late = [hit(user, "2023-01-28", device=None, late=3) for user in range(200)]
+    source_dir, session = write_tables(tmp_path, web_events=on_time + late), _session(spark, 60)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = _checked("closed_days_late_repair", session, source_dir, warehouse=warehouse)
+    assert min(_join_widths(report)) > spark.sparkContext.defaultParallelism
+    for closed in ("closed_user_devices_cumulated", "closed_users_growth_accounting"):
+        table = f"{closed}_revisions"
+        assert min(_join_widths(dict(written)[table])) > spark.sparkContext.defaultParallelism
+        assert _most_rows(warehouse, table) <= 2 * 60
