@@ -20,6 +20,7 @@ from snapweave.operators.cumulative import (
     history_unnest,
 )
 from snapweave.operators.scd import state_transitions
+from snapweave.operators.sizing import by_size, estimated_rows
 from snapweave.plans.cumulative_tables import HISTORIES, Loader
 from snapweave.sources.raw import read_source
 from snapweave.sources.snapshots import SnapshotTable
@@ -59,8 +60,8 @@ PLAYERS = TableSpec(
 
 def read_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per player and season. Repeats are exact copies, so it does not matter which."""
-    seasons = read_source(spark, source_dir, "player_seasons")
-    return seasons.dropDuplicates(["player_name", "season"])
+    seasons, key = read_source(spark, source_dir, "player_seasons"), ["player_name", "season"]
+    return by_size(seasons, key, estimated_rows(seasons)).dropDuplicates(key)
 
 
 def players_loader(warehouse: Warehouse, seasons: DataFrame) -> Loader:

@@ -148,6 +148,7 @@ def test_a_busy_day_does_not_make_the_scan_sort_its_hits(spark, awkward_dir):
     ("name", "table", "key"),
     [
         ("user_datelist_backfill", "user_devices_cumulated", "user_id"),
+        ("players_cumulative_backfill", "players", "player_name"),
     ],
 )
 def test_facts_are_copied_in_bounded_tasks(
@@ -177,3 +178,15 @@ def test_revisions_are_made_written_and_read_in_several_tasks(spark, tmp_path, w
         table = f"{closed}_revisions"
         assert min(_join_widths(dict(written)[table])) > spark.sparkContext.defaultParallelism
         assert _most_rows(warehouse, table) <= 2 * 60
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("players_cumulative_backfill", "player_name"),
+    ],
+)
+def test_raw_facts_are_reduced_in_one_sized_shuffle(spark, awkward_dir, written, name, key):
+    _checked(name, _session(spark, 100), awkward_dir)
+    (width,) = _widths(key, written[0][1])
+    assert width > 1
