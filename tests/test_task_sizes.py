@@ -190,3 +190,13 @@ def test_raw_facts_are_reduced_in_one_sized_shuffle(spark, awkward_dir, written,
     _checked(name, _session(spark, 100), awkward_dir)
     (width,) = _widths(key, written[0][1])
     assert width > 1
+
+
+@pytest.mark.parametrize("name", ["approx_time_to_signup"])
+def test_hits_that_compress_well_get_enough_tasks(spark, tmp_path, written, name):
+    pages = {"2023-01-30 08:00": "/", "2023-01-30 08:05": "/signup"}
+    visits = [hit(user, time, url) for user in range(50) for time, url in pages.items()]
+    source_dir, session = write_tables(tmp_path, web_events=visits * 200), _session(spark, 1000)
+    session.conf.set("spark.snapweave.rowsPerPart", 2000)
+    result = _checked(name, session, source_dir)
+    assert max(_widths("user_id", result, *(rows for _, rows in written))) >= 16
