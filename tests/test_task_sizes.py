@@ -149,6 +149,7 @@ def test_a_busy_day_does_not_make_the_scan_sort_its_hits(spark, awkward_dir):
     [
         ("user_datelist_backfill", "user_devices_cumulated", "user_id"),
         ("players_cumulative_backfill", "players", "player_name"),
+        ("growth_accounting_backfill", "users_growth_accounting", "user_id"),
     ],
 )
 def test_facts_are_copied_in_bounded_tasks(
