@@ -193,7 +193,7 @@ def test_raw_facts_are_reduced_in_one_sized_shuffle(spark, awkward_dir, written,
     assert width > 1
 
 
-@pytest.mark.parametrize("name", ["approx_time_to_signup"])
+@pytest.mark.parametrize("name", ["approx_time_to_signup", "page_signup_probability"])
 def test_hits_that_compress_well_get_enough_tasks(spark, tmp_path, written, name):
     pages = {"2023-01-30 08:00": "/", "2023-01-30 08:05": "/signup"}
     visits = [hit(user, time, url) for user in range(50) for time, url in pages.items()]
