@@ -14,6 +14,7 @@ from snapweave.operators.cumulative import (
     history_unnest,
 )
 from snapweave.operators.scd import ScdModel, scd2_backfill, scd2_incremental, scd2_lookup
+from snapweave.operators.sizing import by_size, estimated_rows
 from snapweave.plans.cumulative_tables import HISTORIES, Loader
 from snapweave.sources.raw import read_source
 from snapweave.sources.snapshots import SnapshotTable
@@ -75,8 +76,10 @@ CREDIT_KEY = ["actorid", "filmid", "release_year"]
 
 
 def read_credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per actor and film."""
-    return read_source(spark, source_dir, "actor_films").dropDuplicates(CREDIT_KEY)
+    """One row per actor and film, placed so that an actor's year is grouped without a shuffle."""
+    credits = read_source(spark, source_dir, "actor_films")
+    placed = by_size(credits, ["actorid", "release_year"], estimated_rows(credits))
+    return placed.dropDuplicates(CREDIT_KEY)
 
 
 def actors_loader(warehouse: Warehouse, credits: DataFrame) -> Loader:

@@ -150,6 +150,7 @@ def test_a_busy_day_does_not_make_the_scan_sort_its_hits(spark, awkward_dir):
         ("user_datelist_backfill", "user_devices_cumulated", "user_id"),
         ("players_cumulative_backfill", "players", "player_name"),
         ("growth_accounting_backfill", "users_growth_accounting", "user_id"),
+        ("actors_cumulative_backfill", "actors", "actorid"),
     ],
 )
 def test_facts_are_copied_in_bounded_tasks(
@@ -185,6 +186,7 @@ def test_revisions_are_made_written_and_read_in_several_tasks(spark, tmp_path, w
     ("name", "key"),
     [
         ("players_cumulative_backfill", "player_name"),
+        ("actors_cumulative_backfill", "actorid"),
     ],
 )
 def test_raw_facts_are_reduced_in_one_sized_shuffle(spark, awkward_dir, written, name, key):
