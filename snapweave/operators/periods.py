@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapweave.operators.sizing import STORED_ROW_BYTES, tasks_for
+from snapweave.operators.sizing import STORED_ROW_BYTES, save_sized, tasks_for
 from snapweave.operators.skew import fan_out
-from snapweave.scratch import save
 from snapweave.settings import BYTES_PER_FILE, ROWS_PER_TASK
 
 Period = int | date
@@ -69,10 +68,10 @@ def in_tiles(
 
     A snapshot is about as large as the facts behind it, so those are measured, and they alone
     decide the files per period. More stretches keep a cluster busy and add no file. A fact is
-    copied to its own stretch and all later ones. The facts of a task are bounded, and so are the
-    copies or the snapshots that it makes of them.
+    copied to its own stretch and all later ones. The facts that a task derives or is given are
+    bounded, and so are the copies or the snapshots that it makes of them.
     """
-    spark, facts = rows.sparkSession, save(rows, first=F.min(period))
+    spark, facts = rows.sparkSession, save_sized(rows, first=F.min(period))
     size = facts.folder.size()
     load = max(facts.count, size // STORED_ROW_BYTES, 1)
     parts = max(math.ceil(size / BYTES_PER_FILE.get(spark)), tasks_for(spark, load))

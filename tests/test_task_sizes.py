@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from snapweave.catalog import all_jobs
+from snapweave.operators.sizing import with_room
 from tests.compare import plan_of, rows_of
 from tests.tables import hit, write_tables
 from tests.test_job_results import assert_correct
@@ -203,3 +204,37 @@ def test_hits_that_compress_well_get_enough_tasks(spark, tmp_path, written, name
     session.conf.set("spark.snapweave.rowsPerPart", 2000)
     result = _checked(name, session, source_dir)
     assert max(_widths("user_id", result, *(rows for _, rows in written))) >= 16
+
+
+def _task_rows(rows: DataFrame) -> list[int]:
+    """The number of rows that each task of the last stage makes."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
+@pytest.mark.parametrize("name", ["growth_accounting_backfill", "user_datelist_backfill"])
+def test_hits_are_reduced_to_active_days_in_bounded_tasks(spark, tmp_path, written, name):
+    visitors = [hit(user, "2023-01-30", device=None) for user in range(600)]
+    source_dir = write_tables(tmp_path, web_events=visitors + visitors[:1] * 600)
+    session = _session(spark, 40)
+    assert _checked(name, session, source_dir).sparkSession is session
+    active_days = next(rows for _, rows in written if "activity_date" in rows.columns)
+    sizes = _task_rows(active_days)
+    assert sum(sizes) == 600
+    assert max(sizes) <= 3 * 40
+    assert "HashAggregate" in plan_of(active_days).split("Exchange")[1]
+
+
+def test_making_room_keeps_the_options_and_leaves_the_session_alone(spark):
+    session = _session(spark, 10)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    options, rows = session.conf.getAll, session.range(100).cache()
+    roomy = with_room(rows, 100)
+    assert roomy.schema == rows.schema
+    assert len(_task_rows(roomy.groupBy(roomy.id.cast("string")).count())) == 10
+    assert roomy.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert roomy.sparkSession.conf.get("spark.snapweave.rowsPerTask") == "10"
+    assert session.conf.getAll == options
+    assert not session.catalog.listTables("global_temp")
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
