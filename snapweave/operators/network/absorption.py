@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from snapweave.functions.arrays import dot, last_item
 from snapweave.functions.numbers import sum_where
 from snapweave.operators.network.elimination import reduce_chain, with_retired_steps
+from snapweave.operators.sizing import in_session, save_sized, with_room
 from snapweave.operators.skew import RepeatedJoin, lookup_join
 from snapweave.scratch import Saved, discard, save
 
@@ -168,17 +169,20 @@ def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-3)
     times the mean length of the walks that arrive. It is thus within ``tolerance`` unless those
     are longer than all observed moves together, or than a billion at the default.
     """
-    counted = save(moves, total=F.sum("n_moves"))
-    before_target = counted.rows.where(F.col("step") != target)
+    counted = save_sized(moves, total=F.sum("n_moves"))
+    pairs = with_room(counted.rows, counted.count)
+    before_target = pairs.where(F.col("step") != target)
     chain = _as_chances(before_target.withColumn("chance", F.col("n_moves")), sized_by=counted)
     values = _values(chain, target, max(tolerance / (counted.figures["total"] or 1), _NOISE))
     chain.discard()
     exits = sum_where(F.col("next_step").isNull(), "n_moves")
     estimate = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return (
-        counted.rows.groupBy("step")
+    steps = save(
+        pairs.groupBy("step")
         .agg(F.sum("n_moves").alias("n_moves"), (exits / F.sum("n_moves")).alias("exit_share"))
         .join(values, "step", "left")
         .withColumn("probability", F.when(F.col("step") == target, 1.0).otherwise(estimate))
         .drop("value")
     )
+    counted.discard()
+    return in_session(steps.rows, moves.sparkSession)

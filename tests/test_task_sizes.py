@@ -9,9 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from snapweave.catalog import all_jobs
 from snapweave.operators.sizing import with_room
+from snapweave.operators.timeline import look_ahead
+from snapweave.plans.web.inputs import HIT, read_hits
 from tests.compare import plan_of, rows_of
 from tests.tables import hit, write_tables
 from tests.test_job_results import assert_correct
@@ -238,3 +241,27 @@ def test_making_room_keeps_the_options_and_leaves_the_session_alone(spark):
     assert not session.catalog.listTables("global_temp")
     assert rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def test_many_pages_are_counted_and_solved_in_bounded_tasks(spark, tmp_path, written):
+    landings = [hit(user, "2023-01-30 08:00", f"/item/{user}") for user in range(600)]
+    signups = [hit(user, "2023-01-30 08:05", "/signup") for user in range(0, 600, 2)]
+    source_dir = write_tables(tmp_path, web_events=landings + signups)
+    session = _session(spark, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = _checked("page_signup_probability", session, source_dir)
+    assert result.sparkSession is session
+    moves = next(rows for _, rows in written if "next_step" in rows.columns)
+    assert max(_task_rows(moves)) <= 2 * 100
+    assert min(_widths("step", result, *(rows for _, rows in written))) >= 600 / 100
+
+
+def test_looking_ahead_holds_the_hits_once(spark, tmp_path):
+    visit = [("08:00", "/"), ("08:00", None), ("08:00", "/pricing"), ("08:05", "/")]
+    hits = [hit(1, f"2023-01-30 {time}", url) for time, url in visit * 3]
+    events = read_hits(spark, write_tables(tmp_path, web_events=hits))
+    for ties, expected in {(): [None, 1, 1, 1], ("url",): [None, 1, 2, 3]}.items():
+        counted = look_ahead(events, HIT, ties, later=(F.sum, F.lit(1)))
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Sort |Aggregate", plan) == ["Sort "]
+        assert Counter(row.later for row in counted.collect()) == Counter(expected)
