@@ -138,6 +138,7 @@ def days_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(rows.select(column).distinct().agg(F.collect_list(column)).first()[0])
 
 
-def rows_per_day(rows: DataFrame, column: str) -> dict[date, int]:
-    """``days_in``, each with its number of rows."""
-    return dict(sorted(rows.where(F.col(column).isNotNull()).groupBy(column).count().collect()))
+def rows_per_day(rows: DataFrame, column: str, size: Column | None = None) -> dict[date, int]:
+    """``days_in``, each with its number of rows, or with the aggregate ``size``."""
+    days = rows.where(F.col(column).isNotNull()).groupBy(column)
+    return dict(sorted(days.agg(F.count("*") if size is None else size).collect()))

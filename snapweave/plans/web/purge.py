@@ -9,6 +9,7 @@ The warehouse remembers a digest of each purged id, by which later loads and rep
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -57,35 +58,42 @@ class UserPurge:
     def remove(self, users: DataFrame, request: str) -> None:
         """Rewrite the days that hold any of the ``users``, and log how many rows each day loses."""
         self.finish()
-        doomed = lookup_join(self.table.read(), users, [HIT.user], "left_semi")
+        stored, day = self.table.read(), F.col(self._day)
+        doomed = users.select(HIT.user).distinct().withColumn("doomed", F.lit(True))
+        # The pass that finds the days also counts what stays in them, which sizes their rewrite.
         found = save(
-            doomed.groupBy(F.col(self._day).alias("date")).agg(F.count("*").alias("removed")),
-            days=F.collect_set("date"),
+            lookup_join(stored.select(HIT.user, day.alias("date")), doomed, [HIT.user], "left")
+            .groupBy("date")
+            .agg(F.count("doomed").alias("removed"), F.count_if(F.isnull("doomed")).alias("kept"))
+            .where(F.col("removed") > 0)
         )
-        if days := found.figures["days"]:
+        if found.count:
+            sizes = rows_per_day(found.rows, "date", F.sum("kept"))
             entries = union_all([self.removed(request), found.rows])
             entries = entries.groupBy("date").agg(F.max("removed").alias("removed"))
             self._log.publish(entries.withColumn("request", F.lit(request)), request)
             # A row without a user stands for each day, so that one where nobody is left is known.
             each_day = found.rows.select(F.col("date").alias(self._day))
-            kept = lookup_join(self.table.read(*days), users, [HIT.user], "left_anti")
+            kept = lookup_join(stored.where(day.isin(list(sizes))), users, [HIT.user], "left_anti")
             staged = union_all([kept, each_day]).withColumn("slot", F.lit(_STAGED))
             self._staging.publish(staged, _STAGED)
-            self.finish()
+            self._publish_staged(sizes)
         found.discard()
 
     def finish(self) -> None:
         """Publish the staged days, if there are any, and empty the staging table."""
-        staged = self._staging.read()
-        if self._staging.has(_STAGED) and (sizes := rows_per_day(staged, self._day)):
-            kept = staged.where(F.col(HIT.user).isNotNull())
-            self.table.publish_sized(kept, sizes, known_unique=True)
-            self._staging.publish(self._staging.read_any([]), _STAGED)
+        if self._staging.has(_STAGED) and (sizes := rows_per_day(self._staging.read(), self._day)):
+            self._publish_staged(sizes)
 
     def removed(self, request: str) -> DataFrame:
         """The rows that a request has ``removed`` from each ``date``."""
         return self._log.read_any([request]).drop("request")
 
+    def _publish_staged(self, sizes: Mapping[date, int]) -> None:
+        kept = self._staging.read().where(F.col(HIT.user).isNotNull())
+        self.table.publish_sized(kept, sizes, known_unique=True)
+        self._staging.publish(self._staging.read_any([]), _STAGED)
+
 
 def _users_of(hits: DataFrame, devices: DataFrame, device_type: str) -> DataFrame:
     of_type = devices.where(F.col("device_type") == device_type).select("device_id")
