stream_day_close_run: store all new deliveries in one pass over the hits

Symptom: The raw hits were scanned in full once for every micro-batch, and every stored delivery was scanned again in search of late hits.
Evidence: On 4.0 million hits in three batches it read 42,518,326 rows; two of the four scans of the source kept only 185,133 and 761 rows.
Fix: All new deliveries are stored at once and the stream follows only those that are logged, so the batches stay as they were. A delivery whose earliest day was still open is not searched for late hits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2338 -> 2128 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8880 -> 8349 s, shuffle 28.73 -> 28.73 GB, spill 0.00 -> 0.27 GB, read 26.97 -> 14.44 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 1082 -> 1082 MB; with hot keys, at 1 GB of input CPU 2438 -> 2524 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -6,7 +6,8 @@ which the watermark emits and evicts them. The day's hits in later deliveries ar
 
 Spark would drop late rows unseen, and only some of them. So what each delivery closes is logged
 before the stream reads it. Late rows are set aside by that log, and the watermark never meets one.
-This is also why any number of whole deliveries may share a micro-batch.
+This is also why any number of whole deliveries may share a micro-batch. The stream follows only
+the logged deliveries, so all new ones can be stored ahead of it in one pass.
 """
 
 from __future__ import annotations
@@ -80,6 +81,10 @@ class Closing(NamedTuple):
     def closes(self, day: date) -> bool:
         return (self.closed_before or date.min) < day <= (self.closed_after or date.min)
 
+    @property
+    def has_late_hits(self) -> bool:
+        return (self.first_day or date.max) <= (self.closed_before or date.min)
+
 
 def _latest(*days: date | None) -> date | None:
     return max(filter(None, days), default=None)
@@ -112,14 +117,14 @@ class DayCloser:
         """
         if batches < 1:
             raise ValueError("batches must be positive")
-        pending = self._new_closings(hits)
-        # After a stop, all deliveries that have landed must be logged before the stream sees them.
-        landed = [n for n, one in enumerate(pending, 1) if self._deliveries.has(one.delivery)]
-        size = max(1, math.ceil(len(pending) / batches), *landed)
-        for start in range(0, len(pending), size):
-            self._admit(hits, pending[start : start + size])
+        if not (pending := self._new_closings(hits)):
             self._catch_up()
-        if not pending:
+            return
+        sizes = {closing.delivery: closing.n_rows for closing in pending}
+        self._deliveries.publish_sized(hits.where(F.col(DELIVERY).isin(list(sizes))), sizes)
+        size = math.ceil(len(pending) / batches)
+        for start in range(0, len(pending), size):
+            self._admit(pending[start : start + size])
             self._catch_up()
 
     def finish(self) -> None:
@@ -143,11 +148,12 @@ class DayCloser:
                 raise ConstraintViolation(f"delivery {delivery} has changed or is out of order")
         return closings
 
-    def _admit(self, hits: DataFrame, closings: Sequence[Closing]) -> None:
+    def _admit(self, closings: Sequence[Closing]) -> None:
+        """Set aside the late hits of stored deliveries, and log these for the stream to read."""
         days = [closing.delivery for closing in closings]
-        sizes = {closing.delivery: closing.n_rows for closing in closings}
-        self._deliveries.publish_sized(hits.where(F.col(DELIVERY).isin(days)), sizes)
-        self._late.publish(self._judged(self._deliveries.read(*days), closings, late=True), *days)
+        with_late = [closing.delivery for closing in closings if closing.has_late_hits]
+        hits = self._deliveries.read(*days).where(F.col(DELIVERY).isin(with_late))
+        self._late.publish(self._judged(hits, closings, late=True), *days)
         self._record(closings)
 
     def _record(self, closings: Sequence[Closing]) -> None:
@@ -164,7 +170,9 @@ class DayCloser:
 
     def _catch_up(self) -> None:
         """Let the stream emit every closed day, and load the snapshots that are missing."""
-        on_time = self._judged(self._runner.follow(self._deliveries), self._closings, late=False)
+        logged = [closing.delivery for closing in self._closings if closing.delivery]
+        delivered = self._runner.follow(self._deliveries, logged)
+        on_time = self._judged(delivered, self._closings, late=False)
         hits = with_browser(on_time.select(HIT.user, HIT.time, "device_id"), self._devices)
         day = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
         days = (

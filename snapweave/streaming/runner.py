@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -53,14 +54,21 @@ class StreamRunner:
         """A table that only this stream uses, beside its checkpoint."""
         return Table(self._folder / spec.name, spec)
 
-    def follow(self, table: Table) -> DataFrame:
-        """A table that is only ever added to, as a stream."""
+    def follow(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """A table that is only ever added to, as a stream.
+
+        Given ``days``, it sees only those partitions. A later run may name more of them.
+        """
         table.folder.create()
-        return self._files(table.folder, table.spec.schema, math.inf)
+        if days is None:
+            return self._files(table.folder, table.spec.schema, math.inf)
+        glob = table.partition_folder("{" + ",".join(map(str, days)) + "}")
+        return self._files(glob, table.spec.schema, math.inf, basePath=table.folder.path)
 
-    def _files(self, folder: Folder, schema: str, batch_bytes: float) -> DataFrame:
+    def _files(self, folder: Folder, schema: str, batch_bytes: float, **options: str) -> DataFrame:
         return (
             self._spark.readStream.schema(schema)
+            .options(**options)
             .option("maxBytesPerTrigger", min(batch_bytes or 1, BYTES_PER_BATCH.get(self._spark)))
             # By default a file more than a week older than the newest one is skipped.
             .option("maxFileAge", "36500d")

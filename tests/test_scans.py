@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING, growth_accounting_backfill
 from snapweave.plans.web.purge import UserPurge, web_user_purge
 from snapweave.sources.warehouse import Warehouse
-from tests.compare import rows_of
+from snapweave.streaming.day_close import stream_day_close_run
+from tests.compare import assert_matches_sql, expected_sql, rows_of
 from tests.tables import frame, hit, write_tables
+from tests.test_reruns import fail_at
 
 # Repeated hits, and hits without a user or a time, beside ordinary and late ones.
 EVENTS = [
@@ -29,7 +33,7 @@ EVENTS = [
 
 @pytest.fixture
 def passes(spark, monkeypatch) -> Counter[str]:
-    """For each ``table/partition``, how many of the writes and collects of a test have read it."""
+    """For each folder and file name, how many of a test's writes and collects have read from it."""
     counts = Counter()
 
     def record(owner: type, action: str, rows_behind) -> None:
@@ -37,7 +41,7 @@ def passes(spark, monkeypatch) -> Counter[str]:
 
         def count_and_run(target, *arguments, **options):
             rows: DataFrame = rows_behind(target)
-            counts.update({"/".join(Path(file).parts[-3:-1]) for file in rows.inputFiles()})
+            counts.update({name for file in rows.inputFiles() for name in Path(file).parts})
             return run(target, *arguments, **options)
 
         monkeypatch.setattr(owner, action, count_and_run)
@@ -50,8 +54,8 @@ def passes(spark, monkeypatch) -> Counter[str]:
 def test_a_purge_reads_its_staged_rows_once(spark, tmp_path, warehouse, passes):
     source_dir = write_tables(tmp_path, web_events=EVENTS)
     report = web_user_purge(spark, source_dir, user_ids=(1, 1, 4), warehouse=warehouse)
-    assert passes["user_devices_cumulated_staged/slot=0"] == 1
-    assert passes["users_growth_accounting_staged/slot=0"] == 1
+    assert passes["user_devices_cumulated_staged"] == 1
+    assert passes["users_growth_accounting_staged"] == 1
     assert rows_of(report, "growth_removed", "growth_kept") == [(1, 1)] * 2 + [(1, 2)] * 3
 
 
@@ -63,3 +67,25 @@ def test_a_purge_ignores_repeated_null_and_unknown_ids(either_spark, tmp_path, w
     purge.remove(frame(either_spark, "user_id string", [("3",), ("3",), (None,), ("9",)]), "some")
     assert rows_of(purge.removed("some")) == [(date(2023, 1, day), 1) for day in (29, 30, 31)]
     assert rows_of(purge.table.read()) == [row for row in before if row[0] != "3"]
+
+
+def test_deliveries_are_stored_in_one_pass_and_streamed_apart(spark, tmp_path, warehouse, passes):
+    source_dir = write_tables(tmp_path, web_events=EVENTS + [hit(5, "2023-01-30")])
+    report = stream_day_close_run(spark, source_dir, warehouse=warehouse)
+    # One pass finds what each delivery closes, and one stores them all.
+    assert passes["web_events.parquet"] == 2
+    assert_matches_sql(report, expected_sql(stream_day_close_run), source_dir)
+
+    batches = Path(warehouse, "_streams/day_close/checkpoint/sources/0").glob("[0-9]*")
+    days = [set(re.findall(r"delivery=2023-01-(\d+)", batch.read_text())) for batch in batches]
+    assert sorted(map(sorted, days)) == [["27", "28"], ["30", "31"]]
+
+
+def test_a_stream_waits_for_stored_deliveries_to_be_logged(spark, tmp_path, warehouse):
+    source_dir = write_tables(tmp_path, web_events=EVENTS)
+    run = partial(stream_day_close_run, spark, source_dir, batches=1, warehouse=warehouse)
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(InterruptedError):
+        fail_at(monkeypatch, "hits_after_close", date(2023, 1, 31))
+        run()
+    assert run(last_delivery=date(2023, 1, 28)).isEmpty()
+    assert_matches_sql(run(), expected_sql(stream_day_close_run), source_dir)
