@@ -97,8 +97,17 @@ def repair_lifecycle(table: Table, late_activity: DataFrame, last_day: date) ->
     if days := corrections.figures["days"]:
         key, stored = list(table.spec.key), table.read_any(days)
         corrected = corrections.rows.select(*key, "new.*")
-        sizes = rows_per_day(union_all([stored, corrected]), "date")
-        unaffected = by_size(stored, key, sum(sizes.values())).join(corrected, key, "left_anti")
+        # A user has a row on every day from their first, so the last day sizes all others.
+        latest = union_all([table.read_any([last_day]), corrected.where(F.col("date") == last_day)])
+        cohorts = rows_per_day(latest, "first_active_date").items()
+        sizes = {day: sum(n for first, n in cohorts if first <= day) for day in sorted(days)}
+        # Spark would move an anti join ahead of the sized shuffle, and shuffle the rows for both.
+        unaffected = (
+            by_size(stored, key, sum(sizes.values()))
+            .join(corrected.select(*key, F.lit(True).alias("replaced")), key, "left")
+            .where(F.isnull("replaced"))
+            .drop("replaced")
+        )
         table.publish_sized(union_all([unaffected, corrected]), sizes)
     return corrections.rows
 

@@ -11,11 +11,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from snapweave.plans.web.growth import USERS_GROWTH_ACCOUNTING, growth_accounting_backfill
+from snapweave.plans.web.growth import (
+    USERS_GROWTH_ACCOUNTING,
+    growth_accounting_backfill,
+    growth_late_repair,
+)
 from snapweave.plans.web.purge import UserPurge, web_user_purge
-from snapweave.sources.warehouse import Warehouse
+from snapweave.sources.warehouse import Table, Warehouse
 from snapweave.streaming.day_close import stream_day_close_run
-from tests.compare import assert_matches_sql, expected_sql, rows_of
+from tests.compare import assert_matches_sql, expected_sql, rows_of, shuffles
 from tests.tables import frame, hit, write_tables
 from tests.test_reruns import fail_at
 
@@ -89,3 +93,29 @@ def test_a_stream_waits_for_stored_deliveries_to_be_logged(spark, tmp_path, ware
         run()
     assert run(last_delivery=date(2023, 1, 28)).isEmpty()
     assert_matches_sql(run(), expected_sql(stream_day_close_run), source_dir)
+
+
+def test_a_repair_reads_a_day_only_to_correct_and_to_rewrite_it(spark, tmp_path, warehouse, passes):
+    source_dir = write_tables(tmp_path, web_events=EVENTS)
+    corrections = growth_late_repair(spark, source_dir, warehouse=warehouse)
+    assert passes["date=2023-01-29"] == 2
+    assert_matches_sql(corrections, expected_sql(growth_late_repair), source_dir)
+
+
+def test_a_repair_shuffles_stored_rows_to_join_and_to_write(strained_spark, tmp_path, monkeypatch):
+    published, publish = [], Table.publish
+
+    def record_and_publish(table, rows, *values, **options):
+        published.append(shuffles(rows))
+        return publish(table, rows, *values, **options)
+
+    monkeypatch.setattr(Table, "publish", record_and_publish)
+    growth_late_repair(strained_spark, write_tables(tmp_path, web_events=EVENTS))
+    # One for each side of the join, and one that deals the days to their writers.
+    assert published[-1] == 3
+
+
+def test_a_repair_fills_a_table_that_had_no_hit_on_time(spark, tmp_path):
+    source_dir = write_tables(tmp_path, web_events=[hit(1, "2023-01-29", late=2)] * 2)
+    corrections = growth_late_repair(spark, source_dir)
+    assert_matches_sql(corrections, expected_sql(growth_late_repair), source_dir)
