@@ -102,7 +102,11 @@ def test_a_repair_reads_a_day_only_to_correct_and_to_rewrite_it(spark, tmp_path,
     assert_matches_sql(corrections, expected_sql(growth_late_repair), source_dir)
 
 
-def test_a_repair_shuffles_stored_rows_to_join_and_to_write(strained_spark, tmp_path, monkeypatch):
+def test_a_repair_shuffles_stored_rows_to_join_and_to_write(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.snapweave.rowsPerTask", 4)
     published, publish = [], Table.publish
 
     def record_and_publish(table, rows, *values, **options):
@@ -110,7 +114,7 @@ def test_a_repair_shuffles_stored_rows_to_join_and_to_write(strained_spark, tmp_
         return publish(table, rows, *values, **options)
 
     monkeypatch.setattr(Table, "publish", record_and_publish)
-    growth_late_repair(strained_spark, write_tables(tmp_path, web_events=EVENTS))
+    growth_late_repair(session, write_tables(tmp_path, web_events=EVENTS))
     # One for each side of the join, and one that deals the days to their writers.
     assert published[-1] == 3
 
